@@ -89,15 +89,19 @@ def event_circuits(schedule: DataFrame) -> DataFrame:
     return placed.groupBy(*EVENT).agg(F.max_by("location", "seq").alias("circuit_name"))
 
 
+def laps_so_far(feed_laps: DataFrame) -> DataFrame:
+    """Prepare feed laps for :func:`advise`: once each, and with standard compound names."""
+    return unique_feed_laps(project_laps_simple(feed_laps).where("lap_number >= 1"))
+
+
 def advise(
-    feed_laps: DataFrame, circuits: DataFrame, history: History, pit_loss: float = PIT_LOSS_SECONDS
+    laps: DataFrame, circuits: DataFrame, history: History, pit_loss: float = PIT_LOSS_SECONDS
 ) -> DataFrame:
     """Give each running car that has laps to go its situation and its best remaining plan.
 
     The ``plan`` begins with the rest of the current stint, ``next_pit_lap`` is null if no further
     stop pays, and ``remaining_time`` is fuel-corrected and includes the stops.
     """
-    laps = stage(unique_feed_laps(project_laps_simple(feed_laps)).where("lap_number >= 1"))
     cars = _running_cars(laps)
     events = (
         cars.groupBy(*EVENT)

@@ -13,6 +13,8 @@ from stintlab.session import checkpoint
 
 RACE_LAP = ("race_id", "lap_number")
 
+_STRETCH = 128
+
 
 def passes_per_race(lap_times: DataFrame) -> DataFrame:
     """Count each race's ``passes``: pairs of cars whose order is reversed from one lap to the next.
@@ -67,30 +69,44 @@ def overtakes_by_track(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def undercut_duels(lap_times: DataFrame, response_laps: int = 5, settle_laps: int = 2) -> DataFrame:
-    """Find the undercuts: a driver stops, and the car just ahead follows within ``response_laps``.
+def _stops_in_context(lap_times: DataFrame, laps_before: int, laps_after: int) -> DataFrame:
+    """Give each ``stop`` the driver's ``position_on`` the laps around it, as a map.
 
-    One has ``succeeded`` if the attacker is ahead ``settle_laps`` after the defender's stop; it is
-    null if either has no position then. Only stops are joined, on race, lap and position.
+    ``previous_stop`` is known if it is within ``laps_before``. Laps are gathered in overlapping
+    stretches, so that no list grows with the length of a race.
     """
-    drives = (
+    first, last = f"lap - {laps_after}", f"lap + {laps_before}"
+    in_stretches = f"sequence(floor(({first}) / {_STRETCH}), floor(({last}) / {_STRETCH}))"
+    stretches = (
         with_stops(unique_laps(lap_times))
         .withColumn("lap", F.col("lap_number").cast("long"))
-        .groupBy(*DRIVE)
+        .withColumn("stretch", F.explode(F.expr(in_stretches)))
+        .groupBy(*DRIVE, "stretch")
         .agg(
             F.expr("collect_list(struct(lap, position)) FILTER (WHERE position > 0) AS seen"),
             F.expr("sort_array(collect_list(lap) FILTER (WHERE stopped)) AS stops"),
         )
     )
-    nearby = f"s.lap BETWEEN stop - {response_laps + 1} AND stop + {response_laps + settle_laps}"
-    stops = checkpoint(
-        drives.selectExpr("*", "posexplode(stops) AS (i, stop)").selectExpr(
+    nearby = f"s.lap BETWEEN stop - {laps_before} AND stop + {laps_after}"
+    return (
+        stretches.selectExpr("*", "posexplode(stops) AS (i, stop)")
+        .where(f"floor(stop / {_STRETCH}) = stretch")
+        .selectExpr(
             *DRIVE,
             "stop",
             "get(stops, i - 1) AS previous_stop",
             f"map_from_entries(filter(seen, s -> {nearby})) AS position_on",
         )
     )
+
+
+def undercut_duels(lap_times: DataFrame, response_laps: int = 5, settle_laps: int = 2) -> DataFrame:
+    """Find the undercuts: a driver stops, and the car just ahead follows within ``response_laps``.
+
+    One has ``succeeded`` if the attacker is ahead ``settle_laps`` after the defender's stop; it is
+    null if either has no position then. Only stops are joined, on race, lap and position.
+    """
+    stops = checkpoint(_stops_in_context(lap_times, response_laps + 1, response_laps + settle_laps))
     attacks = stops.selectExpr(
         "race_id",
         "driver_id AS attacker_id",
@@ -121,26 +137,38 @@ def undercut_duels(lap_times: DataFrame, response_laps: int = 5, settle_laps: in
     )
 
 
-def race_gaps(lap_times: DataFrame) -> DataFrame:
-    """Trace each driver's elapsed time, running order, and gaps to the leader and the car ahead.
+def elapsed_times(lap_times: DataFrame) -> DataFrame:
+    """Add to each drive's laps the ``elapsed`` milliseconds at their end.
 
-    They come from lap times alone, so a trace ends at the driver's first missing or untimed lap.
+    That is known only up to the drive's first missing or untimed lap; later laps are left out.
     """
     so_far = lap_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    traces = (
+    return (
         unique_laps(lap_times.where("lap_number >= 1"))
         .where("lap_time > 0")
-        .select(
-            *RACE_LAP,
-            "driver_id",
-            F.sum(millis("lap_time")).over(so_far).alias("millis"),
-            F.row_number().over(so_far).alias("timed_laps"),
+        .withColumns(
+            {
+                "elapsed": F.sum(millis("lap_time")).over(so_far),
+                "timed_laps": F.row_number().over(so_far),
+            }
         )
         .where("timed_laps = lap_number")
+        .drop("timed_laps")
     )
-    on_track = Window.partitionBy(*RACE_LAP).orderBy("millis", "driver_id")
-    elapsed = F.col("millis")
-    return traces.select(
+
+
+def on_track_order(time: str) -> WindowSpec:
+    """The window of the cars on one lap of a race, in the order of ``time``."""
+    return Window.partitionBy(*RACE_LAP).orderBy(time, "driver_id")
+
+
+def race_gaps(lap_times: DataFrame) -> DataFrame:
+    """Trace each driver's elapsed time, running order, and gaps to the leader and the car ahead.
+
+    They come from :func:`elapsed_times` alone; the stored position plays no role.
+    """
+    on_track, elapsed = on_track_order("elapsed"), F.col("elapsed")
+    return elapsed_times(lap_times).select(
         *DRIVE,
         "lap_number",
         long_seconds(elapsed).alias("elapsed"),

@@ -67,25 +67,25 @@ def lap_time_quantiles(lap_times: DataFrame, races: DataFrame) -> DataFrame:
 def compound_reach(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Count the laps, races, drivers and cars (``entries``) on each compound, per season.
 
-    A null season stands for all seasons. Races and entries add up over races and are exact.
-    Drivers recur from race to race, so they are estimated with a sketch.
+    A null season stands for all seasons. Laps are reduced to entries before anything else. Drivers
+    are estimated with a sketch, which spares a second distinct count; the other figures are exact.
     """
-    fields = (
+    entries = (
         lap_times.where(f"{HAS_DRIVE} AND tire_compound IS NOT NULL")
-        .groupBy("race_id", "tire_compound")
-        .agg(F.count("*").alias("laps"), F.collect_set("driver_id").alias("field"))
-    )
-    # A race's own figures ride on the first of its drivers, so that they are counted once.
-    entries = join_races(fields, races, "season_id").selectExpr(
-        "tire_compound", "season_id", "laps", "posexplode(field) AS (i, driver_id)"
+        .groupBy(*DRIVE, "tire_compound")
+        .agg(F.count("*").alias("laps"))
     )
     levels = ["tire_compound", "season_id"]
     drivers = F.hll_sketch_agg(F.xxhash64("driver_id"), SKETCH_BITS)
-    return entries.groupingSets([levels, levels[:1]], *levels).agg(
-        F.expr("sum(if(i = 0, laps, 0)) AS laps"),
-        F.expr("count_if(i = 0) AS races"),
-        F.hll_sketch_estimate(drivers).alias("drivers"),
-        F.count("*").alias("entries"),
+    return (
+        join_races(entries, races, "season_id")
+        .groupingSets([levels, levels[:1]], *levels)
+        .agg(
+            F.sum("laps").alias("laps"),
+            F.count_distinct("race_id").alias("races"),
+            F.hll_sketch_estimate(drivers).alias("drivers"),
+            F.count("*").alias("entries"),
+        )
     )
 
 

@@ -13,8 +13,11 @@ from stintlab.analysis.strategy import race_lengths
 from stintlab.analysis.wear import fit_lines
 from stintlab.functions.compounds import DRY_COMPOUNDS
 from stintlab.functions.timing import DEFAULT_FUEL, FuelModel
+from stintlab.operators.laps import unique_laps
 from stintlab.operators.solving import solve_each, spread_by
-from stintlab.schemas import DOUBLE, INT, STRING, columns
+from stintlab.operators.stints import build_stints
+from stintlab.schemas import DOUBLE, DRIVE, INT, STRING, columns
+from stintlab.session import stage
 
 PIT_LOSS_SECONDS = 22.0
 # More stops or longer stints must save more than this many seconds to count as a compromise.
@@ -37,20 +40,23 @@ def _races_to_plan(lap_times: DataFrame, fuel: FuelModel) -> DataFrame:
     fits = fit_lines(dry_laps, fuel).where("c1 IS NOT NULL")
     lengths = race_lengths(lap_times).selectExpr("race_id", "int(laps) AS laps")
     lines = spread_by(fits, ["race_id"]).groupBy("race_id").agg(collect_lines())
-    return lines.join(lengths.hint("shuffle_hash"), "race_id")
+    return lines.join(lengths, "race_id")
 
 
-def optimal_pit_plan(
-    lap_times: DataFrame, pit_loss: float = PIT_LOSS_SECONDS, fuel: FuelModel = DEFAULT_FUEL
-) -> DataFrame:
-    """Find each race's fastest plan. No set of tires runs longer than one did at racing speed."""
-
+def _fastest_plans(races: DataFrame, pit_loss: float) -> DataFrame:
     def solve(race: dict[str, Any]) -> Iterator[tuple]:
         plan = fastest_plan(lines_of(race), race["laps"], pit_loss)
         yield plan.total_time, plan.text, plan.stops
 
     answer = columns(total_time=DOUBLE, plan=STRING, stops=INT)
-    return solve_each(_races_to_plan(lap_times, fuel), ["race_id", "laps"], solve, answer)
+    return solve_each(races, ["race_id", "laps"], solve, answer)
+
+
+def optimal_pit_plan(
+    lap_times: DataFrame, pit_loss: float = PIT_LOSS_SECONDS, fuel: FuelModel = DEFAULT_FUEL
+) -> DataFrame:
+    """Find each race's fastest plan. No set of tires runs longer than one did at racing speed."""
+    return _fastest_plans(_races_to_plan(lap_times, fuel), pit_loss)
 
 
 def pit_plan_tradeoffs(
@@ -68,3 +74,35 @@ def pit_plan_tradeoffs(
 
     answer = columns(stops=INT, longest_stint=INT, total_time=DOUBLE, plan=STRING)
     return solve_each(_races_to_plan(lap_times, fuel), ["race_id"], solve, answer)
+
+
+def plan_regret(
+    lap_times: DataFrame, pit_loss: float = PIT_LOSS_SECONDS, fuel: FuelModel = DEFAULT_FUEL
+) -> DataFrame:
+    """Price the plan that each driver really ran, and tell what it lost against the fastest one.
+
+    Both are priced with the race's wear lines, on new tires, so ``regret`` is the cost of the
+    strategy apart from the driver's own pace. Only drives that ran every lap of the race, on
+    fitted compounds and within the lines' tire lives, can be compared.
+    """
+    races = stage(_races_to_plan(lap_times, fuel))
+    sets = build_stints(unique_laps(lap_times), split_on_tire_reset=True).join(races, "race_id")
+    line = "get(filter(lines, l -> l.tire_compound = tire_compound), 0)"
+    time = "stint_length * (line.c0 + line.c1 * (stint_length + 1) / 2)"
+    stint = F.struct("stint_number", F.concat_ws(":", "tire_compound", "stint_length").alias("text"))
+    drives = (
+        sets.withColumn("line", F.expr(line))
+        .groupBy(*DRIVE, "laps")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(stint))["text"], ">").alias("plan"),
+            (F.expr(f"sum({time})") + (F.count("*") - 1) * pit_loss).alias("plan_time"),
+            F.expr("sum(if(stint_length <= line.max_tire_life, stint_length, 0)) AS priced_laps"),
+        )
+        .where("priced_laps = laps")
+    )
+    fastest = _fastest_plans(spread_by(races, ["race_id"]), pit_loss).selectExpr(
+        "race_id", "plan AS best_plan", "total_time AS best_time"
+    )
+    return drives.join(fastest, "race_id").selectExpr(
+        *DRIVE, "plan", "plan_time", "best_plan", "greatest(plan_time - best_time, 0) AS regret"
+    )

@@ -8,7 +8,7 @@ just the race's mean residual, which leaves one linear equation per driver::
            =  sum over their races of: pace - the field's mean pace
 
 Conjugate gradients solve this without forming its matrix, which would pair up all the drivers of
-each race. The unknowns stay in a DataFrame; only three numbers per step leave the cluster.
+each race. The unknowns stay in a DataFrame; only four numbers per step leave the cluster.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from stintlab.operators.keyed import add_up
 from stintlab.operators.laps import unique_laps
 from stintlab.schemas import DRIVE
-from stintlab.session import checkpoint
+from stintlab.session import cached, checkpoint
 
 MIN_LAPS = 10
 
 # Each equation's diagonal exceeds its other terms by 1, so no offset is further from the exact
 # solution than the largest residual. The relative term allows for rounding in very long sums.
-ABSOLUTE_TOLERANCE = 2e-7
+ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-15
 MAX_STEPS = 1_000
 
@@ -48,11 +48,8 @@ def drive_paces(lap_times: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
 def driver_pace_ratings(lap_times: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
     """Rate each driver by ``pace_ratio``, below 1 if faster than average, over their ``races``."""
     drives = drive_paces(lap_times, min_laps).repartition("race_id").sortWithinPartitions("race_id")
-    drives.persist()
-    try:
+    with cached(drives):
         offsets = _solve(drives)
-    finally:
-        drives.unpersist()
     return offsets.selectExpr("driver_id", "races", "exp(offset) AS pace_ratio")
 
 
@@ -80,7 +77,8 @@ def _solve(drives: DataFrame) -> DataFrame:
     for _ in range(MAX_STEPS):
         state, totals = _probe(drives, state, unknowns <= MAX_BROADCAST_DRIVERS)
         if not totals["unsolved"]:
-            return state
+            # The exact offsets sum to zero, so removing their mean only removes error.
+            return state.withColumn("offset", F.col("offset") - totals["mean_offset"])
         norm = totals["norm"]
         keep = norm / last_norm if last_norm else 0.0
         step = norm / (totals["curvature"] - (keep * norm / last_step if last_step else 0.0))
@@ -102,7 +100,7 @@ def _solve(drives: DataFrame) -> DataFrame:
 def _probe(drives: DataFrame, state: DataFrame, small: bool) -> tuple[DataFrame, dict[str, float]]:
     """Add ``guess``, the scaled residual, and ``guess_effect``, the left-hand sides that it gives.
 
-    Also returns the count of unsolved equations, and the two dot products that size the next step.
+    Also returns the totals that tell whether to stop and how far to step, gathered on the way.
     """
     state = state.withColumn("guess", F.expr("residual / diagonal"))
     guesses = state.select("driver_id", "guess")
@@ -116,6 +114,7 @@ def _probe(drives: DataFrame, state: DataFrame, small: bool) -> tuple[DataFrame,
     observed = summed.observe(
         totals,
         F.expr(f"count_if(abs(residual) > {tolerance}) AS unsolved"),
+        F.expr("avg(offset) AS mean_offset"),
         F.expr("sum(guess * residual) AS norm"),
         F.expr("sum(guess * guess_effect) AS curvature"),
     )

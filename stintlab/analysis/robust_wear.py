@@ -60,11 +60,11 @@ def robust_degradation(
         points.groupBy(*GROUP).agg(
             F.sum("w").alias("n"),
             F.expr("min(x) < max(x) AS solvable"),
-            F.percentile_approx("y", 0.5, 100).alias("median"),
+            F.expr("exp(sum(w * ln(y)) / sum(w)) AS typical"),
         )
     )
     finished = [groups.where("NOT solvable").select(*GROUP, "n")]
-    lines = groups.where("solvable").selectExpr(*GROUP, "median AS c0", "0D AS c1")
+    lines = groups.where("solvable").selectExpr(*GROUP, "typical AS c0", "0D AS c1")
     is_done = f"loss - bound <= greatest({RELATIVE_TOLERANCE} * bound, {ABSOLUTE_TOLERANCE})"
     for _ in range(MAX_PASSES):
         assessed = stage(_assess(points, lines))

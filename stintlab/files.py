@@ -29,6 +29,19 @@ def same_path(spark: SparkSession, first: str, second: str) -> bool:
     return resolve(spark, first)[1].equals(resolve(spark, second)[1])
 
 
+def require_output_folder(spark: SparkSession, path: str, *prefixes: str) -> None:
+    """Refuse to let Spark overwrite ``path`` unless it is new or holds only an earlier output.
+
+    An output's entries are hidden or start with one of ``prefixes``. Anything else means that the
+    folder is somebody else's, as it may be after a mistyped argument.
+    """
+    system, location = resolve(spark, path)
+    for entry in system.listStatus(location) if system.exists(location) else ():
+        name = entry.getPath().getName()
+        if not name.startswith(("_", ".", *prefixes)):
+            raise FileExistsError(f"refusing to replace {path}: it holds the foreign entry {name}")
+
+
 def copy_single_match(spark: SparkSession, pattern: str, target: str) -> None:
     """Copy the only file that matches a glob pattern to ``target``, replacing its content."""
     source_system, source_pattern = resolve(spark, pattern)

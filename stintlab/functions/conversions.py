@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stintlab.schemas import POINTS, SECONDS, TEAM_ID_LENGTH
 
+# The shortest duration that does not round to zero, and the longest that fits stored seconds.
+_STORABLE_MICROS = (500, 999_999_999_499)
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -20,7 +22,11 @@ def exact_seconds(micros: str) -> Column:
 
 def duration_seconds(micros: str) -> Column:
     """Round microseconds to stored seconds. The feed sends zero for a missing time."""
-    return F.nullifzero(exact_seconds(micros).try_cast(SECONDS))
+    # An interval rounds half away from zero as a decimal does, but in plain integer arithmetic.
+    rounded = f"CAST(INTERVAL '0.000001' SECOND * {micros} AS {SECONDS.simpleString()})"
+    low, high = _STORABLE_MICROS
+    storable = f"{micros} BETWEEN {low} AND {high} OR {micros} BETWEEN -{high} AND -{low}"
+    return F.expr(f"CASE WHEN {storable} THEN {rounded} END")
 
 
 def whole_number(number: str) -> Column:

@@ -64,13 +64,13 @@ def store_races(warehouse: Warehouse, races: DataFrame, used_ids: DataFrame | No
     used = warehouse.used_race_ids()
     if used_ids is not None:
         used = used.union(used_ids.select("race_id"))
-    highest, new = run_together(
+    highest, numbered = run_together(
         warehouse.spark,
         lambda: used.agg(F.max("race_id")).first()[0] or 0,
-        lambda: number_rows(races.where("race_id IS NULL"), RACE_KEY, "race_id"),
+        lambda: number_rows(races, [F.asc_nulls_first("race_id"), *RACE_KEY], "place"),
     )
-    numbered = new.withColumn("race_id", F.col("race_id") + highest)
-    rows = stage(races.where("race_id IS NOT NULL").unionByName(numbered))
+    race_id = F.coalesce("race_id", F.col("place") + highest)
+    rows = stage(numbered.withColumn("race_id", race_id).drop("place"))
     scope = warehouse.races.scope(rows, ["race_id"])
     warehouse.races.update(rows, scope)
     return scope

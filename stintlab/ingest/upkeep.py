@@ -63,13 +63,13 @@ def remove_reloaded_laps(warehouse: Warehouse) -> None:
         lambda: warehouse.table(REMOVED_LAPS).append_new(removed),
         lambda: in_repair.overwrite(kept),
     )
-    laps.rewrite(in_repair.read(), scope.partitions)
+    laps.copy_partitions(in_repair, scope.partitions)
     in_repair.overwrite(in_repair.no_rows())
 
 
 def with_fastest_laps(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Set each result's ``fastest_lap_time`` and ``fastest_lap_number``; the first wins a tie."""
-    fastest = (
+    fastest = stage(
         unique_laps(lap_times)
         .where("lap_time > 0")
         .groupBy(*DRIVE)

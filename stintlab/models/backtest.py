@@ -7,9 +7,11 @@ from collections.abc import Callable
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlab import files
 from stintlab.session import publish
 
 log = logging.getLogger(__name__)
@@ -51,6 +53,13 @@ def feature_vector(*expressions: str) -> Column:
     return array_to_vector(F.expr(f"array({values})"))
 
 
+def save_fitted(fitted: MLWritable, folder: str, name: str) -> None:
+    """Save an MLlib model as ``name`` in ``folder``, replacing an earlier one."""
+    path = files.join(folder, name)
+    files.require_output_folder(SparkSession.active(), path, "metadata", "data")
+    fitted.write().overwrite().save(path)
+
+
 def run_backtest(
     kind: type[Model],
     fit: Callable[[DataFrame], Model],

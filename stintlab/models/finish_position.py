@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintlab import files
-from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest
+from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest, save_fitted
 from stintlab.operators.keyed import first_per_key
 from stintlab.operators.laps import HAS_DRIVE
 from stintlab.operators.lookups import join_races
@@ -90,7 +90,7 @@ class FinishPositionModel:
         """Write the model into ``folder``, replacing an earlier one."""
         run_together(
             self.form.sparkSession,
-            lambda: self.regression.write().overwrite().save(files.join(folder, "regression")),
+            lambda: save_fitted(self.regression, folder, "regression"),
             lambda: publish(self.form, folder, "form"),
             lambda: publish(self.median, folder, "median"),
         )

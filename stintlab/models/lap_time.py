@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from stintlab import files
 from stintlab.functions.compounds import COMPOUNDS
 from stintlab.functions.timing import DEFAULT_FUEL
-from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest
+from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest, save_fitted
 from stintlab.operators.keyed import missing_keys, union_all
 from stintlab.operators.lookups import join_races
+from stintlab.operators.medians import bounded_median
 from stintlab.session import checkpoint, publish, run_together, stage
 
 # The regression learns from laps within this fraction of their circuit's median.
@@ -28,25 +29,36 @@ NORMAL_LAP_RANGE = 0.15
 PRIOR_LAPS = 50
 USUAL_TIRE_LIFE = 12
 MAX_TIRE_LIFE = 80
+# Longer laps are taken as this many seconds when the model learns.
+MAX_LAP_SECONDS = 1_000
 # The level of a circuit without past laps is inferred from its traits, given this many examples.
 MIN_CIRCUITS_FOR_TRAITS = 8
 
 _RIDGE = 1e-4
+_MEDIAN_STEP = 0.01
 _TRAITS = ("length_km", "corners", "grip")
 _PLAUSIBLE_TRAITS = " AND ".join(f"{name} > 0 AND {name} < 1000" for name in _TRAITS)
 
+_AGE = f"if(tire_life > 0, least(tire_life, {MAX_TIRE_LIFE}), {USUAL_TIRE_LIFE})"
+_LAPS_OF_FUEL = DEFAULT_FUEL.start_kg / DEFAULT_FUEL.kg_per_lap
+_CAR_STATE = {
+    "laps_burnt": f"least(greatest(lap_number, 1) - 1, {_LAPS_OF_FUEL}D)",
+    "start": "int(lap_number = 1)",
+    "out_lap": "int(lap_number > 1 AND tire_life <=> 1)",
+    "age": _AGE,
+    **{name: f"int(tire_compound <=> '{name}')" for name in COMPOUNDS},
+    **{f"{name}_age": f"if(tire_compound = '{name}', {_AGE}, 0)" for name in COMPOUNDS},
+}
+
+
+def _median(expression: str) -> Column:
+    return bounded_median(expression, MAX_LAP_SECONDS, _MEDIAN_STEP)
 
-def _car_state() -> Column:
-    life = f"if(tire_life > 0, least(tire_life, {MAX_TIRE_LIFE}), {USUAL_TIRE_LIFE})"
-    fuel_laps = DEFAULT_FUEL.start_kg / DEFAULT_FUEL.kg_per_lap
-    return feature_vector(
-        f"least(greatest(lap_number, 1) - 1, {fuel_laps})",
-        "lap_number = 1",
-        "lap_number > 1 AND tire_life <=> 1",
-        life,
-        *[f"tire_compound <=> '{name}'" for name in COMPOUNDS],
-        *[f"if(tire_compound = '{name}', {life}, 0)" for name in COMPOUNDS],
-    )
+
+def _car_effect(car: LinearRegressionModel) -> Column:
+    """The regression as a plain sum, which spares building a vector for every lap."""
+    terms = [f"{float(b)!r}D * {x}" for b, x in zip(car.coefficients, _CAR_STATE.values())]
+    return F.expr(" + ".join(terms)) + car.intercept
 
 
 @dataclass(frozen=True)
@@ -65,34 +77,28 @@ class LapTimeModel:
     @classmethod
     def fit(cls, laps: DataFrame, circuits: DataFrame) -> LapTimeModel:
         """Learn from timed laps that have their ``circuit_name``, and the circuits' traits."""
-        laps = laps.withColumn("time", F.col("lap_time").cast("double"))
+        laps = laps.withColumn("time", F.expr(f"least(double(lap_time), {MAX_LAP_SECONDS})"))
         medians = stage(
             laps.rollup("circuit_name")
-            .agg(F.percentile_approx("time", 0.5).alias("baseline"), F.grouping_id().alias("all"))
-            .where("circuit_name IS NOT NULL OR all = 1")
-            .drop("all")
-        )
-        laps = _with_circuit(laps, medians, ["baseline"]).withColumns(
-            {"features": _car_state(), "label": F.expr("time - baseline")}
+            .agg(_median("time").alias("baseline"), F.grouping_id().alias("overall"))
+            .where("circuit_name IS NOT NULL OR overall = 1")
+            .drop("overall")
         )
-        regression = LinearRegression(predictionCol="car", solver="normal", regParam=_RIDGE)
-        car = regression.fit(laps.where(f"abs(label) <= {NORMAL_LAP_RANGE} * baseline"))
+        car = _fit_car(_with_circuit(laps, medians, ["baseline"]))
 
-        laps = car.transform(laps)
-        levels = laps.groupBy("circuit_name").agg(
-            F.expr("percentile_approx(time - car, 0.5) AS level")
-        )
+        laps = laps.withColumn("rest", F.col("time") - _car_effect(car))
+        levels = laps.groupBy("circuit_name").agg(_median("rest").alias("level"))
         levels = stage(
             medians.join(levels, "circuit_name", "left").selectExpr(
                 "circuit_name", "baseline", "coalesce(level, baseline) AS level"
             )
         )
-        offset = f"percentile_approx(time - car - level, 0.5) * count(*) / (count(*) + {PRIOR_LAPS})"
+        trust = F.count("*") / (F.count("*") + PRIOR_LAPS)
         drivers = (
             laps.where("driver_id IS NOT NULL")
             .join(levels.select("circuit_name", "level"), "circuit_name")
             .groupBy("driver_id")
-            .agg(F.expr(offset).alias("offset"))
+            .agg((_median("rest - level") * trust).alias("offset"))
         )
         return cls(car, union_all([levels, *_inferred_levels(levels, circuits)]), drivers)
 
@@ -100,9 +106,9 @@ class LapTimeModel:
         """Write the model into ``folder``, replacing an earlier one."""
         run_together(
             self.circuits.sparkSession,
-            lambda: self.car.write().overwrite().save(files.join(folder, "car")),
-            lambda: publish(self.circuits, folder, "circuits"),
-            lambda: publish(self.drivers, folder, "drivers"),
+            lambda: save_fitted(self.car, folder, "car"),
+            lambda: publish(self.circuits, folder, "circuit_levels"),
+            lambda: publish(self.drivers, folder, "driver_offsets"),
         )
 
     @classmethod
@@ -110,16 +116,17 @@ class LapTimeModel:
         """Read a saved model."""
         return cls(
             LinearRegressionModel.load(files.join(folder, "car")),
-            spark.read.parquet(files.join(folder, "circuits")),
-            spark.read.parquet(files.join(folder, "drivers")),
+            spark.read.parquet(files.join(folder, "circuit_levels")),
+            spark.read.parquet(files.join(folder, "driver_offsets")),
         )
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted`` seconds, and the circuit's median past lap as the ``baseline``."""
-        laps = _with_circuit(examples, self.circuits, ["baseline", "level"])
-        laps = laps.join(self.drivers, "driver_id", "left").withColumn("features", _car_state())
-        return self.car.transform(laps).selectExpr(
-            *examples.columns, "level + car + coalesce(offset, 0) AS predicted", "baseline"
+        predicted = F.expr("level + coalesce(offset, 0)") + _car_effect(self.car)
+        return (
+            _with_circuit(examples, self.circuits, ["baseline", "level"])
+            .join(self.drivers, "driver_id", "left")
+            .select(*examples.columns, predicted.alias("predicted"), "baseline")
         )
 
     @staticmethod
@@ -139,6 +146,22 @@ def _with_circuit(laps: DataFrame, circuits: DataFrame, values: list[str]) -> Da
     return joined.fillna(fallback.asDict())
 
 
+def _fit_car(laps: DataFrame) -> LinearRegressionModel:
+    """Regress normal laps' time over the baseline on the car's state.
+
+    Laps in the same state are averaged first. That gives the same fit from a small table.
+    """
+    normal = f"abs(time - baseline) <= {NORMAL_LAP_RANGE} * baseline"
+    # A state without a normal lap keeps a trace of weight, so that there is always a fit.
+    states = laps.groupBy(*[F.expr(x).alias(name) for name, x in _CAR_STATE.items()]).agg(
+        F.expr(f"count_if({normal}) + 1e-9 AS laps"),
+        F.expr(f"coalesce(avg(time - baseline) FILTER (WHERE {normal}), 0) AS label"),
+    )
+    examples = states.select(feature_vector(*_CAR_STATE).alias("features"), "label", "laps")
+    regression = LinearRegression(weightCol="laps", solver="normal", regParam=_RIDGE)
+    return regression.fit(checkpoint(examples))
+
+
 def _inferred_levels(levels: DataFrame, circuits: DataFrame) -> list[DataFrame]:
     """Estimate the level of circuits without past laps from their length, corners and grip."""
     described = circuits.where(_PLAUSIBLE_TRAITS).withColumn("features", feature_vector(*_TRAITS))
@@ -155,13 +178,13 @@ def backtest_lap_times(
     lap_times: DataFrame, races: DataFrame, circuits: DataFrame, first_season: int, folder: str
 ) -> Backtest:
     """Learn from the seasons before ``first_season``, and predict every lap from it on."""
-    used = ("lap_id", "driver_id", "lap_number", "lap_time", "tire_compound", "tire_life")
+    used = ("circuit_name", "driver_id", "lap_number", "lap_time", "tire_compound", "tire_life")
     laps = join_races(lap_times, races, "season_id", "circuit_name")
     is_past = F.col("season_id") < first_season
     return run_backtest(
         LapTimeModel,
         partial(LapTimeModel.fit, circuits=circuits),
-        stage(laps.where(is_past).where("lap_time > 0").select("circuit_name", *used[1:])),
-        laps.where(~is_past).select("circuit_name", *used),
+        stage(laps.where(is_past).where("lap_time > 0").select(*used)),
+        laps.where(~is_past).select("lap_id", *used),
         folder,
     )

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from stintlab import files
 from stintlab.functions.compounds import COMPOUNDS
-from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest
+from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest, save_fitted
 from stintlab.operators.laps import unique_laps, with_stops
 from stintlab.operators.lookups import join_races
+from stintlab.operators.medians import bounded_median
 from stintlab.schemas import LAP
 from stintlab.session import checkpoint, publish, run_together, stage
 
@@ -67,20 +68,21 @@ class PitStopModel:
             examples.groupBy("circuit_name", "race_id")
             .agg(F.max("lap_number").alias("laps"))
             .groupBy("circuit_name")
-            .agg(F.percentile_approx("laps", 0.5).alias("usual_laps"))
+            .agg(bounded_median("laps", 1000, 1).cast("int").alias("usual_laps"))
         )
-        # Least squares on the share of stops splits exactly as a classification tree would.
         cells = checkpoint(
             _with_situation(examples, distances)
-            .groupBy(*_SITUATION)
-            .agg(F.count("*").alias("laps"), F.expr("avg(int(stopped)) AS label"))
+            .groupBy(*_SITUATION, F.col("stopped").cast("double").alias("label"))
+            .agg(F.count("*").alias("laps"))
             .select(feature_vector(*_SITUATION).alias("features"), "label", "laps")
         )
+        # A leaf's mean of the 0/1 label is its share of stops. With this many bins MLlib picks its
+        # splits from all cells instead of a sample, so the same examples give the same tree.
         tree = DecisionTreeRegressor(
             predictionCol=cls.OUTPUT,
             weightCol="laps",
             maxDepth=TREE_DEPTH,
-            maxBins=64,
+            maxBins=1024,
             minWeightFractionPerNode=MIN_LEAF_SHARE,
             seed=0,
         )
@@ -90,7 +92,7 @@ class PitStopModel:
         """Write the model into ``folder``, replacing an earlier one."""
         run_together(
             self.distances.sparkSession,
-            lambda: self.tree.write().overwrite().save(files.join(folder, "tree")),
+            lambda: save_fitted(self.tree, folder, "tree"),
             lambda: publish(self.distances, folder, "distances"),
         )
 

@@ -59,21 +59,30 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """List each key once, in a form that keeps a later join safe from skew.
+
+    Spark splits the hot keys of a join only if both sides come straight from a shuffle, which a
+    side that is already grouped by the join key does not. Grouping by a struct avoids that.
+    """
+    return rows.select(F.struct(*key).alias("_key")).distinct().select("_key.*")
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in ``others``."""
+    """Keep the rows whose key occurs in ``others``, which should not repeat keys much."""
     return rows.join(others.select(*key), list(key), "left_semi")
 
 
 def missing_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key does not occur in ``others``. A null key occurs nowhere."""
+    """Keep the rows that :func:`matching` drops. A null key occurs nowhere."""
     return rows.join(others.select(*key), list(key), "left_anti")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key occurs in ``others``."""
-    present = others.select(*key).distinct().withColumn(flag, F.lit(True))
+    present = distinct_keys(others, key).withColumn(flag, F.lit(True))
     joined = rows.join(present, list(key), "left")
-    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return joined.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 
 
 def update_matches(
@@ -95,7 +104,7 @@ def upsert(
 
     Two one-sided joins stand in for a full outer join, whose skewed keys Spark cannot split.
     """
-    new_rows = missing_keys(incoming, stored.select(*key).distinct(), key)
+    new_rows = missing_keys(incoming, distinct_keys(stored, key), key)
     updated = update_matches(stored, incoming, key, update)
     return updated.unionByName(new_rows, allowMissingColumns=True)
 

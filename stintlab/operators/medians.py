@@ -1,10 +1,10 @@
-"""Exact medians of groups of any size."""
+"""Medians of groups of any size that, unlike estimates, don't depend on the order of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab.operators.keyed import join_null_safe
@@ -16,6 +16,15 @@ _BAND_BITS = 16
 _HOLDS_MIDDLE = "through >= (n + 1) div 2 AND through - size <= n div 2"
 
 
+def bounded_median(expression: str, limit: float, step: float) -> Column:
+    """Aggregate: the median of values rounded to ``step`` and clipped to plus or minus ``limit``.
+
+    The aggregate keeps one count per distinct value, so its size is bounded by the two arguments.
+    """
+    steps = f"int(rint(greatest(least(double({expression}), {limit}), -{limit}) / {step}))"
+    return F.expr(f"median({steps}) FILTER (WHERE ({expression}) IS NOT NULL)") * step
+
+
 def median_and_mean(rows: DataFrame, keys: Sequence[str], integer: str) -> DataFrame:
     """Give each group's count ``n``, exact ``median`` and ``mean`` of a non-null integer column.
 

@@ -1,9 +1,10 @@
 """Per-group operators that stay parallel when one group holds much of a table.
 
 A window sends a whole group to one task. That is the cheapest plan for ordinary groups and a
-fatal one for a lap that was delivered a billion times. So each operator here first counts its
-groups, reading only their keys. Ordinary groups then take the window, and crowded ones take a
-plan that spreads them over the cluster. Both give the same rows.
+fatal one for a lap that was delivered a billion times. So each operator here first estimates the
+sizes of its groups, reading only their keys. Ordinary groups then take the window, and crowded
+ones take a plan that spreads them over the cluster. The estimate only picks the plan: both plans
+process every row, and they give the same result.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ DEFAULT_CROWDED_ROWS = 100_000
 # the window, and holds less than a ten-thousandth of the rows.
 MAX_CROWDED_GROUPS = 10_000
 
+# The estimate counts so few keys that a group at the threshold is seen about this many times.
+_SIGHTINGS = 100
+
 
 def _fits_one_task(rows: DataFrame) -> bool:
     """Tell whether all that ``rows`` reads is so small that Spark would broadcast it."""
@@ -34,13 +38,15 @@ def _fits_one_task(rows: DataFrame) -> bool:
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of ordinary groups and those of crowded ones, None without any.
 
-    Unless the input is tiny, this runs a Spark job that counts the groups.
+    Unless the input is tiny, this runs a Spark job that estimates the groups' sizes.
     """
     if _fits_one_task(rows):
         return rows, None
     spark = rows.sparkSession
     threshold = int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > threshold)
+    fraction = min(_SIGHTINGS / threshold, 1.0)
+    seen = rows.select(*keys).sample(fraction=fraction, seed=0)
+    sizes = seen.groupBy(*keys).count().where(F.col("count") > threshold * fraction)
     largest = sizes.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS).select(*keys)
     found = largest.collect()
     if not found:

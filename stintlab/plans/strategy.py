@@ -46,6 +46,11 @@ def pit_plan_tradeoffs(spark: SparkSession, folder: str, max_stops: int = 4) ->
     return pit_plans.pit_plan_tradeoffs(Tables(spark, folder).lap_times, max_stops)
 
 
+def plan_regret(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell how much time each driver's real tire plan lost against the race's fastest plan."""
+    return pit_plans.plan_regret(Tables(spark, folder).lap_times)
+
+
 def overtakes_by_track(spark: SparkSession, folder: str) -> DataFrame:
     """Count the passes at each circuit, and those in which neither car changed tires."""
     tables = Tables(spark, folder)

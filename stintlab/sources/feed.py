@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab import files, schemas
-from stintlab.operators.keyed import matching, union_all
+from stintlab.operators.keyed import distinct_keys, matching, union_all
 from stintlab.operators.ordering import number_rows
 from stintlab.schemas import EVENT, TableSpec
 from stintlab.sources.landing import read_landed
@@ -60,7 +60,7 @@ class Feed:
 
     def events(self, announced: Column) -> DataFrame:
         """List, once each, the events that have a schedule row for which ``announced`` holds."""
-        return self.schedule.where(announced).select(*EVENT).distinct()
+        return distinct_keys(self.schedule.where(announced), EVENT)
 
 
 def read_feed(

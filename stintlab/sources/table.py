@@ -120,7 +120,7 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows. Return a number that exactly the newly given serial ids exceed."""
         last_id = self.highest_id()
-        self._write(rows, last_id, "append")
+        self._write(self._arrange(rows, last_id), "append")
         return last_id
 
     def append_new(self, rows: DataFrame) -> None:
@@ -130,27 +130,20 @@ class Table:
     def update(self, rows: DataFrame, scope: Scope | None = None) -> None:
         """Let ``rows`` replace the rows in ``scope``, or all rows. They may derive from them."""
         if scope is None:
-            self.rewrite(rows)
-        else:
+            self._swap_in(self._arrange(rows, self.highest_id()), None)
+        elif scope.partitions:
             others = missing_keys(self.scan(scope.partitions), scope.keys, scope.on)
-            self.rewrite(union_all([others, rows]), scope.partitions)
+            arranged = self._arrange(union_all([others, rows]), self.highest_id())
+            self._swap_in(arranged, scope.partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Let ``rows``, which must all belong there, replace whole partitions, or all of them."""
-        if partitions is not None and not partitions:
-            return
-        old_files = set(self.scan(partitions).inputFiles())
-        self._write(rows, self.highest_id(), "overwrite", "dynamic")
-
-        # Spark leaves a partition alone when the new rows have nothing for it.
-        outdated = old_files.intersection(self.scan(partitions).inputFiles()) if old_files else ()
-        depth = len(self._levels)
-        for partition in {"/".join(file.split("/")[-1 - depth : -1]) for file in outdated}:
-            self._write_empty(partition)
+    def copy_partitions(self, source: Table, partitions: Sequence[str]) -> None:
+        """Replace whole partitions by those of a table with the same columns, without a shuffle."""
+        self._swap_in(source.scan(partitions), partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Drop the table and write it anew. The rows must not derive from the table itself."""
-        self._write(rows, 0, "overwrite")
+        files.require_output_folder(self.spark, self.path, f"{self._levels[0]}=")
+        self._write(self._arrange(rows, 0), "overwrite")
 
     def recreate(self) -> None:
         """Drop the table and leave an empty file from which any reader can learn its columns."""
@@ -170,7 +163,18 @@ class Table:
         nothing = self.no_rows().drop(*self._levels)
         nothing.write.mode("overwrite").parquet(files.join(self.path, partition))
 
-    def _write(self, rows: DataFrame, last_id: int, mode: str, extent: str = "static") -> None:
+    def _swap_in(self, arranged: DataFrame, partitions: Sequence[str] | None) -> None:
+        old_files = set(self.scan(partitions).inputFiles())
+        self._write(arranged, "overwrite", "dynamic")
+
+        # Spark leaves a partition alone when the new rows have nothing for it.
+        outdated = old_files.intersection(self.scan(partitions).inputFiles()) if old_files else ()
+        depth = len(self._levels)
+        for partition in {"/".join(file.split("/")[-1 - depth : -1]) for file in outdated}:
+            self._write_empty(partition)
+
+    def _arrange(self, rows: DataFrame, last_id: int) -> DataFrame:
+        """Give rows the table's columns, their place in its files, and ids where they are new."""
         rows = rows.withColumn(BLOCK, self._block())
         supplied = set(rows.columns)
         typed = rows.selectExpr(
@@ -183,12 +187,16 @@ class Table:
         # Rebalancing gathers each partition into few files, yet splits one that is very large.
         order = dict.fromkeys([*self._levels, *self.spec.key])
         arranged = typed.hint("rebalance", *self._levels).sortWithinPartitions(*order)
-        if serial_id := self.spec.serial_id:
-            # Ids are drawn in the stage that writes, where a retried task cannot repeat one.
-            fresh = f"{last_id + 1} + monotonically_increasing_id()"
-            stamp = f"if({serial_id} IS NULL, localtimestamp(), created_at)"
-            arranged = arranged.withColumns(
-                {serial_id: F.expr(f"coalesce({serial_id}, {fresh})"), "created_at": F.expr(stamp)}
-            )
+        serial_id = self.spec.serial_id
+        if not serial_id:
+            return arranged
+        # Ids are drawn in the stage that writes, where a retried task cannot repeat one.
+        fresh = f"{last_id + 1} + monotonically_increasing_id()"
+        stamp = f"if({serial_id} IS NULL, localtimestamp(), created_at)"
+        return arranged.withColumns(
+            {serial_id: F.expr(f"coalesce({serial_id}, {fresh})"), "created_at": F.expr(stamp)}
+        )
+
+    def _write(self, arranged: DataFrame, mode: str, extent: str = "static") -> None:
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", extent)
         writer.partitionBy(*self._levels).parquet(self.path)

@@ -30,7 +30,7 @@ from stintlab.schemas import (
     STRING,
     event_table,
 )
-from stintlab.session import run_together, stage
+from stintlab.session import cached, run_together, stage
 from stintlab.sources.feed import Feed
 from stintlab.sources.table import Table
 from stintlab.sources.tables import Tables
@@ -188,10 +188,11 @@ def start_strategy_advice(
 
     def refresh(touched: Touched) -> None:
         earlier = table.read(touched.scope).where(F.col("revision") < touched.batch_id)
-        latest = advice.advise(touched.rows, circuits, history)
-        revisions = union_all([earlier, latest.withColumn("revision", F.lit(touched.batch_id))])
         is_current = F.col("revision") == touched.batch_id
-        table.update(revisions.withColumn("is_current", is_current), touched.scope)
+        with cached(advice.laps_so_far(touched.rows)) as laps_so_far:
+            latest = advice.advise(laps_so_far, circuits, history)
+            revisions = union_all([earlier, latest.withColumn("revision", F.lit(touched.batch_id))])
+            table.update(revisions.withColumn("is_current", is_current), touched.scope)
 
     return start_refreshing(
         laps, folder, STRATEGY_ADVICE.name, schemas.RAW_LAPS, EVENT, refresh, interval=interval

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stintlab import files
+from stintlab.operators.keyed import distinct_keys
 from stintlab.schemas import BIGINT, TableSpec
-from stintlab.session import run_together
+from stintlab.session import cached, run_together
 from stintlab.sources.landing import file_schema, without_defaults
 from stintlab.sources.table import Scope, Table
 
@@ -75,9 +76,8 @@ def start_refreshing(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal resuming
-        arrived = digest(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            scope = log.scope(arrived.select(*unit).distinct(), unit)
+        with cached(digest(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))) as arrived:
+            scope = log.scope(distinct_keys(arrived, unit), unit)
             if not scope.partitions:
                 return
             rows = log.read(scope).where(F.col("batch_id") < batch_id).unionByName(arrived)
@@ -90,8 +90,6 @@ def start_refreshing(
             else:
                 run_together(spark, lambda: refresh(touched), lambda: log.append(arrived))
             resuming = False
-        finally:
-            arrived.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", files.join(folder, f"{name}_progress"))
