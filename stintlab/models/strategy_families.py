@@ -36,8 +36,9 @@ def cluster_strategies(lap_times: DataFrame, folder: str, families: int = 6) ->
     """
     drives = stage(compound_shares(lap_times)).withColumn("features", feature_vector(*SHARES))
     variance = " + ".join(f"var_pop({share})" for share in SHARES)
-    (total_squares,) = drives.selectExpr(f"count(*) * ({variance})").first()
-    if total_squares:
+    differ = " OR ".join(f"min({share}) < max({share})" for share in SHARES)
+    total_squares, mixes_differ = drives.selectExpr(f"count(*) * ({variance})", differ).first()
+    if mixes_differ:
         clustered = _fit(drives, families, total_squares).transform(drives)
     else:
         clustered = drives.withColumn("cluster_id", F.lit(0))
@@ -53,11 +54,9 @@ def _fit(drives: DataFrame, families: int, total_squares: float) -> KMeansModel:
     mixes = checkpoint(
         drives.groupBy(*SHARES).count().select(feature_vector(*SHARES).alias("features"), "count")
     )
-    fits = []
+    k, fits = min(families, mixes.count()), []
     for seed in range(MAX_STARTS):
-        kmeans = KMeans(
-            k=families, weightCol="count", predictionCol="cluster_id", tol=0.005, seed=seed
-        )
+        kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster_id", tol=0.005, seed=seed)
         fits.append(kmeans.fit(mixes))
         if fits[-1].summary.trainingCost <= GOOD_FIT * total_squares:
             break

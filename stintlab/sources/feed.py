@@ -6,6 +6,7 @@ correction repeats a natural key under a higher one.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property
 
@@ -70,13 +71,16 @@ def read_feed(
 
     Text records that cannot be parsed are left out, and added to ``quarantine`` if one is given.
     """
+    # A load reads its row sets from several threads, and a table takes one writer at a time.
+    one_writer = threading.Lock()
 
     @cache
     def read(spec: TableSpec) -> DataFrame:
         path = files.join(folder, f"{spec.name}.{file_format}")
         rows, malformed = read_landed(spark, path, spec, file_format)
         if quarantine is not None and file_format != "parquet":
-            quarantine.append_new(malformed)
+            with one_writer:
+                quarantine.append_new(malformed)
         return rows
 
     return Feed(read)

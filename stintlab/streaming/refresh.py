@@ -81,7 +81,7 @@ def start_refreshing(
             if not scope.partitions:
                 return
             rows = log.read(scope).where(F.col("batch_id") < batch_id).unionByName(arrived)
-            touched = Touched(rows, scope, batch_id)
+            touched = Touched(rows.drop("batch_id"), scope, batch_id)
             # Only the first batch after a restart can be in the log already. Rewriting, unlike
             # appending, replaces whatever its interrupted attempt left there.
             if resuming or batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
