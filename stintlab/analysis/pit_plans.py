@@ -89,7 +89,7 @@ def plan_regret(
     sets = build_stints(unique_laps(lap_times), split_on_tire_reset=True).join(races, "race_id")
     line = "get(filter(lines, l -> l.tire_compound = tire_compound), 0)"
     time = "stint_length * (line.c0 + line.c1 * (stint_length + 1) / 2)"
-    stint = F.struct("stint_number", F.concat_ws(":", "tire_compound", "stint_length").alias("text"))
+    stint = F.expr("struct(stint_number, tire_compound || ':' || stint_length AS text)")
     drives = (
         sets.withColumn("line", F.expr(line))
         .groupBy(*DRIVE, "laps")

@@ -13,7 +13,7 @@ each race. The unknowns stay in a DataFrame; only four numbers per step leave th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stintlab.operators.keyed import add_up
@@ -97,10 +97,10 @@ def _solve(drives: DataFrame) -> DataFrame:
     raise RuntimeError(f"the pace ratings did not converge in {MAX_STEPS} steps")
 
 
-def _probe(drives: DataFrame, state: DataFrame, small: bool) -> tuple[DataFrame, dict[str, float]]:
+def _probe(drives: DataFrame, state: DataFrame, small: bool) -> tuple[DataFrame, Row]:
     """Add ``guess``, the scaled residual, and ``guess_effect``, the left-hand sides that it gives.
 
-    Also returns the totals that tell whether to stop and how far to step, gathered on the way.
+    Also returns the totals that tell whether to stop and how far to step.
     """
     state = state.withColumn("guess", F.expr("residual / diagonal"))
     guesses = state.select("driver_id", "guess")
@@ -108,14 +108,13 @@ def _probe(drives: DataFrame, state: DataFrame, small: bool) -> tuple[DataFrame,
         "driver_id", "guess - avg(guess) OVER (PARTITION BY race_id) AS guess_effect"
     )
     # Stacking the state under the drives' terms joins them in the shuffle that sums the terms.
-    summed = add_up(["driver_id"], [state.withColumn("guess_effect", F.col("guess")), relative])
+    own_terms = state.withColumn("guess_effect", F.col("guess"))
+    probed = checkpoint(add_up(["driver_id"], [own_terms, relative]))
     tolerance = f"{ABSOLUTE_TOLERANCE} + {RELATIVE_TOLERANCE} * diagonal"
-    totals = Observation()
-    observed = summed.observe(
-        totals,
-        F.expr(f"count_if(abs(residual) > {tolerance}) AS unsolved"),
-        F.expr("avg(offset) AS mean_offset"),
-        F.expr("sum(guess * residual) AS norm"),
-        F.expr("sum(guess * guess_effect) AS curvature"),
+    totals = probed.selectExpr(
+        f"count_if(abs(residual) > {tolerance}) AS unsolved",
+        "avg(offset) AS mean_offset",
+        "sum(guess * residual) AS norm",
+        "sum(guess * guess_effect) AS curvature",
     )
-    return checkpoint(observed), totals.get
+    return probed, totals.first()

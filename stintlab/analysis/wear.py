@@ -22,7 +22,7 @@ from stintlab.functions.timing import (
 )
 from stintlab.operators.laps import unique_laps
 from stintlab.operators.lookups import join_races
-from stintlab.operators.skew import with_group_values
+from stintlab.operators.skew import Attach, per_group, with_group_values
 from stintlab.operators.stints import segment_stints
 from stintlab.schemas import DRIVE
 
@@ -177,20 +177,23 @@ def degradation_curves(
 
 def fitted_vs_actual(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> DataFrame:
     """Compare every lap's corrected time, slow ones too, with its race and compound's wear line."""
-    laps = mark_quick_laps(wear_laps(lap_times, fuel)).withColumn(
-        "quick_life", F.expr("if(is_quick, tire_life, NULL)")
-    )
-    lines = with_group_values(
-        laps,
-        WEAR_GROUP,
-        c0=F.regr_intercept("seconds", "quick_life"),
-        c1=F.regr_slope("seconds", "quick_life"),
-        youngest=F.min("quick_life"),
-        oldest=F.max("quick_life"),
-    )
-    return lines.withColumn(
-        "fitted", F.expr("if(youngest < oldest, c0 + c1 * tire_life, NULL)")
-    ).selectExpr(
+
+    def with_fitted(laps: DataFrame, attach: Attach) -> DataFrame:
+        marked = (
+            attach(laps, best_micros=F.min("micros"))
+            .withColumn("is_quick", is_quick("micros", "best_micros"))
+            .withColumn("quick_life", F.expr("if(is_quick, tire_life, NULL)"))
+        )
+        return attach(
+            marked,
+            c0=F.regr_intercept("seconds", "quick_life"),
+            c1=F.regr_slope("seconds", "quick_life"),
+            youngest=F.min("quick_life"),
+            oldest=F.max("quick_life"),
+        ).withColumn("fitted", F.expr("if(youngest < oldest, c0 + c1 * tire_life, NULL)"))
+
+    laps = wear_laps(lap_times.where("race_id IS NOT NULL"), fuel)
+    return per_group(laps, WEAR_GROUP, with_fitted).selectExpr(
         "lap_id",
         *DRIVE,
         "lap_number",

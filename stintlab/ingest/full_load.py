@@ -93,7 +93,7 @@ def ingest_backfill(
     file_format: str = "parquet",
     progress: Progress = log_progress,
 ) -> DataFrame:
-    """Load the events of every year, by default all but tests, then apply the driver details.
+    """Load the events of every year, by default all but tests, then apply driver details.
 
     Returns the report of :func:`load_events`.
     """

@@ -39,7 +39,7 @@ _SITUATION = {
 
 
 def stop_examples(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
-    """List the laps for which it is known whether the driver ``stopped`` at their end."""
+    """List the laps for which it is known whether the car ``stopped`` at their end."""
     laps = with_stops(unique_laps(lap_times)).where("stopped IS NOT NULL")
     placed = join_races(laps, races, "season_id", "circuit_name")
     return placed.join(circuits.select("circuit_name", "grip"), "circuit_name", "left").select(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.operators.keyed import join_null_safe
-from stintlab.session import checkpoint
+from stintlab.session import checkpoint, stage
 
 Order = Sequence[str | Column]
 
@@ -36,7 +36,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
     )
     if not within:
         return numbered
-    starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
+    starts = stage(numbered.groupBy(*within).agg(F.min(name).alias("_start")))
     restarted = F.col(name) - F.col("_start") + 1
     return join_null_safe(numbered, starts, within).withColumn(name, restarted).drop("_start")
 

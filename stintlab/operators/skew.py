@@ -9,7 +9,7 @@ process every row, and they give the same result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stintlab.operators.keyed import first_per_key, join_null_safe
 from stintlab.operators.ordering import Order, number_rows
 
+Attach = Callable[..., DataFrame]
+
 CROWDED_ROWS_SETTING = "spark.stintlab.crowdedGroupRows"
 DEFAULT_CROWDED_ROWS = 100_000
 
@@ -48,8 +50,8 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     seen = rows.select(*keys).sample(fraction=fraction, seed=0)
     sizes = seen.groupBy(*keys).count().where(F.col("count") > threshold * fraction)
     largest = sizes.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS).select(*keys)
-    found = largest.collect()
-    if not found:
+    found = largest.toArrow()
+    if not found.num_rows:
         return rows, None
     groups = F.broadcast(spark.createDataFrame(found, largest.schema))
     return (
@@ -73,15 +75,32 @@ def first_copies(rows: DataFrame, keys: Sequence[str], step: str, order: str) ->
     return marked.where("NOT _is_copy").drop("_is_copy")
 
 
+def per_group(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Attach], DataFrame]
+) -> DataFrame:
+    """Run a computation in which rows need aggregates of their own group, perhaps in several steps.
+
+    ``compute(rows, attach)`` is given whole groups. In it, ``attach(rows, name=aggregate)`` adds
+    aggregate functions of the group to every row: with a window for the ordinary groups, and for
+    the crowded ones by broadcasting the aggregates, so that their rows are never shuffled.
+    """
+
+    def by_window(part: DataFrame, **aggregates: Column) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return part.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
+    def by_broadcast(part: DataFrame, **aggregates: Column) -> DataFrame:
+        values = part.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+        return join_null_safe(part, F.broadcast(values), keys)
+
+    ordinary, crowded = split_crowded(rows, keys)
+    result = compute(ordinary, by_window)
+    return result if crowded is None else result.unionByName(compute(crowded, by_broadcast))
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add to every row the given aggregate functions of its whole group."""
-    ordinary, crowded = split_crowded(rows, keys)
-    group = Window.partitionBy(*keys)
-    result = ordinary.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    if crowded is None:
-        return result
-    values = crowded.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return result.unionByName(join_null_safe(crowded, F.broadcast(values), keys))
+    return per_group(rows, keys, lambda part, attach: attach(part, **aggregates))
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

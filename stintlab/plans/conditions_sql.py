@@ -11,7 +11,8 @@ WITH {LAPS}, {STOPS}, field AS (
            count(*) FILTER (tire_compound IN ('INTERMEDIATE', 'WET'))
                > count(*) FILTER (tire_compound IN ('SOFT', 'MEDIUM', 'HARD')) AS wet,
            count(stopped) AS stops
-    FROM laps LEFT JOIN (SELECT *, true AS stopped FROM stops) USING (race_id, driver_id, lap_number)
+    FROM laps
+    LEFT JOIN (SELECT *, true AS stopped FROM stops) USING (race_id, driver_id, lap_number)
     GROUP BY ALL
 ), chosen AS (
     SELECT *, median(pace) FILTER (NOT wet) OVER (PARTITION BY race_id) AS usual

@@ -22,12 +22,12 @@ def _stints(
 
 
 def race_list(spark: SparkSession, folder: str) -> DataFrame:
-    """List all races for the race selector, newest first."""
+    """List all races for their selector, newest first."""
     return dashboard.race_list(Tables(spark, folder).races)
 
 
 def driver_list(spark: SparkSession, folder: str) -> DataFrame:
-    """List all drivers for the driver selector, by name."""
+    """List all drivers for their selector, by name."""
     return dashboard.driver_list(Tables(spark, folder).drivers)
 
 

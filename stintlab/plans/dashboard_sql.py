@@ -3,7 +3,9 @@
 from stintlab.plans import defaults
 from stintlab.plans.shared_sql import STINTS
 
-_NAMED = f"{STINTS}, named AS (SELECT stints.*, driver_name FROM stints JOIN drivers USING (driver_id))"
+_NAMED = f"""{STINTS}, named AS (
+    SELECT stints.*, driver_name FROM stints JOIN drivers USING (driver_id)
+)"""
 _STINT_NAME = "driver_name || ' - ' || coalesce(tire_compound, 'None')"
 _TIES = "start_lap, driver_name, driver_id"
 

@@ -1,6 +1,6 @@
 """DuckDB statements of what the report queries return.
 
-An ``ALL_*`` statement is a top-k report before its cut, and a ``*_ORDER`` is a report's order.
+An ``ALL_*`` statement is a top-k report before its cut.
 """
 
 from stintlab.plans.defaults import SEASON

@@ -30,7 +30,8 @@ STANDARD_COMPOUND = r"""CASE
     ELSE left(upper(regexp_replace(compound, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), 10)
 END"""
 
-VALID_SCHEDULE = "coalesce(length(event_name) <= 100 AND coalesce(length(location), 0) <= 100, false)"
+VALID_SCHEDULE = """coalesce(length(event_name) <= 100
+    AND coalesce(length(location), 0) <= 100, false)"""
 VALID_ENTRANT = """coalesce(length(driver_code) <= 3 AND length(full_name) <= 100
     AND coalesce(length(team_name), 0) <= 100, false)"""
 IS_NAMED_EVENT = f"year = {SEASON} AND '{EVENT_NAME}' IN (lower(event_name), lower(location))"
@@ -83,7 +84,9 @@ _ROW_SETS = {
     "results": "raw_results",
     "feed_laps": "raw_laps",
 }
-WHOLE_FEED = ", ".join(f"{name} AS (SELECT DISTINCT * FROM {raw})" for name, raw in _ROW_SETS.items())
+WHOLE_FEED = ", ".join(
+    f"{name} AS (SELECT DISTINCT * FROM {raw})" for name, raw in _ROW_SETS.items()
+)
 CHOSEN_FEED = ", ".join(
     f"{name} AS (SELECT DISTINCT * FROM {raw} SEMI JOIN chosen USING (year, round_number))"
     for name, raw in _ROW_SETS.items()

@@ -42,7 +42,8 @@ WITH {WEAR_LAPS}, centred AS (
 ), fits AS (
     SELECT race_id, tire_compound, max(centre) AS m, max(c2) AS c2,
            regr_intercept(y - c2 * x * x, x) AS a, regr_slope(y - c2 * x * x, x) AS b,
-           if(count(DISTINCT y) > 1, 1 - var_pop(y_left - c2 * square_left) / var_pop(y), NULL) AS r2
+           if(count(DISTINCT y) > 1, 1 - var_pop(y_left - c2 * square_left) / var_pop(y), NULL)
+               AS r2
     FROM curved GROUP BY race_id, tire_compound
 )
 SELECT race_id, tire_compound, n, a - b * m + c2 * m * m AS c0, b - 2 * c2 * m AS c1, c2, r2

@@ -22,11 +22,15 @@ from stintlab.schemas import INT, TableSpec
 BLOCK = "block"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# The laps of 20,000 races fill about one well-sized Parquet file. Block numbers wrap around, which
-# bounds the folders of a season, and so the list of partitions that an update collects.
-RACES_PER_BLOCK = 20_000
+# The laps of 100,000 races fill about eight well-sized Parquet files. Block numbers wrap around,
+# which bounds the folders of a season, and so the list of partitions that an update collects.
+RACES_PER_BLOCK = 100_000
+FILES_PER_BLOCK = 8
 MAX_BLOCKS = 16_384
 
+# Beyond this many partitions, listing the whole table in parallel beats asking for each folder.
+MAX_FOLDER_LOOKUPS = 64
+
 
 def block_of(number: Column) -> Column:
     """The block in which a race id or round number is filed."""
@@ -87,14 +91,14 @@ class Table:
         return matching(self.scan(scope.partitions).drop(BLOCK), scope.keys, scope.on)
 
     def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Read whole partitions with all layout columns, without listing any other folder."""
-        folders = [files.join(self.path, name) for name in partitions or ()]
-        wanted = [self.path] if partitions is None else folders
-        present = [folder for folder in wanted if files.exists(self.spark, folder)]
-        if not present:
-            return self.no_rows()
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*present).select(*self._schema.names)
+        """Read whole partitions, or all of them, with all layout columns."""
+        if partitions is None:
+            return self._read_folders([self.path])
+        if len(partitions) <= MAX_FOLDER_LOOKUPS:
+            return self._read_folders([files.join(self.path, name) for name in partitions])
+        levels = [f"'{n}=' || coalesce(string({n}), '{NULL_FOLDER}')" for n in self._levels]
+        names = ", ".join(f"'{name}'" for name in partitions)
+        return self.scan().where(f"concat_ws('/', {', '.join(levels)}) IN ({names})")
 
     def highest_id(self) -> int:
         """The highest stored serial id, or 0, taken from the Parquet footers alone."""
@@ -150,6 +154,13 @@ class Table:
         self.overwrite(self.no_rows())
         self._write_empty(self._partition([0] * len(self._levels)))
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return self.no_rows()
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*present).selectExpr(*self._schema.names)
+
     def _block(self) -> Column:
         return block_of(F.col(self.spec.block_column)) if self.spec.block_column else F.lit(0)
 
@@ -170,7 +181,8 @@ class Table:
         # Spark leaves a partition alone when the new rows have nothing for it.
         outdated = old_files.intersection(self.scan(partitions).inputFiles()) if old_files else ()
         depth = len(self._levels)
-        for partition in {"/".join(file.split("/")[-1 - depth : -1]) for file in outdated}:
+        untouched = {"/".join(file.split("/")[-1 - depth : -1]) for file in outdated}
+        for partition in untouched if partitions is None else untouched.intersection(partitions):
             self._write_empty(partition)
 
     def _arrange(self, rows: DataFrame, last_id: int) -> DataFrame:
@@ -184,9 +196,11 @@ class Table:
                 for field in self._schema
             ]
         )
-        # Rebalancing gathers each partition into few files, yet splits one that is very large.
+        # Rebalancing merges the files that would be small, and splits any that would be large.
+        file = F.pmod(F.xxhash64(self.spec.block_column or self.spec.key[0]), FILES_PER_BLOCK)
+        gathered = typed.withColumn("_file", file).hint("rebalance", *self._levels, "_file")
         order = dict.fromkeys([*self._levels, *self.spec.key])
-        arranged = typed.hint("rebalance", *self._levels).sortWithinPartitions(*order)
+        arranged = gathered.drop("_file").sortWithinPartitions(*order)
         serial_id = self.spec.serial_id
         if not serial_id:
             return arranged

@@ -152,14 +152,16 @@ class Tables:
     def _export_path(self, spec: TableSpec) -> str:
         return files.join(self.folder, f"{spec.name}.parquet")
 
+    def _scan(self, spec: TableSpec) -> DataFrame:
+        """A table that a warehouse has yet to write is empty; in any other folder it must exist."""
+        table, races = (Table(self.spark, self.folder, each) for each in (spec, schemas.RACES))
+        if table.exists() or (races.exists() and not self.holds(spec)):
+            return table.scan()
+        return self.spark.read.schema(spec.schema).parquet(self._export_path(spec))
+
     def _stored(self, spec: TableSpec) -> DataFrame:
         if spec.name not in self._scans:
-            table = Table(self.spark, self.folder, spec)
-            if table.exists():
-                scan = table.scan()
-            else:
-                scan = self.spark.read.schema(spec.schema).parquet(self._export_path(spec))
-            self._scans.setdefault(spec.name, scan)
+            self._scans.setdefault(spec.name, self._scan(spec))
         rows = self._scans[spec.name]
         if spec in schemas.FACTS:
             rows = self._narrow(rows)

@@ -74,22 +74,26 @@ def start_refreshing(
     log = Table(spark, folder, received.extended(f"{name}_received", batch_id=BIGINT))
     resuming = log.exists()
 
+    def absorb(arrived: DataFrame, scope: Scope, batch_id: int) -> None:
+        rows = log.read(scope).where(F.col("batch_id") < batch_id).unionByName(arrived)
+        touched = Touched(rows.drop("batch_id"), scope, batch_id)
+        # Only the first batch after a restart can be in the log already. Rewriting, unlike
+        # appending, replaces whatever its interrupted attempt left there.
+        if resuming or batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            refresh(touched)
+            log.update(rows, scope)
+        else:
+            run_together(spark, lambda: refresh(touched), lambda: log.append(arrived))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal resuming
-        with cached(digest(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))) as arrived:
-            scope = log.scope(distinct_keys(arrived, unit), unit)
-            if not scope.partitions:
-                return
-            rows = log.read(scope).where(F.col("batch_id") < batch_id).unionByName(arrived)
-            touched = Touched(rows.drop("batch_id"), scope, batch_id)
-            # Only the first batch after a restart can be in the log already. Rewriting, unlike
-            # appending, replaces whatever its interrupted attempt left there.
-            if resuming or batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-                refresh(touched)
-                log.update(rows, scope)
-            else:
-                run_together(spark, lambda: refresh(touched), lambda: log.append(arrived))
-            resuming = False
+        arrived = digest(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Once cached, the keys have a measured size, and are broadcast to the log if it is small.
+        with cached(distinct_keys(arrived, unit)) as keys:
+            scope = log.scope(keys, unit)
+            if scope.partitions:
+                absorb(arrived, scope, batch_id)
+        resuming = False
 
     writer = stream.writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", files.join(folder, f"{name}_progress"))

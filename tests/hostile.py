@@ -17,7 +17,7 @@ from tests.building import rows, write_tables
 INT_MAX, LONG_MAX = 2**31 - 1, 2**63 - 1
 NAN, INF = float("nan"), float("inf")
 
-AWKWARD_TEXT = ("", " ", " Åsa, \"the Fox\" ", "line\r\nbreak", "\U0001f3c1 flag", "null", "#1", "\\")
+AWKWARD_TEXT = ("", " ", ' Åsa, "Fox" ', "line\r\nbreak", "\U0001f3c1 flag", "null", "#1", "\\")
 ODD_COMPOUNDS = (None, "", "?", "SOFT>HARD", " medium ", "Hard", "inter", "\xa0x\t", "x" * 13)
 ODD_NUMBERS = (None, NAN, INF, -INF, 0.0, -0.0, 0.5, -3.0, 2.7, 4e9)
 ODD_MICROS = (None, 0, 499, 500, -1500, 999_999_999_499, 999_999_999_500, LONG_MAX, -LONG_MAX - 1)
@@ -28,13 +28,13 @@ CIRCUITS = ("Port Avelune", "Dune Ring", "Nowhere", None)
 STORED_RACES = (
     (-4, 2021, 1),
     (1, 2022, 1),
-    (2, 2022, 70_000),
+    (2, 2022, 700_000),
     (3, 2023, 1),
     (4, 2023, 2),
-    (45_000, 2023, 5_000_000_000),
-    (45_001, 2023, -7),
+    (450_000, 2023, 5_000_000_000),
+    (450_001, 2023, -7),
 )
-MISSING_RACE = 45_003
+MISSING_RACE = 450_003
 FEED_EVENTS = ((2023, 1), (2023, 5_000_000_000), (2023, 3), (2023, 4), (2023, 5), (2024, 1))
 UNANNOUNCED_EVENTS = ((2023, 2), (2023, 99))
 # Clocks in New York skipped the hour after this, which a zone-free timestamp must not notice.

@@ -49,7 +49,11 @@ def test_fits_are_null_where_the_laps_do_not_determine_them(spark):
     table = frame(spark, LAP_TIMES, laps)
     assert_same_rows(
         rows_of(wear.degradation_curves(table, "linear").drop("race_id")),
-        [("one age", 3, None, None, None), ("two ages", 2, 79.0, 1.0, 1.0), ("flat", 3, 80.1, 0.0, None)],
+        [
+            ("one age", 3, None, None, None),
+            ("two ages", 2, 79.0, 1.0, 1.0),
+            ("flat", 3, 80.1, 0.0, None),
+        ],
     )
     assert_same_rows(
         rows_of(wear.degradation_curves(table, "quadratic"), "tire_compound", "c2", "r2"),
@@ -70,10 +74,8 @@ def test_an_unknown_wear_model_is_refused(spark):
 
 def test_fuel_and_wear_are_told_apart_only_after_a_stop(spark):
     def run(race_id, ages):
-        laps = enumerate(ages, start=1)
-        return drive(
-            race_id, "AAA", *[(round(80 + fuel_penalty(n) + a / 10, 3), 1, "SOFT", a) for n, a in laps]
-        )
+        times = [80 + fuel_penalty(lap) + age / 10 for lap, age in enumerate(ages, start=1)]
+        return drive(race_id, "AAA", *[(round(t, 3), 1, "SOFT", a) for t, a in zip(times, ages)])
 
     laps = frame(spark, LAP_TIMES, [*run(1, [1, 2, 3, 1, 2]), *run(2, [1, 2, 3, 4, 5])])
     races = frame(spark, RACES, rows("race_id circuit_name", (1, "with stop"), (2, "no stop")))
@@ -95,8 +97,8 @@ def test_the_huber_line_has_the_lowest_loss(seed):
 
 def test_robust_lines_are_within_their_tolerance(spark, hostile):
     points = defaultdict(list)
-    statement = f"""WITH {WEAR_LAPS}
-        SELECT circuit_name, tire_compound, tire_life, y FROM wear_laps JOIN races USING (race_id)"""
+    statement = f"""WITH {WEAR_LAPS} SELECT circuit_name, tire_compound, tire_life, y
+        FROM wear_laps JOIN races USING (race_id)"""
     for circuit, compound, *point in fetch(hostile, statement):
         points[circuit, compound].append(point)
 

@@ -146,11 +146,11 @@ def test_a_selection_applies_before_the_figures(spark, race):
 
 
 def test_a_sql_parameter_is_never_read_as_sql(spark, race):
-    statement = "SELECT count(*) FROM stints JOIN drivers USING (driver_id) WHERE driver_name = :who"
+    statement = "SELECT count(*) FROM stints JOIN drivers USING (driver_id) WHERE driver_name = :x"
     tables = Tables(spark, race)
-    assert rows_of(tables.sql(statement, {"who": "Cy"})) == [(3,)]
+    assert rows_of(tables.sql(statement, {"x": "Cy"})) == [(3,)]
     # An injection attempt, made up for the test.
-    assert rows_of(tables.sql(statement, {"who": "x' OR '1' = '1"})) == [(0,)]
+    assert rows_of(tables.sql(statement, {"x": "x' OR '1' = '1"})) == [(0,)]
 
 
 stored_laps = st.lists(

@@ -53,7 +53,9 @@ def source(tmp_path_factory) -> str:
             *drive(8, "AAA", (71, 1, "HARD", 1), (99, 1, "HARD", 2)),
             *drive(ORPHANS_RACE, "AAA", (73, 1, "WET", 1)),
         ],
-        driver_details=rows("driver_id driver_name", ("BBB", "Bo B."), ("ZZZ", "Zed"), ("AAA", None)),
+        driver_details=rows(
+            "driver_id driver_name", ("BBB", "Bo B."), ("ZZZ", "Zed"), ("AAA", None)
+        ),
         raw_schedule=rows(
             "round_number event_name location",
             (1, "Harbour Cup", "Port Avelune"),
@@ -132,11 +134,8 @@ def values(state: State, table: str, names: str) -> set[tuple]:
 
 
 def without_identity(state: State) -> dict[str, list[str]]:
-    chosen_by_the_load = {"created_at", "result_id", "lap_id", "stint_id"}
-    return {
-        name: sorted(repr([v for k, v in row.items() if k not in chosen_by_the_load]) for row in table)
-        for name, table in state.items()
-    }
+    blanked = dict.fromkeys(["created_at", "result_id", "lap_id", "stint_id"])
+    return {name: sorted(repr(row | blanked) for row in table) for name, table in state.items()}
 
 
 def test_failed_events_are_reported_and_do_not_stop_the_others(loaded):
@@ -217,8 +216,9 @@ def test_a_csv_feed_loads_into_a_folder_that_is_still_empty(spark, source, tmp_p
         records = as_landed(Tables(spark, source).read(spec), "csv")
         write_landed(records, files.join(feed, f"{spec.name}.csv"), "csv")
     full_load.ingest_race(spark, feed, folder, 2023, "DUNE CUP", file_format="csv")
-    stints = Tables(spark, folder).stints
-    assert rows_of(stints, "race_id", "driver_id", "avg_lap_time") == [(1, "BBB", 84.0)]
+    tables = Tables(spark, folder)
+    assert rows_of(tables.stints, "race_id", "driver_id", "avg_lap_time") == [(1, "BBB", 84.0)]
+    assert tables.qualifying_results.isEmpty()
 
 
 def test_a_reload_replaces_rows_whole_and_can_be_repeated(spark, source, fresh_copy):

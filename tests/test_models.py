@@ -83,7 +83,8 @@ def test_pit_stops_beat_tire_life_alone(predictions, laps, output):
 def test_finishing_positions_beat_the_median(predictions, output):
     placed = predictions["finish_position_model"].query("final_position > 0")
     scores = pd.read_parquet(output / "finish_position_model" / "scores").iloc[0]
-    assert scores.model_error == pytest.approx((placed.predicted - placed.final_position).abs().mean())
+    errors = placed.predicted - placed.final_position
+    assert scores.model_error == pytest.approx(errors.abs().mean())
     assert scores.model_error <= 0.75 * scores.baseline_error
 
 
@@ -113,7 +114,7 @@ def test_later_outcomes_do_not_influence_the_predictions(spark, sample, predicti
     times, finishes = run_together(
         spark,
         lambda: backtest_lap_times(laps, races, circuits, 2023, str(tmp_path / "laps")),
-        lambda: backtest_finish_positions(qualifying, results, races, 2023, str(tmp_path / "finish")),
+        lambda: backtest_finish_positions(qualifying, results, races, 2023, str(tmp_path / "end")),
     )
     for run, name, columns in (
         (times, "lap_time_model", ["lap_id", "predicted"]),

@@ -45,7 +45,9 @@ def test_new_rows_get_higher_ids_and_a_time(spark, table):
     assert all(created_at for _, _, created_at in stored)
 
 
-def test_an_update_rewrites_only_the_block_it_touches(spark, table):
+@pytest.mark.parametrize("lookups", [0, 64])
+def test_an_update_rewrites_only_the_block_it_touches(spark, table, monkeypatch, lookups):
+    monkeypatch.setattr("stintlab.sources.table.MAX_FOLDER_LOOKUPS", lookups)
     before = data_files(table.path)
     changed = laps_of(spark, (2023, 2)).withColumn("lap_number", F.lit(9))
     table.update(changed, table.scope(changed, ["race_id"]))

@@ -149,8 +149,10 @@ def test_a_batch_that_crashes_after_logging_its_rows_is_not_counted_twice(
 
 def test_advice_follows_the_race_into_the_rain(spark, tmp_path, live):
     def stint(compound, first, last, pace, wear):
-        laps = enumerate(range(first, last + 1), start=1)
-        return [(n, round(pace + wear * age + fuel_penalty(n), 3), compound, age) for age, n in laps]
+        return [
+            (lap, round(pace + wear * age + fuel_penalty(lap), 3), compound, age)
+            for age, lap in enumerate(range(first, last + 1), start=1)
+        ]
 
     def past(race_id, *laps):
         return drive(race_id, "OLD", *[(time, 1, compound, age) for _, time, compound, age in laps])
