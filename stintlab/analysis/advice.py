@@ -34,7 +34,9 @@ MIN_QUICK_LAPS = 20
 MIN_TIRE_LIFE = 8
 
 _DISTANCE_QUANTILES = [step / 20 for step in range(21)]
-_USUAL_LINE = ("best_offset", "level_offset", "slope", "life")
+# The quantile of past races that stands for each trait of a compound. Sets are mostly changed
+# before they are spent, so the longer runs tell best how long one can last.
+_USUAL_LINE = {"best_offset": 0.5, "level_offset": 0.5, "slope": 0.5, "life": 0.9}
 
 SITUATION = (*CAR, "last_lap", "race_laps", "conditions", "tire_compound", "tire_life")
 ADVICE = columns(next_pit_lap=INT, stops=INT, plan=STRING, remaining_time=DOUBLE)
@@ -77,7 +79,7 @@ def learn_history(lap_times: DataFrame, races: DataFrame) -> History:
     lines = (
         join_races(fits, races, "circuit_name")
         .groupingSets([levels, levels[:1]], *levels)
-        .agg(anywhere, *[F.percentile_approx(name, 0.5).alias(name) for name in _USUAL_LINE])
+        .agg(anywhere, *[F.percentile_approx(x, q).alias(x) for x, q in _USUAL_LINE.items()])
     )
     spark = lap_times.sparkSession
     return History(*run_together(spark, lambda: stage(distances), lambda: stage(lines)))

@@ -174,19 +174,19 @@ def headline_cards(stints: DataFrame) -> DataFrame:
     return union_all(shown)
 
 
-def compound_usage(stints: DataFrame, compounds: Sequence[str] = COMPOUNDS) -> DataFrame:
-    """Count each race and driver name's stints per compound, one lower-case column for each.
+def compound_usage(stints: DataFrame, compounds: Sequence[str] | None = COMPOUNDS) -> DataFrame:
+    """Count each race and driver name's stints per compound. Those without one are left out.
 
-    The column ``other`` counts the remaining spellings. Stints without a compound are left out.
+    Each of ``compounds`` gets a column in lower case, and ``other`` counts the remaining
+    spellings. With None, each spelling that occurs gets a column instead, named as written.
     """
     compound = F.col("tire_compound")
-    return (
-        stints.where(compound.isNotNull())
-        .groupBy("race_id", "driver_name")
-        .agg(
-            *[F.count_if(compound == name).alias(name.lower()) for name in sorted(compounds)],
-            F.count_if(~compound.isin(*compounds)).alias("other"),
-        )
+    drivers = stints.where(compound.isNotNull()).groupBy("race_id", "driver_name")
+    if compounds is None:
+        return drivers.pivot("tire_compound").count().fillna(0)
+    return drivers.agg(
+        *[F.count_if(compound == name).alias(name.lower()) for name in sorted(compounds)],
+        F.count_if(~compound.isin(*compounds)).alias("other"),
     )
 
 

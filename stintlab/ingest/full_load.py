@@ -181,9 +181,9 @@ def _report(
     stored = add_up(
         ["race_id"],
         [
-            warehouse.race_results.scan(scope.partitions).selectExpr("race_id", "1 AS results"),
-            warehouse.lap_times.scan(scope.partitions).selectExpr("race_id", "1 AS laps", added),
-            warehouse.stints.scan(scope.partitions).selectExpr("race_id", "1 AS stints"),
+            warehouse.race_results.read(scope).selectExpr("race_id", "1 AS results"),
+            warehouse.lap_times.read(scope).selectExpr("race_id", "1 AS laps", added),
+            warehouse.stints.read(scope).selectExpr("race_id", "1 AS stints"),
         ],
     )
     entered = rules.accepted(rules.screen(entrants, rules.ENTRANT_RULES))

@@ -87,7 +87,7 @@ def compound_usage(
     folder: str,
     race_ids: Selection = (),
     driver_ids: Selection = (),
-    compounds: Sequence[str] = COMPOUNDS,
+    compounds: Sequence[str] | None = COMPOUNDS,
 ) -> DataFrame:
     """Tabulate how many stints each driver ran on each compound in each race."""
     return dashboard.compound_usage(_stints(spark, folder, race_ids, driver_ids), compounds)

@@ -36,6 +36,11 @@ SECTORS = ("sector1_time", "sector2_time", "sector3_time")
 DURATIONS = ("lap_time", *SECTORS)
 LAP_VALUES = (*DURATIONS, "position", "tire_compound", "tire_life")
 
+# Races per block. A warehouse block's laps fill a few large files. Tables that a stream rewrites
+# after every batch have smaller blocks.
+WAREHOUSE_BLOCK = 100_000
+LIVE_BLOCK = 5_000
+
 
 def columns(**types: T.DataType) -> T.StructType:
     """Build a schema from column names and types, in the order given."""
@@ -52,6 +57,7 @@ class TableSpec:
         season_column: The column whose values make the first level of folders. It need not be
             declared in ``schema``: facts are filed under the season of their race.
         block_column: The number whose ranges make the second level of folders.
+        block_size: How many consecutive numbers such a range has.
     """
 
     name: str
@@ -60,6 +66,7 @@ class TableSpec:
     serial_id: str | None = None
     season_column: str | None = None
     block_column: str | None = None
+    block_size: int = WAREHOUSE_BLOCK
 
     def extended(self, name: str, **extra: T.DataType) -> TableSpec:
         """Describe another table with the same layout and some more columns."""
@@ -69,7 +76,7 @@ class TableSpec:
 
 def event_table(name: str, key: tuple[str, ...], **types: T.DataType) -> TableSpec:
     """Describe a table that is filed by year and round number."""
-    return TableSpec(name, columns(**types), key, None, "year", "round_number")
+    return TableSpec(name, columns(**types), key, None, "year", "round_number", LIVE_BLOCK)
 
 
 def _feed(name: str, **types: T.DataType) -> TableSpec:

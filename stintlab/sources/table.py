@@ -22,19 +22,18 @@ from stintlab.schemas import INT, TableSpec
 BLOCK = "block"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# The laps of 100,000 races fill about eight well-sized Parquet files. Block numbers wrap around,
-# which bounds the folders of a season, and so the list of partitions that an update collects.
-RACES_PER_BLOCK = 100_000
-FILES_PER_BLOCK = 8
+# Block numbers wrap around here, which bounds the folders of a season, and so the list of
+# partitions that an update collects.
 MAX_BLOCKS = 16_384
+FILES_PER_BLOCK = 8
 
 # Beyond this many partitions, listing the whole table in parallel beats asking for each folder.
 MAX_FOLDER_LOOKUPS = 64
 
 
-def block_of(number: Column) -> Column:
-    """The block in which a race id or round number is filed."""
-    return F.pmod(F.floor(number / RACES_PER_BLOCK), F.lit(MAX_BLOCKS)).cast("int")
+def block_of(number: Column, spec: TableSpec) -> Column:
+    """The block in which a table files a race id or round number."""
+    return F.pmod(F.floor(number / spec.block_size), MAX_BLOCKS).cast("int")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,12 +47,14 @@ class Scope:
     """Some rows of a table, or of any table with the same layout.
 
     They are the rows that equal one of ``keys`` in the columns ``on``, and they all lie in the
-    folders named by ``partitions``.
+    folders named by ``partitions``. ``span`` is a filter that they all pass, and by which Parquet
+    can skip most other rows unread.
     """
 
     keys: DataFrame
     on: tuple[str, ...]
     partitions: tuple[str, ...]
+    span: Column
 
 
 class Table:
@@ -81,14 +82,24 @@ class Table:
 
     def scope(self, keys: DataFrame, on: Sequence[str]) -> Scope:
         """Locate the rows that match ``keys``, which must also have the layout's columns."""
-        places = keys.withColumn(BLOCK, self._block()).select(*self._levels).distinct().collect()
-        return Scope(keys, tuple(on), tuple(sorted(self._partition(place) for place in places)))
+        number = F.col(self.spec.block_column)
+        places = (
+            keys.withColumn(BLOCK, self._block())
+            .groupBy(*self._levels)
+            .agg(F.min(number).alias("low"), F.max(number).alias("high"))
+            .collect()
+        )
+        low = min((place.low for place in places), default=0)
+        high = max((place.high for place in places), default=0)
+        partitions = tuple(sorted(self._partition(place) for place in places))
+        return Scope(keys, tuple(on), partitions, number.between(low, high))
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """Read the declared columns and the season column, of the rows in ``scope`` or of all."""
         if scope is None:
             return self.scan().drop(BLOCK)
-        return matching(self.scan(scope.partitions).drop(BLOCK), scope.keys, scope.on)
+        nearby = self.scan(scope.partitions).where(scope.span).drop(BLOCK)
+        return matching(nearby, scope.keys, scope.on)
 
     def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Read whole partitions, or all of them, with all layout columns."""
@@ -162,7 +173,8 @@ class Table:
         return reader.parquet(*present).selectExpr(*self._schema.names)
 
     def _block(self) -> Column:
-        return block_of(F.col(self.spec.block_column)) if self.spec.block_column else F.lit(0)
+        column = self.spec.block_column
+        return block_of(F.col(column), self.spec) if column else F.lit(0)
 
     def _partition(self, values: Sequence[int | None]) -> str:
         return "/".join(

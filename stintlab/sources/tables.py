@@ -164,10 +164,10 @@ class Tables:
             self._scans.setdefault(spec.name, self._scan(spec))
         rows = self._scans[spec.name]
         if spec in schemas.FACTS:
-            rows = self._narrow(rows)
+            rows = self._narrow(rows, spec)
         return rows.selectExpr(*spec.schema.names)
 
-    def _narrow(self, facts: DataFrame) -> DataFrame:
+    def _narrow(self, facts: DataFrame, spec: TableSpec) -> DataFrame:
         partitioned = BLOCK in facts.columns
         if self._season is not None:
             in_season = F.col("season_id") == self._season
@@ -176,6 +176,7 @@ class Tables:
             else:
                 facts = matching(facts, self.races.where(in_season), ["race_id"])
         if partitioned and not isinstance(self._race_ids, DataFrame):
-            facts = select_ids(facts, BLOCK, [block_of(F.lit(race)) for race in self._race_ids])
+            blocks = [block_of(F.lit(race_id), spec) for race_id in self._race_ids]
+            facts = select_ids(facts, BLOCK, blocks)
         facts = select_ids(facts, "race_id", self._race_ids)
         return select_ids(facts, "driver_id", self._driver_ids)

@@ -9,36 +9,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from stintlab.analysis.wear import WEAR_GROUP, fit_lines
 from stintlab.functions.timing import DEFAULT_FUEL, FuelModel
-from stintlab.schemas import BIGINT, DOUBLE, INT, SECONDS, STRING, TIMESTAMP, TableSpec, columns
+from stintlab.schemas import (
+    BIGINT,
+    DOUBLE,
+    INT,
+    LIVE_BLOCK,
+    SECONDS,
+    STRING,
+    TIMESTAMP,
+    TableSpec,
+    columns,
+)
 from stintlab.sources.table import Table
 from stintlab.streaming.refresh import Touched, start_refreshing
 
 BURST_GAP_MINUTES = 30
 
-LIVE_WEAR_LINES = TableSpec(
+
+def _race_table(name: str, key: tuple[str, ...], **types: DataType) -> TableSpec:
+    schema = columns(race_id=BIGINT, **types)
+    return TableSpec(name, schema, key, block_column="race_id", block_size=LIVE_BLOCK)
+
+
+LIVE_WEAR_LINES = _race_table(
     "live_wear_lines",
-    columns(
-        race_id=BIGINT, tire_compound=STRING, n=BIGINT, max_tire_life=INT, c0=DOUBLE, c1=DOUBLE
-    ),
-    key=WEAR_GROUP,
-    block_column="race_id",
+    WEAR_GROUP,
+    tire_compound=STRING,
+    n=BIGINT,
+    max_tire_life=INT,
+    c0=DOUBLE,
+    c1=DOUBLE,
 )
-_WEAR_LAPS = TableSpec(
-    "wear_laps",
-    columns(race_id=BIGINT, tire_compound=STRING, lap_number=INT, lap_time=SECONDS, tire_life=INT),
-    key=WEAR_GROUP,
-    block_column="race_id",
+_WEAR_LAPS = _race_table(
+    "wear_laps", WEAR_GROUP, tire_compound=STRING, lap_number=INT, lap_time=SECONDS, tire_life=INT
 )
-LOAD_BURSTS = TableSpec(
+LOAD_BURSTS = _race_table(
     "load_bursts",
-    columns(
-        race_id=BIGINT, first_at=TIMESTAMP, last_at=TIMESTAMP, row_count=BIGINT, untimed=BIGINT
-    ),
-    key=("race_id", "first_at"),
-    block_column="race_id",
+    ("race_id", "first_at"),
+    first_at=TIMESTAMP,
+    last_at=TIMESTAMP,
+    row_count=BIGINT,
+    untimed=BIGINT,
 )
 
 

@@ -134,6 +134,13 @@ def test_compound_usage_takes_its_columns_from_the_list(spark, race):
     assert_same_rows(rows_of(usage), [("Ann", 1, 1, 0), ("Bo", 0, 0, 1), ("Cy", 0, 1, 1)])
 
 
+def test_compound_usage_without_a_list_has_a_column_per_spelling(spark, race, hostile):
+    usage = dashboard.compound_usage(spark, race, compounds=None).drop("race_id")
+    assert usage.columns == ["driver_name", "HARD", "INTERMEDIATE", "MEDIUM", "SOFT"]
+    assert_same_rows(rows_of(usage), [("Ann", 1, 0, 0, 1), ("Bo", 0, 0, 1, 0), ("Cy", 0, 1, 0, 1)])
+    assert {"HARD", "Hard"} <= set(dashboard.compound_usage(spark, hostile, compounds=None).columns)
+
+
 def test_a_selection_applies_before_the_figures(spark, race):
     fastest = dashboard.fastest_stint(spark, race, race_ids=[1], driver_ids=["AAA", "BBB"])
     assert rows_of(fastest) == [(1, "Ann", "SOFT", 1, 90.5)]

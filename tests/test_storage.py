@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from stintlab import schemas
 from stintlab.session import CHECKPOINT_SETTING, publish, run_together, scratch_folder
-from stintlab.sources.table import RACES_PER_BLOCK, Table
+from stintlab.sources.table import Table
 from stintlab.sources.tables import Tables
 from stintlab.sources.warehouse import create_warehouse, import_warehouse
 from tests.building import frame, rows
 from tests.comparing import assert_same_rows, rows_of
 
-FAR_RACE = 3 * RACES_PER_BLOCK
+FAR_RACE = 3 * schemas.WAREHOUSE_BLOCK
 PLACED = schemas.columns(
     season_id=schemas.INT, race_id=schemas.BIGINT, lap_number=schemas.INT, driver_id=schemas.STRING
 )
