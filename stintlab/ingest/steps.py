@@ -182,13 +182,20 @@ def append_laps(warehouse: Warehouse, laps: DataFrame, scope: Scope) -> LapLoad:
 
 
 def append_qualifying(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Append, under its own id, one qualifying row for each race and driver that has none."""
-    races = warehouse.races.read()
+    """Append one qualifying row for each race and driver that has none.
+
+    A row keeps its own id, unless a stored row has that id already.
+    """
+    table, races = warehouse.qualifying_results, warehouse.races.read()
     screened = stage(rules.screen_qualifying(rows, races, warehouse.drivers.read()).distinct())
-    incoming = rules.accepted(screened).join(races.select("race_id", "season_id"), "race_id")
+    incoming = (
+        keyed.flag_matches(rules.accepted(screened), table.read(), ["qualifying_id"], "id_taken")
+        .withColumn("qualifying_id", F.expr("if(id_taken, NULL, qualifying_id)"))
+        .join(races.select("race_id", "season_id"), "race_id")
+    )
     run_together(
         warehouse.spark,
-        lambda: warehouse.qualifying_results.append_new(incoming),
+        lambda: table.append_new(incoming),
         lambda: warehouse.table(schemas.REJECTED_QUALIFYING).append_new(rules.rejected(screened)),
     )
 

@@ -8,6 +8,7 @@ too small to split has one block, which gives it the same protection. There must
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -225,4 +226,7 @@ class Table:
 
     def _write(self, arranged: DataFrame, mode: str, extent: str = "static") -> None:
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", extent)
+        # Jobs with the same attempt id share a temporary folder, and a job commits all finished
+        # tasks that it finds there, including those of an earlier job that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self._levels).parquet(self.path)

@@ -74,16 +74,14 @@ def start_refreshing(
     log = Table(spark, folder, received.extended(f"{name}_received", batch_id=BIGINT))
     resuming = log.exists()
 
-    def absorb(arrived: DataFrame, scope: Scope, batch_id: int) -> None:
-        rows = log.read(scope).where(F.col("batch_id") < batch_id).unionByName(arrived)
-        touched = Touched(rows.drop("batch_id"), scope, batch_id)
+    def remember(arrived: DataFrame, scope: Scope, batch_id: int) -> None:
         # Only the first batch after a restart can be in the log already. Rewriting, unlike
         # appending, replaces whatever its interrupted attempt left there.
         if resuming or batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            refresh(touched)
-            log.update(rows, scope)
+            earlier = log.read(scope).where(F.col("batch_id") < batch_id)
+            log.update(earlier.unionByName(arrived), scope)
         else:
-            run_together(spark, lambda: refresh(touched), lambda: log.append(arrived))
+            log.append(arrived)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal resuming
@@ -92,7 +90,8 @@ def start_refreshing(
         with cached(distinct_keys(arrived, unit)) as keys:
             scope = log.scope(keys, unit)
             if scope.partitions:
-                absorb(arrived, scope, batch_id)
+                remember(arrived, scope, batch_id)
+                refresh(Touched(log.read(scope).drop("batch_id"), scope, batch_id))
         resuming = False
 
     writer = stream.writeStream.foreachBatch(handle)

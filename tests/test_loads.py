@@ -264,6 +264,10 @@ def test_qualifying_keeps_the_lowest_id_per_drive_and_a_rerun_adds_nothing(spark
         [(5, "duplicate"), (3, "unknown_race"), (2, "unknown_driver")],
     )
 
+    same_id = rows("qualifying_id race_id driver_id", (4, 8, "AAA"))
+    steps.append_qualifying(warehouse, frame(spark, schemas.QUALIFYING_RESULTS, same_id))
+    assert len(set(rows_of(warehouse.qualifying_results.read(), "qualifying_id"))) == 2
+
 
 def test_a_repair_that_dies_while_swapping_folders_loses_no_lap(fresh_copy, monkeypatch):
     def die_with_the_old_files_gone(table, source, partitions):

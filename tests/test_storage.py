@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -76,6 +77,13 @@ def test_a_failed_update_leaves_the_old_rows(table):
     assert_same_rows(rows_of(table.read()), before)
 
 
+def test_an_append_ignores_what_a_killed_writer_left_behind(spark, table):
+    finished_task = Path(table.path, "_temporary", "0", "task_202301010000_0001_m_000000")
+    shutil.copytree(Path(table.path, "season_id=2022"), finished_task / "season_id=1999")
+    table.append(laps_of(spark, (2024, 5)))
+    assert table.read().count() == 6
+
+
 def test_a_season_or_race_selection_reads_only_its_folders(spark, tmp_path, table):
     for file in data_files(Path(table.path, "season_id=2022")):
         # Deliberately corrupted for the test: reading this file would fail.
