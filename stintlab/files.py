@@ -29,6 +29,22 @@ def same_path(spark: SparkSession, first: str, second: str) -> bool:
     return resolve(spark, first)[1].equals(resolve(spark, second)[1])
 
 
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a glob pattern, the most recently changed first."""
+    system, location = resolve(spark, pattern)
+    matches = sorted(system.globStatus(location) or (), key=lambda m: -m.getModificationTime())
+    return [match.getPath().toString() for match in matches]
+
+
+def move_if_vacant(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless something is at ``target`` already."""
+    system, destination = resolve(spark, target)
+    if not system.exists(destination):
+        system.mkdirs(destination.getParent())
+        if not system.rename(resolve(spark, source)[1], destination):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def require_output_folder(spark: SparkSession, path: str, *prefixes: str) -> None:
     """Refuse to let Spark overwrite ``path`` unless it is new or holds only an earlier output.
 
@@ -42,13 +58,12 @@ def require_output_folder(spark: SparkSession, path: str, *prefixes: str) -> Non
             raise FileExistsError(f"refusing to replace {path}: it holds the foreign entry {name}")
 
 
-def copy_single_match(spark: SparkSession, pattern: str, target: str) -> None:
-    """Copy the only file that matches a glob pattern to ``target``, replacing its content."""
-    source_system, source_pattern = resolve(spark, pattern)
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` the content of the file ``source``."""
+    source_system, source_path = resolve(spark, source)
     target_system, target_path = resolve(spark, target)
-    (source,) = source_system.globStatus(source_pattern)
     getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(
-        source_system.open(source.getPath()),
+        source_system.open(source_path),
         target_system.create(target_path),
         spark._jsc.hadoopConfiguration(),
     )

@@ -13,7 +13,7 @@ from stintlab.operators.stints import mark_stint_starts
 from stintlab.schemas import CAR, EVENT
 from stintlab.session import publish, run_together
 from stintlab.sources.feed import Feed
-from stintlab.sources.table import Table
+from stintlab.sources.table import open_for_writing
 from stintlab.sources.tables import Tables
 
 _UNKNOWN_RACE = {"unknown_race": rules.PARENT_RULES["unknown_race"]}
@@ -60,8 +60,8 @@ def split_laps(feed: Feed, stored: Tables, folder: str) -> tuple[DataFrame, Data
     """Write each distinct feed lap to ``accepted_laps`` or ``rejected_laps``, and return both."""
     spark = stored.spark
     screened = rules.screen_laps(feed.laps, *rules.known_parents(feed, stored))
-    accepted = Table(spark, folder, schemas.ACCEPTED_LAPS)
-    quarantine = Table(spark, folder, schemas.REJECTED_LAPS)
+    accepted = open_for_writing(spark, folder, schemas.ACCEPTED_LAPS)
+    quarantine = open_for_writing(spark, folder, schemas.REJECTED_LAPS)
     run_together(
         spark,
         lambda: accepted.update(rules.accepted_laps(screened)),

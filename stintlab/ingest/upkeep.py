@@ -8,21 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintlab import schemas
-from stintlab.operators.keyed import first_per_key, missing_keys
+from stintlab.operators.keyed import first_per_key
 from stintlab.operators.laps import HAS_DRIVE, unique_laps
 from stintlab.operators.lookups import join_races
 from stintlab.operators.ordering import number_rows
 from stintlab.operators.skew import with_group_values
 from stintlab.schemas import BIGINT, BOOLEAN, DRIVE, LAP, LAP_VALUES
-from stintlab.session import run_together, stage
+from stintlab.session import stage
 from stintlab.sources.warehouse import Warehouse
 
 REMOVED_LAPS = replace(
     schemas.LAP_TIMES.extended("removed_laps", kept_lap_id=BIGINT, conflicting=BOOLEAN),
     key=("lap_id",),
 )
-# Holds the repaired partitions while they are swapped in, and is empty at all other times.
-LAPS_IN_REPAIR = schemas.LAP_TIMES.extended("laps_in_repair")
 
 
 def reloaded_laps(lap_times: DataFrame) -> DataFrame:
@@ -47,24 +45,13 @@ def reloaded_laps(lap_times: DataFrame) -> DataFrame:
 def remove_reloaded_laps(warehouse: Warehouse) -> None:
     """Keep the first copy of every lap, and move the others to ``removed_laps``.
 
-    Only partitions that hold a copy are rewritten. Before that, both the removed and the kept
-    rows are on disk elsewhere, so a run that stops at any point, even while the folders are being
-    swapped, loses no lap: running the job again puts back whatever is missing.
+    Only partitions that hold a copy are rewritten, and only once the removed rows are safely in
+    their own table. A run that stops at any point loses no lap, and is completed by the next.
     """
-    laps, in_repair = warehouse.lap_times, warehouse.table(LAPS_IN_REPAIR)
-    if not in_repair.read().isEmpty():
-        laps.append(missing_keys(in_repair.read(), laps.read(), ["lap_id"]))
-
+    laps = warehouse.lap_times
     removed = stage(reloaded_laps(laps.read()))
-    scope = laps.scope(removed, ["lap_id"])
-    kept = missing_keys(laps.scan(scope.partitions), removed, ["lap_id"])
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(REMOVED_LAPS).append_new(removed),
-        lambda: in_repair.overwrite(kept),
-    )
-    laps.copy_partitions(in_repair, scope.partitions)
-    in_repair.overwrite(in_repair.no_rows())
+    warehouse.table(REMOVED_LAPS).append_new(removed)
+    laps.update(laps.no_rows(), laps.scope(removed, ["lap_id"]))
 
 
 def with_fastest_laps(results: DataFrame, lap_times: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def write_csv_file(report: DataFrame, path: str) -> None:
     spark = report.sparkSession
     parts = files.join(scratch_folder(spark, "csv"), "parts")
     report.coalesce(1).write.options(**CSV_DIALECT).csv(parts, compression="none")
-    files.copy_single_match(spark, files.join(parts, "part-*"), path)
+    (part,) = files.newest_first(spark, files.join(parts, "part-*"))
+    files.copy_file(spark, part, path)
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,7 +3,8 @@
 Rows are filed by season and by *block*, a range of race ids or round numbers. An update rewrites
 only the blocks it touches, with Spark's dynamic partition overwrite: the new files are staged
 and swapped in when the job commits, so a job that fails leaves the old rows in place. A table
-too small to split has one block, which gives it the same protection. There must be one writer.
+too small to split has one block, which gives it the same protection. There must be one writer,
+and it opens the table with :func:`open_for_writing`.
 """
 
 from __future__ import annotations
@@ -152,10 +153,6 @@ class Table:
             arranged = self._arrange(union_all([others, rows]), self.highest_id())
             self._swap_in(arranged, scope.partitions)
 
-    def copy_partitions(self, source: Table, partitions: Sequence[str]) -> None:
-        """Replace whole partitions by those of a table with the same columns, without a shuffle."""
-        self._swap_in(source.scan(partitions), partitions)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Drop the table and write it anew. The rows must not derive from the table itself."""
         files.require_output_folder(self.spark, self.path, f"{self._levels[0]}=")
@@ -166,6 +163,20 @@ class Table:
         self.overwrite(self.no_rows())
         self._write_empty(self._partition([0] * len(self._levels)))
 
+    def finish_swap(self) -> None:
+        """Put in place any partition that a writer was about to swap in when it was killed.
+
+        Spark drops a partition's old folder before it renames the staged one. By then it has
+        marked the staged files as complete, so they can safely take the vacant place.
+        """
+        markers = files.join(self.path, ".spark-staging-*", "_SUCCESS")
+        for marker in files.newest_first(self.spark, markers):
+            staging = marker.removesuffix("_SUCCESS")
+            pattern = files.join(staging, *[f"{level}=*" for level in self._levels])
+            for staged in files.newest_first(self.spark, pattern):
+                place = files.join(self.path, staged.removeprefix(staging))
+                files.move_if_vacant(self.spark, staged, place)
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:
@@ -230,3 +241,10 @@ class Table:
         # tasks that it finds there, including those of an earlier job that was killed.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self._levels).parquet(self.path)
+
+
+def open_for_writing(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
+    """Open a table as its only writer, first completing what a killed one left half done."""
+    table = Table(spark, folder, spec)
+    table.finish_swap()
+    return table

@@ -12,7 +12,7 @@ from stintlab import files, schemas
 from stintlab.operators.keyed import union_all
 from stintlab.schemas import TableSpec
 from stintlab.session import run_together
-from stintlab.sources.table import NULL_FOLDER, Table
+from stintlab.sources.table import NULL_FOLDER, Table, open_for_writing
 from stintlab.sources.tables import Tables
 
 
@@ -33,14 +33,15 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open any table in the warehouse folder, such as a quarantine."""
-        return Table(self.spark, self.folder, spec)
+        return open_for_writing(self.spark, self.folder, spec)
 
     def used_race_ids(self) -> DataFrame:
         """List the ``race_id`` of every race, and of every fact whose race is missing.
 
         Such facts are filed under no season, so the rest of the fact tables is not read.
         """
-        orphans = [self.table(spec).scan([f"season_id={NULL_FOLDER}"]) for spec in schemas.FACTS]
+        facts = (self.qualifying_results, self.race_results, self.lap_times, self.stints)
+        orphans = [table.scan([f"season_id={NULL_FOLDER}"]) for table in facts]
         return union_all([rows.select("race_id") for rows in [self.races.read(), *orphans]])
 
     def describe(self) -> DataFrame:

@@ -32,7 +32,7 @@ from stintlab.schemas import (
 )
 from stintlab.session import cached, run_together, stage
 from stintlab.sources.feed import Feed
-from stintlab.sources.table import Table
+from stintlab.sources.table import open_for_writing
 from stintlab.sources.tables import Tables
 from stintlab.streaming.refresh import Touched, start_refreshing
 
@@ -89,8 +89,8 @@ def start_lap_ingest(
     start. A lap whose earlier delivery arrives late is replaced by it and moves to the quarantine.
     """
     spark = laps.sparkSession
-    accepted = Table(spark, folder, ACCEPTED_LAPS)
-    quarantine = Table(spark, folder, schemas.REJECTED_LAPS)
+    accepted = open_for_writing(spark, folder, ACCEPTED_LAPS)
+    quarantine = open_for_writing(spark, folder, schemas.REJECTED_LAPS)
     events, drivers = rules.known_parents(feed, stored)
 
     def refresh(touched: Touched) -> None:
@@ -112,7 +112,7 @@ def _keyed_laps(laps: DataFrame) -> DataFrame:
 
 def start_stints(laps: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each car's stints in ``live_stints``; a late lap may split and renumber them."""
-    table = Table(laps.sparkSession, folder, LIVE_STINTS)
+    table = open_for_writing(laps.sparkSession, folder, LIVE_STINTS)
 
     def refresh(touched: Touched) -> None:
         table.update(build_stints(unique_feed_laps(touched.rows), CAR), touched.scope)
@@ -136,7 +136,7 @@ def timing_board(laps: DataFrame) -> DataFrame:
 
 def start_timing_board(laps: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep one row per car in ``timing_board``, publishing those of the cars in each batch."""
-    table = Table(laps.sparkSession, folder, TIMING_BOARD)
+    table = open_for_writing(laps.sparkSession, folder, TIMING_BOARD)
 
     def refresh(touched: Touched) -> None:
         table.update(timing_board(unique_feed_laps(touched.rows)), touched.scope)
@@ -154,7 +154,7 @@ def start_results(
     Points and status are those of a car's first result, and the position is that of its latest
     correction. The streams are joined by grouping their union, in which an entry has no ``seq``.
     """
-    table = Table(results.sparkSession, folder, LIVE_RESULTS)
+    table = open_for_writing(results.sparkSession, folder, LIVE_RESULTS)
     entries = entrants.select(*EVENT, F.col("driver_code").alias("driver_id"))
     arrivals = union_all([project_results(results), entries]).where("driver_id IS NOT NULL")
 
@@ -182,7 +182,7 @@ def start_strategy_advice(
     Each recalculation is kept as a ``revision``, so that the calls can be reviewed afterwards.
     ``is_current`` marks the advice that stands; a car that finished or retired has none.
     """
-    table = Table(laps.sparkSession, folder, STRATEGY_ADVICE)
+    table = open_for_writing(laps.sparkSession, folder, STRATEGY_ADVICE)
     circuits = stage(advice.event_circuits(schedule))
     history = advice.learn_history(stored.lap_times, stored.races)
 

@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stintlab import files
 from stintlab.operators.keyed import distinct_keys
 from stintlab.schemas import BIGINT, TableSpec
-from stintlab.session import cached, run_together
+from stintlab.session import cached
 from stintlab.sources.landing import file_schema, without_defaults
-from stintlab.sources.table import Scope, Table
+from stintlab.sources.table import Scope, open_for_writing
 
 # Every so many batches the touched part of a log is rewritten, which merges its small files.
 COMPACT_EVERY = 50
@@ -71,7 +71,7 @@ def start_refreshing(
             works off what has arrived and ends.
     """
     spark = stream.sparkSession
-    log = Table(spark, folder, received.extended(f"{name}_received", batch_id=BIGINT))
+    log = open_for_writing(spark, folder, received.extended(f"{name}_received", batch_id=BIGINT))
     resuming = log.exists()
 
     def remember(arrived: DataFrame, scope: Scope, batch_id: int) -> None:

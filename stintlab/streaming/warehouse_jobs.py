@@ -24,7 +24,7 @@ from stintlab.schemas import (
     TableSpec,
     columns,
 )
-from stintlab.sources.table import Table
+from stintlab.sources.table import open_for_writing
 from stintlab.streaming.refresh import Touched, start_refreshing
 
 BURST_GAP_MINUTES = 30
@@ -64,7 +64,7 @@ def start_wear_lines(
 
     Running sums would not do: a faster lap that arrives late makes earlier laps too slow to count.
     """
-    table = Table(lap_times.sparkSession, folder, LIVE_WEAR_LINES)
+    table = open_for_writing(lap_times.sparkSession, folder, LIVE_WEAR_LINES)
     laps = lap_times.select(*_WEAR_LAPS.schema.names).dropna()
 
     def refresh(touched: Touched) -> None:
@@ -118,7 +118,7 @@ def start_load_monitor(
 
     A race that was loaded once has one burst; reloads and stragglers show up as further ones.
     """
-    table = Table(lap_times.sparkSession, folder, LOAD_BURSTS)
+    table = open_for_writing(lap_times.sparkSession, folder, LOAD_BURSTS)
 
     def refresh(touched: Touched) -> None:
         table.update(load_bursts(touched.rows, gap_minutes), touched.scope)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import shutil
 from functools import partial
-from pathlib import Path
 
 import pytest
 
@@ -269,21 +268,20 @@ def test_qualifying_keeps_the_lowest_id_per_drive_and_a_rerun_adds_nothing(spark
     assert len(set(rows_of(warehouse.qualifying_results.read(), "qualifying_id"))) == 2
 
 
-def test_a_repair_that_dies_while_swapping_folders_loses_no_lap(fresh_copy, monkeypatch):
-    def die_with_the_old_files_gone(table, source, partitions):
-        for partition in partitions:
-            shutil.rmtree(Path(table.path, partition))
+def test_a_repair_that_stops_midway_loses_and_doubles_no_lap(fresh_copy, monkeypatch):
+    def stop(*_):
         raise Interrupted
 
     warehouse = fresh_copy()
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(Table, "copy_partitions", die_with_the_old_files_gone)
+        patch.setattr(Table, "update", stop)
         upkeep.remove_reloaded_laps(warehouse)
+    assert warehouse.lap_times.read().count() == 6
 
-    upkeep.remove_reloaded_laps(warehouse)
+    for _ in range(2):
+        upkeep.remove_reloaded_laps(warehouse)
     assert_same_rows(rows_of(warehouse.lap_times.read(), "lap_id"), [(1,), (2,), (3,), (6,)])
     removed = warehouse.table(upkeep.REMOVED_LAPS).read()
     assert_same_rows(
         rows_of(removed, "lap_id", "kept_lap_id", "conflicting"), [(4, 2, False), (5, 3, True)]
     )
-    assert warehouse.table(upkeep.LAPS_IN_REPAIR).read().isEmpty()

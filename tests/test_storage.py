@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stintlab import schemas
 from stintlab.session import CHECKPOINT_SETTING, publish, run_together, scratch_folder
-from stintlab.sources.table import Table
+from stintlab.sources.table import Table, open_for_writing
 from stintlab.sources.tables import Tables
 from stintlab.sources.warehouse import create_warehouse, import_warehouse
 from tests.building import frame, rows
@@ -84,6 +84,17 @@ def test_an_append_ignores_what_a_killed_writer_left_behind(spark, table):
     assert table.read().count() == 6
 
 
+def test_the_next_writer_completes_a_swap_that_was_cut_short(spark, tmp_path, table):
+    before = rows_of(table.read())
+    staging = Path(table.path, ".spark-staging-killed")
+    shutil.copytree(Path(table.path, "season_id=2022"), staging / "season_id=2022")
+    Path(table.path, "season_id=2023").rename(staging / "season_id=2023")
+
+    assert open_for_writing(spark, str(tmp_path), table.spec).read().count() == 2
+    (staging / "_SUCCESS").touch()
+    assert_same_rows(rows_of(open_for_writing(spark, str(tmp_path), table.spec).read()), before)
+
+
 def test_a_season_or_race_selection_reads_only_its_folders(spark, tmp_path, table):
     for file in data_files(Path(table.path, "season_id=2022")):
         # Deliberately corrupted for the test: reading this file would fail.
