@@ -133,6 +133,12 @@ def _remove_reloaded_laps(spark: SparkSession, args: Arguments) -> None:
     upkeep.remove_reloaded_laps(Warehouse(spark, args.warehouse))
 
 
+@_command("compact", "warehouse", "year")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that loads left in a season's facts."""
+    upkeep.compact_facts(Warehouse(spark, args.warehouse), args.year)
+
+
 @_command("rebuild-stints", "warehouse")
 def _rebuild_stints(spark: SparkSession, args: Arguments) -> None:
     """Derive all stints anew from the stored laps."""

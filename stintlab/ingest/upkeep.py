@@ -54,6 +54,14 @@ def remove_reloaded_laps(warehouse: Warehouse) -> None:
     laps.update(laps.no_rows(), laps.scope(removed, ["lap_id"]))
 
 
+def compact_facts(warehouse: Warehouse, season: int) -> None:
+    """Rewrite a season's facts into few, sorted files; every append leaves small ones."""
+    races = warehouse.races.read().where(F.col("season_id") == season)
+    scope = warehouse.races.scope(races, ["race_id"])
+    for spec in schemas.FACTS:
+        warehouse.table(spec).compact(scope.partitions)
+
+
 def with_fastest_laps(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Set each result's ``fastest_lap_time`` and ``fastest_lap_number``; the first wins a tie."""
     fastest = stage(

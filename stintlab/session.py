@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stintlab import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SKEWED_JOIN_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -39,6 +39,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have Spark split a join's hot keys even at the price of a shuffle, unless told otherwise.
+
+    By default it does not where the next step could reuse the join's partitioning, and one race
+    with a third of all laps then stays in one task. Opening any table or feed calls this.
+    """
+    if spark.conf.get(SKEWED_JOIN_SETTING, None) is None:
+        spark.conf.set(SKEWED_JOIN_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
 

@@ -17,6 +17,7 @@ from stintlab import files, schemas
 from stintlab.operators.keyed import distinct_keys, matching, union_all
 from stintlab.operators.ordering import number_rows
 from stintlab.schemas import EVENT, TableSpec
+from stintlab.session import split_skewed_joins
 from stintlab.sources.landing import read_landed
 from stintlab.sources.table import Table
 
@@ -71,6 +72,7 @@ def read_feed(
 
     Text records that cannot be parsed are left out, and added to ``quarantine`` if one is given.
     """
+    split_skewed_joins(spark)
     # A load reads its row sets from several threads, and a table takes one writer at a time.
     one_writer = threading.Lock()
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from stintlab import files
 from stintlab.operators.keyed import first_per_key, matching, missing_keys, union_all
 from stintlab.schemas import INT, TableSpec
+from stintlab.session import split_skewed_joins
 
 BLOCK = "block"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -67,6 +68,7 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
+        split_skewed_joins(spark)
         self.spark = spark
         self.spec = spec
         self.path = files.join(folder, spec.name)
@@ -153,6 +155,11 @@ class Table:
             arranged = self._arrange(union_all([others, rows]), self.highest_id())
             self._swap_in(arranged, scope.partitions)
 
+    def compact(self, partitions: Sequence[str]) -> None:
+        """Rewrite some partitions with the same rows in as few files as suit their size."""
+        if self.exists():
+            self._swap_in(self._arrange(self.scan(partitions), 0), partitions)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Drop the table and write it anew. The rows must not derive from the table itself."""
         files.require_output_folder(self.spark, self.path, f"{self._levels[0]}=")

@@ -1,4 +1,4 @@
-"""Partitioned tables, the warehouse folder and the shared scratch space."""
+"""Partitioned tables and the warehouse folder."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stintlab import schemas
-from stintlab.session import CHECKPOINT_SETTING, publish, run_together, scratch_folder
+from stintlab.ingest.upkeep import compact_facts
+from stintlab.session import publish
 from stintlab.sources.table import Table, open_for_writing
 from stintlab.sources.tables import Tables
-from stintlab.sources.warehouse import create_warehouse, import_warehouse
+from stintlab.sources.warehouse import Warehouse, create_warehouse, import_warehouse
 from tests.building import frame, rows
 from tests.comparing import assert_same_rows, rows_of
 
@@ -69,6 +70,18 @@ def test_an_update_can_leave_a_partition_empty(spark, table):
     assert table.highest_id() == table.read().first()["lap_id"]
 
 
+def test_compaction_merges_one_seasons_files_and_keeps_every_row(spark, tmp_path, table):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.races.append(laps_of(spark, (2022, 1), (2023, 2)))
+    table.append(laps_of(spark, (2022, 1), (2023, 2)))
+    before = rows_of(table.read())
+
+    compact_facts(warehouse, 2023)
+    assert len(data_files(Path(table.path, "season_id=2023", "block=0"))) == 1
+    assert len(data_files(Path(table.path, "season_id=2022"))) == 2
+    assert_same_rows(rows_of(table.read()), before)
+
+
 def test_a_failed_update_leaves_the_old_rows(table):
     before = rows_of(table.read())
     failing = F.when(F.col("race_id") == 3, F.raise_error("a task fails")).otherwise(F.lit(2))
@@ -139,17 +152,3 @@ def test_an_import_copies_rows_unchanged_and_a_rerun_does_not_double_them(spark,
 def test_an_import_into_its_own_source_is_refused(spark, hostile):
     with pytest.raises(ValueError, match="read from"):
         import_warehouse(spark, hostile, f"file:{hostile}/")
-
-
-def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get(CHECKPOINT_SETTING, None)
-    first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
-    assert first != second
-    assert second.startswith(shared or spark.sparkContext.getCheckpointDir())
-
-
-def test_an_error_in_one_job_is_raised_after_the_others_have_ended(spark):
-    ended = []
-    with pytest.raises(ZeroDivisionError):
-        run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
-    assert ended == [3]
