@@ -76,6 +76,47 @@ def pit_plan_tradeoffs(
     return solve_each(_races_to_plan(lap_times, fuel), ["race_id"], solve, answer)
 
 
+def _stint_time(line: str, laps: str) -> str:
+    """SQL for the time that ``laps`` laps on new tires take under a wear line."""
+    return f"({laps}) * ({line}.c0 + {line}.c1 * ({laps} + 1) / 2)"
+
+
+def one_stop_windows(
+    lap_times: DataFrame,
+    slack_seconds: float = 1.0,
+    pit_loss: float = PIT_LOSS_SECONDS,
+    fuel: FuelModel = DEFAULT_FUEL,
+) -> DataFrame:
+    """Find, for each race and pair of dry compounds, the laps on which a single stop is best made.
+
+    ``total_time`` is that of the best stop. The window from ``opens`` to ``closes`` spans the
+    stops that cost at most ``slack_seconds`` more. Pairs that cannot go the distance have no row.
+    """
+    pairs = (
+        _races_to_plan(lap_times, fuel)
+        .withColumn("a", F.explode("lines"))
+        .withColumn("b", F.explode("lines"))
+        .withColumn("earliest", F.expr("greatest(1, laps - b.max_tire_life)"))
+        .withColumn("latest", F.expr("least(laps - 1, a.max_tire_life)"))
+        .where("earliest <= latest")
+    )
+    running = f"{_stint_time('a', 'lap')} + {_stint_time('b', 'laps - lap')}"
+    options = f"transform(sequence(earliest, latest), lap -> struct(lap, {running} AS time))"
+    return (
+        pairs.withColumn("options", F.expr(options))
+        .withColumn("best", F.array_min("options.time"))
+        .withColumn("near", F.filter("options", lambda o: o.time <= F.col("best") + slack_seconds))
+        .select(
+            "race_id",
+            F.col("a.tire_compound").alias("from_compound"),
+            F.col("b.tire_compound").alias("to_compound"),
+            F.array_min("near.lap").alias("opens"),
+            F.array_max("near.lap").alias("closes"),
+            (F.col("best") + pit_loss).alias("total_time"),
+        )
+    )
+
+
 def plan_regret(
     lap_times: DataFrame, pit_loss: float = PIT_LOSS_SECONDS, fuel: FuelModel = DEFAULT_FUEL
 ) -> DataFrame:
@@ -88,7 +129,7 @@ def plan_regret(
     races = stage(_races_to_plan(lap_times, fuel))
     sets = build_stints(unique_laps(lap_times), split_on_tire_reset=True).join(races, "race_id")
     line = "get(filter(lines, l -> l.tire_compound = tire_compound), 0)"
-    time = "stint_length * (line.c0 + line.c1 * (stint_length + 1) / 2)"
+    time = _stint_time("line", "stint_length")
     stint = F.expr("struct(stint_number, tire_compound || ':' || stint_length AS text)")
     drives = (
         sets.withColumn("line", F.expr(line))

@@ -45,7 +45,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "year": {"type": int, "help": "season"},
     "event": {"help": "full name or place of the event, in any case"},
     "statement": {"help": "SQL over the eight tables, with :name parameters"},
-    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "listed below"},
     "job": {"choices": STREAMS},
     "--formats": {"nargs": "+", "metavar": "FORMAT", "help": "event formats to load"},
     "--file-format": {"choices": FORMATS, "default": "parquet", "help": "format of the feed"},
@@ -229,6 +229,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+
+    purposes = [f"  {name}\n      {query.__doc__}" for name, query in named_queries().items()]
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(["queries:", *purposes])
     return parser
 
 

@@ -46,6 +46,11 @@ def pit_plan_tradeoffs(spark: SparkSession, folder: str, max_stops: int = 4) ->
     return pit_plans.pit_plan_tradeoffs(Tables(spark, folder).lap_times, max_stops)
 
 
+def one_stop_windows(spark: SparkSession, folder: str, slack_seconds: float = 1.0) -> DataFrame:
+    """Find the laps on which a single stop is best made, per race and pair of dry compounds."""
+    return pit_plans.one_stop_windows(Tables(spark, folder).lap_times, slack_seconds)
+
+
 def plan_regret(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how much time each driver's real tire plan lost against the race's fastest plan."""
     return pit_plans.plan_regret(Tables(spark, folder).lap_times)

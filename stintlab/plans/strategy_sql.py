@@ -1,6 +1,6 @@
 """DuckDB statements of what the strategy queries return, comparing cars pair by pair."""
 
-from stintlab.plans.shared_sql import LAPS, STINTS, STOPS
+from stintlab.plans.shared_sql import LAPS, STINTS, STOPS, WEAR_LAPS
 
 _STRATEGIES = """strategies AS (
     SELECT race_id, driver_id, (count(*) - 1)::INTEGER AS stops,
@@ -75,6 +75,31 @@ FROM stops JOIN usual USING (race_id, driver_id) JOIN races USING (race_id)
 WHERE two_laps IS NOT NULL GROUP BY ALL
 """
 
+ONE_STOP_WINDOWS = f"""
+WITH {WEAR_LAPS}, lines AS (
+    SELECT race_id, tire_compound, regr_intercept(y, tire_life) AS c0,
+           regr_slope(y, tire_life) AS c1, max(tire_life) AS oldest
+    FROM wear_laps WHERE is_quick AND tire_compound IN ('SOFT', 'MEDIUM', 'HARD')
+    GROUP BY ALL HAVING count(DISTINCT tire_life) > 1
+), runs AS (
+    SELECT race_id, tire_compound, laps, age::INTEGER AS length,
+           sum(c0 + c1 * age) OVER (PARTITION BY race_id, tire_compound ORDER BY age) AS time
+    FROM (
+        SELECT *, unnest(generate_series(1, least(oldest, laps))) AS age FROM lines
+        JOIN (SELECT race_id, count(DISTINCT lap_number) AS laps FROM lap_times GROUP BY ALL)
+        USING (race_id)
+    )
+), near_best AS (
+    SELECT race_id, a.tire_compound AS from_compound, b.tire_compound AS to_compound,
+           a.length AS pit_lap, a.time + 22 + b.time AS total
+    FROM runs a JOIN runs b USING (race_id) WHERE b.length = a.laps - a.length
+    QUALIFY total <= min(total) OVER (PARTITION BY race_id, from_compound, to_compound) + 1
+)
+SELECT race_id, from_compound, to_compound, min(pit_lap) AS opens, max(pit_lap) AS closes,
+       min(total) AS total_time
+FROM near_best GROUP BY ALL
+"""
+
 OVERTAKES_BY_TRACK = f"""
 WITH {LAPS}, moves AS (
     SELECT race_id, b.lap_number, a.position AS earlier, b.position AS later,

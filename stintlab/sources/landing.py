@@ -1,7 +1,8 @@
 """Landed feed files in Parquet, CSV or JSON lines, read with declared schemas.
 
 In the text formats, durations are seconds with up to six places. In Parquet, and in every frame
-these functions take or return, they are microseconds.
+these functions take or return, they are microseconds. CSV values may hold line breaks, so a CSV
+file is read by one task; land a large feed as many files.
 """
 
 from __future__ import annotations

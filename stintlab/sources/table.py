@@ -73,7 +73,8 @@ class Table:
         self.spec = spec
         self.path = files.join(folder, spec.name)
         self._levels = [spec.season_column, BLOCK] if spec.season_column else [BLOCK]
-        layout = [StructField(name, INT) for name in self._levels if name not in spec.schema.names]
+        self.layout_columns = [name for name in self._levels if name not in spec.schema.names]
+        layout = [StructField(name, INT) for name in self.layout_columns]
         self._schema = StructType([*spec.schema.fields, *layout])
 
     def exists(self) -> bool:

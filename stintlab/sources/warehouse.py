@@ -45,15 +45,17 @@ class Warehouse:
         return union_all([rows.select("race_id") for rows in [self.races.read(), *orphans]])
 
     def describe(self) -> DataFrame:
-        """List each table's columns as its files give them, beside the table's ``row_count``."""
+        """List each table's columns as found on disk, beside the table's ``row_count``.
+
+        Columns that only serve the folder layout are left out.
+        """
 
         def describe_table(spec: TableSpec) -> DataFrame:
-            # Folder names are ignored, which leaves out the columns that only serve the layout.
-            rows = self.spark.read.parquet(self.table(spec).path, recursiveFileLookup=True)
-            names = rows.columns + [n for n in spec.schema.names if n == spec.season_column]
+            table = self.table(spec)
+            rows = self.spark.read.parquet(table.path).drop(*table.layout_columns)
             return rows.agg(F.count("*").alias("row_count")).select(
                 F.lit(spec.name).alias("table_name"),
-                F.explode(F.lit(names)).alias("column_name"),
+                F.explode(F.lit(rows.columns)).alias("column_name"),
                 "row_count",
             )
 
@@ -62,14 +64,13 @@ class Warehouse:
 
     def row_counts(self, specs: Sequence[TableSpec] = schemas.WAREHOUSE_TABLES) -> DataFrame:
         """Count the stored rows per ``table_name`` and ``season_id``, null where there is none."""
-        parts = []
-        for spec in specs:
+
+        def seasons_of(spec: TableSpec) -> DataFrame:
             rows = self.table(spec).read()
             season = "season_id" if "season_id" in rows.columns else spec.season_column or "NULL"
-            parts.append(
-                rows.selectExpr(f"'{spec.name}' AS table_name", f"int({season}) AS season_id")
-            )
-        counts = union_all(parts).groupBy("table_name", "season_id")
+            return rows.selectExpr(f"'{spec.name}' AS table_name", f"int({season}) AS season_id")
+
+        counts = union_all([seasons_of(spec) for spec in specs]).groupBy("table_name", "season_id")
         return counts.agg(F.count("*").alias("row_count"))
 
 

@@ -59,6 +59,7 @@ TIMING_BOARD = event_table(
     last_time=SECONDS,
     tire_compound=STRING,
     position=INT,
+    revision=BIGINT,
 )
 _RESULT = event_table("result", CAR, **_CAR, final_position=INT, points=POINTS, status=STRING)
 LIVE_RESULTS = _RESULT.extended("live_results", deliveries=BIGINT)
@@ -135,11 +136,15 @@ def timing_board(laps: DataFrame) -> DataFrame:
 
 
 def start_timing_board(laps: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep one row per car in ``timing_board``, publishing those of the cars in each batch."""
+    """Keep one row per car in ``timing_board``.
+
+    Each batch publishes the rows of its cars under a higher ``revision``, so that a display can
+    fetch just what changed since it last looked.
+    """
     table = open_for_writing(laps.sparkSession, folder, TIMING_BOARD)
 
     def refresh(touched: Touched) -> None:
-        table.update(timing_board(unique_feed_laps(touched.rows)), touched.scope)
+        table.update(touched.revised(timing_board(unique_feed_laps(touched.rows))), touched.scope)
 
     return start_refreshing(
         _keyed_laps(laps), folder, TIMING_BOARD.name, ACCEPTED_LAPS, CAR, refresh, interval=interval
@@ -179,7 +184,7 @@ def start_strategy_advice(
 ) -> StreamingQuery:
     """Recalculate the pit advice for every race that a batch touches, into ``strategy_advice``.
 
-    Each recalculation is kept as a ``revision``, so that the calls can be reviewed afterwards.
+    Each recalculation is kept as a ``revision``, so that earlier calls can be looked up.
     ``is_current`` marks the advice that stands; a car that finished or retired has none.
     """
     table = open_for_writing(laps.sparkSession, folder, STRATEGY_ADVICE)
@@ -190,8 +195,8 @@ def start_strategy_advice(
         earlier = table.read(touched.scope).where(F.col("revision") < touched.batch_id)
         is_current = F.col("revision") == touched.batch_id
         with cached(advice.laps_so_far(touched.rows)) as laps_so_far:
-            latest = advice.advise(laps_so_far, circuits, history)
-            revisions = union_all([earlier, latest.withColumn("revision", F.lit(touched.batch_id))])
+            latest = touched.revised(advice.advise(laps_so_far, circuits, history))
+            revisions = union_all([earlier, latest])
             table.update(revisions.withColumn("is_current", is_current), touched.scope)
 
     return start_refreshing(

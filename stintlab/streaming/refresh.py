@@ -34,6 +34,10 @@ class Touched(NamedTuple):
     scope: Scope
     batch_id: int
 
+    def revised(self, results: DataFrame) -> DataFrame:
+        """Mark results with the ``revision`` in which they were computed, the batch's id."""
+        return results.withColumn("revision", F.lit(self.batch_id))
+
 
 def file_stream(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None

@@ -43,6 +43,7 @@ LIVE_WEAR_LINES = _race_table(
     max_tire_life=INT,
     c0=DOUBLE,
     c1=DOUBLE,
+    revision=BIGINT,
 )
 _WEAR_LAPS = _race_table(
     "wear_laps", WEAR_GROUP, tire_compound=STRING, lap_number=INT, lap_time=SECONDS, tire_life=INT
@@ -62,13 +63,14 @@ def start_wear_lines(
 ) -> StreamingQuery:
     """Keep each race and compound's wear line in ``live_wear_lines``.
 
-    Running sums would not do: a faster lap that arrives late makes earlier laps too slow to count.
+    Each batch publishes the lines that it affects under a higher ``revision``. Running sums would
+    not do: a faster lap that arrives late makes earlier laps too slow to count.
     """
     table = open_for_writing(lap_times.sparkSession, folder, LIVE_WEAR_LINES)
     laps = lap_times.select(*_WEAR_LAPS.schema.names).dropna()
 
     def refresh(touched: Touched) -> None:
-        table.update(fit_lines(touched.rows, fuel), touched.scope)
+        table.update(touched.revised(fit_lines(touched.rows, fuel)), touched.scope)
 
     return start_refreshing(
         laps, folder, LIVE_WEAR_LINES.name, _WEAR_LAPS, WEAR_GROUP, refresh, interval=interval

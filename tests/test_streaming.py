@@ -65,14 +65,21 @@ def test_a_late_lap_splits_and_renumbers_stints_and_a_correction_merges_them(spa
     assert stints_after((2, 2.9, 81, "SOFT"), (3, None, 81, "WET")) == [(1, "SOFT", 3)]
 
 
-def test_a_late_lap_never_moves_the_board_back(spark, tmp_path, live):
+def test_a_late_lap_revises_only_its_car_and_never_moves_it_back(spark, tmp_path, live):
     inbox = Inbox(spark, tmp_path, RAW_LAPS)
-    inbox.deliver(feed_laps((5, 1, 70, "SOFT"), (7, 3, 0, "HARD")))
+    other_car = {**EVENT, "seq": 9, "driver_code": "BBB", "lap_number": 1}
+    inbox.deliver([*feed_laps((5, 1, 70, "SOFT"), (7, 3, 0, "HARD")), other_car])
     inbox.deliver(feed_laps((1, 1, 85, "SOFT"), (6, 2, -4, "SOFT")))
     inbox.deliver([])
     feed_jobs.start_timing_board(inbox.stream, live).awaitTermination()
     board = Table(spark, live, feed_jobs.TIMING_BOARD).read()
-    assert rows_of(board) == [(2023, 1, "AAA", 3, 85, 3, None, "HARD", None)]
+    assert_same_rows(
+        rows_of(board),
+        [
+            (2023, 1, "AAA", 3, 85, 3, None, "HARD", None, 1),
+            (2023, 1, "BBB", 1, None, 1, None, None, None, 0),
+        ],
+    )
 
 
 def test_an_earlier_delivery_displaces_a_stored_lap_into_the_quarantine(spark, tmp_path, live):
@@ -120,7 +127,7 @@ def test_a_faster_late_lap_excludes_earlier_ones_from_the_line(spark, tmp_path,
     warehouse_jobs.start_wear_lines(inbox.stream, live).awaitTermination()
 
     lines = Table(spark, live, warehouse_jobs.LIVE_WEAR_LINES).read()
-    assert_same_rows(rows_of(lines), [(1, "SOFT", 3, 2, 78.0, 2.0)])
+    assert_same_rows(rows_of(lines), [(1, "SOFT", 3, 2, 78.0, 2.0, 1)])
     assert len(list(Path(live, "live_wear_lines_received").rglob("*.parquet"))) == 1
 
 
