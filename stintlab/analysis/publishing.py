@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stintlab import files
 from stintlab.analysis import dashboard, reports
 from stintlab.functions.labels import REFRESH_TIME
-from stintlab.operators.ordering import Order, number_rows
+from stintlab.operators.ordering import number_rows
 from stintlab.session import publish, run_together
 from stintlab.sources.csv_export import read_csv_file, write_csv_file
 from stintlab.sources.tables import Tables
@@ -49,32 +49,24 @@ def run_strategy_reports(
 ) -> dict[str, DataFrame]:
     """Publish the five strategy reports, each with its order in a ``list_order`` column."""
     tables = Tables(spark, warehouse_folder)
-    laps, races, drivers, teams = tables.lap_times, tables.races, tables.drivers, tables.teams
-    qualifying, results = tables.qualifying_results, tables.race_results
-    stints = tables.of_season(season).stints
-
-    def listed(report: DataFrame, order: Order) -> DataFrame:
-        return number_rows(report, order, "list_order")
-
-    datasets = {
-        "shortest_stints": lambda: listed(
-            reports.shortest_stints(stints, races, drivers), reports.shortest_stints_order()
-        ),
-        "undercut_effectiveness": lambda: listed(
-            reports.undercut_effectiveness(laps, races, drivers),
-            reports.undercut_effectiveness_order(),
-        ),
-        "qualifying_vs_race": lambda: listed(
-            reports.qualifying_vs_race(qualifying, results, drivers, teams),
-            reports.qualifying_vs_race_order(),
-        ),
-        "compound_performance": lambda: listed(
-            reports.compound_performance(laps), reports.compound_performance_order()
-        ),
-        "position_changes": lambda: listed(
-            reports.position_changes(laps, races, drivers), reports.position_changes_order()
-        ),
+    laps, races, drivers = tables.lap_times, tables.races, tables.drivers
+    grid = reports.qualifying_vs_race(
+        tables.qualifying_results, tables.race_results, drivers, tables.teams
+    )
+    stints, (gains, changes) = run_together(
+        spark,
+        lambda: reports.shortest_stints(tables.of_season(season).stints, races, drivers),
+        lambda: reports.position_reports(laps, races, drivers),
+    )
+    compounds = reports.compound_performance(laps)
+    ordered = {
+        "shortest_stints": (stints, reports.shortest_stints_order()),
+        "undercut_effectiveness": (gains, reports.undercut_effectiveness_order()),
+        "qualifying_vs_race": (grid, reports.qualifying_vs_race_order()),
+        "compound_performance": (compounds, reports.compound_performance_order()),
+        "position_changes": (changes, reports.position_changes_order()),
     }
+    datasets = {name: partial(number_rows, *pair, "list_order") for name, pair in ordered.items()}
     return _publish_all(spark, datasets, output_folder)
 
 

@@ -7,17 +7,22 @@ function gives a report's full order, in which names break ties.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.functions.timing import mean_seconds, millis
-from stintlab.operators.laps import HAS_DRIVE, position_moves
+from stintlab.operators.laps import HAS_DRIVE, POSITION_COLUMNS, position_moves, with_gain
 from stintlab.operators.lookups import join_drivers, join_races, join_teams
 from stintlab.operators.ordering import Order, top_k
 from stintlab.schemas import DRIVE
+from stintlab.session import stage
 
 NAMES = ("race_name", "driver_name")
 
+# The reports on race and driver pairs list this many, and a mean gain needs this many gains.
+TOP_PAIRS = 20
+MIN_PAIR_GAINS = 2
+
 
 def shortest_stints_order() -> Order:
     """Shortest mean stint first."""
@@ -48,11 +53,41 @@ def _named(facts: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     return join_drivers(join_races(facts, races, "race_name"), drivers)
 
 
-def _gains_per_drive(lap_times: DataFrame) -> DataFrame:
-    gains = position_moves(lap_times).where("positions_gained > 0")
-    return gains.groupBy(*DRIVE).agg(
-        F.count("*").alias("gains"), F.sum("positions_gained").alias("places")
+def _gain_totals(gain: str = "positions_gained") -> list[Column]:
+    """Aggregates: the rows that gained, and the places that they gained."""
+    return [F.expr(f"count_if({gain} > 0) AS gains"), F.expr(f"sum(greatest({gain}, 0)) AS places")]
+
+
+def _change_totals(gain: str = "positions_gained") -> list[Column]:
+    """Aggregates: the rows that gained or lost, and the best time among them."""
+    fastest = f"min(if({gain} != 0, lap_time, NULL)) AS fastest_lap"
+    return [F.expr(f"count_if({gain} != 0) AS changes"), F.expr(fastest)]
+
+
+def _rank_gains(
+    per_drive: DataFrame, races: DataFrame, drivers: DataFrame, min_gains: int, k: int | None
+) -> DataFrame:
+    groups = (
+        _named(per_drive.where("gains > 0"), races, drivers)
+        .groupBy(*NAMES)
+        .agg(
+            F.sum("gains").alias("pit_stops_analyzed"),
+            F.expr("sum(places) / sum(gains) AS avg_positions_gained"),
+        )
+        .where(F.col("pit_stops_analyzed") >= min_gains)
+    )
+    return top_k(groups, undercut_effectiveness_order(), k)
+
+
+def _rank_changes(
+    per_drive: DataFrame, races: DataFrame, drivers: DataFrame, k: int | None
+) -> DataFrame:
+    groups = (
+        _named(per_drive.where("changes > 0"), races, drivers)
+        .groupBy(*NAMES)
+        .agg(F.sum("changes").alias("position_changes"), F.min("fastest_lap").alias("fastest_lap"))
     )
+    return top_k(groups, position_changes_order(), k)
 
 
 def shortest_stints(
@@ -78,8 +113,8 @@ def undercut_effectiveness(
     lap_times: DataFrame,
     races: DataFrame,
     drivers: DataFrame,
-    min_gains: int = 2,
-    k: int | None = 20,
+    min_gains: int = MIN_PAIR_GAINS,
+    k: int | None = TOP_PAIRS,
 ) -> DataFrame:
     """Find the ``k`` race and driver pairs that gained the most places per gaining lap.
 
@@ -87,16 +122,8 @@ def undercut_effectiveness(
     followed a stop; :func:`stintlab.analysis.battles.undercut_duels` finds real undercuts.
     """
     timed = lap_times.where(f"{HAS_DRIVE} AND lap_time IS NOT NULL")
-    groups = (
-        _named(_gains_per_drive(timed), races, drivers)
-        .groupBy(*NAMES)
-        .agg(
-            F.sum("gains").alias("pit_stops_analyzed"),
-            F.expr("sum(places) / sum(gains) AS avg_positions_gained"),
-        )
-        .where(F.col("pit_stops_analyzed") >= min_gains)
-    )
-    return top_k(groups, undercut_effectiveness_order(), k)
+    per_drive = position_moves(timed).groupBy(*DRIVE).agg(*_gain_totals())
+    return _rank_gains(per_drive, races, drivers, min_gains, k)
 
 
 def undercut_masters(
@@ -106,11 +133,8 @@ def undercut_masters(
 
     Untimed laps count too, and a driver's laps without a race are taken as one race.
     """
-    per_driver = (
-        _gains_per_drive(lap_times.where("driver_id IS NOT NULL"))
-        .groupBy("driver_id")
-        .agg(F.sum("gains").alias("gains"), F.sum("places").alias("places"))
-    )
+    moves = position_moves(lap_times.where("driver_id IS NOT NULL"))
+    per_driver = moves.groupBy("driver_id").agg(*_gain_totals()).where("gains > 0")
     groups = (
         join_drivers(per_driver, drivers)
         .groupBy("driver_name")
@@ -189,23 +213,31 @@ def compound_performance(lap_times: DataFrame) -> DataFrame:
 
 
 def position_changes(
-    lap_times: DataFrame, races: DataFrame, drivers: DataFrame, k: int | None = 20
+    lap_times: DataFrame, races: DataFrame, drivers: DataFrame, k: int | None = TOP_PAIRS
 ) -> DataFrame:
     """Find the ``k`` race and driver pairs whose position changed most often, either way.
 
     ``fastest_lap`` is the best of the laps on which it changed.
     """
-    per_drive = (
-        position_moves(lap_times.where(HAS_DRIVE))
+    per_drive = position_moves(lap_times.where(HAS_DRIVE)).groupBy(*DRIVE).agg(*_change_totals())
+    return _rank_changes(per_drive, races, drivers, k)
+
+
+def position_reports(
+    lap_times: DataFrame, races: DataFrame, drivers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give :func:`undercut_effectiveness` and :func:`position_changes` from one shuffle of laps."""
+    rows = with_gain(lap_times.where(HAS_DRIVE).select(*POSITION_COLUMNS), "gain")
+    rows = rows.withColumn("timed", F.col("lap_time").isNotNull())
+    per_drive = stage(
+        with_gain(rows, "timed_gain", among=[*DRIVE, "timed"])
         .groupBy(*DRIVE)
-        .agg(F.count("*").alias("changes"), F.min("lap_time").alias("lap_time"))
+        .agg(*_gain_totals("if(timed, timed_gain, 0)"), *_change_totals("gain"))
     )
-    groups = (
-        _named(per_drive, races, drivers)
-        .groupBy(*NAMES)
-        .agg(F.sum("changes").alias("position_changes"), F.min("lap_time").alias("fastest_lap"))
+    return (
+        _rank_gains(per_drive, races, drivers, MIN_PAIR_GAINS, TOP_PAIRS),
+        _rank_changes(per_drive, races, drivers, TOP_PAIRS),
     )
-    return top_k(groups, position_changes_order(), k)
 
 
 def stint_length_summary(stints: DataFrame, races: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from stintlab.operators.skew import first_copies, with_previous
 from stintlab.schemas import DRIVE
 
 HAS_DRIVE = "race_id IS NOT NULL AND driver_id IS NOT NULL"
+POSITION_COLUMNS = ("lap_id", *DRIVE, "lap_number", "lap_time", "position")
 
 
 def unique_laps(lap_times: DataFrame, drive: Sequence[str] = DRIVE) -> DataFrame:
@@ -56,15 +57,19 @@ def with_stops(laps: DataFrame) -> DataFrame:
     )
 
 
-def position_moves(lap_times: DataFrame) -> DataFrame:
-    """Keep the rows whose position differs from that of the drive's preceding row.
+def with_gain(lap_times: DataFrame, name: str, among: Sequence[str] = DRIVE) -> DataFrame:
+    """Add the places gained since the drive's preceding row; negative for a loss.
 
-    Adds ``prev_position`` and ``positions_gained``, which is negative for a loss. Repeated laps
-    stay, in the order they were stored. A null position on either row is no move.
+    Repeated laps stay, in the order they were stored. A null position on either row gives null.
     """
-    rows = lap_times.select("lap_id", *DRIVE, "lap_number", "lap_time", "position")
+    previous = with_previous(lap_times, among, ["lap_number", "lap_id"], "position", name)
+    return previous.withColumn(name, F.expr(f"bigint({name}) - position"))
+
+
+def position_moves(lap_times: DataFrame) -> DataFrame:
+    """Keep the rows that gained or lost places, with ``prev_position`` and ``positions_gained``."""
     return (
-        with_previous(rows, DRIVE, ["lap_number", "lap_id"], "position", "prev_position")
-        .where("prev_position != position")
-        .withColumn("positions_gained", F.expr("bigint(prev_position) - position"))
+        with_gain(lap_times.select(*POSITION_COLUMNS), "positions_gained")
+        .where("positions_gained != 0")
+        .withColumn("prev_position", F.expr("int(position + positions_gained)"))
     )
