@@ -92,6 +92,7 @@ def one_stop_windows(
     ``total_time`` is that of the best stop. The window from ``opens`` to ``closes`` spans the
     stops that cost at most ``slack_seconds`` more. Pairs that cannot go the distance have no row.
     """
+    # A race has at most three lines, so at most nine pairs.
     pairs = (
         _races_to_plan(lap_times, fuel)
         .withColumn("a", F.explode("lines"))

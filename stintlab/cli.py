@@ -65,9 +65,9 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 
 
 @_command("create-warehouse", "warehouse")
-def _create_warehouse(spark: SparkSession, args: Arguments) -> None:
+def _create_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Drop the eight tables and write them empty."""
-    create_warehouse(spark, args.warehouse)
+    return create_warehouse(spark, args.warehouse).describe()
 
 
 @_command("import-warehouse", "source", "warehouse")
@@ -81,10 +81,7 @@ def _import_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("check-feed", "feed", "warehouse", "output", "--file-format")
 def _check_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write what a load of the feed would reject, and count what it would yield."""
-    feed, stored = read_feed(spark, args.feed, args.file_format), Tables(spark, args.warehouse)
-    preflight.check_constraints(feed, stored, args.output)
-    preflight.split_laps(feed, stored, args.output)
-    return preflight.load_summary(feed, stored)
+    return preflight.check_feed(spark, args.feed, args.warehouse, args.output, args.file_format)
 
 
 @_command("ingest-season", "feed", "warehouse", "year", "--formats", "--file-format")

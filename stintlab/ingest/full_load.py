@@ -192,11 +192,11 @@ def _report(
         [
             events.select(*EVENT),
             entered.groupBy(*EVENT).agg(F.count_distinct("driver_code").alias("drivers")),
-            steps.with_race(stored, scope, ["race_id"]).drop("race_id", "season_id"),
+            steps.with_event(stored, scope),
             lap_load.rejected.selectExpr(*EVENT, "1 AS laps_rejected"),
         ],
     )
-    races = rules.stored_events(scope.keys).select(*EVENT, "race_id")
+    races = steps.with_race(events, scope).select(*EVENT, "race_id")
     return (
         counts.join(events, list(EVENT))
         .join(races, list(EVENT), "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab import schemas
@@ -12,7 +12,7 @@ from stintlab.operators.skew import with_group_values
 from stintlab.operators.stints import mark_stint_starts
 from stintlab.schemas import CAR, EVENT
 from stintlab.session import publish, run_together
-from stintlab.sources.feed import Feed
+from stintlab.sources.feed import Feed, lap_control_totals, read_feed
 from stintlab.sources.table import open_for_writing
 from stintlab.sources.tables import Tables
 
@@ -89,3 +89,20 @@ def load_summary(feed: Feed, stored: Tables) -> DataFrame:
     return add_up(EVENT, counts).selectExpr(
         *EVENT, "drivers", "laps", "delivered - laps AS rejected", "stints"
     )
+
+
+def check_feed(
+    spark: SparkSession,
+    feed_folder: str,
+    warehouse_folder: str,
+    output_folder: str,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Run every check on a delivery, write what they find, and return the :func:`load_summary`."""
+    malformed = open_for_writing(spark, output_folder, schemas.MALFORMED_RECORDS)
+    feed = read_feed(spark, feed_folder, file_format, malformed)
+    stored = Tables(spark, warehouse_folder)
+    check_constraints(feed, stored, output_folder)
+    split_laps(feed, stored, output_folder)
+    publish(lap_control_totals(feed.laps, malformed.read()), output_folder, "lap_control_totals")
+    return load_summary(feed, stored)

@@ -73,7 +73,7 @@ def reload_race(
         [
             schedule.select(*EVENT),
             entered.groupBy(*EVENT).agg(F.count_distinct("driver_code").alias("drivers")),
-            steps.with_race(laps, scope, ["race_id"]).select(*EVENT, "laps"),
+            steps.with_event(laps, scope),
             skipped_entrants.selectExpr(*EVENT, "1 AS entrants_skipped"),
             skipped_laps.selectExpr(*EVENT, "1 AS laps_skipped"),
         ],

@@ -7,7 +7,6 @@ again. Rows that a step rejects go, whole and with their reason, to that feed's
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from stintlab import schemas
 from stintlab.ingest import projections, rules
 from stintlab.operators import keyed
 from stintlab.operators.laps import unique_laps
+from stintlab.operators.lookups import join_races
 from stintlab.operators.ordering import number_rows
 from stintlab.operators.stints import build_stints
 from stintlab.schemas import DRIVE, EVENT, RACE_KEY
@@ -49,10 +49,20 @@ def race_scope(warehouse: Warehouse, feed_rows: DataFrame) -> Scope:
     return warehouse.races.scope(stage(races.select("race_id", *RACE_KEY)), ["race_id"])
 
 
-def with_race(rows: DataFrame, scope: Scope, on: Sequence[str] = EVENT) -> DataFrame:
-    """Keep the rows of the races in ``scope``, naming each race by event, id and season."""
-    races = rules.stored_events(scope.keys).select(*EVENT, "race_id", "season_id")
-    return rows.join(races, list(on))
+def with_race(feed_rows: DataFrame, scope: Scope) -> DataFrame:
+    """Add ``race_id`` and ``season_id`` to the feed rows of the races in ``scope``.
+
+    Should an event be stored as two races, its rows go to the first, not to both.
+    """
+    # Grouped by a struct for the reason given in keyed.distinct_keys.
+    races = scope.keys.groupBy(F.struct(*RACE_KEY).alias("key")).agg(F.min("race_id").alias("id"))
+    events = rules.stored_events(races.selectExpr("key.*", "id AS race_id"))
+    return feed_rows.join(events, list(EVENT))
+
+
+def with_event(facts: DataFrame, scope: Scope) -> DataFrame:
+    """Name the facts of the races in ``scope`` by year and round number instead of race id."""
+    return join_races(facts, rules.stored_events(scope.keys), *EVENT).drop("race_id")
 
 
 def store_races(warehouse: Warehouse, races: DataFrame, used_ids: DataFrame | None = None) -> Scope:

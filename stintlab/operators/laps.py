@@ -28,20 +28,15 @@ def lap_order(drive: Sequence[str] = DRIVE) -> WindowSpec:
     return Window.partitionBy(*drive).orderBy("lap_number")
 
 
-def nearby_laps(first: int, last: int) -> WindowSpec:
-    """The window of a drive's laps whose numbers are ``first`` to ``last`` after this lap's."""
-    # Widened, so that no offset can overflow a lap number.
-    by_number = Window.partitionBy(*DRIVE).orderBy(F.col("lap_number").cast("long"))
-    return by_number.rangeBetween(first, last)
-
-
 def value_on_lap(column: str, offset: int) -> Column:
     """The value that ``column`` has ``offset`` laps later, null if that lap is missing."""
+    # Widened, so that no offset can overflow a lap number.
+    lap = F.col("lap_number").cast("long")
     if abs(offset) == 1:
-        window = lap_order()
-        number = F.lead("lap_number", offset).over(window).cast("long")
-        return F.when(number - F.col("lap_number") == offset, F.lead(column, offset).over(window))
-    return F.max(column).over(nearby_laps(offset, offset))
+        # The adjacent lap can only be on the adjacent row, which is cheaper to look at.
+        is_adjacent = F.lead(lap, offset).over(lap_order()) - lap == offset
+        return F.when(is_adjacent, F.lead(column, offset).over(lap_order()))
+    return F.max(column).over(Window.partitionBy(*DRIVE).orderBy(lap).rangeBetween(offset, offset))
 
 
 def with_stops(laps: DataFrame) -> DataFrame:

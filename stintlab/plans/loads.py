@@ -55,6 +55,7 @@ def _trial_with_parents(spark: SparkSession, folder: str, facts: TableSpec) -> W
 
 
 def _whole_trial(spark: SparkSession, folder: str) -> Warehouse:
+    """Copy all that is stored. Stints that are not are left to the load, for its own races."""
     stored = Tables(spark, folder)
     held = [spec for spec in schemas.WAREHOUSE_TABLES if spec == SEASONS or stored.holds(spec)]
     return trial_warehouse(spark, folder, *held)

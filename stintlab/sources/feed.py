@@ -136,7 +136,8 @@ def summarize_session(session: Feed) -> DataFrame:
 
 def lap_control_totals(laps: DataFrame, malformed: DataFrame) -> DataFrame:
     """Give per event the figures by which sender and receiver can tell that laps arrived intact."""
-    records = union_all([laps, malformed.select(*EVENT, "raw_text")])
+    unreadable = malformed.where(F.col("feed") == schemas.RAW_LAPS.name)
+    records = union_all([laps, unreadable.select(*EVENT, "raw_text")])
     totals = [
         "count(raw_text) AS malformed",
         "count(seq) AS row_count",

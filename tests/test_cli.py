@@ -10,6 +10,8 @@ import pytest
 
 from stintlab import cli
 from stintlab.plans.catalog import named_queries
+from stintlab.sources.tables import Tables
+from tests.comparing import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -57,6 +59,26 @@ def test_a_refresh_publishes_every_dataset_and_its_time(sample, tmp_path):
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d", minute)
 
 
+def test_an_imported_warehouse_is_completed_and_answers_like_its_source(spark, sample, tmp_path):
+    folder = str(tmp_path)
+    cli.main(["import-warehouse", sample, folder])
+    for command in ("rebuild-stints", "fill-fastest-laps", "record-champions"):
+        cli.main([command, folder])
+
+    warehouse = Tables(spark, folder)
+    assert warehouse.seasons.where("champion_driver_id IS NULL").isEmpty()
+    assert not warehouse.race_results.where("fastest_lap_time > 0").isEmpty()
+    for name in ("shortest_stints", "race_stints", "track_profile"):
+        query = named_queries()[name]
+        assert_same_rows(rows_of(query(spark, folder)), rows_of(query(spark, sample)))
+
+
+def test_checking_a_feed_writes_its_findings(sample, tmp_path):
+    cli.main(["check-feed", sample, sample, str(tmp_path)])
+    findings = {"accepted_laps", "rejected_laps", "constraint_violations", "lap_control_totals"}
+    assert visible(tmp_path) == findings
+
+
 def test_an_unknown_query_is_refused_with_the_list_of_known_ones(sample, capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", sample])

@@ -17,7 +17,7 @@ from stintlab.schemas import (
     columns,
 )
 from stintlab.sources.csv_export import read_csv_file, write_csv_file
-from stintlab.sources.feed import read_feed
+from stintlab.sources.feed import lap_control_totals, read_feed
 from stintlab.sources.landing import FORMATS, as_landed, read_landed, write_landed
 from stintlab.sources.table import Table
 from tests.building import frame, rows
@@ -57,6 +57,10 @@ def test_malformed_csv_is_quarantined_once_whatever_is_selected(spark, tmp_path)
     texts = [text.strip() for (text,) in rows_of(quarantine.read(), "raw_text")]
     assert len(texts) == 3
     assert "2023,1,2,word for a time,no time" in texts
+    assert_same_rows(
+        rows_of(lap_control_totals(laps, quarantine.read())),
+        [(2023, 1, 2, 1, 80_500_000, 0, 1, 1, 0), (2023, None, 1, 0, None, 0, 0, 0, 0)],
+    )
 
 
 def test_malformed_json_keeps_its_text(spark, tmp_path):

@@ -240,6 +240,15 @@ def test_a_reload_replaces_rows_whole_and_can_be_repeated(spark, source, fresh_c
     assert {**again, "stints": None} == {**state, "stints": None}
 
 
+def test_laps_of_an_event_that_is_stored_twice_are_appended_once(spark, source, fresh_copy):
+    warehouse, laps = fresh_copy(), Tables(spark, source).read(schemas.RAW_LAPS)
+    twin = rows("race_id season_id round_number race_name", (9, 2023, 1, "Twin"))
+    warehouse.races.append(frame(spark, schemas.RACES, twin))
+    load = steps.append_laps(warehouse, laps, steps.race_scope(warehouse, laps))
+    appended = warehouse.lap_times.read().where(f"lap_id > {load.last_lap_id}")
+    assert rows_of(appended, "race_id", "lap_number") == [(7, 2)]
+
+
 def test_enrichment_counts_its_outcomes_apart(spark, source, loaded):
     details = Tables(spark, source).driver_details
     assert steps.enrich_drivers(loaded[0], details) == (1, 1, 1)

@@ -122,7 +122,8 @@ def test_a_reset_leaves_eight_typed_empty_tables_and_nothing_else_touched(spark,
     (tmp_path / "notes.txt").write_text("keep me")
     warehouse = create_warehouse(spark, str(tmp_path))
 
-    assert warehouse.row_counts().isEmpty()
+    declared = [(s.name, column, 0) for s in schemas.WAREHOUSE_TABLES for column in s.schema.names]
+    assert_same_rows(rows_of(warehouse.describe()), declared)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
     for spec in schemas.WAREHOUSE_TABLES:
         on_disk = dict(spark.read.parquet(warehouse.table(spec).path).dtypes)
