@@ -35,7 +35,7 @@ def undercut_effectiveness_order() -> Order:
 
 
 def qualifying_vs_race_order() -> Order:
-    """Largest mean gain first, after those who never had a grid slot."""
+    """Those who never had a grid slot first, then the largest mean gain."""
     return [F.desc_nulls_first("avg_positions_gained"), "driver_name", "team_name"]
 
 

@@ -19,7 +19,7 @@ from stintlab.sources.warehouse import Warehouse
 
 REMOVED_LAPS = replace(
     schemas.LAP_TIMES.extended("removed_laps", kept_lap_id=BIGINT, conflicting=BOOLEAN),
-    key=("lap_id",),
+    key=(*LAP, "lap_id"),
 )
 
 

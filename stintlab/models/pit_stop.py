@@ -26,8 +26,9 @@ from stintlab.schemas import LAP
 from stintlab.session import checkpoint, publish, run_together, stage
 
 TREE_DEPTH = 8
-# Each leaf rests on at least this share of the training laps.
+# Each leaf rests on at least this share of the training laps and, as stops are rare, this many.
 MIN_LEAF_SHARE = 0.002
+MIN_LEAF_LAPS = 200
 
 # The inputs, each rounded to a few steps. An unknown circuit is mid-race and of average grip.
 _SITUATION = {
@@ -76,6 +77,7 @@ class PitStopModel:
             .agg(F.count("*").alias("laps"))
             .select(feature_vector(*_SITUATION).alias("features"), "label", "laps")
         )
+        (laps,) = cells.agg(F.sum("laps")).first()
         # A leaf's mean of the 0/1 label is its share of stops. With this many bins MLlib picks its
         # splits from all cells instead of a sample, so the same examples give the same tree.
         tree = DecisionTreeRegressor(
@@ -83,7 +85,7 @@ class PitStopModel:
             weightCol="laps",
             maxDepth=TREE_DEPTH,
             maxBins=1024,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
+            minWeightFractionPerNode=min(max(MIN_LEAF_SHARE, MIN_LEAF_LAPS / laps), 0.25),
             seed=0,
         )
         return cls(tree.fit(cells), distances)

@@ -80,7 +80,7 @@ def event_table(name: str, key: tuple[str, ...], **types: T.DataType) -> TableSp
 
 
 def _feed(name: str, **types: T.DataType) -> TableSpec:
-    return event_table(name, ("seq",), seq=BIGINT, year=INT, round_number=BIGINT, **types)
+    return event_table(name, (*EVENT, "seq"), seq=BIGINT, year=INT, round_number=BIGINT, **types)
 
 
 def _fact(name: str, serial_id: str, key: tuple[str, ...], **types: T.DataType) -> TableSpec:
