@@ -29,6 +29,7 @@ ABSENT_FIELD_DEFAULTS = {"team_name": "Unknown", "driver_number": "0"}
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -138,7 +138,7 @@ class Table:
         return rows.join(first_per_key(stored, key, serial_id), list(key), "left")
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows. Return a number that exactly the newly given serial ids exceed."""
+        """Add rows, and return the highest serial id before them; new ids are above it."""
         last_id = self.highest_id()
         self._write(self._arrange(rows, last_id), "append")
         return last_id

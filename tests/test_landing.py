@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import itertools
 from datetime import datetime
 
 import pytest
@@ -31,7 +32,8 @@ EVENT = {"year": 2023, "round_number": 1}
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_keep_every_value(strained, tmp_path, file_format):
     skipped_hour = datetime(2023, 3, 12, 2, 30, 0, 123456)
-    schedule = [{**EVENT, "location": text, "session_date": skipped_hour} for text in TEXTS]
+    texts = [*TEXTS, *map("".join, itertools.product('"\\, \r\n\0a', repeat=3))]
+    schedule = [{**EVENT, "location": text, "session_date": skipped_hour} for text in texts]
     laps = [{**EVENT, "lap_time": t, "position": p} for t in ODD_MICROS for p in ODD_NUMBERS]
     for spec, records in ((RAW_SCHEDULE, schedule), (RAW_LAPS, laps)):
         original, path = frame(strained, spec, records), str(tmp_path / spec.name)
