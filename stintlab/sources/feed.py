@@ -57,8 +57,13 @@ class Feed:
         return Feed(lambda spec: self._read(spec).where(F.col("year") == year))
 
     def of_events(self, events: DataFrame) -> Feed:
-        """Narrow all four row sets to the given years and round numbers."""
-        return Feed(lambda spec: matching(self._read(spec), events, EVENT))
+        """Narrow all four row sets to the given years and round numbers.
+
+        Their range is looked up first, so that the scans can skip the files that lie outside it.
+        """
+        low, high = events.agg(F.min("round_number"), F.max("round_number")).first()
+        in_range = F.col("round_number").between(F.lit(low), F.lit(high))
+        return Feed(lambda spec: matching(self._read(spec).where(in_range), events, EVENT))
 
     def events(self, announced: Column) -> DataFrame:
         """List, once each, the events that have a schedule row for which ``announced`` holds."""

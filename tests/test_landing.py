@@ -18,10 +18,10 @@ from stintlab.schemas import (
     columns,
 )
 from stintlab.sources.csv_export import read_csv_file, write_csv_file
-from stintlab.sources.feed import lap_control_totals, read_feed
+from stintlab.sources.feed import lap_control_totals, read_feed, read_session
 from stintlab.sources.landing import FORMATS, as_landed, read_landed, write_landed
 from stintlab.sources.table import Table
-from tests.building import frame, rows
+from tests.building import frame, rows, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.hostile import AWKWARD_TEXT, ODD_MICROS, ODD_NUMBERS
 
@@ -94,6 +94,23 @@ def test_parquet_files_of_both_layouts_can_share_a_folder(spark, tmp_path):
     assert_same_rows(rows_of(landed.rows, "team_name"), [(None,), ("Unknown",)])
 
 
+def test_a_session_is_chosen_by_name_or_place_or_is_the_whole_year(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        raw_schedule=rows(
+            "year round_number event_name location",
+            (2023, 1, "Émeraude", None),
+            (2023, 2, "Padded", " Émeraude"),
+            (2023, 3, None, "émeraude"),
+            (2022, 2, "Émeraude", None),
+        ),
+        raw_laps=rows("year round_number", (2023, 1), (2023, 2), (2023, 3), (2023, 4), (2022, 2)),
+    )
+    for event, expected in (("ÉMERAUDE", [1, 3]), ("nowhere", []), (None, [1, 2, 3, 4])):
+        laps = read_session(spark, folder, 2023, event).laps
+        assert sorted(seq for (seq,) in rows_of(laps, "seq")) == expected
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown file format"):
         read_landed(spark, str(tmp_path), RAW_LAPS, "xml")

@@ -277,6 +277,14 @@ def test_qualifying_keeps_the_lowest_id_per_drive_and_a_rerun_adds_nothing(spark
     assert len(set(rows_of(warehouse.qualifying_results.read(), "qualifying_id"))) == 2
 
 
+def test_a_season_without_results_has_no_champion(spark, fresh_copy):
+    warehouse = fresh_copy()
+    stored = Tables(spark, warehouse.folder)
+    upkeep.record_champions(warehouse, upkeep.season_standings(stored.race_results, stored.races))
+    champions = rows_of(warehouse.seasons.read(), "year", "champion_driver_id")
+    assert_same_rows(champions, [(2022, None), (2023, "AAA")])
+
+
 def test_a_repair_that_stops_midway_loses_and_doubles_no_lap(fresh_copy, monkeypatch):
     def stop(*_):
         raise Interrupted
