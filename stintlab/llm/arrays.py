@@ -52,6 +52,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def runs_of(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the starts and ends of the longest runs of true flags that cross none of ``bounds``."""
+    joined = np.zeros(len(flags) + 1, bool)
+    joined[1:-1] = flags[:-1] & flags[1:]
+    joined[bounds] = False
+    return np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """View every offset of ``data`` as the little-endian 64-bit integer that starts there."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
@@ -106,11 +114,7 @@ class Texts:
     def words(self, word_bytes: bytes) -> Words:
         """Find the longest runs of the bytes of a ``byte_class``."""
         inside = np.frombuffer(self.data.translate(word_bytes), bool)
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[:-1] & inside[1:]
-        joined[self.bounds] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        starts, ends = runs_of(inside, self.bounds)
         return Words(self.data, inside, starts, ends, np.searchsorted(starts, self.bounds))
 
 

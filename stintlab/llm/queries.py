@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab import files
-from stintlab.llm import exact_dedup, language_id, near_dedup, secret_scan
+from stintlab.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    quality,
+    secret_scan,
+    token_store,
+    toxicity,
+)
+from stintlab.llm.arrays import Texts, bounds_of
+from stintlab.llm.selection import ids_labelled
+from stintlab.llm.tasks import array_function
 from stintlab.session import scratch_folder
 
+END_OF_DOCUMENT = 2
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a folder."""
@@ -58,3 +76,72 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's words that lie in 13-word windows of the ``benchmark``."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+    )
+
+
+def token_digests() -> list[Column]:
+    """Sum up ``ids`` and ``decoded`` as a count and two digests."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give digests of both results."""
+    docs = read_table(spark, folder, "documents")
+    coded = bpe.encode_documents(docs, tokenizer, with_decoded=True)
+    return coded.select("doc_id", *token_digests())
+
+
+def _checksums(ids: pa.ListArray) -> pa.Array:
+    packed = ids.flatten().to_numpy().astype("<u4").tobytes()
+    lists = Texts(packed, 4 * bounds_of(ids.value_lengths().to_numpy()))
+    return pa.array(map(zlib.crc32, lists), pa.int64())
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's ids to a token store, and describe what the files then hold."""
+    docs, target = read_table(spark, folder, "documents"), scratch_folder(spark, "tokens")
+    stored = token_store.write_tokens(docs, target, END_OF_DOCUMENT, tokenizer).documents()
+    checksum = array_function(_checksums, "long", F.col("ids"))
+    return stored.select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+
+
+def _verdicts(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    details = scores.columns[2:]
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity, having learned from four fifths of the ``labels``."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, labels.filter(~held_out))
+    return _verdicts(toxicity.score_toxicity(docs, model), held_out)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Learn from two thirds of the documents, trusting those whose label ``quality`` is 1."""
+    return quality.fit_quality(docs.filter(~in_fold(1, 3)), ids_labelled(labels, "quality", 1))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality, and mark the third that ``quality_model`` has not seen."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return _verdicts(quality.score_quality(docs, quality_model(docs, labels)), in_fold(1, 3))
