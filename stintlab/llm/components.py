@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintlab.llm.selection import per_key
 from stintlab.session import stage
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_parents(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent")).toDF(key, "lowest")
+    return per_key(edges, "node", F.min("parent")).toDF(key, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

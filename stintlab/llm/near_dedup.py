@@ -6,9 +6,11 @@ pairs, since a class needs only enough links to hold together:
 1. Documents with the very same words are reduced to one.
 2. Each bucket's members are compared with its most central one. That settles groups of near
    copies of any size in linear time.
-3. Where a bucket still holds several classes, members of different classes are compared in tiles
-   of bounded size. In crowded buckets, an exact bound first rules out the documents that have too
-   little in common with other classes, such as those that only share a boilerplate passage.
+3. Buckets that still hold several classes are pooled by the class of their centre. In a crowded
+   pool, an exact bound rules out the documents that have too little in common with other classes,
+   such as those that only share a boilerplate passage.
+4. What is left of a pool is cut into tiles of bounded size. A task compares a tile's members of
+   different classes, and gives back only links that join two classes.
 
 To compare is to estimate from the sketches, and then to verify the plausible pairs on their texts.
 """
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -28,13 +30,12 @@ from pyspark.sql import functions as F
 from stintlab.llm import setsketch, shingles
 from stintlab.llm.arrays import Texts, list_array, ranges, struct_array
 from stintlab.llm.components import connected_components
-from stintlab.llm.selection import one_row_per_id, with_ids, without_ids
+from stintlab.llm.selection import one_row_per_id, per_key, with_ids, without_ids
 from stintlab.llm.tasks import array_function, map_partitions, text_bytes, text_function
 from stintlab.session import run_together, stage
 
-# A bucket's key has its band's number in this many low bits.
-_BAND_BITS = 10
 _PAIRS_PER_STEP = 16_384
+_SHINGLES_PER_PLACE = 1024
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class NearRule:
     tile_side: int = 256
 
     def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and 0 < self.bands <= 1 << _BAND_BITS):
-            raise ValueError(f"percent must be 1 to 100, and bands 1 to {1 << _BAND_BITS}")
+        if not 0 < self.percent <= 100 or min(astuple(self)) < 1:
+            raise ValueError("all numbers must be positive, and percent at most 100")
 
     @property
     def registers(self) -> int:
@@ -66,6 +67,11 @@ class NearRule:
         """Tell, for arrays or columns, whether so many common shingles link sets of these sizes."""
         return 100 * common >= self.percent * (n_first + n_second - common)
 
+    def links(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Tell whether two full sets are similar enough."""
+        common = np.intersect1d(first, second, assume_unique=True)
+        return self.reached_by(len(common), len(first), len(second))
+
 
 def near_duplicate_classes(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
@@ -121,8 +127,8 @@ def _sketch(rule: NearRule, texts: Texts) -> pa.Array:
 
 def _same_wording(sketches: DataFrame) -> DataFrame:
     """Point every repetition of a sequence of words at the smallest id that has it."""
-    groups = sketches.groupBy("wording").agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("size")
+    groups = per_key(
+        sketches, "wording", F.min("doc_id").alias("original"), F.count("*").alias("size")
     )
     joined = sketches.join(groups.filter("size > 1"), "wording")
     return joined.filter("doc_id != original").select("doc_id", "original")
@@ -142,12 +148,11 @@ def _link(docs: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
     spokes = members.select("doc_id", "centre").distinct().toDF("first", "second")
     labels = connected_components(_verified(_plausible(spokes, sketches, rule), texts, rule))
 
-    unsettled = stage(_unsettled(members, labels, sketches))
-    if unsettled.isEmpty():
+    pools = stage(_pools(members, labels, sketches))
+    if pools.isEmpty():
         return labels
-    tiles = _tiles(stage(_linkable(unsettled, texts, rule)), sketches, rule)
-    pairs = map_partitions(tiles, partial(_tile_pairs, rule), "first long, second long")
-    links = _verified(pairs, texts, rule)
+    tiles = _tiles(stage(_linkable(pools, texts, rule)), sketches, texts, rule)
+    links = stage(map_partitions(tiles, partial(_tile_links, rule), "first long, second long"))
     return labels if links.isEmpty() else connected_components(labels.union(links))
 
 
@@ -155,17 +160,17 @@ def _shared_buckets(sketches: DataFrame, rule: NearRule) -> DataFrame:
     """List ``bucket``, ``doc_id`` and the bucket's ``size``, for buckets of two or more."""
     width = rule.band_registers * setsketch.REGISTER.itemsize
     bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(rule.bands - 1))))
-    values = F.xxhash64(F.substring("registers", F.col("band") * width + 1, width))
-    rows = bands.select((F.shiftleft(values, _BAND_BITS) + F.col("band")).alias("bucket"), "doc_id")
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"))
+    bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
+    rows = bands.select(bucket.alias("bucket"), "doc_id")
+    sizes = per_key(rows, "bucket", F.count("*").alias("size"))
     return rows.join(sizes.filter("size > 1"), "bucket")
 
 
 def _around_centres(members: DataFrame, reach: DataFrame) -> DataFrame:
     """Take out of each bucket, as its ``centre``, the member that meets the most documents."""
     centre = F.max_by("doc_id", F.struct("reach", F.bitwise_not("doc_id"))).alias("centre")
-    centres = members.join(reach, "doc_id").groupBy("bucket").agg(centre)
-    return members.join(centres, "bucket").filter("doc_id != centre")
+    centres = per_key(members.join(reach, "doc_id"), "bucket", centre)
+    return members.join(centres, "bucket").filter("doc_id != centre").drop("size")
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -202,25 +207,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
     """Store the pairs whose full shingle sets are similar enough."""
 
     def test(both: pa.StructArray) -> pa.Array:
-        sides = (Texts.of(side.field("text")) for side in both.flatten())
-        common, union = shingles.overlaps(*sides, rule.shingle_words)
-        return pa.array(100 * common >= rule.percent * union)
+        texts = (text for side in both.flatten() for text in Texts.of(side.field("text")))
+        sets = shingles.exact_sets(texts, rule.shingle_words)
+        return pa.array(map(rule.links, sets[: len(both)], sets[len(both) :]))
 
     linked = array_function(test, "boolean", F.struct("of_first", "of_second"))
     return stage(_with_both(pairs, texts).filter(linked).select("first", "second"))
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """List the members of the buckets that, without their centre, still hold several classes."""
-    rows = members.join(labels, "doc_id", "left").select(
-        "bucket", "size", "doc_id", F.coalesce("component_id", "doc_id").alias("component")
-    )
-    return _in_mixed_groups(rows, "bucket").join(sketches.select("doc_id", "n"), "doc_id")
+def _pools(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pool the buckets that, without their centre, still hold several classes.
+
+    A group of near copies fills dozens of buckets with the same documents, but only one pool.
+    """
+
+    def with_class(rows: DataFrame, doc: str, name: str) -> DataFrame:
+        return rows.join(labels.toDF(doc, name), doc, "left").withColumn(name, F.coalesce(name, doc))
+
+    unsettled = _in_mixed_groups(with_class(members, "doc_id", "component"), "bucket")
+    pooled = with_class(unsettled, "centre", "pool").select("pool", "doc_id", "component")
+    return pooled.distinct().join(sketches.select("doc_id", "n"), "doc_id")
 
 
 def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
     mixed = (F.min("component") != F.max("component")).alias("mixed")
-    return rows.join(rows.groupBy(key).agg(mixed).filter("mixed"), key, "left_semi")
+    return rows.join(per_key(rows, key, mixed).filter("mixed"), key, "left_semi")
 
 
 def _linkable(members: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
@@ -233,6 +244,7 @@ def _linkable(members: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame
         hashes, bounds = shingles.hashed_sets(shingles.shingle_words(batch), rule.shingle_words)
         return list_array(bounds, hashes.view(np.int64))
 
+    members = members.join(per_key(members, "pool", F.count("*").alias("size")), "pool")
     in_crowd = F.col("size") > rule.crowded
     crowd = members.filter(in_crowd).select("doc_id", "component").distinct().join(texts, "doc_id")
     sets = stage(crowd.withColumn("set", text_function(hashed, "array<long>")).drop("text"))
@@ -241,23 +253,27 @@ def _linkable(members: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame
     sharable = F.when(in_crowd, F.coalesce("count", F.lit(0))).otherwise(F.col("n"))
     rows = members.join(counts, "doc_id", "left")
     return rows.filter(rule.reached_by(sharable, F.col("n"), sharable)).select(
-        "bucket", "doc_id", "component", sharable.alias("sharable")
+        "pool", "doc_id", "component", "n", sharable.alias("sharable")
     )
 
 
-def _tiles(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
-    """Lay each bucket out as a grid, and gather each of its tiles in a row.
+def _tiles(members: DataFrame, sketches: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
+    """Lay each pool out as a grid, and gather each of its tiles in a row.
 
     The grid has all members along one side, and along the other only the outsiders, those that are
-    not of the bucket's largest class. So a huge class with a few outsiders costs linear work.
+    not of the pool's largest class. So a huge class with a few outsiders costs linear work. Long
+    documents take several places of a side.
     """
-    classes = members.groupBy("bucket", "component").count()
-    grids = classes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / rule.tile_side).alias("height"),
-        F.ceil(F.sum("count") / rule.tile_side).alias("width"),
+    places = F.sum(F.ceil(F.col("n") / _SHINGLES_PER_PLACE)).alias("places")
+    grids = per_key(
+        members.groupBy("pool", "component").agg(places),
+        "pool",
+        F.max_by("component", F.struct("places", "component")).alias("largest"),
+        F.ceil((F.sum("places") - F.max("places")) / rule.tile_side).alias("height"),
+        F.ceil(F.sum("places") / rule.tile_side).alias("width"),
     )
-    rows = members.join(grids.filter("height > 0"), "bucket").join(sketches, "doc_id")
+    rows = members.join(grids.filter("height > 0"), "pool")
+    rows = rows.join(sketches.drop("n"), "doc_id").join(texts, "doc_id")
 
     def own(side: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(side))
@@ -272,34 +288,48 @@ def _tiles(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame
     asked = F.transform(every("height"), lambda row: place(row, own("width"), False))
     asking = F.transform(every("width"), lambda column: place(own("height"), column, True))
     placed = rows.select("*", F.inline(F.when(outsider, F.concat(asked, asking)).otherwise(asked)))
-    member = F.struct(
-        "doc_id", "component", "n", "sharable", "registers", "asks", outsider.alias("outsider")
-    )
-    return placed.groupBy("bucket", "row", "column").agg(F.collect_list(member).alias("members"))
+    facts = "doc_id", "component", "n", "sharable", "registers", "text"
+    gathered = F.collect_list(F.struct(*facts, "asks", outsider.alias("outsider")))
+    return placed.groupBy("pool", "row", "column").agg(gathered.alias("members"))
 
 
-def _tile_pairs(rule: NearRule, batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
-    """Yield the plausible pairs of different classes, each from the first band that it shares."""
+def _tile_links(rule: NearRule, batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+    """Yield verified links between classes, skipping those that other links make needless."""
     for tiles in batches:
         members = tiles.field("members").flatten()
-        tile = np.repeat(np.arange(len(tiles)), tiles.field("members").value_lengths())
-        band = tiles.field("bucket").to_numpy()[tile] % (1 << _BAND_BITS)
-        ids, component, n, sharable, asks, outsider = (
-            members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("doc_id", "component", "n", "sharable", "asks", "outsider")
-        )
-        registers = _registers(members)
-        for a, b in _meetings(tile, asks, max(_PAIRS_PER_STEP // rule.tile_side, 1)):
-            wanted = (component[a] != component[b]) & (~outsider[b] | (ids[a] < ids[b]))
-            wanted &= rule.reached_by(np.minimum(sharable[a], sharable[b]), n[a], n[b])
-            a, b = a[wanted], b[wanted]
-            agreeing = (registers[a] == registers[b]).reshape(-1, rule.bands, rule.band_registers)
-            here = agreeing.all(axis=2).argmax(axis=1) == band[a]
-            a, b = a[here], b[here]
-            if len(a):
-                comparison = setsketch.Comparison.of(registers[a], registers[b], n[a], n[b])
-                likely = comparison.may_reach(rule.percent / 100)
-                yield struct_array(first=ids[b[likely]], second=ids[a[likely]])
+        component = members.field("component").to_numpy().copy()
+        sets = shingles.exact_sets(Texts.of(members.field("text")), rule.shingle_words)
+        links = []
+        for a, b in _tile_candidates(rule, tiles.field("members"), component):
+            if component[a] != component[b] and rule.links(sets[a], sets[b]):
+                links.append((component[a], component[b]))
+                component[component == component[a]] = component[b]
+        first, second = np.array(links, np.int64).reshape(-1, 2).T
+        yield struct_array(first=first, second=second)
+
+
+def _tile_candidates(
+    rule: NearRule, tiles: pa.ListArray, component: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """Yield the members of as yet different classes that share a band and may be linked."""
+    members = tiles.flatten()
+    tile = np.repeat(np.arange(len(tiles)), tiles.value_lengths())
+    ids, n, sharable, asks, outsider = (
+        members.field(name).to_numpy(zero_copy_only=False)
+        for name in ("doc_id", "n", "sharable", "asks", "outsider")
+    )
+    registers = _registers(members)
+    for a, b in _meetings(tile, asks, max(_PAIRS_PER_STEP // rule.tile_side, 1)):
+        wanted = (component[a] != component[b]) & (~outsider[b] | (ids[a] < ids[b]))
+        wanted &= rule.reached_by(np.minimum(sharable[a], sharable[b]), n[a], n[b])
+        a, b = a[wanted], b[wanted]
+        agreeing = (registers[a] == registers[b]).reshape(-1, rule.bands, rule.band_registers)
+        banded = agreeing.all(axis=2).any(axis=1)
+        a, b = a[banded], b[banded]
+        if len(a):
+            comparison = setsketch.Comparison.of(registers[a], registers[b], n[a], n[b])
+            likely = comparison.may_reach(rule.percent / 100)
+            yield from zip(a[likely], b[likely])
 
 
 def _meetings(

@@ -1,10 +1,10 @@
-"""Picking documents by id, without moving their texts where that can be avoided."""
+"""Picking documents by id without moving their texts, and joining on keys that may be hot."""
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.llm.tasks import text_bytes
@@ -18,6 +18,15 @@ def broadcast_if_few(staged: DataFrame, max_rows: int = BROADCAST_IDS) -> DataFr
     return F.broadcast(staged) if staged.count() <= max_rows else staged
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by a key, such that a join back to the rows can split the hot keys.
+
+    Spark splits a join only if both sides come straight from a shuffle. Passing the key through a
+    function makes it forget that the groups are partitioned already.
+    """
+    return rows.groupBy(key).agg(*aggregates).withColumn(key, F.greatest(key, key))
+
+
 def _match_ids(docs: DataFrame, staged: DataFrame, how: str) -> DataFrame:
     ids = broadcast_if_few(staged.select(F.col("doc_id").alias("listed_id")))
     return docs.join(ids, docs["doc_id"] == ids["listed_id"], how)

@@ -6,6 +6,7 @@ shingle has the whole sequence as its one shingle, and a text without words has
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -28,9 +29,9 @@ def hashed_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return _distinct(hashes, words.bounds, width)
 
 
-def overlaps(first: Texts, second: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count the intersection and union of the full sets of pairs of texts, without any hashing."""
-    places, distinct = pd.factorize(np.array([*first, *second], object))
+def exact_sets(texts: Iterable[bytes], width: int) -> list[np.ndarray]:
+    """Give each text's full set as numbers that are equal only for equal shingles."""
+    places, distinct = pd.factorize(np.array(list(texts), object))
     words = shingle_words(Texts.of(distinct))
     numbers, vocabulary = words.numbered()
     padded = _padded(numbers + 1, words.bounds, width)
@@ -39,9 +40,7 @@ def overlaps(first: Texts, second: Texts, width: int) -> tuple[np.ndarray, np.nd
         codes = pd.factorize(codes[:-1] * (len(vocabulary) + 1) + padded[shift:])[0]
     members, bounds = _distinct(codes, words.bounds, width)
     sets = np.split(members, bounds[1:-1])
-    pairs = places.reshape(2, -1)
-    common = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in pairs.T], np.int64)
-    return common, np.diff(bounds)[pairs].sum(axis=0) - common
+    return [sets[place] for place in places]
 
 
 def _padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
