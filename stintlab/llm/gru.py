@@ -24,6 +24,21 @@ def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Wei
     return {name: array.astype(np.float32) for name, array in weights.items()}
 
 
+def listen_to(weights: Weights, features: list[int]) -> None:
+    """Wire each direction's first unit so that the network starts as a detector of some features.
+
+    The unit follows their sum without memory, draws the attention, and raises the logit.
+    """
+    units = weights["from_state"].shape[2]
+    update, proposal = units, 2 * units
+    for name in ("from_input", "from_state"):
+        weights[name][:, [update, proposal]] = 0
+    weights["from_input"][:, proposal, features] = 0.5
+    weights["gate_bias"][:, update] = -4
+    weights["attention"][::units] = weights["output"][::units] = 4
+    weights["output_bias"][:] = -4
+
+
 class Pass:
     """Runs the network over ``inputs`` (step, feature, window) and gives one of ``logits`` each.
 

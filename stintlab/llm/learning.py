@@ -21,12 +21,12 @@ class Adam:
         self.squares = {name: np.zeros_like(array) for name, array in weights.items()}
 
     def step(self, gradients: Weights) -> None:
-        """Move each array against its gradient."""
+        """Move each of the optimizer's arrays against its gradient."""
         self.steps += 1
         rate = self.rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        for name, gradient in gradients.items():
-            mean, square = self.means[name], self.squares[name]
+        for name, array in self.weights.items():
+            gradient, mean, square = gradients[name], self.means[name], self.squares[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            self.weights[name] *= 1 - self.rate * self.decay
-            self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+            array *= 1 - self.rate * self.decay
+            array -= rate * mean / (np.sqrt(square) + 1e-6)

@@ -39,7 +39,7 @@ STATISTICS = (
 
 
 def text_statistics(texts: Texts) -> np.ndarray:
-    """Give a row of ``STATISTICS`` for each whole text. Most are shares of bytes, words or lines."""
+    """Give a row of ``STATISTICS`` for each whole text, mostly from shares of its parts."""
     words, lines = texts.words(NOT_SPACE), texts.words(_NOT_LINE_BREAK)
     data = np.frombuffer(texts.data, np.uint8)
     lengths, hashes = words.ends - words.starts, words.hashes()
@@ -72,7 +72,9 @@ def text_statistics(texts: Texts) -> np.ndarray:
 
 
 def _shares(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.diff(np.searchsorted(np.flatnonzero(flags), bounds)) / np.maximum(np.diff(bounds), 1)
+    """Give the root of each run's share of flags, which sets a little well apart from none."""
+    counts = np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
+    return np.sqrt(counts / np.maximum(np.diff(bounds), 1))
 
 
 def _repeats(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -28,6 +28,8 @@ from stintlab.session import run_together
 
 _INPUTS = {"words": Spelled.word_keys, "grams": Spelled.gram_keys}
 _WINDOWS_PER_PASS = 384
+# A key that is this much more frequent in toxic text, as a logarithm, starts with evidence 1.
+_STRONG_LOG_RATIO = 5
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,10 @@ class ToxicityTraining:
 
     Of each class, at most ``sample_rows`` whole documents with ``sample_bytes`` in all are learned
     from. Words and n-grams get an embedding if they are among the ``common_keys`` most frequent,
-    or the ``telling_keys`` most over-represented in toxic text, with a G-test over ``min_evidence``.
+    or the ``telling_keys`` most over-represented in toxic text by a G-test of ``min_evidence`` or
+    more. So do as many harmless words that hold such n-grams, to be told from real insults.
+    ``doubt`` is the chance that a harmless window is taken for a toxic text's worst; it keeps the
+    network from memorizing such windows.
     """
 
     sample_rows: int = 2000
@@ -47,11 +52,13 @@ class ToxicityTraining:
     units: int = 12
     common_keys: int = 64
     telling_keys: int = 2048
-    min_evidence: float = 16.0
+    min_evidence: float = 12.0
     searches: int = 3
-    steps: int = 80
+    steps: int = 120
     batch_windows: int = 64
-    rate: float = 0.02
+    rate: float = 0.004
+    embedding_rate: float = 0.001
+    doubt: float = 0.2
     decay: float = 0.02
     seed: int = 0
 
@@ -152,11 +159,16 @@ def train(
         for label, texts in enumerate((clean, toxic))
         for part in slices(pa.array(texts, pa.binary()))
     ]
-    keys, weights = {}, gru.initial_weights(2 * training.embedding_size, training.units, random)
-    for name, keys_of in _INPUTS.items():
-        keys[name], evidence = _vocabulary(parts, keys_of, training)
-        weights[name] = np.zeros((training.embedding_size, len(evidence)), np.float32)
-        weights[name][0] = evidence
+    evidence = {name: _evidence(parts, keys_of, training) for name, keys_of in _INPUTS.items()}
+    harmless = _lookalikes([texts for label, texts in parts if not label], evidence["grams"])
+    evidence["words"] = evidence["words"].combine_first(-harmless.nlargest(training.telling_keys))
+
+    size = training.embedding_size
+    keys, weights = {}, gru.initial_weights(2 * size, training.units, random)
+    for name, values in evidence.items():
+        keys[name], weights[name] = values.index, np.zeros((size, len(values)), np.float32)
+        weights[name][0] = values
+    gru.listen_to(weights, [0, size])
     model = ToxicityModel(training, keys, weights)
 
     batches = [(label, model._read(texts)) for label, texts in parts]
@@ -164,25 +176,27 @@ def train(
         weights["output"][:], weights["output_bias"][:] = 0, -100
         return model
 
-    def evidence_in(batch: _Batch) -> np.ndarray:
-        return model._embed(batch.bags).sum(axis=0)[batch.windows].max(axis=1)
-
-    optimizer = Adam(weights, training.rate, training.decay)
+    embeddings = {name: weights[name] for name in _INPUTS}
+    network = {name: array for name, array in weights.items() if name not in _INPUTS}
+    optimizers = (
+        Adam(embeddings, training.embedding_rate, training.decay),
+        Adam(network, training.rate, training.decay),
+    )
     chosen = [np.empty(0, np.int64)] * len(batches)
-    for search in range(training.searches):
+    for _ in range(training.searches):
         for place, (label, batch) in enumerate(batches):
-            worst = batch.worst(model._logits(batch) if search else evidence_in(batch))
+            worst = batch.worst(model._logits(batch))
             # Every window of a clean text is clean, so earlier choices stay right.
             chosen[place] = worst if label else np.union1d(chosen[place], worst)
-        _learn(model, optimizer, [(*pair, at) for pair, at in zip(batches, chosen)], random)
+        _learn(model, optimizers, [(*pair, at) for pair, at in zip(batches, chosen)], random)
     return model
 
 
-def _vocabulary(
+def _evidence(
     parts: list[tuple[int, Texts]], keys_of: Callable, training: ToxicityTraining
-) -> tuple[pd.Index, np.ndarray]:
+) -> pd.Series:
     """Choose the keys to embed, and give the evidence of toxicity that each starts with."""
-    counts = [pd.Series(index=pd.Index([], np.uint64), dtype=float) for _ in range(2)]
+    counts = [_no_keys(), _no_keys()]
     for label, texts in parts:
         spelled = Spelled.of(texts)
         uses = np.unique(spelled.numbers * len(texts) + owners_of(spelled.bounds)) // len(texts)
@@ -199,12 +213,26 @@ def _vocabulary(
     ratio = np.log((toxic / share + 2) / (clean / (1 - share) + 2))
     telling = test[(test >= training.min_evidence) & (ratio > 1)].nlargest(training.telling_keys)
     keys = telling.index.union(both.nlargest(training.common_keys).index)
-    return keys, (ratio[telling.index] ** 2 / 25).reindex(keys, fill_value=0).to_numpy()
+    return (ratio[telling.index] / _STRONG_LOG_RATIO).pow(2).reindex(keys, fill_value=0)
+
+
+def _lookalikes(clean: list[Texts], grams: pd.Series) -> pd.Series:
+    """Give the words of clean texts that hold telling n-grams, with the evidence of those."""
+    found = _no_keys()
+    for spelled in map(Spelled.of, clean):
+        bags = Bags.of(*spelled.gram_keys(), grams.index, len(spelled.distinct))
+        evidence = pd.Series(bags.embed(grams.to_numpy()[None])[0, :-1], spelled.word_keys()[1])
+        found = found.combine_first(evidence[evidence > 0].groupby(level=0).max())
+    return found
+
+
+def _no_keys() -> pd.Series:
+    return pd.Series(index=pd.Index([], np.uint64), dtype=np.float32)
 
 
 def _learn(
     model: ToxicityModel,
-    optimizer: Adam,
+    optimizers: Sequence[Adam],
     chosen: list[tuple[int, _Batch, np.ndarray]],
     random: np.random.Generator,
 ) -> None:
@@ -219,12 +247,15 @@ def _learn(
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     for _ in range(settings.steps):
         drawn = np.concatenate([random.choice(c, settings.batch_windows // 2) for c in classes])
-        places = (np.arange(length)[:, None] + drawn * length).ravel()
-        taken = {name: bags[name].take(places) for name in _INPUTS}
+        places = np.arange(length)[:, None] + drawn * length
+        taken = {name: bags[name].take(places.ravel()) for name in _INPUTS}
         inputs = model._embed(taken).reshape(-1, length, len(drawn)).swapaxes(0, 1)
-        run = gru.Pass(model.weights, inputs, present[drawn].T, learning=True)
-        gradients, by_inputs = run.gradients((sigmoid(run.logits) - labels[drawn]) / len(drawn))
+        run = gru.Pass(model.weights, inputs, present.take(places), learning=True)
+        chances = sigmoid(run.logits)
+        blame = labels[drawn] * chances / (chances + settings.doubt * (1 - chances))
+        gradients, by_inputs = run.gradients((chances - blame) / len(drawn))
         by_bags = by_inputs.swapaxes(0, 1).reshape(len(_INPUTS), settings.embedding_size, -1)
         for name, slopes in zip(_INPUTS, by_bags):
             gradients[name] = taken[name].spread(slopes, len(model.keys[name]))
-        optimizer.step(gradients)
+        for optimizer in optimizers:
+            optimizer.step(gradients)
