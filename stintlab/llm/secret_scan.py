@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintlab import files
-from stintlab.llm.selection import broadcast_if_few
+from stintlab.llm.selection import per_key
 from stintlab.session import split_skewed_joins, stage
 
 LEDGER_SCHEMA = (
     "blob_id binary, rule_versions array<long>, "
     "matches array<struct<rule_version: long, start: long, end: long>>"
 )
-_BROADCAST_BLOBS = 100_000
 
 
 @dataclass(frozen=True)
@@ -105,8 +104,7 @@ def scan_secrets(
     paths = stage(blobs.drop("content"))
     unseen = stage(_unseen(paths, read_ledger(spark, ledger), rules))
     if not unseen.isEmpty():
-        due = blobs.join(broadcast_if_few(unseen, _BROADCAST_BLOBS), ["holder", "blob_id"])
-        _scan(due, rules).write.mode("append").parquet(ledger)
+        _scan(blobs.join(unseen, ["holder", "blob_id"]), rules).write.mode("append").parquet(ledger)
 
     found = paths.join(_findings(read_ledger(spark, ledger), rules), "blob_id", "left")
     return found.select(
@@ -123,7 +121,8 @@ def _versions_of(rules: Sequence[SecretRule]) -> Column:
 def _unseen(paths: DataFrame, entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """List the blobs that lack ``rule_versions``, each with one ``holder`` to read it from.
 
-    Fetching content by holder keeps a blob with very many paths from becoming a hot key.
+    Fetching content by holder keeps a blob with very many paths from becoming a hot key. Content
+    is shuffled at most once, and not at all when Spark measures the list as small.
     """
     seen = entries.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     blobs = paths.groupBy("blob_id").agg(F.min("holder").alias("holder"))
@@ -180,4 +179,4 @@ def _findings(entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
             match["end"].alias("end"),
         ),
     )
-    return matches.filter("rank > 0").groupBy("blob_id").agg(findings.alias("findings"))
+    return per_key(matches.filter("rank > 0"), "blob_id", findings.alias("findings"))
