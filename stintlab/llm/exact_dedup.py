@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.llm.arrays import GOLDEN, Texts, list_array, mix, owners_of, struct_array
-from stintlab.llm.selection import one_row_per_id, with_ids, without_ids
+from stintlab.llm.selection import one_row_per_id, per_key, with_ids, without_ids
 from stintlab.llm.tasks import map_partitions, text_bytes, text_function
 from stintlab.session import stage
 
@@ -87,7 +87,7 @@ def _groups(docs: DataFrame, chunker: Chunker) -> DataFrame:
     recipes = _recipes(docs.select(F.col("doc_id").cast("long"), "text"), chunker)
     recipe = F.when(F.col("doc_id").isNotNull(), F.struct("fingerprints", "variants"))
     recipes = recipes.select("doc_id", "text_sha256", recipe.alias("recipe"))
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    groups = per_key(recipes, "recipe", F.max("doc_id").alias("last"), F.count("*").alias("n"))
     keep_id = F.coalesce("last", "doc_id")
     return recipes.join(groups.filter("n > 1"), "recipe", "left").select(
         "doc_id",
@@ -104,7 +104,7 @@ def _recipes(docs: DataFrame, chunker: Chunker) -> DataFrame:
     drafts = stage(docs.select("doc_id", draft.alias("draft")).select("doc_id", "draft.*"))
 
     uses = drafts.select("doc_id", F.explode("fingerprints").alias("fingerprint"))
-    repeated = uses.groupBy("fingerprint").count().filter("count > 1")
+    repeated = per_key(uses, "fingerprint", F.count("*").alias("n")).filter("n > 1")
     sharing = stage(uses.join(repeated, "fingerprint", "left_semi").select("doc_id").distinct())
     chunks = map_partitions(
         with_ids(docs, sharing).select("doc_id", text_bytes().alias("text")),
