@@ -34,7 +34,7 @@ class QualityTraining:
     hidden_units: int = 8
     steps: int = 400
     rate: float = 0.02
-    penalty: float = 1e-3
+    penalty: float = 3e-4
     seed: int = 0
 
 
@@ -139,32 +139,43 @@ def _forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Differentiate the non-negative logistic risk by the logits of both samples.
+    """Differentiate the non-negative risk by the logits of both samples.
 
     The risk is ``prior * loss(positive, good) + max(0, loss(unlabelled, bad) - prior *
-    loss(positive, bad))``.
+    loss(positive, bad))``. The loss is a sigmoid: being bounded, it forgives an inexact prior.
     """
-    bad_risk = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, positive).mean()
-    counts = bad_risk > 0
-    on_positive = -prior * (sigmoid(-positive) + counts * sigmoid(positive)) / len(positive)
-    return np.concatenate([on_positive, counts * sigmoid(unlabelled) / len(unlabelled)])
+    trusted, mixed = sigmoid(positive), sigmoid(unlabelled)
+    counts = mixed.mean() > prior * trusted.mean()
+    on_positive = -prior * (1 + counts) * trusted * (1 - trusted) / len(trusted)
+    return np.concatenate([on_positive, counts * mixed * (1 - mixed) / len(mixed)])
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     """Estimate the share of positives in the mixture by the best bin (Garg et al., 2021).
 
-    A linear discriminant, fitted on the other half of each sample, ranks rows by how trusted they
-    look. Above a threshold that no negatives pass, the mixture has ``prior`` times the positives'
-    share. The threshold with the lowest upper confidence bound on that ratio is used.
+    Rows are ranked by how trusted they look, by rankings fitted on the other half of each sample.
+    Above a threshold that no negatives pass, the mixture has ``prior`` times the positives' share.
+    The ranking and threshold with the lowest upper confidence bound on that ratio are used. One
+    standard error is added, since too low a prior would make a model reject good text.
     """
-    ranks = np.empty(len(positives)), np.empty(len(unlabelled))
-    for half in (0, 1):
-        trusted, mixed = positives[1 - half :: 2], unlabelled[1 - half :: 2]
-        spread = np.cov(trusted, rowvar=False, bias=True) + 0.1 * np.eye(trusted.shape[1])
-        direction = np.linalg.solve(spread, trusted.mean(axis=0) - mixed.mean(axis=0))
-        for rank, sample in zip(ranks, (positives, unlabelled)):
-            rank[half::2] = (sample[half::2] - trusted.mean(axis=0)) @ direction
-    of_trusted, of_mixed = (1 - np.searchsorted(np.sort(r), ranks[0]) / len(r) for r in ranks)
-    slack = sum(np.sqrt(np.log(40) / (2 * len(rank))) for rank in ranks)
-    best = np.argmin((of_mixed + slack) / of_trusted)
-    return float(min(of_mixed[best] / of_trusted[best], 1))
+    positives, unlabelled = map(np.random.default_rng(0).permutation, (positives, unlabelled))
+    halves = [
+        _rankings(positives[fitted::2], unlabelled[fitted::2], sample[1 - fitted :: 2])
+        for sample in (positives, unlabelled)
+        for fitted in (0, 1)
+    ]
+    slack = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (positives, unlabelled))
+    bins = []
+    for ranks in zip(np.hstack(halves[:2]), np.hstack(halves[2:])):
+        of_trusted, of_mixed = (1 - np.searchsorted(np.sort(r), ranks[0]) / len(r) for r in ranks)
+        bins += zip((of_mixed + slack) / of_trusted, of_mixed / of_trusted)
+    ratio = min(float(min(bins)[1]), 1.0)
+    return min(ratio + (ratio * (1 - ratio) / len(unlabelled)) ** 0.5, 1.0)
+
+
+def _rankings(trusted: np.ndarray, mixed: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rank along a linear discriminant, and by nearness, for junk that strays in many directions."""
+    precision = np.linalg.inv(np.cov(trusted.T, bias=True) + 0.1 * np.eye(trusted.shape[1]))
+    offsets = rows - trusted.mean(axis=0)
+    along = offsets @ precision @ (trusted.mean(axis=0) - mixed.mean(axis=0))
+    return np.stack([along, -(offsets @ precision * offsets).sum(axis=1)])

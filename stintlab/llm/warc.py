@@ -160,11 +160,10 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[Headers, bytes, str
         if not re.fullmatch("[0-9]{1,9}", length):
             yield headers, b"", "no valid length"
             continue
-        # A block's own last line break may have been taken for the start of a blank line.
-        parts, missing = [], int(length) + len(b"\r\n")
-        while missing > 0 and (part := next(pieces, None)) is not None:
+        size, parts, taken = int(length), [], 0
+        while taken < size + len(BLANK_LINE) and (part := next(pieces, None)) is not None:
             parts.append(part)
-            missing -= len(part) + len(BLANK_LINE)
-        content = BLANK_LINE.join(parts if missing > 0 else [*parts, b""])
-        rest = content[int(length) : -len(BLANK_LINE)]
-        yield headers, content[: int(length)], "cut short" if missing > 0 else None
+            taken += len(part) + len(BLANK_LINE)
+        content = BLANK_LINE.join(parts)
+        rest = content[size:]
+        yield headers, content[:size], "cut short" if len(content) < size else None
