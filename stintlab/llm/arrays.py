@@ -111,10 +111,10 @@ class Texts:
         """Lower-case A to Z and nothing else."""
         return Texts(self.data.lower(), self.bounds)
 
-    def words(self, word_bytes: bytes) -> Words:
-        """Find the longest runs of the bytes of a ``byte_class``."""
+    def words(self, word_bytes: bytes, cuts: np.ndarray | None = None) -> Words:
+        """Find the longest runs of the bytes of a ``byte_class``, parted at any ``cuts``."""
         inside = np.frombuffer(self.data.translate(word_bytes), bool)
-        starts, ends = runs_of(inside, self.bounds)
+        starts, ends = runs_of(inside, self.bounds if cuts is None else np.r_[self.bounds, cuts])
         return Words(self.data, inside, starts, ends, np.searchsorted(starts, self.bounds))
 
 

@@ -157,7 +157,7 @@ class BpeCodec:
     def encode(self, texts: Texts) -> pa.ListArray:
         """Give each text's ids, without special tokens added."""
         if self.file.splits_at_spaces:
-            return encode_by_pieces(texts, self.memory, self._encode_pieces)
+            return encode_by_pieces(texts, self.file, self.memory, self._encode_pieces)
         return id_lists(Texts.of([self._encode_text(text) for text in texts.strings()]))
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:

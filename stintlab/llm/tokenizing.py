@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -13,7 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stintlab import files
-from stintlab.llm.arrays import NOT_SPACE, Texts, bounds_of, list_array
+from stintlab.llm.arrays import NOT_SPACE, Texts, Words, bounds_of, byte_class, list_array
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -32,6 +34,10 @@ _WORD_PRE_TOKENIZERS = [
 ]
 
 _MAX_FILE_BYTES = 64 << 20
+_PLAIN_WORD = re.compile(rb"[a-z]+")
+_PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
+# In UTF-8, no combining mark starts with a lower byte.
+_FIRST_BYTE_OF_MARKS = 0xCC
 
 
 class TokenizerFile:
@@ -108,11 +114,31 @@ def id_lists(packed: Texts) -> pa.ListArray:
     return list_array(packed.bounds // TOKEN_ID.itemsize, np.frombuffer(packed.data, TOKEN_ID))
 
 
+def _pieces(texts: Texts, added_tokens: Sequence[str]) -> Words:
+    """Cut texts at ASCII white space, into as few distinct pieces as can be done safely.
+
+    A word ends where ASCII punctuation follows a letter, and a capital can be lowered early unless
+    an accent might follow. Neither holds within an added token.
+    """
+    lowered = texts.data.lower()
+    if any(token.encode().lower() in lowered for token in added_tokens):
+        return texts.words(NOT_SPACE)
+    original, data = np.frombuffer(texts.data, np.uint8), np.frombuffer(lowered, np.uint8).copy()
+    before_accents = np.flatnonzero(original[1:] >= _FIRST_BYTE_OF_MARKS)
+    data[before_accents] = original[before_accents]
+    signs = np.flatnonzero(np.frombuffer(lowered.translate(_PUNCTUATION), bool))
+    cuts = signs[(data[signs - 1] >= ord("a")) & (data[signs - 1] <= ord("z"))]
+    return Texts(data.tobytes(), texts.bounds).words(NOT_SPACE, cuts)
+
+
 def encode_by_pieces(
-    texts: Texts, memory: PieceMemory, encode: Callable[[list[bytes]], Sequence[bytes]]
+    texts: Texts,
+    file: TokenizerFile,
+    memory: PieceMemory,
+    encode: Callable[[list[bytes]], Sequence[bytes]],
 ) -> pa.ListArray:
-    """Cut texts at ASCII white space, and put their ids together from those of the pieces."""
-    words = texts.words(NOT_SPACE)
+    """Put the ids of texts together from those of their pieces, if ``file.splits_at_spaces``."""
+    words = _pieces(texts, file.added_tokens)
     numbers, distinct = words.numbered()
     pieces = distinct.to_numpy(zero_copy_only=False).tolist()
     ids = Texts.of(pa.array(memory.recall(pieces, encode), pa.large_binary()).take(numbers))
@@ -128,12 +154,23 @@ class LibraryEncoder:
     def encode(self, texts: Texts) -> pa.ListArray:
         """Give each text's ids."""
         if self.file.splits_at_spaces:
-            return encode_by_pieces(texts, self.memory, self._encode_pieces)
+            return encode_by_pieces(texts, self.file, self.memory, self._encode_pieces)
         encode = self.file.library.encode
         ids = [encode(text, add_special_tokens=False).ids for text in texts.strings()]
         return pa.array(ids, pa.list_(pa.int32()))
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Words of a to z need no normalizing or cutting, and go straight to the library's model."""
+        tokenize, plain = self.file.library.model.tokenize, list(map(_PLAIN_WORD.fullmatch, pieces))
+        others = iter(self._encode_fully([p for p, word in zip(pieces, plain) if not word]))
+        return [
+            array("i", [token.id for token in tokenize(piece.decode())]).tobytes()
+            if word
+            else next(others)
+            for piece, word in zip(pieces, plain)
+        ]
+
+    def _encode_fully(self, pieces: list[bytes]) -> list[bytes]:
         words = [piece.decode(errors="replace") for piece in pieces]
         found = self.file.library.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
