@@ -53,6 +53,14 @@ def feature_vector(*expressions: str) -> Column:
     return array_to_vector(F.expr(f"array({values})"))
 
 
+def leverage_weight(value: str, usual: float | str) -> str:
+    """SQL for a weight that keeps a wild input from bending a regression, without clipping it.
+
+    It is 1 up to five times the ``usual`` value, and then falls faster than leverage rises.
+    """
+    return f"pow(least(5D * ({usual}) / greatest({value}, 1), 1), 3)"
+
+
 def save_fitted(fitted: MLWritable, folder: str, name: str) -> None:
     """Save an MLlib model as ``name`` in ``folder``, replacing an earlier one."""
     path = files.join(folder, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -10,17 +11,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintlab import files
-from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest, save_fitted
+from stintlab.models.backtest import (
+    Backtest,
+    Scores,
+    feature_vector,
+    leverage_weight,
+    run_backtest,
+    save_fitted,
+)
 from stintlab.operators.keyed import first_per_key
 from stintlab.operators.laps import HAS_DRIVE
 from stintlab.operators.lookups import join_races
+from stintlab.operators.medians import median_and_mean, rounded_median
 from stintlab.schemas import DRIVE
 from stintlab.session import publish, run_together, stage
 
-# Positions beyond this are taken as this, so that one wild value cannot bend the regression.
-MAX_POSITION = 60
-# A driver's form is shrunk as if they had also finished this many races where they started.
-PRIOR_RACES = 10
+
+@dataclass(frozen=True)
+class FinishSettings:
+    """How the model guards against noise.
+
+    Attributes:
+        prior_races: A driver's form is shrunk as if they had so often finished where they started.
+        huber_width: Errors beyond this many median ones count in proportion, not squared.
+        reweightings: How often the regression is fitted, each time with the last one's errors.
+    """
+
+    prior_races: float = 10
+    huber_width: float = 2
+    reweightings: int = 2
 
 
 def finish_examples(qualifying: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
@@ -45,19 +64,16 @@ def finish_examples(qualifying: DataFrame, results: DataFrame, races: DataFrame)
             *DRIVE,
             "season_id",
             "final_position",
-            f"least(if(grid_position > 0, grid_position, pace_rank), {MAX_POSITION}) AS start",
-            f"least(pace_rank, {MAX_POSITION}) AS pace_rank",
-            f"least(field_size, {MAX_POSITION}) AS field_size",
+            "bigint(if(grid_position > 0, grid_position, pace_rank)) AS start",
+            "pace_rank",
+            "field_size",
         )
     )
 
 
-def _with_features(examples: DataFrame, form: DataFrame, own_gain: str | None = None) -> DataFrame:
-    """Add ``features``. A training example's ``own_gain`` is taken out of its driver's form."""
-    gained, races = (f"gained - ({own_gain})", "races - 1") if own_gain else ("gained", "races")
-    usual_gain = f"coalesce(({gained}) / ({races} + {PRIOR_RACES}), 0)"
-    features = feature_vector("start", "pace_rank", "field_size", usual_gain)
-    return examples.join(form, "driver_id", "left").withColumn("features", features)
+def _with_features(examples: DataFrame, usual_gain: str) -> DataFrame:
+    features = feature_vector("start", "pace_rank", "field_size", f"coalesce({usual_gain}, 0)")
+    return examples.withColumn("features", features)
 
 
 @dataclass(frozen=True)
@@ -71,20 +87,29 @@ class FinishPositionModel:
     median: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> FinishPositionModel:
-        """Learn from :func:`finish_examples` that have a positive ``final_position``."""
-        examples = examples.withColumn("label", F.least("final_position", F.lit(MAX_POSITION)))
-        form = stage(
-            examples.groupBy("driver_id").agg(
-                F.count("*").alias("races"), F.expr("sum(start - label) AS gained")
-            )
-        )
-        regression = LinearRegression(solver="normal", regParam=1e-3)
-        return cls(
-            regression.fit(_with_features(examples, form, own_gain="start - label")),
-            form,
-            examples.agg(F.median("label").alias("position")),
-        )
+    def fit(cls, examples: DataFrame, settings: FinishSettings) -> FinishPositionModel:
+        """Learn, under a Huber loss, from :func:`finish_examples` with a positive position."""
+        examples = examples.withColumn("label", F.col("final_position"))
+        (usual_error,) = examples.agg(rounded_median("abs(start - label)", 1)).first()
+        width = settings.huber_width * max(usual_error, 1)
+
+        def weighted(rows: DataFrame, guess: str) -> DataFrame:
+            huber = f"{width}D / greatest(abs({guess} - label), {width}D)"
+            weight = F.expr(f"{huber} * {leverage_weight('start', 'greatest(field_size, label)')}")
+            return rows.withColumn("weight", weight)
+
+        examples = weighted(examples, "start").withColumn("gain", F.expr("weight * (start - label)"))
+        races = (F.sum("weight") + settings.prior_races).alias("races")
+        form = stage(examples.groupBy("driver_id").agg(races, F.sum("gain").alias("gained")))
+        # An example's own result is taken out of its driver's form.
+        others = "try_divide(gained - gain, races - weight)"
+        examples = _with_features(stage(examples.join(form, "driver_id")), others)
+        regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+        fitted = regression.fit(examples)
+        for _ in range(settings.reweightings - 1):
+            again = weighted(fitted.transform(examples), "prediction")
+            fitted = regression.fit(again.drop("prediction"))
+        return cls(fitted, form, median_and_mean(examples, [], "label").select("median"))
 
     def save(self, folder: str) -> None:
         """Write the model into ``folder``, replacing an earlier one."""
@@ -106,7 +131,8 @@ class FinishPositionModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the ``predicted`` position, and the median past finish as the ``baseline``."""
-        return self.regression.transform(_with_features(examples, self.form)).select(
+        known = examples.join(self.form, "driver_id", "left")
+        return self.regression.transform(_with_features(known, "gained / races")).select(
             *examples.columns,
             F.greatest("prediction", F.lit(1.0)).alias("predicted"),
             self.median.scalar().alias("baseline"),
@@ -123,14 +149,19 @@ class FinishPositionModel:
 
 
 def backtest_finish_positions(
-    qualifying: DataFrame, results: DataFrame, races: DataFrame, first_season: int, folder: str
+    qualifying: DataFrame,
+    results: DataFrame,
+    races: DataFrame,
+    first_season: int,
+    folder: str,
+    settings: FinishSettings = FinishSettings(),
 ) -> Backtest:
     """Learn from the seasons before ``first_season``, and predict every entry from it on."""
     examples = stage(finish_examples(qualifying, results, races))
     is_past = F.col("season_id") < first_season
     return run_backtest(
         FinishPositionModel,
-        FinishPositionModel.fit,
+        partial(FinishPositionModel.fit, settings=settings),
         examples.where(is_past).where("final_position > 0"),
         examples.where(~is_past),
         folder,

@@ -16,30 +16,29 @@ from pyspark.sql import functions as F
 
 from stintlab import files
 from stintlab.functions.compounds import COMPOUNDS
-from stintlab.functions.timing import DEFAULT_FUEL
-from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest, save_fitted
+from stintlab.functions.timing import DEFAULT_FUEL, millis
+from stintlab.models.backtest import (
+    Backtest,
+    Scores,
+    feature_vector,
+    leverage_weight,
+    run_backtest,
+    save_fitted,
+)
 from stintlab.operators.keyed import missing_keys, union_all
 from stintlab.operators.lookups import join_races
-from stintlab.operators.medians import bounded_median
+from stintlab.operators.medians import coarsened, median_and_mean, rounded_median
 from stintlab.session import checkpoint, publish, run_together, stage
 
-# The regression learns from laps within this fraction of their circuit's median.
-NORMAL_LAP_RANGE = 0.15
-# A driver's offset is shrunk as if they had also driven this many perfectly average laps.
-PRIOR_LAPS = 50
+# What a missing tire life is taken to be.
 USUAL_TIRE_LIFE = 12
-MAX_TIRE_LIFE = 80
-# Longer laps are taken as this many seconds when the model learns.
-MAX_LAP_SECONDS = 1_000
-# The level of a circuit without past laps is inferred from its traits, given this many examples.
-MIN_CIRCUITS_FOR_TRAITS = 8
 
 _RIDGE = 1e-4
 _MEDIAN_STEP = 0.01
 _TRAITS = ("length_km", "corners", "grip")
-_PLAUSIBLE_TRAITS = " AND ".join(f"{name} > 0 AND {name} < 1000" for name in _TRAITS)
+_PLAUSIBLE_TRAITS = " AND ".join(f"{name} > 0 AND {name} < double('Infinity')" for name in _TRAITS)
 
-_AGE = f"if(tire_life > 0, least(tire_life, {MAX_TIRE_LIFE}), {USUAL_TIRE_LIFE})"
+_AGE = f"if(tire_life > 0, tire_life, {USUAL_TIRE_LIFE})"
 _LAPS_OF_FUEL = DEFAULT_FUEL.start_kg / DEFAULT_FUEL.kg_per_lap
 _CAR_STATE = {
     "laps_burnt": f"least(greatest(lap_number, 1) - 1, {_LAPS_OF_FUEL}D)",
@@ -51,8 +50,19 @@ _CAR_STATE = {
 }
 
 
-def _median(expression: str) -> Column:
-    return bounded_median(expression, MAX_LAP_SECONDS, _MEDIAN_STEP)
+@dataclass(frozen=True)
+class LapTimeSettings:
+    """How the model guards against noise.
+
+    Attributes:
+        normal_range: The regression learns from laps within this fraction of the circuit's median.
+        prior_laps: A driver's offset is shrunk as if they had also driven so many average laps.
+        prior_circuits: The effects of track traits are shrunk as if so many circuits showed none.
+    """
+
+    normal_range: float = 0.15
+    prior_laps: float = 50
+    prior_circuits: float = 0.1
 
 
 def _car_effect(car: LinearRegressionModel) -> Column:
@@ -75,32 +85,30 @@ class LapTimeModel:
     drivers: DataFrame
 
     @classmethod
-    def fit(cls, laps: DataFrame, circuits: DataFrame) -> LapTimeModel:
+    def fit(cls, laps: DataFrame, circuits: DataFrame, settings: LapTimeSettings) -> LapTimeModel:
         """Learn from timed laps that have their ``circuit_name``, and the circuits' traits."""
-        laps = laps.withColumn("time", F.expr(f"least(double(lap_time), {MAX_LAP_SECONDS})"))
-        medians = stage(
-            laps.rollup("circuit_name")
-            .agg(_median("time").alias("baseline"), F.grouping_id().alias("overall"))
-            .where("circuit_name IS NOT NULL OR overall = 1")
-            .drop("overall")
-        )
-        car = _fit_car(_with_circuit(laps, medians, ["baseline"]))
-
-        laps = laps.withColumn("rest", F.col("time") - _car_effect(car))
-        levels = laps.groupBy("circuit_name").agg(_median("rest").alias("level"))
+        medians = stage(_circuit_medians(laps))
+        laps = _with_circuit(laps, medians, ["baseline"])
+        laps = laps.withColumn("excess", F.expr("double(lap_time) - baseline"))
+        car = _fit_car(laps, settings.normal_range)
+
+        laps = laps.withColumn("rest", F.col("excess") - _car_effect(car))
+        shift = rounded_median("rest", _MEDIAN_STEP).alias("shift")
+        shifts = laps.groupBy("circuit_name").agg(shift)
         levels = stage(
-            medians.join(levels, "circuit_name", "left").selectExpr(
-                "circuit_name", "baseline", "coalesce(level, baseline) AS level"
+            medians.join(shifts, "circuit_name", "left").selectExpr(
+                "circuit_name", "baseline", "baseline + coalesce(shift, 0) AS level"
             )
         )
-        trust = F.count("*") / (F.count("*") + PRIOR_LAPS)
+        trust = F.count("*") / (F.count("*") + settings.prior_laps)
         drivers = (
             laps.where("driver_id IS NOT NULL")
             .join(levels.select("circuit_name", "level"), "circuit_name")
             .groupBy("driver_id")
-            .agg((_median("rest - level") * trust).alias("offset"))
+            .agg((rounded_median("baseline + rest - level", _MEDIAN_STEP) * trust).alias("offset"))
         )
-        return cls(car, union_all([levels, *_inferred_levels(levels, circuits)]), drivers)
+        inferred = _inferred_levels(levels, circuits, settings.prior_circuits)
+        return cls(car, union_all([levels, *inferred]), drivers)
 
     def save(self, folder: str) -> None:
         """Write the model into ``folder``, replacing an earlier one."""
@@ -139,6 +147,14 @@ class LapTimeModel:
         return errors.first().asDict()
 
 
+def _circuit_medians(laps: DataFrame) -> DataFrame:
+    """Give the exact median time of each circuit, and under no name that of all laps."""
+    groups = F.explode(F.expr("array_distinct(array(circuit_name, NULL))")).alias("circuit_name")
+    times = laps.select(groups, millis("lap_time").alias("millis"))
+    medians = median_and_mean(times, ["circuit_name"], "millis")
+    return medians.selectExpr("circuit_name", "median / 1000 AS baseline")
+
+
 def _with_circuit(laps: DataFrame, circuits: DataFrame, values: list[str]) -> DataFrame:
     """Add a circuit's ``values``, falling back on those of the row without a name."""
     fallback = circuits.where("circuit_name IS NULL").select(*values).first()
@@ -146,36 +162,48 @@ def _with_circuit(laps: DataFrame, circuits: DataFrame, values: list[str]) -> Da
     return joined.fillna(fallback.asDict())
 
 
-def _fit_car(laps: DataFrame) -> LinearRegressionModel:
+def _fit_car(laps: DataFrame, normal_range: float) -> LinearRegressionModel:
     """Regress normal laps' time over the baseline on the car's state.
 
     Laps in the same state are averaged first. That gives the same fit from a small table.
     """
-    normal = f"abs(time - baseline) <= {NORMAL_LAP_RANGE} * baseline"
+    normal = f"abs(excess) <= {normal_range} * baseline"
     # A state without a normal lap keeps a trace of weight, so that there is always a fit.
     states = laps.groupBy(*[F.expr(x).alias(name) for name, x in _CAR_STATE.items()]).agg(
         F.expr(f"count_if({normal}) + 1e-9 AS laps"),
-        F.expr(f"coalesce(avg(time - baseline) FILTER (WHERE {normal}), 0) AS label"),
+        F.expr(f"coalesce(avg(excess) FILTER (WHERE {normal}), 0) AS label"),
     )
-    examples = states.select(feature_vector(*_CAR_STATE).alias("features"), "label", "laps")
+    states = stage(states)
+    age = coarsened("age", 1, 8)
+    (usual_age,) = states.selectExpr(f"percentile({age}, 0.5, bigint(ceil(laps)))").first()
+    weight = F.expr(f"laps * {leverage_weight('age', usual_age)} AS laps")
+    examples = states.select(feature_vector(*_CAR_STATE).alias("features"), "label", weight)
     regression = LinearRegression(weightCol="laps", solver="normal", regParam=_RIDGE)
-    return regression.fit(checkpoint(examples))
+    return regression.fit(examples)
 
 
-def _inferred_levels(levels: DataFrame, circuits: DataFrame) -> list[DataFrame]:
+def _inferred_levels(levels: DataFrame, circuits: DataFrame, prior: float) -> list[DataFrame]:
     """Estimate the level of circuits without past laps from their length, corners and grip."""
     described = circuits.where(_PLAUSIBLE_TRAITS).withColumn("features", feature_vector(*_TRAITS))
     examples = checkpoint(described.join(levels, "circuit_name"))
-    if examples.count() < MIN_CIRCUITS_FOR_TRAITS:
+    count, spread = examples.agg(F.count("*"), F.stddev_pop("level")).first()
+    if not count:
         return []
-    regression = LinearRegression(labelCol="level", solver="normal", regParam=_RIDGE)
+    # MLlib divides the penalty by the labels' spread.
+    ridge = spread * prior / count
+    regression = LinearRegression(labelCol="level", solver="normal", regParam=ridge)
     unseen = missing_keys(described, levels, ["circuit_name"])
     inferred = regression.fit(examples).transform(unseen)
     return [inferred.selectExpr("circuit_name", "prediction AS level")]
 
 
 def backtest_lap_times(
-    lap_times: DataFrame, races: DataFrame, circuits: DataFrame, first_season: int, folder: str
+    lap_times: DataFrame,
+    races: DataFrame,
+    circuits: DataFrame,
+    first_season: int,
+    folder: str,
+    settings: LapTimeSettings = LapTimeSettings(),
 ) -> Backtest:
     """Learn from the seasons before ``first_season``, and predict every lap from it on."""
     used = ("circuit_name", "driver_id", "lap_number", "lap_time", "tire_compound", "tire_life")
@@ -183,7 +211,7 @@ def backtest_lap_times(
     is_past = F.col("season_id") < first_season
     return run_backtest(
         LapTimeModel,
-        partial(LapTimeModel.fit, circuits=circuits),
+        partial(LapTimeModel.fit, circuits=circuits, settings=settings),
         stage(laps.where(is_past).where("lap_time > 0").select(*used)),
         laps.where(~is_past).select("lap_id", *used),
         folder,

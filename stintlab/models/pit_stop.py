@@ -21,24 +21,28 @@ from stintlab.functions.compounds import COMPOUNDS
 from stintlab.models.backtest import Backtest, Scores, feature_vector, run_backtest, save_fitted
 from stintlab.operators.laps import unique_laps, with_stops
 from stintlab.operators.lookups import join_races
-from stintlab.operators.medians import bounded_median
+from stintlab.operators.medians import coarsened, rounded_median
 from stintlab.schemas import LAP
 from stintlab.session import checkpoint, publish, run_together, stage
 
-TREE_DEPTH = 8
-# Each leaf rests on at least this share of the training laps and, as stops are rare, this many.
-MIN_LEAF_SHARE = 0.002
-MIN_LEAF_LAPS = 200
-
-# The inputs, each rounded to a few steps. An unknown circuit is mid-race and of average grip.
+# The inputs, rounded but never clipped. An unknown circuit is mid-race and of average grip.
 _SITUATION = {
     **{name.lower(): f"tire_compound <=> '{name}'" for name in COMPOUNDS},
-    "age": "least(tire_life, 63)",
-    "to_go": "greatest(least(coalesce(usual_laps - bigint(lap_number), 30), 40), -10) div 2",
-    "surface": "if(grip BETWEEN 0 AND 2, round(grip * 10), 10)",
+    "age": coarsened("tire_life", 1, 7),
+    "to_go": coarsened("coalesce(usual_laps - lap_number, 30)", 2, 5),
+    "surface": coarsened("if(grip > 0 AND grip < double('Infinity'), grip, 1)", 0.1, 5),
 }
 
 
+@dataclass(frozen=True)
+class PitStopSettings:
+    """The tree's depth, and the share and number of training laps that a leaf rests on at least."""
+
+    depth: int = 8
+    min_leaf_share: float = 0.002
+    min_leaf_laps: int = 200
+
+
 def stop_examples(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
     """List the laps for which it is known whether the car ``stopped`` at their end."""
     laps = with_stops(unique_laps(lap_times)).where("stopped IS NOT NULL")
@@ -63,13 +67,13 @@ class PitStopModel:
     distances: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> PitStopModel:
+    def fit(cls, examples: DataFrame, settings: PitStopSettings) -> PitStopModel:
         """Learn from :func:`stop_examples`."""
         distances = stage(
             examples.groupBy("circuit_name", "race_id")
             .agg(F.max("lap_number").alias("laps"))
             .groupBy("circuit_name")
-            .agg(bounded_median("laps", 1000, 1).cast("int").alias("usual_laps"))
+            .agg(rounded_median("laps", 1).cast("long").alias("usual_laps"))
         )
         cells = checkpoint(
             _with_situation(examples, distances)
@@ -78,14 +82,15 @@ class PitStopModel:
             .select(feature_vector(*_SITUATION).alias("features"), "label", "laps")
         )
         (laps,) = cells.agg(F.sum("laps")).first()
+        leaf_share = max(settings.min_leaf_share, settings.min_leaf_laps / laps)
         # A leaf's mean of the 0/1 label is its share of stops. With this many bins MLlib picks its
         # splits from all cells instead of a sample, so the same examples give the same tree.
         tree = DecisionTreeRegressor(
             predictionCol=cls.OUTPUT,
             weightCol="laps",
-            maxDepth=TREE_DEPTH,
+            maxDepth=settings.depth,
             maxBins=1024,
-            minWeightFractionPerNode=min(max(MIN_LEAF_SHARE, MIN_LEAF_LAPS / laps), 0.25),
+            minWeightFractionPerNode=min(leaf_share, 0.25),
             seed=0,
         )
         return cls(tree.fit(cells), distances)
@@ -132,11 +137,15 @@ class PitStopModel:
 
 
 def backtest_pit_stops(
-    lap_times: DataFrame, races: DataFrame, circuits: DataFrame, first_season: int, folder: str
+    lap_times: DataFrame,
+    races: DataFrame,
+    circuits: DataFrame,
+    first_season: int,
+    folder: str,
+    settings: PitStopSettings = PitStopSettings(),
 ) -> Backtest:
     """Learn from the seasons before ``first_season``, and score every example from it on."""
     examples = stage(stop_examples(lap_times, races, circuits))
     is_past = F.col("season_id") < first_season
-    return run_backtest(
-        PitStopModel, PitStopModel.fit, examples.where(is_past), examples.where(~is_past), folder
-    )
+    fit = partial(PitStopModel.fit, settings=settings)
+    return run_backtest(PitStopModel, fit, examples.where(is_past), examples.where(~is_past), folder)

@@ -14,11 +14,6 @@ from stintlab.session import checkpoint, publish, stage
 
 SHARES = tuple(f"{name.lower()}_share" for name in COMPOUNDS)
 
-# k-means can settle on a poor split. It is started afresh until the families leave no more than
-# this share of the variance unexplained; failing that, the best start wins.
-GOOD_FIT = 0.35
-MAX_STARTS = 10
-
 
 def compound_shares(lap_times: DataFrame) -> DataFrame:
     """Give the fraction of each drive's laps that it ran on each standard compound."""
@@ -29,17 +24,21 @@ def compound_shares(lap_times: DataFrame) -> DataFrame:
     return unique_laps(lap_times).groupBy(*DRIVE).agg(*shares)
 
 
-def cluster_strategies(lap_times: DataFrame, folder: str, families: int = 6) -> DataFrame:
+def cluster_strategies(
+    lap_times: DataFrame, folder: str, families: int = 6, good_fit: float = 0.35, starts: int = 10
+) -> DataFrame:
     """Give each drive its compound shares and the ``cluster_id`` of its family.
 
     Each family's size and mean shares are written to ``strategy_families`` in ``folder``.
+    k-means can settle on a poor split, so it is started afresh until the families leave at most
+    the share ``good_fit`` of the variance unexplained; failing that, the best of ``starts`` wins.
     """
     drives = stage(compound_shares(lap_times)).withColumn("features", feature_vector(*SHARES))
     variance = " + ".join(f"var_pop({share})" for share in SHARES)
     differ = " OR ".join(f"min({share}) < max({share})" for share in SHARES)
     total_squares, mixes_differ = drives.selectExpr(f"count(*) * ({variance})", differ).first()
     if mixes_differ:
-        clustered = _fit(drives, families, total_squares).transform(drives)
+        clustered = _fit(drives, families, good_fit * total_squares, starts).transform(drives)
     else:
         clustered = drives.withColumn("cluster_id", F.lit(0))
     summary = clustered.groupBy("cluster_id").agg(
@@ -49,15 +48,15 @@ def cluster_strategies(lap_times: DataFrame, folder: str, families: int = 6) ->
     return clustered.drop("features")
 
 
-def _fit(drives: DataFrame, families: int, total_squares: float) -> KMeansModel:
+def _fit(drives: DataFrame, families: int, good_cost: float, starts: int) -> KMeansModel:
     """Cluster the distinct mixes of compounds, weighted by the drives that ran them."""
     mixes = checkpoint(
         drives.groupBy(*SHARES).count().select(feature_vector(*SHARES).alias("features"), "count")
     )
     k, fits = min(families, mixes.count()), []
-    for seed in range(MAX_STARTS):
+    for seed in range(starts):
         kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster_id", tol=0.005, seed=seed)
         fits.append(kmeans.fit(mixes))
-        if fits[-1].summary.trainingCost <= GOOD_FIT * total_squares:
+        if fits[-1].summary.trainingCost <= good_cost:
             break
     return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -16,13 +16,22 @@ _BAND_BITS = 16
 _HOLDS_MIDDLE = "through >= (n + 1) div 2 AND through - size <= n div 2"
 
 
-def bounded_median(expression: str, limit: float, step: float) -> Column:
-    """Aggregate: the median of values rounded to ``step`` and clipped to plus or minus ``limit``.
+def coarsened(expression: str, step: float, bits: int) -> str:
+    """SQL for a number rounded to ``step``, or to ``bits`` significant bits if that is coarser.
 
-    The aggregate keeps one count per distinct value, so its size is bounded by the two arguments.
+    Nothing is clipped, yet each doubling of the range adds only ``2 ** (bits - 1)`` values.
     """
-    steps = f"int(rint(greatest(least(double({expression}), {limit}), -{limit}) / {step}))"
-    return F.expr(f"median({steps}) FILTER (WHERE ({expression}) IS NOT NULL)") * step
+    steps = f"double({expression}) / {step}"
+    unit = f"pow(2, greatest(floor(log2(greatest(abs({steps}), 1))) - {bits - 1}, 0))"
+    return f"(rint({steps} / {unit}) * {unit} * {step})"
+
+
+def rounded_median(expression: str, step: float) -> Column:
+    """Aggregate: the median of values that are :func:`coarsened` to ``step`` and 14 bits.
+
+    The aggregate keeps one count per distinct value, so its size does not grow with the rows.
+    """
+    return F.expr(f"median({coarsened(expression, step, 14)})")
 
 
 def median_and_mean(rows: DataFrame, keys: Sequence[str], integer: str) -> DataFrame:

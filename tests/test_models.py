@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from stintlab.models.finish_position import backtest_finish_positions
 from stintlab.models.lap_time import backtest_lap_times
+from stintlab.models.pit_stop import backtest_pit_stops
 from stintlab.plans import models
 from stintlab.session import run_together
 from stintlab.sources.tables import Tables
-from tests.building import drive, write_tables
+from tests.building import drive, rows, write_tables
 from tests.comparing import assert_same_rows, connect, rows_of
 
 QUERIES = ("lap_time_model", "pit_stop_model", "finish_position_model", "strategy_clusters")
@@ -124,6 +125,62 @@ def test_later_outcomes_do_not_influence_the_predictions(spark, sample, predicti
         assert_same_rows(rows_of(run.predictions, *columns), expected)
 
 
+def test_later_laps_do_not_influence_the_chance_of_a_stop(spark, sample, predictions, tmp_path):
+    tables = Tables(spark, sample)
+    laps = tables.lap_times.join(tables.races.select("race_id", "season_id"), "race_id")
+    cut_short = laps.where("season_id < 2023 OR lap_number <= 21").withColumn(
+        "tire_life", F.expr("if(season_id >= 2023 AND lap_number = 21, sign(tire_life), tire_life)")
+    )
+    run = backtest_pit_stops(
+        cut_short.drop("season_id"), tables.races, tables.circuits, 2023, str(tmp_path)
+    )
+    expected = predictions["pit_stop_model"].query("lap_number <= 20").drop(columns="stopped")
+    assert_same_rows(rows_of(run.predictions, *expected), expected.itertuples(index=False, name=None))
+
+
+def seasons(count: int) -> list[dict]:
+    """Races on three circuits, of which the last three are in the season to predict."""
+    races = [(n, 2022 + (n >= count - 3), f"circuit {n % 3}") for n in range(count)]
+    return rows("race_id season_id circuit_name", *races)
+
+
+def test_very_long_laps_and_old_tires_are_learned_as_they_are(spark, tmp_path):
+    def time(race: int, age: int) -> float:
+        return round(1200 + 4000 * (race % 3) + 0.05 * age, 3)
+
+    def laps(race: int) -> list[dict]:
+        return drive(race, "AAA", *[(time(race, age), 1, "HARD", age) for age in range(1, 201)])
+
+    wild = drive(0, "BBB", (999_999, 1, "HARD", 3), (1205, 1, "HARD", 2**31 - 1))
+    every_lap = [lap for race in range(9) for lap in laps(race)]
+    folder = write_tables(tmp_path, races=seasons(9), lap_times=every_lap + wild)
+    found = models.lap_time_model(spark, folder, model_folder=f"{folder}/model").toPandas()
+    baseline_error = np.median([abs(time(0, age) - time(0, 100.5)) for age in range(1, 201)])
+    assert (found.predicted - found.lap_time.astype(float)).abs().max() <= 0.1 * baseline_error
+    scores = pd.read_parquet(f"{folder}/model/scores").iloc[0]
+    assert scores.baseline_error == pytest.approx(baseline_error, abs=0.03)
+
+
+def test_huge_fields_are_learned_and_a_wild_result_is_resisted(spark, tmp_path):
+    entries = [(race, f"{car:03}", (car + 7 * race) % 200 + 1) for race in range(11) for car in range(200)]
+    grid = rows("race_id driver_id grid_position", *entries, (0, "X", 5), (1, "X", 10**9))
+    results = rows("race_id driver_id final_position", *entries, (0, "X", 10**9), (1, "X", 5))
+    folder = write_tables(tmp_path, races=seasons(11), qualifying_results=grid, race_results=results)
+    found = models.finish_position_model(spark, folder, model_folder=f"{folder}/model").toPandas()
+    assert (found.predicted - found.final_position).abs().mean() < 1
+    scores = pd.read_parquet(f"{folder}/model/scores").iloc[0]
+    assert scores.baseline_error == (found.final_position - 100.5).abs().mean() == 50
+
+
+def test_stops_after_very_long_stints_are_foreseen(spark, tmp_path):
+    stints = [("SOFT", 80), ("HARD", 120), ("SOFT", 80), ("HARD", 30)]
+    laps = [(90, 1, compound, age) for compound, length in stints for age in range(1, length + 1)]
+    drives = [drive(race, f"{car:03}", *laps[car:]) for race in range(9) for car in range(40)]
+    folder = write_tables(tmp_path, races=seasons(9), lap_times=[x for d in drives for x in d])
+    found = models.pit_stop_model(spark, folder).toPandas()
+    assert area_under_curve(found.probability, found.stopped) > 0.995
+
+
 def test_odd_input_gives_finite_predictions(spark, hostile, tmp_path):
     found = run_all(spark, hostile, tmp_path)
     assert all(len(result) for result in found.values())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stintlab.operators import keyed, skew
 from stintlab.operators.dominance import over_dominators
-from stintlab.operators.medians import bounded_median, median_and_mean
+from stintlab.operators.medians import median_and_mean, rounded_median
 from stintlab.operators.ordering import number_rows
 from stintlab.schemas import BIGINT, STRING, columns
 from tests.building import frame, rows
@@ -140,6 +140,7 @@ def test_medians_are_exact_within_and_across_bands(spark):
     )
 
 
-def test_bounded_median_rounds_clips_and_skips_nulls(spark):
-    values = frame(spark, POINTS, rows("x", [None], [None], [12], [10**15]))
-    assert rows_of(values.agg(bounded_median("x", limit=100, step=5))) == [(55.0,)]
+def test_rounded_median_skips_nulls_and_rounds_without_clipping(spark):
+    values = spark.sql("VALUES (1, 9D), (1, NULL), (1, 1000), (2, -4e15), (3, NULL) AS t(k, x)")
+    medians = dict(rows_of(values.groupBy("k").agg(rounded_median("x", step=5))))
+    assert medians == {1: 505, 2: pytest.approx(-4e15, rel=1e-4), 3: None}
