@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintlab.analysis.battles import RACE_LAP, elapsed_times, on_track_order
+from stintlab.analysis.battles import RACE_LAP, on_track_order
+from stintlab.analysis.pit_plans import PIT_LOSS_SECONDS
 from stintlab.functions.compounds import COMPOUNDS, RAIN_COMPOUNDS
 from stintlab.functions.timing import DEFAULT_FUEL, MICROS_PER_SECOND, FuelModel, millis
-from stintlab.operators.laps import unique_laps, with_stops
+from stintlab.operators.laps import lap_order, unique_laps, value_on_lap, with_stops
 from stintlab.operators.lookups import join_races
 from stintlab.schemas import DRIVE
 
 # A lap is neutralized when the field takes more than this percentage of the race's usual time.
 NEUTRALIZED_PERCENT = 115
+# Fewer timed cars than this are not a field.
+MIN_FIELD = 3
 
 # Gaps to the car ahead, in milliseconds, below which a car is in traffic and from which it is not.
 TRAFFIC_GAP = 1_000
@@ -23,16 +26,26 @@ MAX_TRAFFIC_EFFECT = 3
 
 
 def _field_laps(lap_times: DataFrame) -> DataFrame:
-    """Describe each lap of each race by what its cars did, beside the race's ``usual`` dry pace."""
+    """Describe each lap of each race by what its cars did, beside the race's ``usual`` dry pace.
+
+    ``track_pace`` is the field's pace with a whole pit loss taken off each in-lap and out-lap.
+    """
     compound = F.col("tire_compound")
     on_rain_tires = F.coalesce(compound.isin(*RAIN_COMPOUNDS), F.lit(False))
     time = F.when(F.col("lap_time") > 0, millis("lap_time"))
     usual = F.median(F.when(~F.col("wet"), F.col("pace"))).over(Window.partitionBy("race_id"))
+    in_lap = F.col("stopped") | (compound != value_on_lap("tire_compound", 1))
+    out_lap = value_on_lap("in_lap", -1) | F.expr("tire_life = 1 AND lap_number > 1")
+    in_pits = F.expr("int(in_lap IS TRUE) + int(out_lap IS TRUE)") * PIT_LOSS_SECONDS * 1000
     return (
         with_stops(unique_laps(lap_times))
+        .withColumn("in_lap", in_lap)
+        .withColumn("out_lap", out_lap)
         .groupBy(*RACE_LAP)
         .agg(
+            F.count(time).alias("cars"),
             F.median(time).alias("pace"),
+            F.median(time - in_pits).alias("track_pace"),
             (2 * F.count_if(on_rain_tires) > F.count_if(compound.isin(*COMPOUNDS))).alias("wet"),
             F.count_if("stopped").alias("stops"),
         )
@@ -70,10 +83,11 @@ def wet_periods(lap_times: DataFrame) -> DataFrame:
 def safety_car_periods(lap_times: DataFrame) -> DataFrame:
     """Find the runs of dry laps on which the field as a whole was slow.
 
-    The columns are those of :func:`wet_periods`. The field's pace is a median, so that a few cars
-    in the pits do not make a period.
+    The columns are those of :func:`wet_periods`. Time spent in the pits does not count, so a whole
+    field that changes tires makes no period, and stops under a safety car do not hide one.
     """
-    return _periods(lap_times, F.expr(f"NOT wet AND pace * 100 > usual * {NEUTRALIZED_PERCENT}"))
+    slow = f"track_pace * 100 > usual * {NEUTRALIZED_PERCENT}"
+    return _periods(lap_times, F.expr(f"NOT wet AND cars >= {MIN_FIELD} AND {slow}"))
 
 
 def traffic_cost(
@@ -81,37 +95,53 @@ def traffic_cost(
 ) -> DataFrame:
     """Measure per circuit how much slower a lap is when it begins close behind another car.
 
-    Cars run closest while their tires are fresh, which would hide the effect. So each
-    fuel-corrected lap is taken relative to the driver's own wear line for that race and compound.
-    ``seconds_lost`` is the mean of the ``traffic_laps`` minus the mean of the ``clear_laps``.
+    Cars run closest while their tires are fresh, which would hide the effect. So ``seconds_lost``
+    is fitted to the fuel-corrected ``traffic_laps`` and ``clear_laps`` together with a wear line
+    for every drive and compound. It is null where the laps cannot tell traffic from wear.
+
+    A gap is known only if all earlier laps of the car, and of the car one position ahead, are
+    timed. The leader needs none. Normal laps with an unknown gap are ``unmeasured_laps``.
     """
-    own_laps = f"OVER (PARTITION BY {', '.join(DRIVE)}, tire_compound)"
-    limit = MAX_TRAFFIC_EFFECT * MICROS_PER_SECOND
-    is_normal = f"tire_life > 0 AND abs(micros - median(micros) {own_laps}) < {limit}"
-    line = f"regr_intercept(micros, life) {own_laps} + regr_slope(micros, life) {own_laps} * life"
-    has_line = f"min(life) {own_laps} < max(life) {own_laps}"
-    began_at = F.col("began_at")
+    own = (*DRIVE, "tire_compound")
+    usual = F.median("micros").over(Window.partitionBy(*own))
+    earlier = lap_order().rowsBetween(Window.unboundedPreceding, -1)
+    traced = F.count("lap_time").over(earlier) + 1 == F.col("lap_number")
+    began_at, place, on_track = F.col("began_at"), F.col("place"), on_track_order("place")
+    behind = F.lag(place).over(on_track) == place - 1
+    gap = F.when(place == 1, CLEAR_GAP).when(behind, began_at - F.lag(began_at).over(on_track))
+    held_up = f"CASE WHEN gap >= {CLEAR_GAP} THEN 0 WHEN gap >= 0 AND gap < {TRAFFIC_GAP} THEN 1 END"
     laps = (
-        elapsed_times(lap_times)
+        unique_laps(lap_times.where("lap_number >= 1"))
+        .withColumn("lap_time", F.expr("if(lap_time > 0, lap_time, NULL)"))
+        .withColumn("began_at", F.when(traced, F.sum(millis("lap_time")).over(earlier)))
+        .withColumn("place", value_on_lap("position", -1).cast("long"))
         .withColumn("micros", fuel.corrected_micros())
-        .withColumn("life", F.expr(f"if({is_normal}, tire_life, NULL)"))
-        .withColumn("off_pace", F.expr(f"if({has_line}, micros - ({line}), NULL)"))
-        .withColumn("began_at", F.col("elapsed") - millis("lap_time"))
+        .withColumn("off_pace", F.col("micros") - usual)
         .where("lap_number > 1")
-        .withColumn("gap", began_at - F.lag(began_at).over(on_track_order("began_at")))
-        .where("off_pace IS NOT NULL")
+        .withColumn("gap", gap)
+        .where(f"tire_life > 0 AND abs(off_pace) < {MAX_TRAFFIC_EFFECT * MICROS_PER_SECOND}")
+        .withColumn("held_up", F.expr(held_up))
+        .withColumn("life", F.expr("if(held_up IS NULL, NULL, tire_life)"))
     )
-    kinds = {"traffic": f"gap < {TRAFFIC_GAP}", "clear": f"gap IS NULL OR gap >= {CLEAR_GAP}"}
-    per_race = laps.groupBy("race_id").agg(
-        *[F.expr(f"count_if({test}) AS {kind}_laps") for kind, test in kinds.items()],
-        *[F.expr(f"sum(if({test}, off_pace, 0)) AS {kind}_off") for kind, test in kinds.items()],
+
+    def apart_from_wear(name: str) -> Column:
+        """The centred sum of products with ``held_up``, less what tire life explains of it."""
+        explained = f"coalesce(regr_slope(held_up, life) * regr_sxy({name}, life), 0)"
+        return F.expr(f"regr_sxy({name}, held_up) - {explained}")
+
+    counts = {
+        "traffic_laps": "held_up = 1",
+        "clear_laps": "held_up = 0",
+        "unmeasured_laps": "gap IS NULL OR gap < 0",
+    }
+    runs = laps.groupBy(*own).agg(
+        *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()],
+        apart_from_wear("off_pace").alias("effect"),
+        apart_from_wear("held_up").alias("contrast"),
     )
-    traffic, clear = [f"try_divide(sum({kind}_off), sum({kind}_laps))" for kind in kinds]
+    lost = f"if(sum(contrast) > 1e-6, sum(effect) / sum(contrast) / {MICROS_PER_SECOND}, NULL)"
     return (
-        join_races(per_race, races, "circuit_name")
+        join_races(runs, races, "circuit_name")
         .groupBy("circuit_name")
-        .agg(
-            *[F.sum(f"{kind}_laps").alias(f"{kind}_laps") for kind in kinds],
-            F.expr(f"({traffic} - {clear}) / {MICROS_PER_SECOND} AS seconds_lost"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in counts], F.expr(lost).alias("seconds_lost"))
     )

@@ -89,8 +89,9 @@ def one_stop_windows(
 ) -> DataFrame:
     """Find, for each race and pair of dry compounds, the laps on which a single stop is best made.
 
-    ``total_time`` is that of the best stop. The window from ``opens`` to ``closes`` spans the
-    stops that cost at most ``slack_seconds`` more. Pairs that cannot go the distance have no row.
+    A window is an unbroken run of laps, from ``opens`` to ``closes``, on which the stop costs at
+    most ``slack_seconds`` more than the pair's best; ``total_time`` is that of its own best stop.
+    Tires that get faster with age can give two. Pairs that cannot go the distance have no row.
     """
     # A race has at most three lines, so at most nine pairs.
     pairs = (
@@ -107,13 +108,15 @@ def one_stop_windows(
         pairs.withColumn("options", F.expr(options))
         .withColumn("best", F.array_min("options.time"))
         .withColumn("near", F.filter("options", lambda o: o.time <= F.col("best") + slack_seconds))
+        .withColumn("run", F.explode(F.expr("array_distinct(transform(near, (o, i) -> o.lap - i))")))
+        .withColumn("window", F.expr("filter(near, (o, i) -> o.lap - i = run)"))
         .select(
             "race_id",
             F.col("a.tire_compound").alias("from_compound"),
             F.col("b.tire_compound").alias("to_compound"),
-            F.array_min("near.lap").alias("opens"),
-            F.array_max("near.lap").alias("closes"),
-            (F.col("best") + pit_loss).alias("total_time"),
+            F.array_min("window.lap").alias("opens"),
+            F.array_max("window.lap").alias("closes"),
+            (F.array_min("window.time") + pit_loss).alias("total_time"),
         )
     )
 
@@ -124,27 +127,33 @@ def plan_regret(
     """Price the plan that each driver really ran, and tell what it lost against the fastest one.
 
     Both are priced with the race's wear lines, on new tires, so ``regret`` is the cost of the
-    strategy apart from the driver's own pace. Only drives that ran every lap of the race, on
-    fitted compounds and within the lines' tire lives, can be compared.
+    strategy apart from the driver's own pace. Every drive has a row. Where it has no price, the
+    ``reason`` is ``no_wear_line`` for the race, ``incomplete`` if it lacks some of the race's laps,
+    ``unfitted_compound``, or ``beyond_tire_life`` if a stint outlasts its line.
     """
     races = stage(_races_to_plan(lap_times, fuel))
-    sets = build_stints(unique_laps(lap_times), split_on_tire_reset=True).join(races, "race_id")
+    sets = build_stints(unique_laps(lap_times), split_on_tire_reset=True)
     line = "get(filter(lines, l -> l.tire_compound = tire_compound), 0)"
     time = _stint_time("line", "stint_length")
     stint = F.expr("struct(stint_number, tire_compound || ':' || stint_length AS text)")
+    reason = """CASE WHEN laps IS NULL THEN 'no_wear_line'
+                     WHEN sum(stint_length) < laps THEN 'incomplete'
+                     WHEN bool_or(line IS NULL) THEN 'unfitted_compound'
+                     WHEN bool_or(stint_length > line.max_tire_life) THEN 'beyond_tire_life' END"""
     drives = (
-        sets.withColumn("line", F.expr(line))
+        sets.join(races, "race_id", "left")
+        .withColumn("line", F.expr(line))
         .groupBy(*DRIVE, "laps")
         .agg(
             F.array_join(F.sort_array(F.collect_list(stint))["text"], ">").alias("plan"),
             (F.expr(f"sum({time})") + (F.count("*") - 1) * pit_loss).alias("plan_time"),
-            F.expr("sum(if(stint_length <= line.max_tire_life, stint_length, 0)) AS priced_laps"),
+            F.expr(reason).alias("reason"),
         )
-        .where("priced_laps = laps")
+        .withColumn("plan_time", F.expr("if(reason IS NULL, plan_time, NULL)"))
     )
     fastest = _fastest_plans(spread_by(races, ["race_id"]), pit_loss).selectExpr(
         "race_id", "plan AS best_plan", "total_time AS best_time"
     )
-    return drives.join(fastest, "race_id").selectExpr(
-        *DRIVE, "plan", "plan_time", "best_plan", "greatest(plan_time - best_time, 0) AS regret"
-    )
+    regret = "if(reason IS NULL, greatest(plan_time - best_time, 0), NULL) AS regret"
+    priced = drives.join(fastest, "race_id", "left")
+    return priced.selectExpr(*DRIVE, "plan", "plan_time", "best_plan", regret, "reason")

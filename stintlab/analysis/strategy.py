@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab.functions.timing import long_seconds, millis
 from stintlab.operators.dominance import over_dominators
-from stintlab.operators.laps import HAS_DRIVE, lap_order, unique_laps, value_on_lap, with_stops
+from stintlab.operators.laps import lap_order, unique_laps, value_on_lap, with_stops
 from stintlab.operators.lookups import join_races
 from stintlab.operators.medians import median_and_mean
 from stintlab.operators.stints import drive_strategies
@@ -20,13 +20,27 @@ def race_lengths(lap_times: DataFrame) -> DataFrame:
     return lap_times.groupBy("race_id").agg(F.count_distinct("lap_number").alias("laps"))
 
 
-def _complete(drives: DataFrame, lap_times: DataFrame) -> DataFrame:
-    """Keep the drives whose ``timed_laps`` cover every lap number that anyone drove in the race.
+def _lap_set() -> Column:
+    """Aggregate: a drive's lap numbers, as just their count if they run from 1 without a gap."""
+    regular = "min(lap_number) = 1 AND max(lap_number) = count(*)"
+    irregular = f"if({regular}, NULL, sort_array(collect_list(lap_number))) AS irregular"
+    return F.expr(f"struct(if({regular}, count(*), 0) AS up_to, {irregular}) AS lap_set")
+
+
+def _complete(drives: DataFrame) -> DataFrame:
+    """Keep the drives whose ``timed_laps`` cover every lap number in any ``lap_set`` of the race.
 
     They are left partitioned by race, for the comparisons that follow.
     """
-    lengths = race_lengths(lap_times.where(HAS_DRIVE))
-    return drives.repartition("race_id").join(lengths, "race_id").where("timed_laps >= laps")
+    race = Window.partitionBy("race_id")
+    beyond = "size(filter(array_distinct(flatten(irregular)), lap -> lap NOT BETWEEN 1 AND up_to))"
+    return (
+        drives.withColumn("up_to", F.max("lap_set.up_to").over(race))
+        .withColumn("irregular", F.collect_set("lap_set.irregular").over(race))
+        .where("timed_laps >= up_to")
+        .withColumn("laps", F.expr(f"up_to + {beyond}"))
+        .where("timed_laps >= laps")
+    )
 
 
 def strategy_comparison(lap_times: DataFrame) -> DataFrame:
@@ -35,9 +49,10 @@ def strategy_comparison(lap_times: DataFrame) -> DataFrame:
         unique_laps(lap_times),
         F.count("lap_time").alias("timed_laps"),
         F.sum(millis("lap_time")).alias("total_millis"),
+        _lap_set(),
     )
     strategies = (
-        _complete(drives, lap_times)
+        _complete(drives)
         .groupBy("race_id", "strategy", "stops")
         .agg(
             F.count("*").alias("drivers"),
@@ -68,10 +83,12 @@ def pareto_strategies(lap_times: DataFrame) -> DataFrame:
             F.sum("t").cast("decimal(18,0)").alias("total"),
             F.expr("sum(CAST(t * t AS decimal(18,0))) AS squares"),
             F.max("tire_life").alias("max_tire_life"),
+            _lap_set(),
         )
+        .transform(_complete)
         .where("timed_laps > 1 AND max_tire_life IS NOT NULL")
     )
-    measured = _complete(drives, lap_times).selectExpr(
+    measured = drives.selectExpr(
         *DRIVE, "laps", "total", "max_tire_life", "int(laps) * squares - total * total AS scatter"
     )
     # Earlier in both orders means no worse on time and age, and not equal on all three.

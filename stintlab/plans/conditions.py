@@ -14,7 +14,7 @@ def safety_car_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wet_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the laps on which each race was wet, and the pace on rain and on dry tires then."""
+    """Find the laps on which each race was wet, how slow it was and how many cars stopped."""
     return conditions.wet_periods(Tables(spark, folder).lap_times)
 
 

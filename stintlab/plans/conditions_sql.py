@@ -1,17 +1,30 @@
 """DuckDB statements of what the queries on race conditions return."""
 
 from stintlab.plans.shared_sql import CORRECTED_TIME, LAPS, STOPS
-from stintlab.plans.strategy_sql import RACE_GAPS
 
 
 def _periods(condition: str) -> str:
     return f"""
-WITH {LAPS}, {STOPS}, field AS (
+WITH {LAPS}, {STOPS}, changes AS (
+    SELECT race_id, driver_id, lap_number::BIGINT AS lap_number FROM stops
+    UNION
+    SELECT race_id, driver_id, a.lap_number FROM laps a JOIN laps b USING (race_id, driver_id)
+    WHERE b.lap_number = a.lap_number::BIGINT + 1 AND a.tire_compound != b.tire_compound
+), visits AS (
+    SELECT l.*, (entered.race_id IS NOT NULL)::INTEGER + coalesce(
+               exited.race_id IS NOT NULL OR tire_life = 1 AND l.lap_number > 1, false)::INTEGER
+           AS pit_visits
+    FROM laps l
+    LEFT JOIN changes entered USING (race_id, driver_id, lap_number)
+    LEFT JOIN (SELECT * REPLACE (lap_number + 1 AS lap_number) FROM changes) exited
+        USING (race_id, driver_id, lap_number)
+), field AS (
     SELECT race_id, lap_number, median((lap_time * 1000)::DOUBLE) FILTER (lap_time > 0) AS pace,
            count(*) FILTER (tire_compound IN ('INTERMEDIATE', 'WET'))
                > count(*) FILTER (tire_compound IN ('SOFT', 'MEDIUM', 'HARD')) AS wet,
-           count(stopped) AS stops
-    FROM laps
+           count(stopped) AS stops, count(*) FILTER (lap_time > 0) AS cars,
+           median(((lap_time - 22 * pit_visits) * 1000)::DOUBLE) FILTER (lap_time > 0) AS on_track
+    FROM visits
     LEFT JOIN (SELECT *, true AS stopped FROM stops) USING (race_id, driver_id, lap_number)
     GROUP BY ALL
 ), chosen AS (
@@ -27,28 +40,44 @@ FROM (
 """
 
 
-SAFETY_CAR_PERIODS = _periods("NOT wet AND pace * 100 > usual * 115")
+def _remainder(value: str) -> str:
+    """What the drive's line in tire life leaves of a value."""
+    slope = f"if(var_pop(life) OVER own > 0, regr_slope({value}, life) OVER own, 0)"
+    return f"{value} - regr_avgy({value}, life) OVER own - {slope} * (life - avg(life) OVER own)"
+
+
+SAFETY_CAR_PERIODS = _periods("NOT wet AND cars >= 3 AND on_track * 100 > usual * 115")
 
 WET_PERIODS = _periods("wet")
 
 TRAFFIC_COST = f"""
-WITH {LAPS}, traced AS (
-    SELECT *, elapsed - lap_time AS began_at, (({CORRECTED_TIME}) * 1000)::DOUBLE AS ms
-    FROM ({RACE_GAPS}) JOIN laps USING (race_id, driver_id, lap_number)
+WITH {LAPS}, ends AS (
+    SELECT race_id, driver_id, lap_number::BIGINT + 1 AS lap_number, position::BIGINT AS place,
+           if(count(*) FILTER (lap_time > 0) OVER so_far = lap_number, sum(lap_time) OVER so_far,
+              NULL) AS elapsed
+    FROM laps WHERE lap_number >= 1
+    WINDOW so_far AS (PARTITION BY race_id, driver_id ORDER BY lap_number)
+), traced AS (
+    SELECT *, if(lap_time > 0, (({CORRECTED_TIME}) * 1000)::DOUBLE, NULL) AS ms,
+           CASE WHEN place = 1 THEN 3
+                WHEN lag(place) OVER field = place - 1 AND elapsed >= lag(elapsed) OVER field
+                THEN elapsed - lag(elapsed) OVER field END AS gap
+    FROM laps LEFT JOIN ends USING (race_id, driver_id, lap_number) WHERE lap_number >= 1
+    WINDOW field AS (PARTITION BY race_id, lap_number ORDER BY place, driver_id)
 ), normal AS (
-    SELECT *, began_at - lag(began_at) OVER (
-        PARTITION BY race_id, lap_number ORDER BY began_at, driver_id) AS gap
-    FROM traced
+    SELECT * FROM traced
     QUALIFY abs(ms - median(ms) OVER (PARTITION BY race_id, driver_id, tire_compound)) < 3000
         AND tire_life > 0
-), compared AS (
-    SELECT *, (ms - regr_intercept(ms, tire_life) OVER own
-               - regr_slope(ms, tire_life) OVER own * tire_life) / 1000 AS off_pace
-    FROM normal WINDOW own AS (PARTITION BY race_id, driver_id, tire_compound)
-    QUALIFY count(DISTINCT tire_life) OVER own > 1 AND lap_number > 1
+), marked AS (
+    SELECT *, CASE WHEN gap < 1 THEN 1 WHEN gap >= 3 THEN 0 END AS close,
+           if(close IS NULL, NULL, tire_life) AS life
+    FROM normal WHERE lap_number > 1
+), remainders AS (
+    SELECT *, {_remainder("ms")} AS ms_left, {_remainder("close")} AS close_left
+    FROM marked WINDOW own AS (PARTITION BY race_id, driver_id, tire_compound)
 )
-SELECT circuit_name, count(*) FILTER (gap < 1) AS traffic_laps,
-       count(*) FILTER (coalesce(gap, 3) >= 3) AS clear_laps,
-       avg(off_pace) FILTER (gap < 1) - avg(off_pace) FILTER (coalesce(gap, 3) >= 3) AS seconds_lost
-FROM compared JOIN races USING (race_id) GROUP BY circuit_name
+SELECT circuit_name, count(*) FILTER (close = 1) AS traffic_laps,
+       count(*) FILTER (close = 0) AS clear_laps, count(*) - count(gap) AS unmeasured_laps,
+       if(sum(close_left ** 2) > 1e-6, regr_slope(ms_left, close_left) / 1000, NULL) AS seconds_lost
+FROM remainders JOIN races USING (race_id) GROUP BY circuit_name
 """

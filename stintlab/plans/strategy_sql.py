@@ -97,7 +97,11 @@ WITH {WEAR_LAPS}, lines AS (
 )
 SELECT race_id, from_compound, to_compound, min(pit_lap) AS opens, max(pit_lap) AS closes,
        min(total) AS total_time
-FROM near_best GROUP BY ALL
+FROM (
+    SELECT *, pit_lap - row_number() OVER (
+        PARTITION BY race_id, from_compound, to_compound ORDER BY pit_lap) AS run
+    FROM near_best
+) GROUP BY race_id, from_compound, to_compound, run
 """
 
 OVERTAKES_BY_TRACK = f"""
