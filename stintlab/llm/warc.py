@@ -5,22 +5,24 @@ A table of records has ``headers``, the named fields in their order, and ``block
 
 from __future__ import annotations
 
-import base64
 import gzip
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, product
 from operator import itemgetter
+from string import ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab import files
+from stintlab.llm.arrays import Texts
 from stintlab.llm.tasks import SLICE_BYTES, SLICE_ROWS, array_function, map_partitions
 
 Headers = list[tuple[str, str]]
+Record = tuple[Headers, bytes]
 
 RECORD_SCHEMA = "headers array<struct<name: string, value: string>>, block binary"
 RECORD_FIELDS = [
@@ -30,13 +32,15 @@ RECORD_FIELDS = [
 
 BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d+(?:\r\n|\Z)")
-_FOLD = re.compile(r"\r?\n[ \t]+")
+_FOLD = re.compile(r"\n[ \t]+")
 _LINE_BREAKS = re.compile(r"[\r\n]+")
+# Two digits of base 32 at a time, which is several times faster than the standard library.
+_DIGIT_PAIRS = ["".join(pair) for pair in product(ascii_uppercase + "234567", repeat=2)]
 
 
 def parse_headers(lines: bytes) -> Headers:
     """Read the named fields of a WARC or HTTP header, joining folded lines."""
-    unfolded = _FOLD.sub(" ", lines.decode(errors="replace"))
+    unfolded = _FOLD.sub(" ", lines.replace(b"\r", b"").decode(errors="replace"))
     fields = (line.partition(":") for line in unfolded.split("\n"))
     return [(name.strip(), value.strip()) for name, colon, value in fields if colon]
 
@@ -46,15 +50,26 @@ def by_name(headers: Headers) -> dict[str, str]:
     return {name.lower(): value for name, value in reversed(headers)}
 
 
-def header(name: str) -> Column:
-    """Return the first value of a field of ``headers``, in any case, or null."""
-    named = F.filter("headers", lambda field: F.lower(field["name"]) == name.lower())
-    return F.get(named, 0)["value"]
+def with_fields(records: DataFrame, **fields: str) -> DataFrame:
+    """Add a column for each named field, matched in any case: its first value, or null."""
+    lowered = F.split(F.lower(F.array_join("headers.name", "\n", "")), "\n")
+    places = (F.array_position("field_names", field.lower()) - 1 for field in fields.values())
+    values = (F.get("headers.value", place.cast("int")) for place in places)
+    named = records.withColumn("field_names", lowered)
+    return named.withColumns(dict(zip(fields, values))).drop("field_names")
+
+
+def _base32(raw: bytes) -> str:
+    """Spell bytes in base 32, without padding."""
+    bits = 8 * len(raw)
+    number = int.from_bytes(raw, "big") << 10
+    digits = "".join([_DIGIT_PAIRS[number >> shift & 1023] for shift in range(bits, 0, -10)])
+    return digits[: (bits + 4) // 5]
 
 
 def digest(content: bytes, algorithm: str = "sha1") -> str:
     """Return a labelled digest in base 32, as WARC headers have them."""
-    return f"{algorithm}:{base64.b32encode(hashlib.new(algorithm, content).digest()).decode()}"
+    return f"{algorithm}:{_base32(hashlib.new(algorithm, content).digest())}"
 
 
 def digest_holds(claimed: str | None, content: bytes) -> bool | None:
@@ -63,8 +78,7 @@ def digest_holds(claimed: str | None, content: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, content).digest()
-    in_base32 = base64.b32encode(actual).decode().lower()
-    return value.rstrip("=") in (actual.hex(), in_base32.rstrip("="))
+    return value.rstrip("=") in (actual.hex(), _base32(actual).lower())
 
 
 def unpack(records: pa.StructArray) -> Iterator[tuple[Headers, bytes]]:
@@ -81,29 +95,38 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
 
     ``Content-Length`` is always set from the block. A null block is empty, null fields are left
     out, and line breaks in a field become spaces. No records give one empty file.
-
-    Spark's text writer stores the bytes, so failed and repeated tasks leave nothing behind. It
-    ends every value with a separator, which here is the zero byte that a gzip member ends with.
     """
 
     def members(batch: pa.StructArray) -> pa.Array:
-        return pa.array([_member(*record, level)[:-1] for record in unpack(batch)], pa.binary())
+        return pa.array([gzip_member(*record, level) for record in unpack(batch)], pa.binary())
 
     packed = array_function(members, "binary", F.struct("headers", "block"))
-    records.select(packed.cast("string")).write.text(folder, compression="none", lineSep="\0")
-    for path in files.newest_first(records.sparkSession, files.join(folder, "part-*.txt")):
-        files.move_if_vacant(records.sparkSession, path, path.removesuffix(".txt") + ".warc.gz")
+    write_members(records.select(packed.alias("member")), folder)
 
 
-def _member(headers: Headers, block: bytes, level: int) -> bytes:
+def gzip_member(headers: Headers, block: bytes, level: int = 1) -> bytes:
+    """Serialize and compress one record. The result always ends with a zero byte."""
     lines = [f"{name}: {value}" for name, value in headers if name.lower() != "content-length"]
-    lines = ["WARC/1.1", *(_LINE_BREAKS.sub(" ", line) for line in lines)]
-    head = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
+    if not "".join(lines).isprintable():
+        lines = [_LINE_BREAKS.sub(" ", line) for line in lines]
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
     member = gzip.compress(head + BLANK_LINE + block + BLANK_LINE, level, mtime=0)
     # The last byte is the top one of the length; an empty member supplies a zero after 16 MiB.
     return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
+def write_members(members: DataFrame, folder: str) -> None:
+    """Write each partition's ``member`` values, as ``gzip_member`` makes them, as one new file.
+
+    Spark's text writer stores the bytes, so failed and repeated tasks leave nothing behind. It
+    ends every value with a separator, which here stands in for the member's last byte.
+    """
+    shortened = members.selectExpr("string(substring(member, 1, length(member) - 1))")
+    shortened.write.text(folder, compression="none", lineSep="\0")
+    for path in files.newest_first(members.sparkSession, files.join(folder, "part-*.txt")):
+        files.move_if_vacant(members.sparkSession, path, path.removesuffix(".txt") + ".warc.gz")
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read ``file``, ``number``, ``headers``, ``block`` and ``error`` of all records under a path.
 
@@ -112,37 +135,66 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``error``, and reading goes on with the next record. Broken gzip data fails the job, unless
     ``spark.sql.files.ignoreCorruptFiles`` is on.
     """
+    schema = f"file string, number long, {RECORD_SCHEMA}, error string"
+    return map_partitions(_pieces(spark, path), _record_batches, schema)
 
-    def reader(pattern: str):
-        return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
 
-    packed = reader("*.warc.gz").text(path, lineSep=BLANK_LINE.decode())
-    plain = reader("*.warc").format("binaryFile").load(path)
-    pieces = packed.select("_metadata.file_path", F.col("value").cast("binary")).union(
-        plain.select("_metadata.file_path", "content")
+def transform_warc(
+    spark: SparkSession,
+    path: str,
+    folder: str,
+    convert: Callable[[Headers, bytes], Iterable[Record]],
+    level: int = 1,
+) -> None:
+    """Read as ``read_warc``, ``convert`` each record and write as ``write_warc``, in one step."""
+
+    def members(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+        records = (new for _, _, *record, _ in _records(batches) for new in convert(*record))
+        rows = ((gzip_member(*record, level),) for record in records)
+        return _batches(rows, [("member", pa.binary())], itemgetter(0))
+
+    write_members(map_partitions(_pieces(spark, path), members, "member binary"), folder)
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Read each file in one task: unpacked and cut at blank lines, or if it is plain, whole."""
+    packed, plain = (
+        spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        for pattern in ("*.warc.gz", "*.warc")
     )
-    schema = f"file string, number long, {RECORD_SCHEMA}, error string"
-    return map_partitions(pieces.toDF("file", "piece"), _parse_files, schema)
+    cut = packed.text(path, lineSep=BLANK_LINE.decode())
+    whole = plain.format("binaryFile").load(path).select("_metadata.file_path", "content")
+    return cut.selectExpr("_metadata.file_path", "binary(value) AS piece").union(whole)
 
 
-def _parse_files(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
-    fields = [("file", pa.string()), ("number", pa.int64()), *RECORD_FIELDS, ("error", pa.string())]
+def _records(batches: Iterator[pa.StructArray]) -> Iterator[tuple]:
     pieces = (
         (file, piece)
         for batch in batches
-        for file, content in zip(*(column.to_pylist() for column in batch.flatten()))
+        for file, content in zip(*(Texts.of(column) for column in batch.flatten()))
         for piece in content.split(BLANK_LINE)
     )
-    rows, size = [], 0
     for file, own in groupby(pieces, itemgetter(0)):
-        for number, (headers, block, error) in enumerate(parse_records(map(itemgetter(1), own))):
-            rows.append((file, number, headers, block, error))
-            size += len(block)
-            if size >= SLICE_BYTES or len(rows) >= SLICE_ROWS:
-                yield pa.array(rows, pa.struct(fields))
-                rows, size = [], 0
-    if rows:
-        yield pa.array(rows, pa.struct(fields))
+        for number, record in enumerate(parse_records(map(itemgetter(1), own))):
+            yield file, number, *record
+
+
+def _record_batches(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+    fields = [("file", pa.string()), ("number", pa.int64()), *RECORD_FIELDS, ("error", pa.string())]
+    return _batches(_records(batches), fields, itemgetter(3))
+
+
+def _batches(rows: Iterable[tuple], fields: list, content_of: Callable) -> Iterator[pa.StructArray]:
+    """Gather rows into arrays of bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(content_of(row))
+        if size >= SLICE_BYTES or len(held) >= SLICE_ROWS:
+            yield pa.array(held, pa.struct(fields))
+            held, size = [], 0
+    if held:
+        yield pa.array(held, pa.struct(fields))
 
 
 def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[Headers, bytes, str | None]]:

@@ -12,12 +12,10 @@ import json
 import uuid
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stintlab.llm import warc
-from stintlab.llm.tasks import map_partitions
-from stintlab.llm.warc import Headers
+from stintlab.llm.warc import Headers, Record
 from stintlab.llm.web_pages import Page, Response, decode_text
 
 # The fields that a derived record takes over, and the response's field for each.
@@ -32,29 +30,15 @@ _INHERITED = {
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
 
-def derive_records(records: DataFrame) -> DataFrame:
-    """Turn a table of ``headers`` and ``block`` into one of derived records, without a shuffle.
-
-    Records that are no responses, or have null headers, give nothing. A null block is empty. A
-    response whose payload is no text or cannot be decoded gets only metadata, which says why, and
-    a wrong digest is reported there too. A response without an id gets no ``WARC-Refers-To``.
-    Repeated responses give repeated records, and no records give none.
-    """
-
-    def derive(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
-        for batch in batches:
-            derived = [made for record in warc.unpack(batch) for made in derivatives_of(*record)]
-            yield pa.array(derived, pa.struct(warc.RECORD_FIELDS))
-
-    return map_partitions(records.select("headers", "block"), derive, warc.RECORD_SCHEMA)
-
-
 def build_derivatives(spark: SparkSession, crawl: str, folder: str) -> DataFrame:
     """Write the derivatives of the WARC files under ``crawl`` to a new folder, and read them back.
 
-    A response that is cut short is converted as far as it goes, and fails its digest check.
+    Nothing is shuffled. Records that are no responses give nothing. A response whose payload is
+    no text or cannot be decoded gets only metadata, which says why, and a wrong digest is
+    reported there too. One that is cut short is converted as far as it goes, and one without an
+    id gets no ``WARC-Refers-To``. Repeated responses give repeated records, and none give none.
     """
-    warc.write_warc(derive_records(warc.read_warc(spark, crawl)), folder)
+    warc.transform_warc(spark, crawl, folder, derivatives_of)
     return warc.read_warc(spark, folder)
 
 
@@ -71,11 +55,10 @@ def describe_derivatives(records: DataFrame) -> DataFrame:
         "source_block_digest": "Source-Block-Digest",
         "source_payload_digest": "Source-Payload-Digest",
     }
-    fields = (warc.header(field).alias(name) for name, field in columns.items())
-    return records.select(*fields, records["block"].cast("string").alias("content"))
+    return warc.with_fields(records, **columns).selectExpr(*columns, "string(block) AS content")
 
 
-def derivatives_of(headers: Headers, block: bytes) -> Iterator[tuple[Headers, bytes]]:
+def derivatives_of(headers: Headers, block: bytes) -> Iterator[Record]:
     """Give the records derived from one record."""
     source = warc.by_name(headers)
     if source.get("warc-type", "").lower() != "response":

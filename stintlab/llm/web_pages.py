@@ -139,4 +139,6 @@ class Page:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    """Undo character references and reduce white space, which most text has no need of."""
+    text = html.unescape(text)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import json
 import zlib
 
@@ -56,6 +58,13 @@ def test_blocks_may_hold_blank_lines_and_other_records(blocks):
     assert parsed(b"".join(map(serialized, blocks))) == [(block, None) for block in blocks]
 
 
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "sha256", "sha512"])
+def test_digests_are_spelled_and_checked_in_base_32(algorithm):
+    spelled = base64.b32encode(hashlib.new(algorithm, b"page").digest()).decode()
+    assert warc.digest(b"page", algorithm) == f"{algorithm}:{spelled.rstrip('=')}"
+    assert warc.digest_holds(f"{algorithm}:{spelled}", b"page")
+
+
 def test_reading_goes_on_after_damage():
     no_length = b"WARC/1.0\r\nContent-Length: many\r\n\r\n"
     content = b"noise" + serialized(b"one") + no_length + serialized(b"two") + serialized(b"three")
