@@ -51,7 +51,7 @@ class QualityModel:
         """Give the chance that each text is good."""
         statistics = text_statistics(texts)
         chances = sigmoid(_forward(self.weights, (statistics - self.centre) / self.scale)[1])
-        return np.where(statistics[:, STATISTICS.index("log_words")] > 0, chances, 0.0)
+        return np.where(statistics[:, STATISTICS.index("brevity")] < 1, chances, 0.0)
 
 
 def fit_quality(
@@ -164,7 +164,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
         for sample in (positives, unlabelled)
         for fitted in (0, 1)
     ]
-    slack = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (positives, unlabelled))
+    slack = sum(3 / np.sqrt(len(sample)) for sample in (positives, unlabelled))
     bins = []
     for ranks in zip(np.hstack(halves[:2]), np.hstack(halves[2:])):
         of_trusted, of_mixed = (1 - np.searchsorted(np.sort(r), ranks[0]) / len(r) for r in ranks)

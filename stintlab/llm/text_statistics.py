@@ -31,15 +31,17 @@ STATISTICS = (
     "repeated_triples",
     "repeated_lines",
     "unfinished_lines",
-    "log_words",
     "brevity",
-    "log_word_bytes",
-    "log_line_words",
+    "words_per_byte",
+    "lines_per_word",
 )
 
 
 def text_statistics(texts: Texts) -> np.ndarray:
-    """Give a row of ``STATISTICS`` for each whole text, mostly from shares of its parts."""
+    """Give a row of ``STATISTICS`` for each whole text.
+
+    All lie between 0 and 1, so that no length of text can outweigh what it consists of.
+    """
     words, lines = texts.words(NOT_SPACE), texts.words(_NOT_LINE_BREAK)
     data = np.frombuffer(texts.data, np.uint8)
     lengths, hashes = words.ends - words.starts, words.hashes()
@@ -63,10 +65,7 @@ def text_statistics(texts: Texts) -> np.ndarray:
             *(_shares(flags, texts.bounds) for flags in of_bytes),
             *(_shares(flags, words.bounds) for flags in of_words),
             *(_shares(flags, lines.bounds) for flags in of_lines),
-            np.log(n_words),
-            n_words**-0.5,
-            np.log(n_bytes / n_words),
-            np.log(n_words / n_lines),
+            *np.sqrt([1 / n_words, n_words / n_bytes, n_lines / n_words]),
         ]
     )
 
