@@ -1,45 +1,80 @@
 """Pit advice for races in progress, from the laps run so far and the circuit's past races.
 
-* **Conditions** are wet while most running cars are on rain tires. Plans use only the compounds
-  that suit the conditions, so a car on the wrong ones is told to stop at once.
+* **Conditions** are wet while most cars in the field's front half are on rain tires. Plans use
+  only the compounds that suit the conditions, so a car on the wrong ones is told to stop at once.
 * **Wear lines** come from the race itself once a compound has enough quick laps. Until then they
   are the circuit's usual ones, or those of all circuits, shifted to the day's pace.
-* **The distance** is not in the feed. It is estimated as the median of the circuit's past races
-  that were at least as long as this one already is.
+* **The distance** is the announced one, unless the leader is past it. Otherwise it is estimated
+  as the median of the longer past races, of the circuit or else of all circuits, or else as a
+  horizon ahead of the leader. ``distance_source`` says which.
+
+Laps alone cannot tell a retired car from a lapped one, or from one whose laps are late. So every
+car gets a row, and ``laps_behind`` lets a display hide those that have fallen silent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab.analysis.pit_plans import PIT_LOSS_SECONDS, collect_lines, lines_of
-from stintlab.analysis.pit_search import fastest_finish
+from stintlab.analysis.pit_search import fastest_finishes
 from stintlab.analysis.strategy import race_lengths
 from stintlab.analysis.wear import fit_lines
 from stintlab.functions.compounds import COMPOUNDS, DRY_COMPOUNDS, RAIN_COMPOUNDS
 from stintlab.ingest.projections import project_laps_simple, unique_feed_laps
+from stintlab.operators.keyed import union_all
+from stintlab.operators.laps import lap_order
 from stintlab.operators.lookups import join_races
+from stintlab.operators.ordering import best_per_group
 from stintlab.operators.solving import solve_each, spread_by
 from stintlab.schemas import CAR, DOUBLE, EVENT, INT, STRING, columns
 from stintlab.session import run_together, stage
 
-# A car that is more laps than this behind the middle of the field is taken to have retired.
-MAX_LAPS_BEHIND = 3
-# A race's own wear line is trusted from this many quick laps and this tire life on.
-MIN_QUICK_LAPS = 20
-MIN_TIRE_LIFE = 8
-
+_LARGEST_INT = 2**31 - 1
 _DISTANCE_QUANTILES = [step / 20 for step in range(21)]
 # The quantile of past races that stands for each trait of a compound. Sets are mostly changed
 # before they are spent, so the longer runs tell best how long one can last.
 _USUAL_LINE = {"best_offset": 0.5, "level_offset": 0.5, "slope": 0.5, "life": 0.9}
 
-SITUATION = (*CAR, "last_lap", "race_laps", "conditions", "tire_compound", "tire_life")
-ADVICE = columns(next_pit_lap=INT, stops=INT, plan=STRING, remaining_time=DOUBLE)
+_EVENT_STATE = (*EVENT, "race_laps", "distance_source", "conditions")
+_CAR_ADVICE = columns(
+    driver_id=STRING,
+    status=STRING,
+    last_lap=INT,
+    laps_behind=INT,
+    tire_compound=STRING,
+    tire_life=INT,
+    next_pit_lap=INT,
+    stops=INT,
+    plan=STRING,
+    remaining_time=DOUBLE,
+)
+_CAR_STATE = _CAR_ADVICE.names[:6]
+
+
+@dataclass(frozen=True)
+class AdviceSettings:
+    """What the advice takes on trust.
+
+    Attributes:
+        min_quick_laps: A race's own wear line replaces the usual one from this many quick laps,
+        min_tire_life: and from this tire life on.
+        horizon_laps: How far ahead to plan when nothing tells the distance.
+        stray_jump: A lap number this far beyond the car's or the field's others is an error.
+        max_laps_to_go: A car with more laps to go gets the status ``too_far`` instead of a plan.
+    """
+
+    pit_loss: float = PIT_LOSS_SECONDS
+    min_quick_laps: int = 20
+    min_tire_life: int = 8
+    horizon_laps: int = 20
+    stray_jump: int = 100
+    max_laps_to_go: int = 100_000
 
 
 class History(NamedTuple):
@@ -91,101 +126,168 @@ def event_circuits(schedule: DataFrame) -> DataFrame:
     return placed.groupBy(*EVENT).agg(F.max_by("location", "seq").alias("circuit_name"))
 
 
+def announced_distances(distances: DataFrame) -> DataFrame:
+    """Give each event the ``scheduled_laps`` of its last announcement that has a positive one."""
+    usable = distances.where("scheduled_laps > 0")
+    return usable.groupBy(*EVENT).agg(F.max_by("scheduled_laps", "seq").alias("scheduled_laps"))
+
+
+def event_facts(schedule: DataFrame, distances: DataFrame | None = None) -> DataFrame:
+    """Give each announced event its ``circuit_name`` and ``scheduled_laps``; either may be null."""
+    circuits = event_circuits(schedule).withColumn("scheduled_laps", F.lit(None).cast("int"))
+    if distances is None:
+        return circuits
+    facts = [F.max(name).alias(name) for name in ("circuit_name", "scheduled_laps")]
+    return union_all([circuits, announced_distances(distances)]).groupBy(*EVENT).agg(*facts)
+
+
 def laps_so_far(feed_laps: DataFrame) -> DataFrame:
     """Prepare feed laps for :func:`advise`: once each, and with standard compound names."""
     return unique_feed_laps(project_laps_simple(feed_laps).where("lap_number >= 1"))
 
 
 def advise(
-    laps: DataFrame, circuits: DataFrame, history: History, pit_loss: float = PIT_LOSS_SECONDS
+    laps: DataFrame, events: DataFrame, history: History, settings: AdviceSettings = AdviceSettings()
 ) -> DataFrame:
-    """Give each running car that has laps to go its situation and its best remaining plan.
+    """Give every car its situation, a ``status``, and if that is ``advised`` its best plan.
 
-    The ``plan`` begins with the rest of the current stint, ``next_pit_lap`` is null if no further
-    stop pays, and ``remaining_time`` is fuel-corrected and includes the stops.
+    The other statuses are ``finished`` once the leader has run the announced distance,
+    ``stray_lap`` for a car whose only lap numbers are errors, ``unknown_tires``, ``no_wear_line``
+    and ``too_far``. The ``plan`` begins with the rest of the current stint, ``next_pit_lap`` is
+    null if no further stop pays, and ``remaining_time`` is fuel-corrected and includes the stops.
     """
-    cars = _running_cars(laps)
-    events = (
-        cars.groupBy(*EVENT)
+    fields = _fields(laps, settings).join(events, list(EVENT), "left")
+    lines = _suitable_lines(fields.select(*EVENT, "circuit_name", "wet"), laps, history, settings)
+    status = f"""CASE WHEN distance_source = 'announced' AND lead_lap = race_laps THEN 'finished'
+                      WHEN car.last_lap > lead_lap THEN 'stray_lap'
+                      WHEN car.tire_life IS NULL THEN 'unknown_tires'
+                      WHEN lines IS NULL THEN 'no_wear_line'
+                      WHEN race_laps - car.last_lap > {settings.max_laps_to_go} THEN 'too_far'
+                      ELSE 'advised' END"""
+    state = f"""struct(car.driver_id, car.last_lap, car.tire_compound, car.tire_life,
+                       {status} AS status, lead_lap - car.last_lap AS laps_behind)"""
+    problems = (
+        _with_distance(fields, history, settings)
+        .join(lines, list(EVENT), "left")
+        .withColumn("conditions", F.expr("if(wet, 'wet', 'dry')"))
+        .selectExpr(*_EVENT_STATE, "lines", f"transform(cars, car -> {state}) AS cars")
+    )
+
+    def solve(event: dict[str, Any]) -> Iterator[tuple]:
+        to_go = [
+            (event["race_laps"] - car["last_lap"], car["tire_compound"], car["tire_life"])
+            for car in event["cars"]
+            if car["status"] == "advised"
+        ]
+        plans = fastest_finishes(lines_of(event), settings.pit_loss, to_go) if to_go else None
+        for car in event["cars"]:
+            call = (None,) * 4
+            if car["status"] == "advised":
+                plan = next(plans)
+                next_pit_lap = car["last_lap"] + plan.stints[0][1] if plan.stops else None
+                call = next_pit_lap, plan.stops, plan.text, plan.total_time
+            yield *(car[name] for name in _CAR_STATE), *call
+
+    return solve_each(spread_by(problems, EVENT), _EVENT_STATE, solve, _CAR_ADVICE)
+
+
+def _fields(laps: DataFrame, settings: AdviceSettings) -> DataFrame:
+    """Give each event its ``cars``, with their tires as last reported and aged, and its state."""
+    jump = F.col("lap_number") - F.lag("lap_number").over(lap_order(CAR)) > settings.stray_jump
+    reported = F.col("tire_compound").isNotNull() & (F.col("tire_life") > 0)
+    tires = F.when(reported, F.struct("lap_number", "tire_compound", "tire_life"))
+    aged = F.expr("try_add(tires.tire_life, last_lap - tires.lap_number)")
+    # Of a car's runs of lap numbers between jumps, the longest is real and the others are strays.
+    cars = (
+        laps.withColumn("jump", jump)
+        .withColumn("run", F.count_if("jump").over(lap_order(CAR)))
+        .groupBy(*CAR, "run")
         .agg(
-            F.percentile_approx("last_lap", 0.5).alias("field_lap"),
-            (F.avg(F.col("tire_compound").isin(*RAIN_COMPOUNDS).cast("int")) > 0.5).alias("wet"),
+            F.count("*").alias("n"),
+            F.max("lap_number").alias("last_lap"),
+            F.max(tires).alias("tires"),
         )
-        .join(circuits, list(EVENT), "left")
+        .transform(best_per_group, CAR, [-F.col("n"), "run"], ["last_lap", "tires"])
+        .withColumn("tire_life", F.when(F.col("tires.tire_compound").isin(*COMPOUNDS), aged))
+        .select(*CAR, "last_lap", "tires.tire_compound", "tire_life")
     )
-    outlook = (
-        _with_usual(events, history.distances, [], ["distances"])
-        .withColumn("possible", F.expr("filter(distances, laps -> laps >= field_lap)"))
-        .selectExpr(
-            *EVENT, "circuit_name", "wet", "int(get(possible, size(possible) div 2)) AS race_laps"
+    on_rain, on_dry = (
+        f"size(filter(cars, car -> car.last_lap >= middle AND car.tire_compound IN {tuple(kind)}))"
+        for kind in (RAIN_COMPOUNDS, DRY_COMPOUNDS)
+    )
+    believable = f"filter(cars.last_lap, lap -> lap <= 2L * middle + {settings.stray_jump})"
+    return (
+        cars.groupBy(*EVENT)
+        .agg(
+            F.expr("collect_list(struct(driver_id, last_lap, tire_compound, tire_life)) AS cars"),
+            F.percentile_approx("last_lap", 0.5).alias("middle"),
         )
+        .withColumn("wet", F.expr(f"{on_rain} > {on_dry}"))
+        .withColumn("lead_lap", F.expr(f"array_max({believable})"))
     )
-    problems = cars.join(_with_lines(outlook, laps, history), list(EVENT))
 
-    def solve(car: dict[str, Any]) -> Iterator[tuple]:
-        to_go = car["race_laps"] - car["last_lap"]
-        tires = car["tire_compound"], car["tire_life"]
-        plan = fastest_finish(lines_of(car), to_go, pit_loss, *tires)
-        next_pit_lap = car["last_lap"] + plan.stints[0][1] if plan.stops else None
-        yield next_pit_lap, plan.stops, plan.text, plan.total_time
 
-    unfinished = problems.where("last_lap < race_laps").select(*SITUATION, "lines")
-    return solve_each(spread_by(unfinished, CAR), SITUATION, solve, ADVICE)
+def _with_distance(events: DataFrame, history: History, settings: AdviceSettings) -> DataFrame:
+    """Add ``race_laps`` from the first ``distance_source`` that gives any."""
 
+    def middle_of_longer(distances: str) -> Column:
+        longer = f"filter({distances}, laps -> laps > lead_lap)"
+        return F.expr(f"get({longer}, size({longer}) div 2)")
 
-def _running_cars(laps: DataFrame) -> DataFrame:
-    """Give each car still in the race its last lap and its tires, as last reported and aged."""
-    reported = F.col("tire_compound").isin(*COMPOUNDS) & (F.col("tire_life") > 0)
-    tires = F.when(reported, F.struct("lap_number", "tire_compound", "tire_life"))
-    middle = F.percentile_approx("last_lap", 0.5).over(Window.partitionBy(*EVENT))
+    local = history.distances.where("NOT anywhere").select("circuit_name", "distances")
+    overall = history.distances.where("anywhere").select("distances").scalar()
+    sources = {
+        "announced": F.expr("if(scheduled_laps >= lead_lap, scheduled_laps, NULL)"),
+        "circuit": middle_of_longer("distances"),
+        "all_circuits": middle_of_longer("all_distances"),
+        "horizon": F.expr(f"least(lead_lap + {settings.horizon_laps}L, {_LARGEST_INT})"),
+    }
+    names = [F.when(laps.isNotNull(), name) for name, laps in sources.items()]
     return (
-        laps.groupBy(*CAR)
-        .agg(F.max("lap_number").alias("last_lap"), F.max(tires).alias("tires"))
-        .withColumn("running", F.col("last_lap") >= middle - MAX_LAPS_BEHIND)
-        .where("running")
-        .selectExpr(
-            *CAR,
-            "last_lap",
-            "tires.tire_compound",
-            "try_add(tires.tire_life, last_lap - tires.lap_number) AS tire_life",
-        )
-        .where("tire_life IS NOT NULL")
+        events.join(local, "circuit_name", "left")
+        .withColumn("all_distances", overall)
+        .withColumn("race_laps", F.coalesce(*sources.values()).cast("int"))
+        .withColumn("distance_source", F.coalesce(*names))
     )
 
 
-def _with_usual(rows: DataFrame, past: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """Add the circuit's own past ``values``, or failing that those of all circuits."""
-    local = past.where("NOT anywhere").select("circuit_name", *key, F.struct(*values).alias("own"))
-    rows = rows.join(local, ["circuit_name", *key], "left")
-    overall = past.where("anywhere").select(*key, F.struct(*values).alias("overall"))
-    if key:
-        rows = rows.join(overall, key, "left")
-    else:
-        rows = rows.withColumn("overall", overall.scalar())
-    usual = rows.withColumn("usual", F.coalesce("own", "overall"))
-    return usual.select("*", "usual.*").drop("own", "overall", "usual")
+def _with_usual_lines(options: DataFrame, past: DataFrame) -> DataFrame:
+    """Add the traits that a compound has at the circuit, or failing that at all circuits."""
+    traits = F.struct(*_USUAL_LINE)
+    local = past.where("NOT anywhere").select("circuit_name", "tire_compound", traits.alias("own"))
+    overall = past.where("anywhere").select("tire_compound", traits.alias("overall"))
+    return (
+        options.join(local, ["circuit_name", "tire_compound"], "left")
+        .join(overall, "tire_compound", "left")
+        .withColumn("usual", F.coalesce("own", "overall"))
+        .select(*options.columns, "usual.*")
+    )
 
 
-def _with_lines(outlook: DataFrame, laps: DataFrame, history: History) -> DataFrame:
-    """Give each event its ``conditions`` and the ``lines`` of the compounds that suit them."""
+def _suitable_lines(
+    events: DataFrame, laps: DataFrame, history: History, settings: AdviceSettings
+) -> DataFrame:
+    """Give each event the ``lines`` of the compounds that suit its conditions.
+
+    A compound without a past has only the race's own line, trusted or not, and no known limit.
+    """
     group = [*EVENT, "tire_compound"]
     rain, dry = F.lit(list(RAIN_COMPOUNDS)), F.lit(list(DRY_COMPOUNDS))
     suitable = F.when(F.col("wet"), rain).otherwise(dry)
-    options = outlook.withColumn("tire_compound", F.explode(suitable))
-    options = _with_usual(options, history.lines, ["tire_compound"], list(_USUAL_LINE))
-    trusted = f"c1 IS NOT NULL AND n >= {MIN_QUICK_LAPS} AND max_tire_life >= {MIN_TIRE_LIFE}"
+    options = events.withColumn("tire_compound", F.explode(suitable))
+    trusted = f"n >= {settings.min_quick_laps} AND max_tire_life >= {settings.min_tire_life}"
+    own = f"c1 IS NOT NULL AND ({trusted} OR slope IS NULL)"
     pace = f"min(best_time - best_offset) OVER (PARTITION BY {', '.join(EVENT)})"
     return (
-        options.join(fit_lines(laps, group=group), group, "left")
+        _with_usual_lines(options, history.lines)
+        .join(fit_lines(laps, group=group), group, "left")
         .selectExpr(
             *group,
-            "race_laps",
-            "if(wet, 'wet', 'dry') AS conditions",
-            f"if({trusted}, c0, {pace} + level_offset) AS c0",
-            f"if({trusted}, c1, slope) AS c1",
-            "greatest(max_tire_life, life) AS max_tire_life",
+            f"if({own}, c0, {pace} + level_offset) AS c0",
+            f"if({own}, c1, slope) AS c1",
+            f"greatest(max_tire_life, coalesce(life, {_LARGEST_INT})) AS max_tire_life",
         )
         .where("c0 IS NOT NULL")
-        .groupBy(*EVENT, "race_laps", "conditions")
+        .groupBy(*EVENT)
         .agg(collect_lines())
     )

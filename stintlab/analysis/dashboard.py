@@ -64,7 +64,7 @@ def race_laps(lap_times: DataFrame, drivers: DataFrame) -> DataFrame:
     """Name and number each race's lap rows by lap; untimed and repeated ones stay."""
     laps = join_drivers(lap_times.where("race_id IS NOT NULL"), drivers).select(
         "lap_id",
-        "race_id",
+        *DRIVE,
         "driver_name",
         "lap_number",
         "lap_time",

@@ -85,20 +85,21 @@ def fastest_plan(lines: Sequence[WearLine], laps: int, pit_loss: float) -> Plan:
     return Plan(float(plans.time[laps] - pit_loss), plans.stints(laps))
 
 
-def fastest_finish(
-    lines: Sequence[WearLine], laps: int, pit_loss: float, compound: str, age: int
-) -> Plan:
-    """The fastest plan for the remaining ``laps`` of a car whose tires are ``age`` laps old.
+def fastest_finishes(
+    lines: Sequence[WearLine], pit_loss: float, cars: Sequence[tuple[int, str, int]]
+) -> Iterator[Plan]:
+    """Yield the fastest plan of each car, given as its laps to go, compound and tire age.
 
-    The first stint is the rest of the current one. It has 0 laps if the car should stop at once,
-    as it must if its compound is not among ``lines``.
+    One search serves them all. A plan's first stint is the rest of the current one. It has 0 laps
+    if the car should stop at once, as it must if its compound is not among ``lines``.
     """
-    plans = _FreshPlans(lines, laps, pit_loss)
-    unusable = WearLine(compound, 0.0, 0.0, 0)
-    current = next((line for line in lines if line.tire_compound == compound), unusable)
-    options = current.run_times(laps, age) + plans.time[::-1]
-    stay = int(options.argmin())
-    return Plan(float(options[stay]), [(compound, stay), *plans.stints(laps - stay)])
+    plans = _FreshPlans(lines, max(laps for laps, _, _ in cars), pit_loss)
+    for laps, compound, age in cars:
+        unusable = WearLine(compound, 0.0, 0.0, 0)
+        current = next((line for line in lines if line.tire_compound == compound), unusable)
+        options = current.run_times(laps, age) + plans.time[laps::-1]
+        stay = int(options.argmin())
+        yield Plan(float(options[stay]), [(compound, stay), *plans.stints(laps - stay)])
 
 
 def best_compromises(

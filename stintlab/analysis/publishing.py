@@ -20,12 +20,17 @@ from stintlab.functions.labels import REFRESH_TIME
 from stintlab.operators.ordering import number_rows
 from stintlab.session import publish, run_together
 from stintlab.sources.csv_export import read_csv_file, write_csv_file
-from stintlab.sources.tables import Tables
+from stintlab.sources.race_files import publish_by_race, read_race
+from stintlab.sources.tables import Selection, Tables, select_ids
 
 log = logging.getLogger(__name__)
 
 EXPORT_FILE_NAME = "output_{name}.csv"
 
+# The dashboard's datasets that are read one race at a time; a race's page needs the first two.
+PAGE_DATASETS = ("race_stints", "race_laps")
+RACE_DATASETS = (*PAGE_DATASETS, "stint_timeline", "lap_time_trace", "compound_usage", "cards")
+
 
 class Export(NamedTuple):
     """An exported file, its records as read back, and how many there are."""
@@ -39,7 +44,8 @@ def _publish_all(
     spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:
     def build(name: str) -> DataFrame:
-        return publish(datasets[name](), folder, name)
+        write = publish_by_race if name in RACE_DATASETS else publish
+        return write(datasets[name](), folder, name)
 
     return dict(zip(datasets, run_together(spark, *[partial(build, name) for name in datasets])))
 
@@ -114,7 +120,7 @@ def refresh_dashboard(
 
     def publish_stints() -> dict[str, DataFrame]:
         listed = dashboard.race_stints(dashboard.named_stints(tables.stints, drivers))
-        stints = publish(listed, output_folder, "race_stints")
+        stints = publish_by_race(listed, output_folder, "race_stints")
         datasets = {
             "stint_timeline": lambda: dashboard.stint_timeline(stints),
             "compound_usage": lambda: dashboard.compound_usage(stints),
@@ -126,3 +132,32 @@ def refresh_dashboard(
     minute = F.date_format(F.localtimestamp(), REFRESH_TIME).alias("minute")
     now = spark.range(1, numPartitions=1).select(minute)
     return {**from_laps, **from_stints, "last_refresh": publish(now, output_folder, "last_refresh")}
+
+
+def publish_race_pages(
+    spark: SparkSession, warehouse_folder: str, output_folder: str
+) -> dict[str, DataFrame]:
+    """Publish just the list of races and the two datasets that :func:`race_page` serves."""
+    tables = Tables(spark, warehouse_folder)
+    stints = dashboard.named_stints(tables.stints, tables.drivers)
+    datasets = {
+        "race_list": lambda: dashboard.race_list(tables.races),
+        "race_stints": lambda: dashboard.race_stints(stints),
+        "race_laps": lambda: dashboard.race_laps(tables.lap_times, tables.drivers),
+    }
+    return _publish_all(spark, datasets, output_folder)
+
+
+def race_page(
+    spark: SparkSession, published_folder: str, race_id: int | None, driver_ids: Selection = ()
+) -> DataFrame:
+    """Serve one race's stints and laps, of some drivers or all, from a few published files."""
+    stints, laps = (
+        select_ids(read_race(spark, published_folder, name, race_id), "driver_id", driver_ids)
+        .withColumn("dataset", F.lit(name))
+        for name in PAGE_DATASETS
+    )
+    shown = ("race_id", "dataset", "list_order", "driver_name", "tire_compound")
+    return stints.selectExpr(*shown, "start_lap", "end_lap", "avg_lap_time AS seconds").union(
+        laps.selectExpr(*shown, "lap_number", "lap_number", "double(lap_time)")
+    )

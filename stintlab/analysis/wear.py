@@ -31,6 +31,10 @@ WEAR_GROUP = ("race_id", "tire_compound")
 # Fuel and tire life count as inseparable when all but this share of their variance is common.
 _COLLINEAR = 1e-12
 
+# The wear models, simplest first, and the difference below which their errors count as equal.
+_COEFFICIENTS = {"linear": 2, "exponential": 2, "quadratic": 3}
+_EQUAL_ERRORS = 1e-6
+
 
 def fuel_corrected_laps(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> DataFrame:
     """Give every lap row its ``fuel_kg``, that fuel's time ``penalty``, and the time without it."""
@@ -109,15 +113,12 @@ def fit_lines(
     )
 
 
-def fit_parabolas(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> DataFrame:
-    """Fit ``c0 + c1 * tire_life + c2 * tire_life^2`` to each race and compound's quick laps.
+def _cells(lap_times: DataFrame, fuel: FuelModel) -> DataFrame:
+    """Reduce each group's quick laps to one cell per tire life ``x``.
 
-    The fit is null without three distinct tire lives. Raw power sums would lose most of their
-    digits to cancellation. So the laps are reduced to one cell per tire life, and the cells are
-    projected on polynomials that are orthogonal over the group: 1, ``p1 = x - mean_x`` and
-    ``p2 = (p1 - skew) * p1 - spread``.
+    A cell has ``w`` laps, their mean time ``y`` over the group's best, and their ``scatter``.
     """
-    cells = (
+    return (
         quick_laps(lap_times, fuel)
         .withColumn("y", F.expr(f"(micros - best_micros) / {MICROS_PER_SECOND}"))
         .groupBy(*WEAR_GROUP, "best_micros", F.col("tire_life").alias("x"))
@@ -125,24 +126,40 @@ def fit_parabolas(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> DataF
             F.count("*").cast("double").alias("w"),
             F.avg("y").alias("y"),
             F.var_pop("y").alias("scatter"),
+            F.avg(F.ln("seconds")).alias("log_time"),
         )
     )
 
-    def total(term: str) -> str:
-        return f"sum(w * {term}) OVER (PARTITION BY {', '.join(WEAR_GROUP)})"
 
-    basis = (
-        cells.selectExpr(
-            "*", f"{total('x')} / {total('1')} AS mean_x", f"{total('y')} / {total('1')} AS mean_y"
-        )
+def _total(term: str) -> str:
+    """SQL for the sum of a term over the laps in a group's cells."""
+    return f"sum(w * {term}) OVER (PARTITION BY {', '.join(WEAR_GROUP)})"
+
+
+def _with_basis(cells: DataFrame) -> DataFrame:
+    """Add the centred time ``dy``, and polynomials in ``x`` that are orthogonal over the group.
+
+    They are ``p1 = x - mean_x`` and ``p2 = (p1 - skew) * p1 - spread``. Fits are projections on
+    them, whereas raw power sums would lose most of their digits to cancellation.
+    """
+    return (
+        cells.selectExpr("*", *[f"{_total(x)} / {_total('1')} AS mean_{x}" for x in "xy"])
         .selectExpr("*", "x - mean_x AS p1", "y - mean_y AS dy")
         .selectExpr(
             "*",
-            f"try_divide({total('p1 * p1 * p1')}, {total('p1 * p1')}) AS skew",
-            f"{total('p1 * p1')} / {total('1')} AS spread",
+            f"try_divide({_total('p1 * p1 * p1')}, {_total('p1 * p1')}) AS skew",
+            f"{_total('p1 * p1')} / {_total('1')} AS spread",
         )
         .selectExpr("*", "(p1 - skew) * p1 - spread AS p2")
     )
+
+
+def fit_parabolas(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> DataFrame:
+    """Fit ``c0 + c1 * tire_life + c2 * tire_life^2`` to each race and compound's quick laps.
+
+    The fit is null without three distinct tire lives.
+    """
+    basis = _with_basis(_cells(lap_times, fuel))
     per_group = ("best_micros", "mean_x", "mean_y", "skew", "spread")
     sums = basis.groupBy(*WEAR_GROUP, *per_group).agg(
         F.expr("bigint(sum(w)) AS n"),
@@ -175,6 +192,48 @@ def degradation_curves(
     return lines.select(*WEAR_GROUP, "n", "c0", "c1", "r2")
 
 
+def wear_curve_chart(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> DataFrame:
+    """Give, per race, compound and tire life, the mean quick lap and all three fitted curves.
+
+    ``best_model`` has the least squared error in seconds per degree of freedom, and a near tie goes
+    to the simpler model. A model needs more laps than coefficients to compete. The laps are
+    shuffled once, and all else is done on their cells.
+    """
+    level = f"best_micros / {MICROS_PER_SECOND} + mean_y"
+
+    def along(polynomial: str, value: str, lives: int) -> str:
+        share = f"try_divide({_total(f'{polynomial} * {value}')}, {_total(f'pow({polynomial}, 2)')})"
+        return f"if(lives >= {lives}, {share} * {polynomial}, NULL)"
+
+    errors = [
+        f"{_total(f'(scatter + pow(mean_time - {model}_time, 2))')}"
+        f" / if({_total('1')} > {size}, {_total('1')} - {size}, NULL) AS {model}"
+        for model, size in _COEFFICIENTS.items()
+    ]
+    near_lowest = f"least({', '.join(_COEFFICIENTS)}) + {_EQUAL_ERRORS}"
+    winners = [f"if({model} <= {near_lowest}, '{model}', NULL)" for model in _COEFFICIENTS]
+    return (
+        _with_basis(_cells(lap_times, fuel))
+        .withColumn("lives", F.count("*").over(Window.partitionBy(*WEAR_GROUP)))
+        .selectExpr("*", f"{_total('log_time')} / {_total('1')} AS mean_log")
+        .selectExpr(
+            "*",
+            f"{level} + dy AS mean_time",
+            f"{level} + {along('p1', 'dy', 2)} AS linear_time",
+            f"{level} + {along('p1', 'dy', 3)} + {along('p2', 'dy', 3)} AS quadratic_time",
+            f"exp(mean_log + {along('p1', '(log_time - mean_log)', 2)}) AS exponential_time",
+        )
+        .selectExpr("*", *errors)
+        .selectExpr(
+            *WEAR_GROUP,
+            "x AS tire_life",
+            "bigint(w) AS laps",
+            *[f"{kind}_time" for kind in ("mean", "linear", "quadratic", "exponential")],
+            f"coalesce({', '.join(winners)}) AS best_model",
+        )
+    )
+
+
 def fitted_vs_actual(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> DataFrame:
     """Compare every lap's corrected time, slow ones too, with its race and compound's wear line."""
 

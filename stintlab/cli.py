@@ -10,9 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintlab import files, schemas
+from stintlab import files, schemas, season_job
 from stintlab.analysis import publishing
-from stintlab.ingest import full_load, preflight, reload, steps, upkeep
+from stintlab.ingest import audits, full_load, preflight, reload, steps, upkeep
 from stintlab.plans.catalog import named_queries
 from stintlab.session import build_session
 from stintlab.sources.feed import CONVENTIONAL, read_feed
@@ -26,6 +26,7 @@ Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], DataFrame | None]
 
 STREAMS = ("laps", "stints", "board", "results", "advice", "wear", "monitor")
+_FOLLOWED = {"wear": warehouse_jobs.LIVE_WEAR_LINES, "monitor": warehouse_jobs.LOAD_BURSTS}
 
 
 def _parameter(text: str) -> tuple[str, Any]:
@@ -44,6 +45,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "output": {"help": "folder for the job's tables or files"},
     "year": {"type": int, "help": "season"},
     "event": {"help": "full name or place of the event, in any case"},
+    "race": {"type": int, "help": "race id"},
+    "--drivers": {"nargs": "+", "default": [], "metavar": "ID", "help": "drivers to show"},
     "statement": {"help": "SQL over the eight tables, with :name parameters"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "listed below"},
     "job": {"choices": STREAMS},
@@ -130,6 +133,12 @@ def _remove_reloaded_laps(spark: SparkSession, args: Arguments) -> None:
     upkeep.remove_reloaded_laps(Warehouse(spark, args.warehouse))
 
 
+@_command("audit-stints", "warehouse")
+def _audit_stints(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check the stored stints against their laps, and the races against their seasons."""
+    return audits.audit_stints_races(Tables(spark, args.warehouse))
+
+
 @_command("compact", "warehouse", "year")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files that loads left in a season's facts."""
@@ -174,6 +183,20 @@ def _refresh_dashboard(spark: SparkSession, args: Arguments) -> None:
     publishing.refresh_dashboard(spark, args.warehouse, args.output)
 
 
+@_command("race-page", "output", "race", "--drivers")
+def _race_page(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Serve one race from a published dashboard."""
+    return publishing.race_page(spark, args.output, args.race, args.drivers)
+
+
+@_command("season-to-dashboard", "feed", "warehouse", "output", "year", "event", "--file-format")
+def _season_to_dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Empty the warehouse, load a season, reload one event, export and publish."""
+    return season_job.season_to_dashboard(
+        spark, args.feed, args.warehouse, args.output, args.year, args.event, args.file_format
+    ).loaded
+
+
 @_command("sql", "warehouse", "statement", "--set")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement."""
@@ -188,7 +211,12 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("stream", "job", "feed", "warehouse", "output", "--interval")
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a live table current from the Parquet files that arrive in the feed's folders."""
+    """Keep a live table current from the feed's new Parquet files, or from the warehouse's laps."""
+    if args.job in _FOLLOWED:
+        warehouse_jobs.follow_warehouse(
+            spark, args.warehouse, args.output, [_FOLLOWED[args.job]], args.interval
+        ).awaitTermination()
+        return
     feed, stored, output = read_feed(spark, args.feed), Tables(spark, args.warehouse), args.output
 
     def arriving(spec: schemas.TableSpec) -> DataFrame:
@@ -202,15 +230,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         query = feed_jobs.start_lap_ingest(laps, output, feed, stored, args.interval)
     elif args.job == "advice":
         laps = arriving(schemas.RAW_LAPS)
-        query = feed_jobs.start_strategy_advice(laps, output, feed.schedule, stored, args.interval)
+        announced, spec = Tables(spark, args.feed), schemas.RAW_DISTANCES
+        distances = announced.read(spec) if announced.holds(spec) else None
+        query = feed_jobs.start_strategy_advice(
+            laps, output, feed.schedule, stored, distances, interval=args.interval
+        )
     else:
-        start, spec = {
-            "stints": (feed_jobs.start_stints, schemas.RAW_LAPS),
-            "board": (feed_jobs.start_timing_board, schemas.RAW_LAPS),
-            "wear": (warehouse_jobs.start_wear_lines, schemas.LAP_TIMES),
-            "monitor": (warehouse_jobs.start_load_monitor, schemas.LAP_TIMES),
-        }[args.job]
-        query = start(arriving(spec), output, interval=args.interval)
+        start = feed_jobs.start_stints if args.job == "stints" else feed_jobs.start_timing_board
+        query = start(arriving(schemas.RAW_LAPS), output, args.interval)
     query.awaitTermination()
 
 

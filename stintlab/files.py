@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def read_number(spark: SparkSession, path: str) -> int | None:
+    """Read what :func:`write_number` noted; None if it was nothing or was cut short."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        line = bytes(stream.readAllBytes())
+    return int(line) if line.endswith(b"\n") else None
+
+
+def write_number(spark: SparkSession, path: str, number: int | None) -> None:
+    """Note a number, or that there is none, in a file of its own."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.writeBytes("" if number is None else f"{number}\n")
+
+
 def same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Tell whether two spellings name the same place."""
     return resolve(spark, first)[1].equals(resolve(spark, second)[1])

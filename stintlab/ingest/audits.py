@@ -12,12 +12,16 @@ from stintlab.ingest.projections import project_laps
 from stintlab.ingest.rules import stored_events
 from stintlab.operators.keyed import flag_matches, matching, union_all
 from stintlab.operators.laps import HAS_DRIVE, lap_order, unique_laps
-from stintlab.schemas import DRIVE, EVENT, LAP
+from stintlab.operators.skew import with_group_values
+from stintlab.operators.stints import build_stints
+from stintlab.schemas import DRIVE, EVENT, LAP, RACE_KEY
 from stintlab.session import stage
 from stintlab.sources.tables import Tables
 
 # Three sector times, each rounded to a millisecond, may miss their lap's time by this many seconds.
 SECTOR_TOLERANCE = "0.003"
+# Mean lap times that differ by no more than this many seconds are the same.
+MEAN_TOLERANCE = 1e-7
 
 
 def audit_warehouse(tables: Tables) -> DataFrame:
@@ -63,6 +67,61 @@ def _tally(table_name: str, faults: DataFrame) -> DataFrame:
     )
 
 
+def audit_stints_races(tables: Tables) -> DataFrame:
+    """Count, per ``table_name``, ``rule`` and race, the ``violations`` in stints and races as stored.
+
+    A stored stint is ``stale`` if the laps imply none like it, and one that they imply is
+    ``missing`` if none like it is stored. The other rules are ``repeated_key``, ``unknown_race``,
+    ``unknown_driver`` and ``unknown_season``. A sound warehouse gives no rows.
+    """
+    faults = {schemas.STINTS.name: _stint_faults(tables), schemas.RACES.name: _race_faults(tables)}
+    return union_all([_per_race(name, rows) for name, rows in faults.items()])
+
+
+def _stint_faults(tables: Tables) -> DataFrame:
+    """Count faults per stint key. Equal stored rows collapse first, so copies cost no join."""
+    key = list(schemas.STINTS.key)
+    values = F.struct("start_lap", "end_lap", "tire_compound", "stint_length")
+    true = build_stints(unique_laps(tables.lap_times)).select(
+        *key, values.alias("true_values"), F.col("avg_lap_time").alias("true_time")
+    )
+    stored = tables.stored(schemas.STINTS).groupBy(*key, values.alias("values"), "avg_lap_time")
+    same_time = f"avg_lap_time <=> true_time OR abs(avg_lap_time - true_time) <= {MEAN_TOLERANCE}"
+    keys = (
+        stored.count()
+        .join(true, key, "full")
+        .groupBy(*key)
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS held"),
+            F.expr(f"sum(if(values <=> true_values AND ({same_time}), count, 0)) AS agreeing"),
+            F.expr("bool_or(true_values IS NOT NULL) AS implied"),
+        )
+    )
+    keys = flag_matches(keys, tables.races, ["race_id"], "race_known")
+    return flag_matches(keys, tables.drivers, ["driver_id"], "driver_known").selectExpr(
+        "race_id",
+        "held - agreeing AS stale",
+        "bigint(implied AND agreeing = 0) AS missing",
+        "greatest(held - 1, 0) AS repeated_key",
+        "if(race_known, 0, held) AS unknown_race",
+        "if(driver_known, 0, held) AS unknown_driver",
+    )
+
+
+def _race_faults(tables: Tables) -> DataFrame:
+    races = with_group_values(tables.races, RACE_KEY, first_id=F.min("race_id"))
+    return flag_matches(races, tables.stored(schemas.SEASONS), ["season_id"], "known").selectExpr(
+        "race_id", "bigint(NOT known) AS unknown_season", "bigint(race_id > first_id) AS repeated_key"
+    )
+
+
+def _per_race(table_name: str, faults: DataFrame) -> DataFrame:
+    broken = faults.unpivot("race_id", None, "rule", "rows").where("rows > 0")
+    return broken.groupBy(F.lit(table_name).alias("table_name"), "rule", "race_id").agg(
+        F.sum("rows").alias("violations")
+    )
+
+
 def reconcile_laps(feed_laps: DataFrame, races: DataFrame, lap_times: DataFrame) -> DataFrame:
     """List the laps on which the feed and the warehouse disagree, for races that both have.
 

@@ -44,12 +44,12 @@ def log_totals(job: str, report: DataFrame, counts: Sequence[str]) -> None:
 
 
 def open_load(
-    spark: SparkSession, feed_folder: str, warehouse_folder: str, file_format: str
+    spark: SparkSession, feed_folder: str, warehouse_folder: str, file_format: str, year: int | None
 ) -> tuple[Feed, Warehouse]:
-    """Open a feed whose malformed records go to the warehouse's quarantine."""
+    """Open one year of a feed, or all; its malformed records go to the warehouse's quarantine."""
     warehouse = Warehouse(spark, warehouse_folder)
     quarantine = warehouse.table(schemas.MALFORMED_RECORDS)
-    return read_feed(spark, feed_folder, file_format, quarantine), warehouse
+    return read_feed(spark, feed_folder, file_format, quarantine, year), warehouse
 
 
 def ingest_race(
@@ -64,8 +64,8 @@ def ingest_race(
 
     Returns the report of :func:`load_events`.
     """
-    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format)
-    return load_events(warehouse, feed.of_year(year), is_named(event))
+    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format, year)
+    return load_events(warehouse, feed, is_named(event))
 
 
 def ingest_season(
@@ -80,9 +80,9 @@ def ingest_season(
 
     Returns the report of :func:`load_events`.
     """
-    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format)
+    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format, year)
     details = _driver_details(spark, feed_folder)
-    return load_events(warehouse, feed.of_year(year), has_format(formats), details)
+    return load_events(warehouse, feed, has_format(formats), details)
 
 
 def ingest_backfill(
@@ -97,7 +97,7 @@ def ingest_backfill(
 
     Returns the report of :func:`load_events`.
     """
-    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format)
+    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format, None)
     details = _driver_details(spark, feed_folder)
     return load_events(warehouse, feed, has_format(formats), details, progress)
 
@@ -120,8 +120,11 @@ def load_events(
     """
     spark = warehouse.spark
     events = stage(_triage(feed, chosen))
-    feed = feed.of_events(events.where("status = 'loaded'"))
-    schedule, entrants = feed.schedule, feed.entrants
+    loading = warehouse.begin_load(events.where("status = 'loaded'"))
+    feed = feed.of_events(loading.keys, loading.span)
+    schedule, entrants = run_together(
+        spark, lambda: stage(feed.schedule), lambda: stage(feed.entrants)
+    )
 
     def load_races() -> Scope:
         steps.ensure_seasons(warehouse, schedule)
@@ -130,6 +133,8 @@ def load_events(
     def load_drivers() -> None:
         steps.ensure_teams(warehouse, entrants)
         steps.upsert_drivers(warehouse, entrants)
+        if details is not None:
+            steps.enrich_drivers(warehouse, details)
 
     scope, _ = run_together(spark, load_races, load_drivers)
     progress("dimensions")
@@ -141,10 +146,7 @@ def load_events(
     )
     progress("laps")
 
-    last_steps = [lambda: steps.rebuild_stints(warehouse, scope)]
-    if details is not None:
-        last_steps.append(lambda: steps.enrich_drivers(warehouse, details))
-    run_together(spark, *last_steps)
+    steps.rebuild_stints(warehouse, scope)
     progress("stints")
 
     report = stage(_report(warehouse, events, entrants, scope, lap_load))
@@ -181,9 +183,9 @@ def _report(
     stored = add_up(
         ["race_id"],
         [
-            warehouse.race_results.read(scope).selectExpr("race_id", "1 AS results"),
-            warehouse.lap_times.read(scope).selectExpr("race_id", "1 AS laps", added),
-            warehouse.stints.read(scope).selectExpr("race_id", "1 AS stints"),
+            warehouse.race_results.near(scope).selectExpr("race_id", "1 AS results"),
+            warehouse.lap_times.near(scope).selectExpr("race_id", "1 AS laps", added),
+            warehouse.stints.near(scope).selectExpr("race_id", "1 AS stints"),
         ],
     )
     entered = rules.accepted(rules.screen(entrants, rules.ENTRANT_RULES))

@@ -41,18 +41,19 @@ def reload_race(
 ) -> DataFrame:
     """Reload the events of ``year`` that have ``event`` as their name or place.
 
-    The races' old stints go with their old laps; ``with_stints`` derives new ones. Entrants and
-    laps that cannot be stored go to ``skipped_entrants`` and ``skipped_laps``.
+    The races' stored stints go with their old laps. ``with_stints`` stores new ones; otherwise
+    readers derive them. Entrants and laps that cannot be stored go to ``skipped_entrants`` and
+    ``skipped_laps``.
 
     Returns one row per reloaded event with its ``race_id``, the ``drivers`` and ``laps`` loaded,
     and the ``entrants_skipped`` and ``laps_skipped``.
     """
-    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format)
-    feed = feed.of_year(year)
+    feed, warehouse = open_load(spark, feed_folder, warehouse_folder, file_format, year)
     events = feed.schedule.groupBy(*EVENT).agg(
         (F.bool_or(is_named(event)) & (F.count("event_name") > 0)).alias("chosen")
     )
-    feed = feed.of_events(stage(events.where("chosen")))
+    loading = warehouse.begin_load(stage(events.where("chosen")))
+    feed = feed.of_events(loading.keys, loading.span)
     schedule, entrants = feed.schedule, feed.entrants
 
     scope, skipped_entrants = run_together(
@@ -102,7 +103,7 @@ def replace_drivers(warehouse: Warehouse, entrants: DataFrame) -> DataFrame:
 
     def set_aside() -> DataFrame:
         skipped = stage(rules.rejected(screened))
-        warehouse.table(SKIPPED_ENTRANTS).append_new(skipped)
+        warehouse.set_aside(SKIPPED_ENTRANTS, skipped)
         log.info("entrants skipped: %d", skipped.count())
         return skipped
 
@@ -135,7 +136,9 @@ def _replace_laps(warehouse: Warehouse, feed: Feed, scope: Scope, with_stints: b
     def replace() -> None:
         laps = projections.project_laps_simple(rules.accepted(screened))
         incoming = steps.with_race(projections.unique_feed_laps(laps), scope)
+        warehouse.outdated_stints.append_new(scope.keys, scope)
         warehouse.lap_times.update(warehouse.lap_times.keep_identity(incoming, scope), scope)
+        warehouse.announce_laps(scope.keys)
         if with_stints:
             steps.rebuild_stints(warehouse, scope)
         elif warehouse.stints.exists():
@@ -143,7 +146,7 @@ def _replace_laps(warehouse: Warehouse, feed: Feed, scope: Scope, with_stints: b
 
     def set_aside() -> DataFrame:
         skipped = stage(rules.rejected_laps(screened))
-        warehouse.table(SKIPPED_LAPS).append_new(skipped)
+        warehouse.set_aside(SKIPPED_LAPS, skipped)
         return skipped
 
     return run_together(warehouse.spark, set_aside, replace)[0]

@@ -140,10 +140,15 @@ def accepted_laps(screened: DataFrame) -> DataFrame:
     return unique_feed_laps(project_laps(accepted(screened)))
 
 
+def reject_repeated_laps(screened: DataFrame) -> DataFrame:
+    """Reject as duplicates the screened laps that repeat an earlier valid one."""
+    numbered = screened.withColumn("_lap", whole_number("lap_number"))
+    return reject_repeats(numbered, [*EVENT, "driver_code", "_lap"], "seq").drop("_lap")
+
+
 def rejected_laps(screened: DataFrame) -> DataFrame:
     """The screened laps that broke a rule or repeat an earlier valid lap, with their reason."""
-    numbered = screened.withColumn("_lap", whole_number("lap_number"))
-    return rejected(reject_repeats(numbered, [*EVENT, "driver_code", "_lap"], "seq")).drop("_lap")
+    return rejected(reject_repeated_laps(screened))
 
 
 def screen_qualifying(rows: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def upsert_races(
     scope, _ = run_together(
         warehouse.spark,
         lambda: store_races(warehouse, merged, used_ids),
-        lambda: warehouse.table(schemas.REJECTED_SCHEDULE).append_new(rules.rejected(screened)),
+        lambda: warehouse.set_aside(schemas.REJECTED_SCHEDULE, rules.rejected(screened)),
     )
     return scope
 
@@ -120,7 +120,7 @@ def upsert_drivers(warehouse: Warehouse, entrants: DataFrame) -> None:
     run_together(
         warehouse.spark,
         lambda: warehouse.drivers.update(merged),
-        lambda: warehouse.table(schemas.REJECTED_ENTRANTS).append_new(rules.rejected(screened)),
+        lambda: warehouse.set_aside(schemas.REJECTED_ENTRANTS, rules.rejected(screened)),
     )
 
 
@@ -169,26 +169,39 @@ def upsert_results(
     run_together(
         warehouse.spark,
         lambda: warehouse.race_results.update(merged, scope),
-        lambda: warehouse.table(schemas.REJECTED_RESULTS).append_new(rules.rejected(screened)),
+        lambda: warehouse.set_aside(schemas.REJECTED_RESULTS, rules.rejected(screened)),
     )
     return incoming
 
 
 def append_laps(warehouse: Warehouse, laps: DataFrame, scope: Scope) -> LapLoad:
-    """Append the valid feed laps of the races in scope. A lap that is stored already is kept."""
+    """Append the valid feed laps of the races in scope. A lap that is stored already is kept.
+
+    The races' stints count as outdated from before the first lap is written.
+    """
+    table, outdated = warehouse.lap_times, warehouse.outdated_stints
+    # These may have got laps from a run that stopped before it could announce them.
+    unfinished = outdated.read(scope)
     screened = rules.screen_laps(laps, rules.stored_events(scope.keys), warehouse.drivers.read())
+    screened, _ = run_together(
+        warehouse.spark,
+        lambda: stage(rules.reject_repeated_laps(screened)),
+        lambda: outdated.append_new(scope.keys, scope),
+    )
+    rejected = rules.rejected(screened)
 
     def append() -> int:
         incoming = with_race(rules.accepted_laps(screened), scope)
-        stored = warehouse.lap_times.read(scope).select(*schemas.LAP).distinct()
-        return warehouse.lap_times.append(keyed.missing_keys(incoming, stored, schemas.LAP))
-
-    def quarantine() -> DataFrame:
-        rejected = stage(rules.rejected_laps(screened))
-        warehouse.table(schemas.REJECTED_LAPS).append_new(rejected)
-        return rejected
-
-    return LapLoad(*run_together(warehouse.spark, append, quarantine))
+        stored = table.near(scope).select(*schemas.LAP).distinct()
+        last_id = table.append(keyed.missing_keys(incoming, stored, schemas.LAP))
+        added = table.near(scope).where(F.col("lap_id") > last_id)
+        warehouse.announce_laps(keyed.union_all([unfinished, added]))
+        return last_id
+
+    last_lap_id, _ = run_together(
+        warehouse.spark, append, lambda: warehouse.set_aside(schemas.REJECTED_LAPS, rejected)
+    )
+    return LapLoad(last_lap_id, rejected)
 
 
 def append_qualifying(warehouse: Warehouse, rows: DataFrame) -> None:
@@ -222,3 +235,5 @@ def rebuild_stints(
         lap_times = warehouse.lap_times.read(scope)
     stints = build_stints(unique_laps(lap_times, drive), drive)
     warehouse.stints.update(warehouse.stints.keep_identity(stints, scope), scope)
+    if warehouse.outdated_stints.exists():
+        warehouse.outdated_stints.update(warehouse.outdated_stints.no_rows(), scope)

@@ -50,8 +50,10 @@ def remove_reloaded_laps(warehouse: Warehouse) -> None:
     """
     laps = warehouse.lap_times
     removed = stage(reloaded_laps(laps.read()))
-    warehouse.table(REMOVED_LAPS).append_new(removed)
-    laps.update(laps.no_rows(), laps.scope(removed, ["lap_id"]))
+    scope, set_aside = laps.scope(removed, ["lap_id"]), warehouse.table(REMOVED_LAPS)
+    set_aside.append_new(removed, scope)
+    laps.update(laps.no_rows(), scope)
+    warehouse.announce_laps(set_aside.read())
 
 
 def compact_facts(warehouse: Warehouse, season: int) -> None:

@@ -9,8 +9,10 @@ process every row, and they give the same result.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,31 +31,43 @@ MAX_CROWDED_GROUPS = 10_000
 # The estimate counts so few keys that a group at the threshold is seen about this many times.
 _SIGHTINGS = 100
 
+# The latest estimates, by input and keys. One that has gone stale can only pick a worse plan.
+_ESTIMATES_KEPT = 64
+_estimates: deque[tuple[tuple, pa.Table]] = deque(maxlen=_ESTIMATES_KEPT)
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Tell whether all that ``rows`` reads is so small that Spark would broadcast it."""
+
+def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def _crowded_keys(keys: DataFrame, input_bytes: int) -> pa.Table:
+    """Estimate which keys are crowded, unless that was done for the same state of the same input."""
+    threshold = int(keys.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    question = keys.semanticHash(), keys.schema.json(), input_bytes, threshold
+    found = dict(_estimates.copy()).get(question)
+    if found is None:
+        fraction = min(_SIGHTINGS / threshold, 1.0)
+        sizes = keys.sample(fraction=fraction, seed=0).groupBy(*keys.columns).count()
+        crowded = sizes.where(F.col("count") > threshold * fraction)
+        found = crowded.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS).drop("count").toArrow()
+        _estimates.append((question, found))
+    return found
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of ordinary groups and those of crowded ones, None without any.
 
-    Unless the input is tiny, this runs a Spark job that estimates the groups' sizes.
+    Unless the input is small enough to broadcast, the first call for it runs a Spark job.
     """
-    if _fits_one_task(rows):
+    spark, input_bytes = rows.sparkSession, _input_bytes(rows)
+    if input_bytes <= spark._jconf.autoBroadcastJoinThreshold():
         return rows, None
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    fraction = min(_SIGHTINGS / threshold, 1.0)
-    seen = rows.select(*keys).sample(fraction=fraction, seed=0)
-    sizes = seen.groupBy(*keys).count().where(F.col("count") > threshold * fraction)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS).select(*keys)
-    found = largest.toArrow()
+    all_keys = rows.select(*keys)
+    found = _crowded_keys(all_keys, input_bytes)
     if not found.num_rows:
         return rows, None
-    groups = F.broadcast(spark.createDataFrame(found, largest.schema))
+    groups = F.broadcast(spark.createDataFrame(found, all_keys.schema))
     return (
         join_null_safe(rows, groups, keys, "left_anti"),
         join_null_safe(rows, groups, keys, "left_semi"),

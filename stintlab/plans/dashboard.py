@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlab import season_job
 from stintlab.analysis import dashboard, publishing
 from stintlab.functions.compounds import COMPOUNDS
+from stintlab.operators.keyed import add_up, matching
+from stintlab.operators.lookups import join_races
 from stintlab.plans import defaults
 from stintlab.session import scratch_folder
 from stintlab.sources.tables import Selection, Tables
@@ -43,7 +46,7 @@ def race_laps(
 ) -> DataFrame:
     """List each race's laps with driver names, in lap order."""
     tables = Tables(spark, folder, race_ids=race_ids, driver_ids=driver_ids)
-    return dashboard.race_laps(tables.lap_times, tables.drivers)
+    return dashboard.race_laps(tables.lap_times, tables.drivers).drop("driver_id")
 
 
 def stint_timeline(
@@ -117,3 +120,29 @@ def dashboard_selection(
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every dashboard dataset, and list each race's three headline cards."""
     return publishing.refresh_dashboard(spark, folder, scratch_folder(spark, "dashboard"))["cards"]
+
+
+def race_page(
+    spark: SparkSession, folder: str, race_id: int | None = None, driver_ids: Selection = ()
+) -> DataFrame:
+    """Publish all races' stints and laps, and serve one race: by default the newest with laps."""
+    output = scratch_folder(spark, "pages")
+    published = publishing.publish_race_pages(spark, folder, output)
+    if race_id is None:
+        timed = published["race_laps"].select("race_id").distinct()
+        listed = matching(published["race_list"], timed, ["race_id"])
+        (race_id,) = listed.agg(F.min_by("race_id", "list_order")).first()
+    return publishing.race_page(spark, output, race_id, driver_ids)
+
+
+def season_to_dashboard(
+    spark: SparkSession, folder: str, year: int = defaults.SEASON, event: str = defaults.EVENT_NAME
+) -> DataFrame:
+    """Take a season from the feed through a new warehouse to the dashboard, and list its cards."""
+    warehouse, output = scratch_folder(spark, "warehouse"), scratch_folder(spark, "dashboard")
+    shown = season_job.season_to_dashboard(spark, folder, warehouse, output, year, event).datasets
+    counted = [shown[f"race_{x}"].selectExpr("race_id", f"1 AS {x}") for x in ("laps", "stints")]
+    cards = shown["cards"].join(add_up(["race_id"], counted), "race_id")
+    return join_races(cards, Tables(spark, warehouse).races, "round_number", "race_name").select(
+        "round_number", "card", "race_name", "headline", "detail", "laps", "stints"
+    )

@@ -114,3 +114,17 @@ UNION ALL SELECT race_id, 'Most Aggressive Strategy', driver_name,
        'Avg stint: ' || round(avg_stint_length::DECIMAL(24,9), 1) || ' laps'
 FROM ({MOST_AGGRESSIVE})
 """
+
+RACE_PAGE = f"""
+WITH shown AS (
+    SELECT race_id FROM ({RACE_LIST}) SEMI JOIN ({RACE_LAPS}) USING (race_id)
+    ORDER BY list_order LIMIT 1
+)
+SELECT race_id, 'race_stints' AS dataset, list_order, driver_name, tire_compound, start_lap,
+       end_lap, avg_lap_time AS seconds
+FROM ({RACE_STINTS}) SEMI JOIN shown USING (race_id)
+UNION ALL
+SELECT race_id, 'race_laps', list_order, driver_name, tire_compound, lap_number, lap_number,
+       lap_time::DOUBLE
+FROM ({RACE_LAPS}) SEMI JOIN shown USING (race_id)
+"""

@@ -25,10 +25,12 @@ from stintlab.schemas import (
     TEAMS,
     TableSpec,
 )
-from stintlab.session import run_together
+from stintlab.session import run_together, scratch_folder
 from stintlab.sources.feed import read_feed
+from stintlab.sources.table import Table
 from stintlab.sources.tables import Tables
 from stintlab.sources.warehouse import Warehouse
+from stintlab.streaming.warehouse_jobs import LIVE_WEAR_LINES, LOAD_BURSTS, follow_warehouse
 
 
 def _with_is_new(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -202,3 +204,29 @@ def ingest_simple(
         "tire_compound",
         "tire_life",
     )
+
+
+def follow_warehouse_loads(
+    spark: SparkSession, folder: str, year: int = SEASON, event: str = EVENT_NAME
+) -> DataFrame:
+    """Follow an import, a season load and a reload live, and list the final wear lines."""
+    warehouse = trial_warehouse(spark, folder, *schemas.WAREHOUSE_TABLES)
+    live = scratch_folder(spark, "live")
+
+    def catch_up() -> None:
+        follow_warehouse(spark, warehouse.folder, live).awaitTermination()
+
+    catch_up()
+    full_load.ingest_season(spark, folder, warehouse.folder, year)
+    catch_up()
+    reload.reload_race(spark, folder, warehouse.folder, year, event)
+    catch_up()
+
+    lines, bursts = (Table(spark, live, spec).read() for spec in (LIVE_WEAR_LINES, LOAD_BURSTS))
+    stored = bursts.groupBy("race_id").agg(F.sum("row_count").alias("stored"))
+    fit = ("tire_compound", "n", "max_tire_life", "c0", "c1")
+    return (
+        join_races(lines, warehouse.races.read(), *RACE_KEY)
+        .join(stored, "race_id", "left")
+        .selectExpr(*RACE_KEY, *fit, "coalesce(stored, 0) AS stored_laps")
+    )

@@ -36,6 +36,11 @@ def degradation_exponential(spark: SparkSession, folder: str) -> DataFrame:
     return wear.degradation_curves(Tables(spark, folder).lap_times, "exponential")
 
 
+def wear_curve_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """List observed and fitted lap times by tire life, and the wear model that fits best."""
+    return wear.wear_curve_chart(Tables(spark, folder).lap_times)
+
+
 def fitted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Compare every lap with the time that its race's wear line predicts."""
     return wear.fitted_vs_actual(Tables(spark, folder).lap_times)

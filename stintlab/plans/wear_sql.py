@@ -51,6 +51,32 @@ FROM (SELECT race_id, tire_compound, count(*) AS n FROM centred GROUP BY ALL)
 LEFT JOIN fits USING (race_id, tire_compound)
 """
 
+WEAR_CURVE_CHART = f"""
+WITH {WEAR_LAPS}, fitted AS (
+    SELECT race_id, tire_compound, tire_life, y, l.n, l.c0 + l.c1 * tire_life AS linear_time,
+           q.c0 + (q.c1 + q.c2 * tire_life) * tire_life AS quadratic_time,
+           exp(e.c0 + e.c1 * tire_life) AS exponential_time
+    FROM wear_laps
+    JOIN ({DEGRADATION_LINEAR}) l USING (race_id, tire_compound)
+    JOIN ({DEGRADATION_QUADRATIC}) q USING (race_id, tire_compound)
+    JOIN ({DEGRADATION_EXPONENTIAL}) e USING (race_id, tire_compound)
+    WHERE is_quick
+), contest AS (
+    SELECT race_id, tire_compound,
+           if(n > 2, sum((y - linear_time) ** 2) / (n - 2), NULL) AS of_line,
+           if(n > 2, sum((y - exponential_time) ** 2) / (n - 2), NULL) AS of_growth,
+           if(n > 3, sum((y - quadratic_time) ** 2) / (n - 3), NULL) AS of_parabola,
+           least(of_line, of_growth, of_parabola) + 1e-6 AS bar
+    FROM fitted GROUP BY race_id, tire_compound, n
+)
+SELECT race_id, tire_compound, tire_life, count(*) AS laps, avg(y) AS mean_time,
+       max(linear_time) AS linear_time, max(quadratic_time) AS quadratic_time,
+       max(exponential_time) AS exponential_time,
+       CASE WHEN of_line <= bar THEN 'linear' WHEN of_growth <= bar THEN 'exponential'
+            WHEN of_parabola <= bar THEN 'quadratic' END AS best_model
+FROM fitted JOIN contest USING (race_id, tire_compound) GROUP BY ALL
+"""
+
 FITTED_VS_ACTUAL = f"""
 WITH {WEAR_LAPS}
 SELECT lap_id, race_id, driver_id, lap_number, is_quick, y AS actual,

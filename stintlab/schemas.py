@@ -36,10 +36,10 @@ SECTORS = ("sector1_time", "sector2_time", "sector3_time")
 DURATIONS = ("lap_time", *SECTORS)
 LAP_VALUES = (*DURATIONS, "position", "tire_compound", "tire_life")
 
-# Races per block. A warehouse block's laps fill a few large files. Tables that a stream rewrites
-# after every batch have smaller blocks.
-WAREHOUSE_BLOCK = 100_000
-LIVE_BLOCK = 5_000
+# Races per block, which is what an update rewrites at least. A warehouse block has about half a
+# million laps. Tables that a stream updates after every batch have blocks of a few events.
+WAREHOUSE_BLOCK = 1_000
+LIVE_BLOCK = 16
 
 
 def columns(**types: T.DataType) -> T.StructType:
@@ -57,7 +57,7 @@ class TableSpec:
         season_column: The column whose values make the first level of folders. It need not be
             declared in ``schema``: facts are filed under the season of their race.
         block_column: The number whose ranges make the second level of folders.
-        block_size: How many consecutive numbers such a range has.
+        block_size: How many consecutive numbers such a range has in a new folder of tables.
     """
 
     name: str
@@ -73,10 +73,14 @@ class TableSpec:
         fields = [*self.schema.fields, *columns(**extra).fields]
         return replace(self, name=name, schema=T.StructType(fields), serial_id=None)
 
+    def live(self) -> TableSpec:
+        """Describe the same table with the small blocks that suit a stream."""
+        return replace(self, block_size=LIVE_BLOCK)
+
 
 def event_table(name: str, key: tuple[str, ...], **types: T.DataType) -> TableSpec:
     """Describe a table that is filed by year and round number."""
-    return TableSpec(name, columns(**types), key, None, "year", "round_number", LIVE_BLOCK)
+    return TableSpec(name, columns(**types), key, None, "year", "round_number")
 
 
 def _feed(name: str, **types: T.DataType) -> TableSpec:
@@ -108,6 +112,7 @@ RAW_LAPS = _feed(
     compound=STRING,
     tire_life=DOUBLE,
 )
+RAW_DISTANCES = _feed("raw_distances", scheduled_laps=INT)
 
 DRIVER_DETAILS = TableSpec(
     "driver_details",
@@ -210,6 +215,15 @@ STINTS = _fact(
 FACTS = (QUALIFYING_RESULTS, RACE_RESULTS, LAP_TIMES, STINTS)
 WAREHOUSE_TABLES = (SEASONS, TEAMS, DRIVERS, RACES, *FACTS)
 
+# The races whose laps have changed since their stints were stored.
+OUTDATED_STINTS = replace(
+    RACES, name="outdated_stints", schema=columns(race_id=BIGINT, season_id=INT), key=("race_id",)
+)
+# An append-only list of the races whose laps were written. ``everything`` stands for all races.
+LAP_CHANGES = TableSpec(
+    "lap_changes", columns(race_id=BIGINT, season_id=INT, everything=BOOLEAN), ("race_id",)
+)
+
 ACCEPTED_LAPS = event_table(
     "accepted_laps",
     (*CAR, "lap_number"),

@@ -53,15 +53,17 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session may go without, and
-    then gets a temporary folder.
+    then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stintlab-")
+        system, path = files.resolve(spark, folder)
+        system.deleteOnExit(path)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -92,11 +94,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def publish(rows: DataFrame, folder: str, name: str, **options: Any) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder``, and return it as read back."""
     path = files.join(folder, name)
     files.require_output_folder(rows.sparkSession, path, "part-")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -106,7 +108,9 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result is columnar and has a measured size, so Spark broadcasts it
     in joins exactly when it is under the broadcast threshold.
     """
-    return publish(rows, scratch_folder(rows.sparkSession, "stage"), "rows")
+    path = files.join(scratch_folder(rows.sparkSession, "stage"), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

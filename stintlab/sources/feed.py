@@ -56,14 +56,15 @@ class Feed:
         """Narrow all four row sets to one year."""
         return Feed(lambda spec: self._read(spec).where(F.col("year") == year))
 
-    def of_events(self, events: DataFrame) -> Feed:
+    def of_events(self, events: DataFrame, span: Column | None = None) -> Feed:
         """Narrow all four row sets to the given years and round numbers.
 
-        Their range is looked up first, so that the scans can skip the files that lie outside it.
+        The scans skip the files outside ``span``, a range that is looked up if it is not given.
         """
-        low, high = events.agg(F.min("round_number"), F.max("round_number")).first()
-        in_range = F.col("round_number").between(F.lit(low), F.lit(high))
-        return Feed(lambda spec: matching(self._read(spec).where(in_range), events, EVENT))
+        if span is None:
+            low, high = events.agg(F.min("round_number"), F.max("round_number")).first()
+            span = F.col("round_number").between(F.lit(low), F.lit(high))
+        return Feed(lambda spec: matching(self._read(spec).where(span), events, EVENT))
 
     def events(self, announced: Column) -> DataFrame:
         """List, once each, the events that have a schedule row for which ``announced`` holds."""
@@ -71,11 +72,16 @@ class Feed:
 
 
 def read_feed(
-    spark: SparkSession, folder: str, file_format: str = "parquet", quarantine: Table | None = None
+    spark: SparkSession,
+    folder: str,
+    file_format: str = "parquet",
+    quarantine: Table | None = None,
+    year: int | None = None,
 ) -> Feed:
     """Open the feed whose row sets lie in ``folder`` as ``raw_<name>.<file_format>``.
 
     Text records that cannot be parsed are left out, and added to ``quarantine`` if one is given.
+    With ``year``, the rows of other years are dropped as they are read.
     """
     split_skewed_joins(spark)
     # A load reads its row sets from several threads, and a table takes one writer at a time.
@@ -84,7 +90,7 @@ def read_feed(
     @cache
     def read(spec: TableSpec) -> DataFrame:
         path = files.join(folder, f"{spec.name}.{file_format}")
-        rows, malformed = read_landed(spark, path, spec, file_format)
+        rows, malformed = read_landed(spark, path, spec, file_format, year)
         if quarantine is not None and file_format != "parquet":
             with one_writer:
                 quarantine.append_new(malformed)
@@ -113,7 +119,7 @@ def read_session(
     file_format: str = "parquet",
 ) -> Feed:
     """Open the rows of the events of ``year`` that are named ``event``, or of the whole year."""
-    feed = read_feed(spark, folder, file_format).of_year(year)
+    feed = read_feed(spark, folder, file_format, year=year)
     return feed if event is None else feed.of_events(feed.events(is_named(event)))
 
 

@@ -7,7 +7,10 @@ file is read by one task; land a large feed as many files.
 
 from __future__ import annotations
 
+import csv
+import re
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from stintlab.functions.conversions import exact_seconds
 from stintlab.functions.timing import MICROS_PER_SECOND
+from stintlab.operators.keyed import union_all
 from stintlab.schemas import DURATIONS, EVENT, MALFORMED_RECORDS, STRING, TableSpec
 from stintlab.session import stage
 from stintlab.sources.table import empty_frame
@@ -49,6 +53,8 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": False, **_TIMESTAMP_FORMAT},
 }
 _TEXT_SECONDS = DecimalType(19, 6)
+_SOURCE_FILE = "_metadata.file_path"
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
 class Landed(NamedTuple):
@@ -108,8 +114,23 @@ def without_defaults(rows: DataFrame) -> DataFrame:
 
 
 def _parse_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Match columns by the header, which all files of a folder must share."""
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    """Read the files in groups that share their first line, for which only first splits count."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    numbered = lines.select("*", _SOURCE_FILE, F.monotonically_increasing_id().alias("place"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    groups = [
+        (next(csv.reader([line])), [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(name)) for name in names])
+        for line, names in layouts
+    ]
+    groups = groups or [(declared.names, [path])]
+    return union_all([_parse_csv_layout(spark, *group, declared) for group in groups])
+
+
+def _parse_csv_layout(
+    spark: SparkSession, header: list[str], paths: list[str], declared: StructType
+) -> DataFrame:
+    """Match columns by the header that the files share."""
     fields = [
         declared[name] if name in declared.names else StructField(name, STRING)
         for name in [*header, "raw_text"]
@@ -120,18 +141,24 @@ def _parse_csv(spark: SparkSession, path: str, declared: StructType) -> DataFram
         for field in declared
         if field.name not in header
     }
-    return reader.csv(path, columnNameOfCorruptRecord="raw_text").withColumns(absent)
+    records = reader.csv(paths, columnNameOfCorruptRecord="raw_text")
+    return records.select("*", _SOURCE_FILE).withColumns(absent)
 
 
 def _parse_json(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     schema = StructType([*declared.fields, StructField("raw_text", STRING)])
-    return spark.read.schema(schema).json(path, columnNameOfCorruptRecord="raw_text")
+    records = spark.read.schema(schema).json(path, columnNameOfCorruptRecord="raw_text")
+    return records.select("*", _SOURCE_FILE)
 
 
 def read_landed(
-    spark: SparkSession, path: str, feed: TableSpec, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    feed: TableSpec,
+    file_format: str = "parquet",
+    year: int | None = None,
 ) -> Landed:
-    """Read one feed's files. No record makes the read fail.
+    """Read one feed's rows, of one ``year`` or of all. No record makes the read fail.
 
     A text record is malformed if a field cannot be parsed, or it lacks its ``seq``, ``year`` or
     ``round_number``. Text is parsed once into a staged table: that makes later scans columnar,
@@ -139,8 +166,9 @@ def read_landed(
     """
     _check_format(file_format)
     declared = file_schema(feed, file_format)
+    in_year = F.lit(True) if year is None else F.col("year") == year
     if file_format == "parquet":
-        rows = without_defaults(spark.read.schema(declared).parquet(path))
+        rows = without_defaults(spark.read.schema(declared).parquet(path)).where(in_year)
         return Landed(rows.select(*declared.names), empty_frame(spark, MALFORMED_RECORDS.schema))
 
     parse = _parse_csv if file_format == "csv" else _parse_json
@@ -149,9 +177,9 @@ def read_landed(
     parsed = parse(spark, path, declared).select(
         *declared.names,
         raw_text.alias("raw_text"),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.col("file_path").alias("source_file"),
     )
-    records = stage(without_defaults(parsed))
+    records = stage(without_defaults(parsed).where(in_year | F.col("raw_text").isNotNull()))
     micros = {
         name: (F.col(name) * MICROS_PER_SECOND).try_cast("long")
         for name in DURATIONS

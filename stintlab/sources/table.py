@@ -5,15 +5,19 @@ only the blocks it touches, with Spark's dynamic partition overwrite: the new fi
 and swapped in when the job commits, so a job that fails leaves the old rows in place. A table
 too small to split has one block, which gives it the same protection. There must be one writer,
 and it opens the table with :func:`open_for_writing`.
+
+The size of the blocks is noted beside the tables when the first of them is written, and from then
+on holds for all tables in that folder that are filed by the same column.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,19 +28,21 @@ from stintlab.session import split_skewed_joins
 
 BLOCK = "block"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+BLOCK_SIZE_SETTING = "spark.stintlab.blockSize"
 
 # Block numbers wrap around here, which bounds the folders of a season, and so the list of
 # partitions that an update collects.
 MAX_BLOCKS = 16_384
-FILES_PER_BLOCK = 8
 
 # Beyond this many partitions, listing the whole table in parallel beats asking for each folder.
 MAX_FOLDER_LOOKUPS = 64
 
+# A load writes several tables at once, and they share the note of their block size.
+_block_size_lock = threading.RLock()
+
 
-def block_of(number: Column, spec: TableSpec) -> Column:
-    """The block in which a table files a race id or round number."""
-    return F.pmod(F.floor(number / spec.block_size), MAX_BLOCKS).cast("int")
+class HalfSwappedTable(OSError):
+    """A partition is missing, because a writer is replacing it or was killed while doing so."""
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -72,6 +78,8 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = files.join(folder, spec.name)
+        self._block_size_note = files.join(folder, f"_block_size_{spec.block_column}")
+        self._highest_id_note = files.join(self.path, "_highest_id")
         self._levels = [spec.season_column, BLOCK] if spec.season_column else [BLOCK]
         self.layout_columns = [name for name in self._levels if name not in spec.schema.names]
         layout = [StructField(name, INT) for name in self.layout_columns]
@@ -85,6 +93,25 @@ class Table:
         """An empty frame with the table's columns."""
         return empty_frame(self.spark, self._schema)
 
+    def block_size(self) -> int:
+        """The size noted beside the table, or else the one that a first write would note."""
+        with _block_size_lock:
+            noted = files.read_number(self.spark, self._block_size_note)
+            if not noted and self.exists():
+                raise FileNotFoundError(f"{self._block_size_note} is missing; import the tables anew")
+        return noted or int(self.spark.conf.get(BLOCK_SIZE_SETTING, str(self.spec.block_size)))
+
+    def blocks_of(self, numbers: Sequence[int]) -> list[int]:
+        """The blocks in which the table files some race ids or round numbers."""
+        size = self.block_size()
+        return sorted({number // size % MAX_BLOCKS for number in numbers})
+
+    def partitions_of(self, numbers: Sequence[int]) -> list[str]:
+        """Find the partitions that can hold some race ids or round numbers, in any season."""
+        seasons = files.newest_first(self.spark, files.join(self.path, f"{self._levels[0]}=*"))
+        blocks = self.blocks_of(numbers)
+        return [f"{season.split('/')[-1]}/{BLOCK}={block}" for season in seasons for block in blocks]
+
     def scope(self, keys: DataFrame, on: Sequence[str]) -> Scope:
         """Locate the rows that match ``keys``, which must also have the layout's columns."""
         number = F.col(self.spec.block_column)
@@ -103,11 +130,18 @@ class Table:
         """Read the declared columns and the season column, of the rows in ``scope`` or of all."""
         if scope is None:
             return self.scan().drop(BLOCK)
-        nearby = self.scan(scope.partitions).where(scope.span).drop(BLOCK)
-        return matching(nearby, scope.keys, scope.on)
+        return matching(self.near(scope), scope.keys, scope.on)
+
+    def near(self, scope: Scope | None) -> DataFrame:
+        """Read the rows in ``scope`` and perhaps some more, which spares a join."""
+        if scope is None:
+            return self.read()
+        return self.scan(scope.partitions).where(scope.span).drop(BLOCK)
 
     def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Read whole partitions, or all of them, with all layout columns."""
+        if any(self._unswapped()):
+            raise HalfSwappedTable(f"{self.path} is incomplete until its writer has run to the end")
         if partitions is None:
             return self._read_folders([self.path])
         if len(partitions) <= MAX_FOLDER_LOOKUPS:
@@ -128,43 +162,50 @@ class Table:
         rows = footers.read.schema(self._schema).parquet(self.path)
         return rows.agg(F.max(self.spec.serial_id)).first()[0] or 0
 
+    def _last_id(self) -> int:
+        """An id that no stored one exceeds: as the last writer noted it, or else looked up."""
+        noted = files.read_number(self.spark, self._highest_id_note) if self.spec.serial_id else 0
+        return self.highest_id() if noted is None else noted
+
     def keep_identity(self, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Give rebuilt rows the serial id and ``created_at`` that their key already has.
 
         Rebuilding the same rows again then leaves the table exactly as it was.
         """
         key, serial_id = self.spec.key, self.spec.serial_id
-        stored = self.read(scope).select(*key, serial_id, "created_at")
+        stored = self.near(scope).select(*key, serial_id, "created_at")
         return rows.join(first_per_key(stored, key, serial_id), list(key), "left")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return the highest serial id before them; new ids are above it."""
-        last_id = self.highest_id()
-        self._write(self._arrange(rows, last_id), "append")
+        last_id = self._last_id()
+        self._write(rows, last_id, "append")
         return last_id
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, so that a rerun adds nothing."""
-        self.append(missing_keys(rows, self.read(), self.spec.key))
+    def append_new(self, rows: DataFrame, scope: Scope | None = None) -> None:
+        """Add the rows whose key is not stored yet, so that a rerun adds nothing.
+
+        If they all lie in ``scope``, no other part of the table is read.
+        """
+        self.append(missing_keys(rows, self.near(scope), self.spec.key))
 
     def update(self, rows: DataFrame, scope: Scope | None = None) -> None:
         """Let ``rows`` replace the rows in ``scope``, or all rows. They may derive from them."""
         if scope is None:
-            self._swap_in(self._arrange(rows, self.highest_id()), None)
+            self._swap_in(rows, None)
         elif scope.partitions:
             others = missing_keys(self.scan(scope.partitions), scope.keys, scope.on)
-            arranged = self._arrange(union_all([others, rows]), self.highest_id())
-            self._swap_in(arranged, scope.partitions)
+            self._swap_in(union_all([others, rows]), scope.partitions)
 
     def compact(self, partitions: Sequence[str]) -> None:
         """Rewrite some partitions with the same rows in as few files as suit their size."""
         if self.exists():
-            self._swap_in(self._arrange(self.scan(partitions), 0), partitions)
+            self._swap_in(self.scan(partitions), partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Drop the table and write it anew. The rows must not derive from the table itself."""
         files.require_output_folder(self.spark, self.path, f"{self._levels[0]}=")
-        self._write(self._arrange(rows, 0), "overwrite")
+        self._write(rows, 0, "overwrite")
 
     def recreate(self) -> None:
         """Drop the table and leave an empty file from which any reader can learn its columns."""
@@ -177,13 +218,19 @@ class Table:
         Spark drops a partition's old folder before it renames the staged one. By then it has
         marked the staged files as complete, so they can safely take the vacant place.
         """
+        for staged, place in self._unswapped():
+            files.move_if_vacant(self.spark, staged, place)
+
+    def _unswapped(self) -> Iterator[tuple[str, str]]:
+        """Find the completely staged partitions whose place is vacant, and give both paths."""
         markers = files.join(self.path, ".spark-staging-*", "_SUCCESS")
         for marker in files.newest_first(self.spark, markers):
             staging = marker.removesuffix("_SUCCESS")
             pattern = files.join(staging, *[f"{level}=*" for level in self._levels])
             for staged in files.newest_first(self.spark, pattern):
                 place = files.join(self.path, staged.removeprefix(staging))
-                files.move_if_vacant(self.spark, staged, place)
+                if not files.exists(self.spark, place):
+                    yield staged, place
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
@@ -193,8 +240,11 @@ class Table:
         return reader.parquet(*present).selectExpr(*self._schema.names)
 
     def _block(self) -> Column:
-        column = self.spec.block_column
-        return block_of(F.col(column), self.spec) if column else F.lit(0)
+        if not self.spec.block_column:
+            return F.lit(0)
+        number, size = self.spec.block_column, self.block_size()
+        rounded_down = f"{number} div {size} - int({number} % {size} < 0)"
+        return F.expr(f"int(pmod({rounded_down}, {MAX_BLOCKS}))")
 
     def _partition(self, values: Sequence[int | None]) -> str:
         return "/".join(
@@ -206,9 +256,9 @@ class Table:
         nothing = self.no_rows().drop(*self._levels)
         nothing.write.mode("overwrite").parquet(files.join(self.path, partition))
 
-    def _swap_in(self, arranged: DataFrame, partitions: Sequence[str] | None) -> None:
+    def _swap_in(self, rows: DataFrame, partitions: Sequence[str] | None) -> None:
         old_files = set(self.scan(partitions).inputFiles())
-        self._write(arranged, "overwrite", "dynamic")
+        self._write(rows, self._last_id(), "overwrite", "dynamic")
 
         # Spark leaves a partition alone when the new rows have nothing for it.
         outdated = old_files.intersection(self.scan(partitions).inputFiles()) if old_files else ()
@@ -229,10 +279,9 @@ class Table:
             ]
         )
         # Rebalancing merges the files that would be small, and splits any that would be large.
-        file = F.pmod(F.xxhash64(self.spec.block_column or self.spec.key[0]), FILES_PER_BLOCK)
-        gathered = typed.withColumn("_file", file).hint("rebalance", *self._levels, "_file")
+        gathered = typed.hint("rebalance", *self._levels)
         order = dict.fromkeys([*self._levels, *self.spec.key])
-        arranged = gathered.drop("_file").sortWithinPartitions(*order)
+        arranged = gathered.sortWithinPartitions(*order)
         serial_id = self.spec.serial_id
         if not serial_id:
             return arranged
@@ -243,7 +292,24 @@ class Table:
             {serial_id: F.expr(f"coalesce({serial_id}, {fresh})"), "created_at": F.expr(stamp)}
         )
 
-    def _write(self, arranged: DataFrame, mode: str, extent: str = "static") -> None:
+    def _write(self, rows: DataFrame, last_id: int, mode: str, extent: str = "static") -> None:
+        """Write rows with new ids above ``last_id``, and keep the table's two notes true."""
+        with _block_size_lock:
+            if self.spec.block_column and not files.read_number(self.spark, self._block_size_note):
+                files.write_number(self.spark, self._block_size_note, self.block_size())
+        arranged = self._arrange(rows, last_id)
+        if not self.spec.serial_id:
+            self._save(arranged, mode, extent)
+            return
+        # The note is void during the write, so after a kill the next writer asks the footers.
+        if self.exists():
+            files.write_number(self.spark, self._highest_id_note, None)
+        written = Observation()
+        self._save(arranged.observe(written, F.max(self.spec.serial_id).alias("id")), mode, extent)
+        highest = max(last_id, written.get.get("id") or 0)
+        files.write_number(self.spark, self._highest_id_note, highest)
+
+    def _save(self, arranged: DataFrame, mode: str, extent: str) -> None:
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", extent)
         # Jobs with the same attempt id share a temporary folder, and a job commits all finished
         # tasks that it finds there, including those of an earlier job that was killed.

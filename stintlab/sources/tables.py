@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab import files, schemas
-from stintlab.operators.keyed import first_per_key, matching
+from stintlab.operators.keyed import first_per_key, matching, missing_keys, union_all
 from stintlab.operators.laps import HAS_DRIVE, unique_laps
 from stintlab.operators.stints import build_stints
 from stintlab.schemas import TableSpec
-from stintlab.sources.table import BLOCK, Table, block_of
+from stintlab.sources.table import BLOCK, Table
 
 # Ids to keep: a list, which keeps everything when empty, or a frame that has the id column.
 Selection = Sequence[Any] | DataFrame
@@ -31,8 +31,9 @@ class Tables:
     """The tables in ``folder``, read with their declared schemas.
 
     The folder is either a warehouse or holds one ``<table>.parquet`` per table, as a database
-    export does. ``seasons`` and ``stints`` are derived where they are not stored. A table's files
-    are listed when it is first used, so all that is computed from one instance sees one state.
+    export does. ``seasons`` and ``stints`` are derived where they are not stored, and so are the
+    stints of races whose laps have changed since. A table's files are listed when it is first
+    used, so all that is computed from one instance sees one state.
 
     ``season``, ``race_ids`` and ``driver_ids`` narrow the fact tables before anything is computed
     from them. In a warehouse, the first two also skip whole folders.
@@ -70,7 +71,7 @@ class Tables:
             return self.seasons
         if spec == schemas.STINTS:
             return self.stints
-        return self._stored(spec)
+        return self.stored(spec)
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a statement in which the eight warehouse tables can be named.
@@ -79,14 +80,11 @@ class Tables:
         tables remain registered as temporary views of the session.
         """
         for spec in schemas.WAREHOUSE_TABLES:
-            if self.holds(spec):
-                view = self._stored(spec)
-            elif spec == schemas.SEASONS and self.holds(schemas.RACES):
-                view = self.seasons
-            elif spec == schemas.STINTS and self.holds(schemas.LAP_TIMES):
+            if spec == schemas.STINTS and self.holds(schemas.LAP_TIMES):
                 # An aggregation needs no look at the data, so an unused view costs nothing.
-                laps = first_per_key(self.lap_times.where(HAS_DRIVE), schemas.LAP, "lap_id")
-                view = build_stints(laps).drop("started_by")
+                view = self._stints(lambda laps: first_per_key(laps, schemas.LAP, "lap_id"))
+            elif self.holds(spec) or (spec == schemas.SEASONS and self.holds(schemas.RACES)):
+                view = self.read(spec)
             else:
                 continue
             view.createOrReplaceTempView(spec.name)
@@ -96,7 +94,7 @@ class Tables:
     def seasons(self) -> DataFrame:
         """One row per year."""
         if self.holds(schemas.SEASONS):
-            return self._stored(schemas.SEASONS)
+            return self.stored(schemas.SEASONS)
         years = self.races.selectExpr("season_id", "season_id AS year").distinct()
         return years.selectExpr(
             "*", "string(NULL) AS champion_driver_id", "localtimestamp() AS created_at"
@@ -105,49 +103,64 @@ class Tables:
     @cached_property
     def teams(self) -> DataFrame:
         """One row per team."""
-        return self._stored(schemas.TEAMS)
+        return self.stored(schemas.TEAMS)
 
     @cached_property
     def drivers(self) -> DataFrame:
         """One row per driver, with their current team."""
-        return self._stored(schemas.DRIVERS)
+        return self.stored(schemas.DRIVERS)
 
     @cached_property
     def races(self) -> DataFrame:
         """One row per season and round number."""
-        return self._stored(schemas.RACES)
+        return self.stored(schemas.RACES)
 
     @cached_property
     def circuits(self) -> DataFrame:
         """The lookup of track attributes."""
-        return self._stored(schemas.CIRCUITS)
+        return self.stored(schemas.CIRCUITS)
 
     @cached_property
     def driver_details(self) -> DataFrame:
         """The lookup of biographical corrections."""
-        return self._stored(schemas.DRIVER_DETAILS)
+        return self.stored(schemas.DRIVER_DETAILS)
 
     @cached_property
     def qualifying_results(self) -> DataFrame:
         """Qualifying rows as stored, repeats included."""
-        return self._stored(schemas.QUALIFYING_RESULTS)
+        return self.stored(schemas.QUALIFYING_RESULTS)
 
     @cached_property
     def race_results(self) -> DataFrame:
         """Result rows as stored, repeats included."""
-        return self._stored(schemas.RACE_RESULTS)
+        return self.stored(schemas.RACE_RESULTS)
 
     @cached_property
     def lap_times(self) -> DataFrame:
         """Lap rows as stored, repeats included."""
-        return self._stored(schemas.LAP_TIMES)
+        return self.stored(schemas.LAP_TIMES)
 
     @cached_property
     def stints(self) -> DataFrame:
         """One row per run of a driver's laps on one compound."""
-        if self.holds(schemas.STINTS):
-            return self._stored(schemas.STINTS)
-        return build_stints(unique_laps(self.lap_times)).drop("started_by")
+        return self._stints(unique_laps)
+
+    def _stints(self, without_repeats: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def derived(laps: DataFrame) -> DataFrame:
+            return build_stints(without_repeats(laps.where(HAS_DRIVE))).drop("started_by")
+
+        if not self.holds(schemas.STINTS):
+            return derived(self.lap_times)
+        stored = self.stored(schemas.STINTS)
+        marks = Table(self.spark, self.folder, schemas.OUTDATED_STINTS)
+        if not marks.exists():
+            return stored
+        outdated = marks.scope(self._of_races(marks.scan()), ["race_id"])
+        if not outdated.partitions:
+            return stored
+        laps = Table(self.spark, self.folder, schemas.LAP_TIMES).read(outdated)
+        fresh = derived(select_ids(laps, "driver_id", self._driver_ids))
+        return union_all([missing_keys(stored, outdated.keys, ["race_id"]), fresh])
 
     def _export_path(self, spec: TableSpec) -> str:
         return files.join(self.folder, f"{spec.name}.parquet")
@@ -156,27 +169,24 @@ class Tables:
         """A table that a warehouse has yet to write is empty; in any other folder it must exist."""
         table, races = (Table(self.spark, self.folder, each) for each in (spec, schemas.RACES))
         if table.exists() or (races.exists() and not self.holds(spec)):
-            return table.scan()
+            listed = spec in schemas.FACTS and isinstance(self._race_ids, Sequence) and self._race_ids
+            return table.scan(table.partitions_of(self._race_ids) if listed else None)
         return self.spark.read.schema(spec.schema).parquet(self._export_path(spec))
 
-    def _stored(self, spec: TableSpec) -> DataFrame:
+    def stored(self, spec: TableSpec) -> DataFrame:
+        """Read a table just as it is stored, deriving nothing."""
         if spec.name not in self._scans:
             self._scans.setdefault(spec.name, self._scan(spec))
         rows = self._scans[spec.name]
         if spec in schemas.FACTS:
-            rows = self._narrow(rows, spec)
+            rows = select_ids(self._of_races(rows), "driver_id", self._driver_ids)
         return rows.selectExpr(*spec.schema.names)
 
-    def _narrow(self, facts: DataFrame, spec: TableSpec) -> DataFrame:
-        partitioned = BLOCK in facts.columns
+    def _of_races(self, facts: DataFrame) -> DataFrame:
         if self._season is not None:
             in_season = F.col("season_id") == self._season
-            if partitioned:
+            if BLOCK in facts.columns:
                 facts = facts.where(in_season)
             else:
                 facts = matching(facts, self.races.where(in_season), ["race_id"])
-        if partitioned and not isinstance(self._race_ids, DataFrame):
-            blocks = [block_of(F.lit(race_id), spec) for race_id in self._race_ids]
-            facts = select_ids(facts, BLOCK, blocks)
-        facts = select_ids(facts, "race_id", self._race_ids)
-        return select_ids(facts, "driver_id", self._driver_ids)
+        return select_ids(facts, "race_id", self._race_ids)

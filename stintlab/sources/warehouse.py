@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from stintlab import files, schemas
 from stintlab.operators.keyed import union_all
-from stintlab.schemas import TableSpec
+from stintlab.schemas import EVENT, TableSpec
 from stintlab.session import run_together
-from stintlab.sources.table import NULL_FOLDER, Table, open_for_writing
+from stintlab.sources.table import NULL_FOLDER, Scope, Table, open_for_writing
 from stintlab.sources.tables import Tables
 
 
@@ -30,11 +30,31 @@ class Warehouse:
         self.race_results = self.table(schemas.RACE_RESULTS)
         self.lap_times = self.table(schemas.LAP_TIMES)
         self.stints = self.table(schemas.STINTS)
+        self.outdated_stints = self.table(schemas.OUTDATED_STINTS)
+        self._events: Scope | None = None
 
     def table(self, spec: TableSpec) -> Table:
         """Open any table in the warehouse folder, such as a quarantine."""
         return open_for_writing(self.spark, self.folder, spec)
 
+    def begin_load(self, events: DataFrame) -> Scope:
+        """Locate the events that are about to be loaded; only their quarantines will be read."""
+        self._events = Table(self.spark, self.folder, schemas.REJECTED_LAPS).scope(events, EVENT)
+        return self._events
+
+    def set_aside(self, quarantine: TableSpec, feed_rows: DataFrame) -> None:
+        """Add feed rows to a quarantine, unless they are there already."""
+        self.table(quarantine).append_new(feed_rows, self._events)
+
+    def announce_laps(self, races: DataFrame | None = None) -> None:
+        """Tell followers that the laps of some races, or of all, have been written."""
+        if races is None:
+            blank = ["bigint(NULL) AS race_id", "int(NULL) AS season_id", "true AS everything"]
+            changes = self.spark.range(1, numPartitions=1).selectExpr(*blank)
+        else:
+            changes = races.selectExpr("race_id", "season_id", "false AS everything").distinct()
+        changes.write.mode("append").parquet(files.join(self.folder, schemas.LAP_CHANGES.name))
+
     def used_race_ids(self) -> DataFrame:
         """List the ``race_id`` of every race, and of every fact whose race is missing.
 
@@ -77,10 +97,11 @@ class Warehouse:
 def create_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Drop the eight tables where they exist, and write them empty with their declared types.
 
-    Nothing else in the folder is touched.
+    Quarantines and anything foreign in the folder are not touched.
     """
     warehouse = Warehouse(spark, folder)
     run_together(spark, *[warehouse.table(spec).recreate for spec in schemas.WAREHOUSE_TABLES])
+    warehouse.announce_laps()
     return warehouse
 
 
@@ -104,6 +125,8 @@ def import_warehouse(
         if spec in schemas.FACTS:
             rows = with_season(rows, source)
         warehouse.table(spec).overwrite(rows)
+        if spec == schemas.LAP_TIMES:
+            warehouse.announce_laps()
 
     run_together(spark, *[partial(copy, spec) for spec in specs])
     return warehouse

@@ -20,7 +20,6 @@ from stintlab.operators.stints import build_stints
 from stintlab.schemas import (
     ACCEPTED_LAPS,
     BIGINT,
-    BOOLEAN,
     CAR,
     DOUBLE,
     EVENT,
@@ -48,7 +47,7 @@ LIVE_STINTS = event_table(
     tire_compound=STRING,
     stint_length=INT,
     avg_lap_time=DOUBLE,
-)
+).live()
 TIMING_BOARD = event_table(
     "timing_board",
     CAR,
@@ -60,16 +59,19 @@ TIMING_BOARD = event_table(
     tire_compound=STRING,
     position=INT,
     revision=BIGINT,
-)
+).live()
 _RESULT = event_table("result", CAR, **_CAR, final_position=INT, points=POINTS, status=STRING)
-LIVE_RESULTS = _RESULT.extended("live_results", deliveries=BIGINT)
+LIVE_RESULTS = _RESULT.extended("live_results", deliveries=BIGINT).live()
 STRATEGY_ADVICE = event_table(
     "strategy_advice",
     (*CAR, "revision"),
     **_CAR,
     revision=BIGINT,
+    status=STRING,
     last_lap=INT,
+    laps_behind=INT,
     race_laps=INT,
+    distance_source=STRING,
     conditions=STRING,
     tire_compound=STRING,
     tire_life=INT,
@@ -77,8 +79,8 @@ STRATEGY_ADVICE = event_table(
     stops=INT,
     plan=STRING,
     remaining_time=DOUBLE,
-    is_current=BOOLEAN,
-)
+).live()
+ADVICE_HISTORY = STRATEGY_ADVICE.extended("advice_history")
 
 
 def start_lap_ingest(
@@ -90,8 +92,8 @@ def start_lap_ingest(
     start. A lap whose earlier delivery arrives late is replaced by it and moves to the quarantine.
     """
     spark = laps.sparkSession
-    accepted = open_for_writing(spark, folder, ACCEPTED_LAPS)
-    quarantine = open_for_writing(spark, folder, schemas.REJECTED_LAPS)
+    accepted = open_for_writing(spark, folder, ACCEPTED_LAPS.live())
+    quarantine = open_for_writing(spark, folder, schemas.REJECTED_LAPS.live())
     events, drivers = rules.known_parents(feed, stored)
 
     def refresh(touched: Touched) -> None:
@@ -180,24 +182,29 @@ def start_results(
 
 
 def start_strategy_advice(
-    laps: DataFrame, folder: str, schedule: DataFrame, stored: Tables, interval: str | None = None
+    laps: DataFrame,
+    folder: str,
+    schedule: DataFrame,
+    stored: Tables,
+    distances: DataFrame | None = None,
+    settings: advice.AdviceSettings = advice.AdviceSettings(),
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Recalculate the pit advice for every race that a batch touches, into ``strategy_advice``.
+    """Recalculate the pit advice for every race that a batch touches.
 
-    Each recalculation is kept as a ``revision``, so that earlier calls can be looked up.
-    ``is_current`` marks the advice that stands; a car that finished or retired has none.
+    ``strategy_advice`` holds the row that stands for each car, and each ``revision`` is appended
+    to ``advice_history``. ``distances`` are announcements with the columns of ``raw_distances``.
     """
-    table = open_for_writing(laps.sparkSession, folder, STRATEGY_ADVICE)
-    circuits = stage(advice.event_circuits(schedule))
+    current = open_for_writing(laps.sparkSession, folder, STRATEGY_ADVICE)
+    revisions = open_for_writing(laps.sparkSession, folder, ADVICE_HISTORY)
+    events = stage(advice.event_facts(schedule, distances))
     history = advice.learn_history(stored.lap_times, stored.races)
 
     def refresh(touched: Touched) -> None:
-        earlier = table.read(touched.scope).where(F.col("revision") < touched.batch_id)
-        is_current = F.col("revision") == touched.batch_id
         with cached(advice.laps_so_far(touched.rows)) as laps_so_far:
-            latest = touched.revised(advice.advise(laps_so_far, circuits, history))
-            revisions = union_all([earlier, latest])
-            table.update(revisions.withColumn("is_current", is_current), touched.scope)
+            latest = advice.advise(laps_so_far, events, history, settings)
+            current.update(touched.revised(latest), touched.scope)
+        revisions.append_new(current.read(touched.scope), touched.scope)
 
     return start_refreshing(
         laps, folder, STRATEGY_ADVICE.name, schemas.RAW_LAPS, EVENT, refresh, interval=interval

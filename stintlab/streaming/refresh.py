@@ -3,8 +3,8 @@
 Timing data is corrected days later, and a late lap can split a stint or displace an earlier lap,
 so no watermark is safe and operator state would grow for ever. Each job therefore keeps what it
 has received in a Parquet log beside its output. A batch recomputes only the cars or races it
-mentions, with the same functions as the batch jobs, and rewrites only their blocks. The output
-depends on what has arrived, not on the order or the batches in which it came.
+mentions, with the same functions as the batch jobs, and rewrites only their blocks of a few events.
+The output depends on what has arrived, not on the order or the batches in which it came.
 """
 
 from __future__ import annotations
@@ -75,13 +75,15 @@ def start_refreshing(
             works off what has arrived and ends.
     """
     spark = stream.sparkSession
-    log = open_for_writing(spark, folder, received.extended(f"{name}_received", batch_id=BIGINT))
+    logged = received.extended(f"{name}_received", batch_id=BIGINT).live()
+    log = open_for_writing(spark, folder, logged)
     resuming = log.exists()
 
     def remember(arrived: DataFrame, scope: Scope, batch_id: int) -> None:
         # Only the first batch after a restart can be in the log already. Rewriting, unlike
         # appending, replaces whatever its interrupted attempt left there.
-        if resuming or batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        replayed = resuming and not log.near(scope).where(F.col("batch_id") >= batch_id).isEmpty()
+        if replayed or batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             earlier = log.read(scope).where(F.col("batch_id") < batch_id)
             log.update(earlier.unionByName(arrived), scope)
         else:
@@ -98,6 +100,17 @@ def start_refreshing(
                 refresh(Touched(log.read(scope).drop("batch_id"), scope, batch_id))
         resuming = False
 
+    return start_batches(stream, folder, name, handle, interval)
+
+
+def start_batches(
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Start calling ``handle`` for each batch; see :func:`start_refreshing` for the arguments."""
     writer = stream.writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", files.join(folder, f"{name}_progress"))
     if interval:

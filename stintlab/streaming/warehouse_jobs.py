@@ -1,38 +1,45 @@
 """Streaming jobs over laps as they are stored.
 
 Each ``start_*`` function takes a stream with the columns of ``lap_times``, keeps its table in
-``folder``, and returns the running query.
+``folder``, and returns the running query. :func:`follow_warehouse` keeps the same tables from a
+warehouse that loads write to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
+from stintlab import files
 from stintlab.analysis.wear import WEAR_GROUP, fit_lines
 from stintlab.functions.timing import DEFAULT_FUEL, FuelModel
 from stintlab.schemas import (
     BIGINT,
     DOUBLE,
     INT,
-    LIVE_BLOCK,
+    LAP_CHANGES,
+    LAP_TIMES,
     SECONDS,
     STRING,
     TIMESTAMP,
     TableSpec,
     columns,
 )
-from stintlab.sources.table import open_for_writing
-from stintlab.streaming.refresh import Touched, start_refreshing
+from stintlab.session import cached, run_together
+from stintlab.sources.table import Scope, Table, open_for_writing
+from stintlab.streaming.refresh import Touched, file_stream, start_batches, start_refreshing
 
 BURST_GAP_MINUTES = 30
 
 
 def _race_table(name: str, key: tuple[str, ...], **types: DataType) -> TableSpec:
     schema = columns(race_id=BIGINT, **types)
-    return TableSpec(name, schema, key, block_column="race_id", block_size=LIVE_BLOCK)
+    return TableSpec(name, schema, key, block_column="race_id").live()
 
 
 LIVE_WEAR_LINES = _race_table(
@@ -135,3 +142,40 @@ def start_load_monitor(
         digest=lambda batch: load_spans(batch, gap_minutes),
         interval=interval,
     )
+
+
+def follow_warehouse(
+    spark: SparkSession,
+    warehouse_folder: str,
+    folder: str,
+    outputs: Sequence[TableSpec] = (LIVE_WEAR_LINES, LOAD_BURSTS),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep ``live_wear_lines`` and ``load_bursts``, or one of them, true to a warehouse's laps.
+
+    The lap files are no stream, since a reload rewrites rows and removes others. What is followed
+    is the list of changed races that every writer appends to. A batch recomputes those races from
+    the laps as they now are, so repeating it does no harm.
+    """
+    laps = Table(spark, warehouse_folder, LAP_TIMES)
+    recipes = {
+        LIVE_WEAR_LINES.name: fit_lines,
+        LOAD_BURSTS.name: lambda rows: load_bursts(load_spans(rows)),
+    }
+    tables = [open_for_writing(spark, folder, spec) for spec in outputs]
+
+    def publish(table: Table, rows: DataFrame, scope: Scope | None, batch_id: int) -> None:
+        table.update(recipes[table.spec.name](rows).withColumn("revision", F.lit(batch_id)), scope)
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        with cached(changes):
+            if changes.where("everything").isEmpty():
+                rows = laps.read(laps.scope(changes, ["race_id"]))
+                scope = tables[0].scope(changes, ["race_id"])
+            else:
+                rows, scope = laps.read(), None
+            run_together(spark, *[partial(publish, t, rows, scope, batch_id) for t in tables])
+
+    changes = file_stream(spark, files.join(warehouse_folder, LAP_CHANGES.name), LAP_CHANGES)
+    name = "_".join(["following", *[spec.name for spec in outputs]])
+    return start_batches(changes, folder, name, handle, interval)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # DuckDB's names for Spark's types, where they differ by more than case.
 _DUCKDB_TYPES = {
@@ -77,3 +78,15 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str, ordered: bool =
     found = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
     assert found == columns, f"{found} != {columns}"
     assert_same_rows(rows_of(frame), expected, ordered)
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Count the Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

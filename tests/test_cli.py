@@ -53,8 +53,9 @@ def test_a_rerun_replaces_the_reports_even_with_an_empty_one(sample, tmp_path):
 
 def test_a_refresh_publishes_every_dataset_and_its_time(sample, tmp_path):
     cli.main(["refresh-dashboard", sample, str(tmp_path)])
-    datasets = "race_list driver_list race_stints race_laps stint_timeline lap_time_trace"
-    assert visible(tmp_path) == {*datasets.split(), "compound_usage", "cards", "last_refresh"}
+    by_race = "race_stints race_laps stint_timeline lap_time_trace compound_usage cards".split()
+    lists = ["race_list", "driver_list", *(f"{name}_files" for name in by_race)]
+    assert visible(tmp_path) == {*by_race, *lists, "last_refresh"}
     (minute,) = pd.read_parquet(tmp_path / "last_refresh").minute
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d", minute)
 

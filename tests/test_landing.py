@@ -130,3 +130,15 @@ def test_an_export_is_one_ordered_standard_file_that_a_rerun_replaces(spark, tmp
 
     write_csv_file(report.where("place < 0"), path)
     assert (tmp_path / "report.csv").read_text() == "text,place\n"
+
+
+def test_csv_files_of_several_layouts_and_years_can_share_a_folder(spark, tmp_path):
+    full = "seq,year,round_number,driver_code,team_name,full_name,driver_number"
+    (tmp_path / "full [1].csv").write_text(f"{full}\n1,2023,1,AAA,Heron,Ann,5\n2,2022,1,OLD,,,\n")
+    (tmp_path / "bare.csv").write_text("driver_code,seq,year,round_number\nBBB,3,2023,1\nC,x,y,z\n")
+    found, malformed = read_landed(spark, str(tmp_path), RAW_ENTRANTS, "csv", year=2023)
+    assert_same_rows(
+        rows_of(found, "driver_code", "team_name", "driver_number"),
+        [("AAA", "Heron", "5"), ("BBB", "Unknown", "0")],
+    )
+    assert rows_of(malformed, "raw_text") == [("C,x,y,z",)]

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import shutil
 from functools import partial
+from pathlib import Path
 
 import pytest
 
-from stintlab import files, schemas
-from stintlab.ingest import full_load, reload, steps, upkeep
+from stintlab import cli, files, schemas
+from stintlab.analysis.wear import fit_lines
+from stintlab.ingest import audits, full_load, reload, steps, upkeep
+from stintlab.plans.catalog import named_queries
 from stintlab.session import run_together
 from stintlab.sources.landing import as_landed, write_landed
 from stintlab.sources.table import Table
 from stintlab.sources.tables import Tables
 from stintlab.sources.warehouse import Warehouse, import_warehouse
+from stintlab.streaming.warehouse_jobs import LIVE_WEAR_LINES, LOAD_BURSTS
 from tests.building import drive, frame, rows, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -33,6 +37,11 @@ class Interrupted(Exception):
     """Stands for whatever ends a job early."""
 
 
+def stop_after_laps(part: str) -> None:
+    if part == "laps":
+        raise Interrupted
+
+
 @pytest.fixture(scope="module")
 def source(tmp_path_factory) -> str:
     """A half-loaded first event, a new second one, and a third and fourth that cannot load."""
@@ -195,10 +204,6 @@ def test_a_second_run_changes_nothing_at_all(spark, source, loaded):
 def test_a_backfill_stopped_before_its_stints_ends_like_an_unbroken_one(
     spark, source, fresh_copy, loaded
 ):
-    def stop_after_laps(part: str) -> None:
-        if part == "laps":
-            raise Interrupted
-
     warehouse = fresh_copy()
     with pytest.raises(Interrupted):
         full_load.ingest_backfill(spark, source, warehouse.folder, progress=stop_after_laps)
@@ -302,3 +307,85 @@ def test_a_repair_that_stops_midway_loses_and_doubles_no_lap(fresh_copy, monkeyp
     assert_same_rows(
         rows_of(removed, "lap_id", "kept_lap_id", "conflicting"), [(4, 2, False), (5, 3, True)]
     )
+
+
+STINT_READERS = (
+    "race_stints fastest_stint shortest_stints tire_strategies stint_length_summary stint_timeline "
+    "longest_stint most_aggressive compound_usage dashboard_selection dashboard_refresh "
+    "run_strategy_reports export_csv"
+).split()
+
+
+@pytest.mark.parametrize("change", ["reload", "stopped load"])
+def test_stint_queries_follow_the_laps_whatever_is_stored(spark, source, fresh_copy, tmp_path, change):
+    folder = fresh_copy().folder
+    if change == "reload":
+        reload.reload_race(spark, source, folder, 2023, "port avelune")
+    else:
+        with pytest.raises(Interrupted):
+            full_load.ingest_backfill(spark, source, folder, progress=stop_after_laps)
+    laps_only = str(tmp_path / "copy")
+    shutil.copytree(folder, laps_only, ignore=shutil.ignore_patterns("*stints"))
+
+    def compare(name: str) -> None:
+        everyone = {"race_ids": (), "driver_ids": ()} if name == "dashboard_selection" else {}
+        query = partial(named_queries()[name], spark, **everyone)
+        assert_same_rows(rows_of(query(folder)), rows_of(query(laps_only)))
+
+    run_together(spark, *[partial(compare, name) for name in STINT_READERS])
+    lengths = Tables(spark, folder).sql("SELECT stint_length FROM stints WHERE race_id = 7")
+    assert rows_of(lengths) == [(2,)]
+    assert ("stints", "missing", 7, 1) in rows_of(audits.audit_stints_races(Tables(spark, folder)))
+
+
+def test_a_load_leaves_other_years_and_blocks_unread(spark, source, fresh_copy):
+    folder = fresh_copy().folder
+    elsewhere = ["lap_times/season_id=2023/block=1", "stints/season_id=2023/block=1"]
+    elsewhere += [f"{spec.name}/year=2022/block=0" for spec in QUARANTINES[:4]]
+    spoiled = [Path(folder, place, "part-0.parquet") for place in elsewhere]
+    files.write_number(spark, f"{folder}/_block_size_round_number", schemas.WAREHOUSE_BLOCK)
+    for file in spoiled:
+        file.parent.mkdir(parents=True)
+        # Deliberately corrupted for the test: reading this file would fail.
+        file.write_text("not parquet")
+    report = full_load.ingest_race(spark, source, folder, 2023, "harbour cup")
+    assert rows_of(report, "laps_added", "laps_rejected") == [(1, 2)]
+    assert all(file.exists() for file in spoiled)
+
+
+def test_the_live_tables_follow_a_load_and_a_reload(spark, source, fresh_copy, tmp_path):
+    warehouse, live = fresh_copy(), str(tmp_path)
+
+    def revisions() -> dict[int, int]:
+        for job in ("wear", "monitor"):
+            cli.main(["stream", job, source, warehouse.folder, live])
+        lines, bursts = (Table(spark, live, spec).read() for spec in (LIVE_WEAR_LINES, LOAD_BURSTS))
+        laps = warehouse.lap_times.read()
+        fitted = lines.drop("revision")
+        assert_same_rows(rows_of(fitted), rows_of(fit_lines(laps), *fitted.columns))
+        stamped = laps.where("created_at IS NOT NULL").groupBy("race_id").count()
+        assert_same_rows(rows_of(bursts, "race_id", "row_count"), rows_of(stamped))
+        return dict(rows_of(lines, "race_id", "revision"))
+
+    extra = frame(spark, schemas.LAP_TIMES, drive(7, "ZZZ", (90, 2, "WET", 1))).drop("lap_id")
+    warehouse.lap_times.append(extra.selectExpr("*", "2023 AS season_id"))
+    assert revisions() == {7: 0, 8: 0, 12: 0}
+    full_load.ingest_season(spark, source, warehouse.folder, 2023)
+    assert revisions() == {7: 1, 8: 0, 12: 0, 13: 1}
+    reload.reload_race(spark, source, warehouse.folder, 2023, "port avelune")
+    assert revisions() == {7: 2, 8: 0, 12: 0, 13: 1}
+
+
+def test_a_season_goes_from_the_feed_to_the_cards(spark, source):
+    cards = named_queries()["season_to_dashboard"](spark, source)
+    assert_same_rows(
+        rows_of(cards),
+        [
+            (1, "Fastest Stint", "Harbour Cup", "Respelled - SOFT", "Avg Lap: 80.50s", 2, 1),
+            (1, "Longest Stint", "Harbour Cup", "Respelled - SOFT", "2 laps", 2, 1),
+            (1, "Most Aggressive Strategy", "Harbour Cup", "Respelled", "Avg stint: 2.0 laps", 2, 1),
+            (2, "Fastest Stint", "Dune Cup", "Bo B. - INTERMEDIATE", "Avg Lap: 84.00s", 1, 1),
+            (2, "Longest Stint", "Dune Cup", "Bo B. - INTERMEDIATE", "1 laps", 1, 1),
+            (2, "Most Aggressive Strategy", "Dune Cup", "Bo B.", "Avg stint: 1.0 laps", 1, 1),
+        ],
+    )

@@ -12,7 +12,7 @@ from stintlab.analysis.pit_search import (
     Plan,
     WearLine,
     best_compromises,
-    fastest_finish,
+    fastest_finishes,
     fastest_plan,
 )
 from stintlab.schemas import LAP_TIMES
@@ -95,7 +95,8 @@ def test_finishing_on_used_tires_equals_trying_every_plan(seed):
         + min(every_plan(lines, laps - stay, pit_loss)).total_time
         for stay in range(min(laps, max(fitted.max_tire_life - age, 0)) + 1)
     ]
-    plan = fastest_finish(lines, laps, pit_loss, fitted.tire_compound, age)
+    cars = [(laps + extra, fitted.tire_compound, age) for extra in (3, 0)]
+    _, plan = fastest_finishes(lines, pit_loss, cars)
     assert plan.total_time == pytest.approx(min(options))
     assert sum(length for _, length in plan.stints) == laps
 
@@ -120,6 +121,8 @@ def lap_times(spark):
         *laps_on_lines(1, "AAA", (soft, 4), (hard, 3)),
         *laps_on_lines(1, "BBB", (hard, 7)),
         *laps_on_lines(1, "OUT", (soft, 2)),
+        *laps_on_lines(1, "ODD", (hard, 6), (WearLine("MEDIUM", 80.0, 0.0, 1), 1)),
+        *laps_on_lines(1, "OLD", (WearLine("SOFT", 120.0, 0.0, 7), 7)),
         *laps_on_lines(2, "AAA", (WearLine("WET", 95.0, 0.1, 5), 5)),
         *laps_on_lines(3, "AAA", (soft, 1)),
     ]
@@ -140,12 +143,30 @@ def test_tradeoffs_are_the_frontier_of_all_plans(lap_times):
     )
 
 
-def test_regret_prices_the_drives_that_went_the_distance(lap_times):
+def test_regret_prices_every_drive_or_says_why_not(lap_times):
     best = min(every_plan(LINES, 7, 2.0)).total_time
+    regrets = pit_plans.plan_regret(lap_times, pit_loss=2.0)
     assert_same_rows(
-        rows_of(pit_plans.plan_regret(lap_times, pit_loss=2.0), "driver_id", "plan", "regret"),
+        rows_of(regrets, "driver_id", "plan", "regret", "reason"),
         [
-            ("AAA", "SOFT:4>HARD:3", price(LINES, [("SOFT", 4), ("HARD", 3)], 2.0) - best),
-            ("BBB", "HARD:7", price(LINES, [("HARD", 7)], 2.0) - best),
+            ("AAA", "SOFT:4>HARD:3", price(LINES, [("SOFT", 4), ("HARD", 3)], 2.0) - best, None),
+            ("BBB", "HARD:7", price(LINES, [("HARD", 7)], 2.0) - best, None),
+            ("OUT", "SOFT:2", None, "incomplete"),
+            ("ODD", "HARD:6>MEDIUM:1", None, "unfitted_compound"),
+            ("OLD", "SOFT:7", None, "beyond_tire_life"),
+            ("AAA", "WET:5", None, "no_wear_line"),
+            ("AAA", "SOFT:1", None, "no_wear_line"),
         ],
     )
+
+
+@pytest.mark.parametrize("wear, windows", [(0.2, [(8, 12)]), (-0.05, [(1, 2), (18, 19)])])
+def test_a_window_holds_just_the_laps_within_the_slack(spark, wear, windows):
+    line = WearLine("HARD", 90.0, wear, 20)
+    times = {n: price([line], [("HARD", n), ("HARD", 20 - n)], 22.0) for n in range(1, 20)}
+    good = [lap for lap, time in times.items() if time <= min(times.values()) + 1]
+    assert good == [lap for opens, closes in windows for lap in range(opens, closes + 1)]
+
+    found = pit_plans.one_stop_windows(frame(spark, LAP_TIMES, laps_on_lines(1, "A", (line, 20))))
+    expected = [(*window, min(times.values())) for window in windows]
+    assert_same_rows(rows_of(found, "opens", "closes", "total_time"), expected)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from stintlab.plans.catalog import named_queries
+from tests.comparing import count_jobs
 
 # The most shuffles that each query may take. Only the first of them moves a row per lap, except
 # that comparing the cars on one lap takes a second.
@@ -30,7 +31,9 @@ SHUFFLES = {
     "track_profile": 2,
     "race_gaps": 2,
     "overtakes_by_track": 4,
-    "pareto_strategies": 4,
+    "pareto_strategies": 2,
+    "strategy_comparison": 2,
+    "wear_curve_chart": 1,
 }
 
 
@@ -59,3 +62,14 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 def test_other_seasons_are_dropped_before_the_laps_are_shuffled(plan_of):
     tree = plan_of("shortest_stints").split("\n\n")[0]
     assert tree.rindex("+- Exchange") < tree.index("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [("shortest_stints", 2), ("strategy_comparison", 2), ("degradation_linear", 3)],
+)
+def test_crowded_groups_are_estimated_once_and_cost_few_scans(strained, hostile, capsys, name, scans):
+    query = named_queries()[name]
+    assert count_jobs(strained, lambda: query(strained, hostile)) <= 4
+    assert count_jobs(strained, lambda: query(strained, hostile).explain("formatted")) == 0
+    assert 1 < capsys.readouterr().out.count("lap_times.parquet]") <= scans

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stintlab import schemas
 from stintlab.ingest.upkeep import compact_facts
 from stintlab.session import publish
-from stintlab.sources.table import Table, open_for_writing
+from stintlab.sources.table import BLOCK_SIZE_SETTING, HalfSwappedTable, Table, open_for_writing
 from stintlab.sources.tables import Tables
 from stintlab.sources.warehouse import Warehouse, create_warehouse, import_warehouse
 from tests.building import frame, rows
@@ -62,6 +62,22 @@ def test_an_update_rewrites_only_the_block_it_touches(spark, table, monkeypatch,
     )
 
 
+def test_ids_stay_unique_after_a_writer_died_before_noting_its_highest(spark, table):
+    Path(table.path, "_highest_id").unlink()
+    table.append(laps_of(spark, (2023, 4)))
+    table.append(table.no_rows())
+    table.append(laps_of(spark, (2023, 4)))
+    assert len(set(rows_of(table.read(), "lap_id"))) == 7
+
+
+def test_the_block_size_is_kept_beside_the_tables(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BLOCK_SIZE_SETTING, "10")
+    Table(session, str(tmp_path), schemas.LAP_TIMES).append(laps_of(session, (2023, 25), (2023, -1)))
+    assert Table(spark, str(tmp_path), schemas.STINTS).blocks_of([25]) == [2]
+    assert Tables(spark, str(tmp_path), race_ids=[25, -1]).lap_times.count() == 2
+
+
 def test_an_update_can_leave_a_partition_empty(spark, table):
     table.update(table.no_rows(), table.scope(laps_of(spark, (2022, 1), (2023, 2)), ["race_id"]))
     assert_same_rows(rows_of(table.read(), "race_id"), [(3,), (FAR_RACE,), (None,)])
@@ -97,7 +113,7 @@ def test_an_append_ignores_what_a_killed_writer_left_behind(spark, table):
     assert table.read().count() == 6
 
 
-def test_the_next_writer_completes_a_swap_that_was_cut_short(spark, tmp_path, table):
+def test_a_swap_cut_short_stops_readers_until_a_writer_completes_it(spark, tmp_path, table):
     before = rows_of(table.read())
     staging = Path(table.path, ".spark-staging-killed")
     shutil.copytree(Path(table.path, "season_id=2022"), staging / "season_id=2022")
@@ -105,6 +121,8 @@ def test_the_next_writer_completes_a_swap_that_was_cut_short(spark, tmp_path, ta
 
     assert open_for_writing(spark, str(tmp_path), table.spec).read().count() == 2
     (staging / "_SUCCESS").touch()
+    with pytest.raises(HalfSwappedTable):
+        Tables(spark, str(tmp_path)).lap_times.count()
     assert_same_rows(rows_of(open_for_writing(spark, str(tmp_path), table.spec).read()), before)
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -186,13 +187,32 @@ def test_advice_follows_the_race_into_the_rain(spark, tmp_path, live):
     schedule, stored = read_feed(spark, history).schedule, Tables(spark, history)
     feed_jobs.start_strategy_advice(inbox.stream, live, schedule, stored).awaitTermination()
 
-    advice = Table(spark, live, feed_jobs.STRATEGY_ADVICE).read()
-    assert_same_rows(
-        rows_of(advice, "is_current", "driver_id", "conditions", "next_pit_lap", "plan"),
-        [
-            *[(False, code, "dry", 8, "SOFT:4>HARD:12") for code in ("AAA", "BBB", "CCC", "OUT")],
-            (True, "AAA", "wet", None, "WET:10"),
-            (True, "BBB", "wet", None, "WET:10"),
-            (True, "CCC", "wet", 10, "SOFT:0>WET:10"),
-        ],
+    current, history = (
+        Table(spark, live, spec).read().select("revision", "driver_id", "conditions", "plan")
+        for spec in (feed_jobs.STRATEGY_ADVICE, feed_jobs.ADVICE_HISTORY)
     )
+    first = [(0, code, "dry", "SOFT:4>HARD:12") for code in ("AAA", "BBB", "CCC", "OUT")]
+    second = [
+        (1, "AAA", "wet", "WET:10"),
+        (1, "BBB", "wet", "WET:10"),
+        (1, "CCC", "wet", "SOFT:0>WET:10"),
+        (1, "OUT", "wet", "SOFT:0>WET:16"),
+    ]
+    assert_same_rows(rows_of(current), second)
+    assert_same_rows(rows_of(history), first + second)
+
+
+def test_one_lap_after_a_restart_touches_only_its_own_small_block(spark, tmp_path, live):
+    def parquet_files() -> set[Path]:
+        feed_jobs.start_stints(inbox.stream, live).awaitTermination()
+        return set(Path(live).rglob("*.parquet"))
+
+    inbox, (lap,) = Inbox(spark, tmp_path, RAW_LAPS), feed_laps((1, 1, 80, "SOFT"))
+    inbox.deliver([{**lap, "seq": number, "round_number": number} for number in range(300)])
+    before = parquet_files()
+    inbox.deliver([{**lap, "seq": 300, "round_number": 40, "lap_number": 2}])
+    after = parquet_files()
+
+    assert {file.parent.name for file in before ^ after} == {"block=2"}
+    written = {file.parents[2].name: pq.read_metadata(file).num_rows for file in after - before}
+    assert written == {"live_stints_received": 1, "live_stints": schemas.LIVE_BLOCK}
