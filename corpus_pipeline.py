@@ -10,11 +10,14 @@ processed whole, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlab import files
 from stintlab.llm import bpe, decontamination, exact_dedup, near_dedup, quality, queries
-from stintlab.session import publish, scratch_folder
+from stintlab.session import build_session, scratch_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +62,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Take a folder's ``documents`` through all stages, and return the last one's result.
 
-    Each stage is written as a Parquet table under its name, in ``output`` or else in the shared
-    scratch space, and the next stage reads that table.
+    Each stage is written as a new Parquet table under its name, in ``output`` or else in the
+    shared scratch space, and the next stage reads that table.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), output, name)
+        path = files.join(output, name)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="folder for one new table per stage")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -190,7 +190,8 @@ class BpeCodec:
         tokens = self._decoded.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._decoded))))
         known = np.flatnonzero(tokens.is_valid())
         bounds = np.searchsorted(known, bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
-        joined = pc.binary_join(list_array(bounds, tokens.drop_null()), b"" if self.decoder else b" ")
+        separator = b"" if self.decoder else b" "
+        joined = pc.binary_join(list_array(bounds, tokens.drop_null()), separator)
         return pa.array(Texts.of(joined).strings()) if self.decoder else joined.cast(pa.string())
 
 

@@ -99,7 +99,7 @@ def _groups(docs: DataFrame, chunker: Chunker) -> DataFrame:
 
 
 def _recipes(docs: DataFrame, chunker: Chunker) -> DataFrame:
-    """Give each document's ``fingerprints``, and the places and numbers of non-zero ``variants``."""
+    """Give each document's ``fingerprints``, and the place and number of non-zero ``variants``."""
     draft = text_function(partial(_draft, chunker), "fingerprints array<long>, text_sha256 string")
     drafts = stage(docs.select("doc_id", draft.alias("draft")).select("doc_id", "draft.*"))
 

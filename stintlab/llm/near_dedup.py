@@ -222,7 +222,8 @@ def _pools(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFr
     """
 
     def with_class(rows: DataFrame, doc: str, name: str) -> DataFrame:
-        return rows.join(labels.toDF(doc, name), doc, "left").withColumn(name, F.coalesce(name, doc))
+        labelled = rows.join(labels.toDF(doc, name), doc, "left")
+        return labelled.withColumn(name, F.coalesce(name, doc))
 
     unsettled = _in_mixed_groups(with_class(members, "doc_id", "component"), "bucket")
     pooled = with_class(unsettled, "centre", "pool").select("pool", "doc_id", "component")

@@ -88,7 +88,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep, with all their columns, the rows that ``score_quality`` puts at the threshold or over."""
+    """Keep, with all their columns, the rows whose ``score_quality`` reaches the threshold."""
     return docs.filter(_score(model) >= threshold)
 
 
@@ -174,7 +174,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _rankings(trusted: np.ndarray, mixed: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rank along a linear discriminant, and by nearness, for junk that strays in many directions."""
+    """Rank along a linear discriminant and, for junk that strays every way, by nearness."""
     precision = np.linalg.inv(np.cov(trusted.T, bias=True) + 0.1 * np.eye(trusted.shape[1]))
     offsets = rows - trusted.mean(axis=0)
     along = offsets @ precision @ (trusted.mean(axis=0) - mixed.mean(axis=0))

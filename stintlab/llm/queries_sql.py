@@ -88,7 +88,7 @@ WITH found AS (
 )
 SELECT doc_id, count(*) FILTER (rank = 1) AS n_assign, count(*) FILTER (rank = 2) AS n_access,
        count(*) FILTER (rank = 3) AS n_hex,
-       sha256(coalesce(string_agg(kind || ':' || start || ':' || stop, ',' ORDER BY start, rank), ''))
+       sha256(coalesce(string_agg(concat_ws(':', kind, start, stop), ',' ORDER BY start, rank), ''))
            AS base_sha256
 FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id
 """

@@ -92,13 +92,12 @@ def map_partitions(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.StructArray]], Iterable[pa.StructArray]],
     schema: str,
-    **limits: int,
 ) -> DataFrame:
     """Hand ``compute`` each partition as a stream of ``slices``; it may yield any rows."""
     prepare(rows.sparkSession)
 
     def on_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in slices(batch.to_struct_array(), **limits))
+        parts = (part for batch in batches for part in slices(batch.to_struct_array()))
         return map(pa.RecordBatch.from_struct_array, compute(parts))
 
     return rows.mapInArrow(on_slices, schema)

@@ -160,7 +160,7 @@ class LibraryEncoder:
         return pa.array(ids, pa.list_(pa.int32()))
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Words of a to z need no normalizing or cutting, and go straight to the library's model."""
+        """Words of a to z need no normalizing or cutting, and go straight to the model."""
         tokenize, plain = self.file.library.model.tokenize, list(map(_PLAIN_WORD.fullmatch, pieces))
         others = iter(self._encode_fully([p for p, word in zip(pieces, plain) if not word]))
         return [

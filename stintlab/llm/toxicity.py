@@ -144,7 +144,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rating = text_function(
-        lambda texts: shared.value.score(texts), "score double, n_windows long, n_toxic_windows long"
+        lambda texts: shared.value.score(texts),
+        "score double, n_windows long, n_toxic_windows long",
     )
     return docs.select("doc_id", rating.alias("rating")).select("doc_id", "rating.*")
 

@@ -1,4 +1,4 @@
-"""From a stored HTTP response to a page's text, title and links, forgiving what browsers forgive."""
+"""From a stored HTTP response to a page's text, title and links, however sloppy its markup."""
 
 from __future__ import annotations
 
@@ -16,7 +16,11 @@ _STATUS_LINE = re.compile(rb"HTTP/\d(?:\.\d)? +(\d{3})[^\r\n]*")
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,8})(?:;[^\n]*)? *\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
 
 # Every branch matches to its end or to the end of the page, so broken markup costs linear time.
 _MARKUP = re.compile(

@@ -23,7 +23,7 @@ PADDING = -1
 
 @dataclass(frozen=True)
 class Spelled:
-    """Lower-cased texts as ``numbers`` of their distinct words, of which there are ``n_distinct``."""
+    """Lower-cased texts as the ``numbers`` of their words among the ``distinct`` ones."""
 
     numbers: np.ndarray
     bounds: np.ndarray

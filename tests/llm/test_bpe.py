@@ -19,10 +19,12 @@ from tests.llm.corpus import documents, prose
 
 FILES = [DEFAULT_FILE, "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *"a aa the ing ! !!! ... 's 'S 'll ' 12 </w> <|endoftext|> <|ENDOFTEXT|> <|startoftext|>".split(),
-    *"É é J̌ İ ΟΣ ß ẞ µ ª ½ ² 語 😀 하 K ­ ﻿".split(),
-    *" \t\n\0\x1c\x85\xa0 ​",
+    *"a aa the ing ! !!! ... 's 'S 'll ' 12 </w>".split(),
+    *"<|endoftext|> <|ENDOFTEXT|> <|startoftext|>".split(),
+    *"É e\u0301 J\u030c İ ΟΣ ß ẞ µ ª ½ ² 語 😀 \u1112\u1161 \u212a \u00ad \ufeff".split(),
+    *" \t\n\0\x1c\x85\xa0\u2003\u200b",
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @cache
@@ -41,7 +43,7 @@ def assert_like_library(name: str, texts: list[str]) -> None:
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_text(name, texts):
     assert_like_library(name, texts)
 
@@ -57,7 +59,8 @@ def test_runs_glued_tokens_and_a_very_long_word(name):
 
 def test_every_latin_character_in_every_company():
     shapes = ("{0}", "a{0}b", "!{0}?", "1{0}{0}2", "'{0}")
-    assert_like_library(DEFAULT_FILE, [shape.format(chr(c)) for c in range(600) for shape in shapes])
+    texts = [shape.format(chr(point)) for point in range(600) for shape in shapes]
+    assert_like_library(DEFAULT_FILE, texts)
 
 
 def test_a_full_memory_forgets_and_still_answers():

@@ -57,7 +57,8 @@ def test_overlap_equals_brute_force_however_the_benchmark_is_sharded(spark, shar
         return "".join(chance.choice("abCdé1") + chance.choice(" ,_\n") for _ in range(words))
 
     items = [(n, text(size)) for n, size in enumerate([2, 3, 3, 4, 5, 6, 9, 14, 20, 30, 40, 50, 0])]
-    items += [(None, "b b b"), (20, None), (21, "Solo"), (22, "a solo"), items[4], (23, items[4][1])]
+    items += [(None, "b b b"), (20, None), (21, "Solo"), (22, "a solo")]
+    items += [items[4], (23, items[4][1])]
     texts = [None, "", "?!", "SOLO", "a solo b", *(item for _, item in items)]
     pairs = [*enumerate(texts + [text(chance.randint(1, 90)) for _ in range(150)])]
     pairs += [pairs[4], (None, "solo")]

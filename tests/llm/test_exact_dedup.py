@@ -14,7 +14,7 @@ from tests.llm.corpus import CLASHING, documents, lowered, prose, sha256
 
 def test_cuts_follow_the_content_and_not_its_position():
     text = prose(random.Random(0), 2000)
-    chunks, bounds = Chunker().cut(Texts.of([text, "", "A new opening. " + text, text, "z" * 20_000]))
+    chunks, bounds = Chunker().cut(Texts.of([text, "", "An opening. " + text, text, "z" * 20_000]))
     first, empty, shifted, again, uniform = (list(chunks)[a:b] for a, b in zip(bounds, bounds[1:]))
     assert b"".join(first).decode() == text
     assert (first, empty) == (again, [])
@@ -28,7 +28,8 @@ def test_cuts_follow_the_content_and_not_its_position():
 def test_groups_equal_brute_force_even_if_fingerprints_collide(strained, chunker, long_text):
     chance = random.Random(2)
     long = prose(chance, long_text)
-    texts = [None, "", " ", "É", "é", "a\0", "a", "A", long, long.upper(), long + "!", "?" + long[1:]]
+    texts = [None, "", " ", "É", "é", "a\0", "a", "A"]
+    texts += [long, long.upper(), long + "!", "?" + long[1:]]
     texts += ["x" * 128 + "y" * 128, "y" * 128 + "x" * 128, "x" * 128, "x" * 256]
     texts += chance.choices([prose(chance, 2) for _ in range(30)], k=90)
     pairs = list(zip(chance.sample(range(-200, 200), len(texts)), texts))

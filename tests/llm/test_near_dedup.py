@@ -50,7 +50,7 @@ def awkward_corpus() -> list[tuple]:
 
     texts = [None, "", " \t\n", "one", "ONE\v", "one two", "onetwo", "É", "é", "a b", "a b"]
     texts += ["x " * 5, "x " * 50, "x " * 4]
-    texts += [run_of("at", 0, 7), run_of("at", 0, 8), run_of("under", 0, 78), run_of("under", 0, 103)]
+    texts += [run_of("at", 0, 7), run_of("at", 0, 8), run_of("sub", 0, 78), run_of("sub", 0, 103)]
     texts += [run_of("chain", start, start + 74) for start in range(0, 200, 10)]
     texts += [edited("family", chance.randint(2, 6)) for _ in range(120)]
     texts += [run_of("common", 0, 60) + " " + run_of(f"own{n}-", 0, 6 + n % 20) for n in range(60)]

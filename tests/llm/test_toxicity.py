@@ -57,7 +57,8 @@ def test_unseen_forms_of_an_insult_are_found_anywhere_in_a_text(spark):
 
     long = " ".join(invent_words(random.Random(2), 300_000))
     asked = corpus(3, 150, "y ish um")
-    asked += [asked[0], (150, long + " SNÖRKY!"), (151, long), (152, None), (154, "?!"), (None, "ka")]
+    asked += [(150, long + " SNÖRKY!"), (151, long)]
+    asked += [asked[0], (152, None), (154, "?!"), (None, "ka")]
     found = rows_of(toxicity.score_toxicity(documents(spark, asked), model))
     verdicts = [(doc_id, score >= 0.5) for doc_id, score, *_ in found]
     assert_same_rows(verdicts, [(n, n is not None and n % 3 == 0) for n, _ in asked])

@@ -1,4 +1,4 @@
-"""WARC files and their derivatives. All pages, and the damage to them, are made up for the tests."""
+"""WARC files and their derivatives. All pages, and all damage, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -102,7 +102,8 @@ def test_files_round_trip_with_a_gzip_member_per_record(spark, tmp_path):
 
 
 def test_a_page_gives_text_title_and_links():
-    links, metas = [{"element": "a", "url": "/x?a=1&copy=2"}], [{"name": "robots", "content": "all"}]
+    links = [{"element": "a", "url": "/x?a=1&copy=2"}]
+    metas = [{"name": "robots", "content": "all"}]
     assert Page.of(HTML) == Page(TEXT, "Café bar", "fr", metas, links)
 
 
@@ -150,7 +151,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark, tmp_path):
     assert (text.concurrent_to, about.concurrent_to) == (about.record_id, text.record_id)
     for record in (text, about):
         assert (record.refers_to, record.target_uri) == ("<urn:test:1>", "http://example.org/1")
-        assert (record.source_block_digest, record.source_payload_digest) == (digests[0][1], "sha1:NO")
+        assert record.source_block_digest == digests[0][1]
+        assert record.source_payload_digest == "sha1:NO"
     metadata = json.loads(about.content)
     assert metadata["warc_headers"][:-1] == [list(field) for field in records[0][0]]
     assert metadata["http_headers"][1:] == [["Set-Cookie", "a"], ["Set-Cookie", "b"]]
