@@ -147,7 +147,10 @@ def laps_so_far(feed_laps: DataFrame) -> DataFrame:
 
 
 def advise(
-    laps: DataFrame, events: DataFrame, history: History, settings: AdviceSettings = AdviceSettings()
+    laps: DataFrame,
+    events: DataFrame,
+    history: History,
+    settings: AdviceSettings = AdviceSettings(),
 ) -> DataFrame:
     """Give every car its situation, a ``status``, and if that is ``advised`` its best plan.
 

@@ -109,7 +109,7 @@ def traffic_cost(
     began_at, place, on_track = F.col("began_at"), F.col("place"), on_track_order("place")
     behind = F.lag(place).over(on_track) == place - 1
     gap = F.when(place == 1, CLEAR_GAP).when(behind, began_at - F.lag(began_at).over(on_track))
-    held_up = f"CASE WHEN gap >= {CLEAR_GAP} THEN 0 WHEN gap >= 0 AND gap < {TRAFFIC_GAP} THEN 1 END"
+    held_up = f"if(gap >= {CLEAR_GAP}, 0, if(gap >= 0 AND gap < {TRAFFIC_GAP}, 1, NULL))"
     laps = (
         unique_laps(lap_times.where("lap_number >= 1"))
         .withColumn("lap_time", F.expr("if(lap_time > 0, lap_time, NULL)"))

@@ -108,7 +108,7 @@ def one_stop_windows(
         pairs.withColumn("options", F.expr(options))
         .withColumn("best", F.array_min("options.time"))
         .withColumn("near", F.filter("options", lambda o: o.time <= F.col("best") + slack_seconds))
-        .withColumn("run", F.explode(F.expr("array_distinct(transform(near, (o, i) -> o.lap - i))")))
+        .withColumn("run", F.expr("explode(array_distinct(transform(near, (o, i) -> o.lap - i)))"))
         .withColumn("window", F.expr("filter(near, (o, i) -> o.lap - i = run)"))
         .select(
             "race_id",

@@ -202,7 +202,8 @@ def wear_curve_chart(lap_times: DataFrame, fuel: FuelModel = DEFAULT_FUEL) -> Da
     level = f"best_micros / {MICROS_PER_SECOND} + mean_y"
 
     def along(polynomial: str, value: str, lives: int) -> str:
-        share = f"try_divide({_total(f'{polynomial} * {value}')}, {_total(f'pow({polynomial}, 2)')})"
+        product, norm = (_total(f"{polynomial} * {other}") for other in (value, polynomial))
+        share = f"try_divide({product}, {norm})"
         return f"if(lives >= {lives}, {share} * {polynomial}, NULL)"
 
     errors = [

@@ -68,7 +68,7 @@ def _tally(table_name: str, faults: DataFrame) -> DataFrame:
 
 
 def audit_stints_races(tables: Tables) -> DataFrame:
-    """Count, per ``table_name``, ``rule`` and race, the ``violations`` in stints and races as stored.
+    """Count the ``violations`` in stored stints and races, per ``table_name``, ``rule`` and race.
 
     A stored stint is ``stale`` if the laps imply none like it, and one that they imply is
     ``missing`` if none like it is stored. The other rules are ``repeated_key``, ``unknown_race``,
@@ -111,7 +111,9 @@ def _stint_faults(tables: Tables) -> DataFrame:
 def _race_faults(tables: Tables) -> DataFrame:
     races = with_group_values(tables.races, RACE_KEY, first_id=F.min("race_id"))
     return flag_matches(races, tables.stored(schemas.SEASONS), ["season_id"], "known").selectExpr(
-        "race_id", "bigint(NOT known) AS unknown_season", "bigint(race_id > first_id) AS repeated_key"
+        "race_id",
+        "bigint(NOT known) AS unknown_season",
+        "bigint(race_id > first_id) AS repeated_key",
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stintlab import schemas
 from stintlab.ingest import rules, steps
-from stintlab.operators.keyed import add_up, flag_matches
+from stintlab.operators.keyed import add_up, union_all
 from stintlab.schemas import EVENT
 from stintlab.session import run_together, stage
 from stintlab.sources.feed import CONVENTIONAL, Feed, has_format, is_named, read_feed
@@ -133,8 +133,6 @@ def load_events(
     def load_drivers() -> None:
         steps.ensure_teams(warehouse, entrants)
         steps.upsert_drivers(warehouse, entrants)
-        if details is not None:
-            steps.enrich_drivers(warehouse, details)
 
     scope, _ = run_together(spark, load_races, load_drivers)
     progress("dimensions")
@@ -146,7 +144,10 @@ def load_events(
     )
     progress("laps")
 
-    steps.rebuild_stints(warehouse, scope)
+    last_steps = [lambda: steps.rebuild_stints(warehouse, scope)]
+    if details is not None:
+        last_steps.append(lambda: steps.enrich_drivers(warehouse, details))
+    run_together(spark, *last_steps)
     progress("stints")
 
     report = stage(_report(warehouse, events, entrants, scope, lap_load))
@@ -161,15 +162,12 @@ def _driver_details(spark: SparkSession, feed_folder: str) -> DataFrame | None:
 
 def _triage(feed: Feed, chosen: Column) -> DataFrame:
     """Give each chosen event the status with which it will end."""
-    announced = (
-        rules.screen(feed.schedule, rules.SCHEDULE_RULES)
-        .groupBy(*EVENT)
-        .agg(F.bool_or(chosen).alias("chosen"), F.expr("bool_or(reason IS NULL) AS valid"))
-        .where("chosen")
-    )
-    return flag_matches(announced, feed.entrants, EVENT, "entered").selectExpr(
-        *EVENT, "if(valid AND entered, 'loaded', 'failed') AS status"
-    )
+    screened = rules.screen(feed.schedule, rules.SCHEDULE_RULES)
+    announced = screened.select(*EVENT, chosen.alias("chosen"), F.isnull("reason").alias("valid"))
+    entered = feed.entrants.selectExpr(*EVENT, "true AS entered")
+    status = F.expr("if(bool_or(valid) AND bool_or(entered), 'loaded', 'failed') AS status")
+    events = union_all([announced, entered]).groupBy(*EVENT)
+    return events.agg(F.bool_or("chosen").alias("chosen"), status).where("chosen").drop("chosen")
 
 
 def _report(
@@ -192,15 +190,12 @@ def _report(
     counts = add_up(
         EVENT,
         [
-            events.select(*EVENT),
-            entered.groupBy(*EVENT).agg(F.count_distinct("driver_code").alias("drivers")),
+            events.selectExpr(*EVENT, "int(status = 'loaded') AS loaded"),
+            entered.selectExpr(*EVENT, "driver_code").distinct().selectExpr(*EVENT, "1 AS drivers"),
             steps.with_event(stored, scope),
             lap_load.rejected.selectExpr(*EVENT, "1 AS laps_rejected"),
         ],
     )
-    races = steps.with_race(events, scope).select(*EVENT, "race_id")
-    return (
-        counts.join(events, list(EVENT))
-        .join(races, list(EVENT), "left")
-        .select(*EVENT, "status", "race_id", *REPORT_COUNTS)
-    )
+    status = "if(loaded > 0, 'loaded', 'failed') AS status"
+    placed = steps.with_race(counts, scope, "left")
+    return placed.selectExpr(*EVENT, status, "race_id", *REPORT_COUNTS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab import schemas
@@ -46,18 +46,23 @@ def race_scope(warehouse: Warehouse, feed_rows: DataFrame) -> Scope:
     """Locate the stored races that some feed rows mention, and with them all their facts."""
     events = feed_rows.select(*EVENT).distinct()
     races = keyed.matching(rules.stored_events(warehouse.races.read()), events, EVENT)
-    return warehouse.races.scope(stage(races.select("race_id", *RACE_KEY)), ["race_id"])
+    return _scope_of(warehouse, races.select("race_id", *RACE_KEY))
 
 
-def with_race(feed_rows: DataFrame, scope: Scope) -> DataFrame:
+def _scope_of(warehouse: Warehouse, races: DataFrame) -> Scope:
+    """Stage races as the keys of a scope, marking for each event which one ``is_first``."""
+    first = F.min("race_id").over(Window.partitionBy(*RACE_KEY))
+    marked = races.withColumn("is_first", F.col("race_id") == first)
+    return warehouse.races.scope(stage(marked), ["race_id"])
+
+
+def with_race(feed_rows: DataFrame, scope: Scope, how: str = "inner") -> DataFrame:
     """Add ``race_id`` and ``season_id`` to the feed rows of the races in ``scope``.
 
     Should an event be stored as two races, its rows go to the first, not to both.
     """
-    # Grouped by a struct for the reason given in keyed.distinct_keys.
-    races = scope.keys.groupBy(F.struct(*RACE_KEY).alias("key")).agg(F.min("race_id").alias("id"))
-    events = rules.stored_events(races.selectExpr("key.*", "id AS race_id"))
-    return feed_rows.join(events, list(EVENT))
+    races = scope.keys.where("is_first").select("race_id", *RACE_KEY)
+    return feed_rows.join(rules.stored_events(races), list(EVENT), how)
 
 
 def with_event(facts: DataFrame, scope: Scope) -> DataFrame:
@@ -80,9 +85,8 @@ def store_races(warehouse: Warehouse, races: DataFrame, used_ids: DataFrame | No
         lambda: number_rows(races, [F.asc_nulls_first("race_id"), *RACE_KEY], "place"),
     )
     race_id = F.coalesce("race_id", F.col("place") + highest)
-    rows = stage(numbered.withColumn("race_id", race_id).drop("place"))
-    scope = warehouse.races.scope(rows, ["race_id"])
-    warehouse.races.update(rows, scope)
+    scope = _scope_of(warehouse, numbered.withColumn("race_id", race_id).drop("place"))
+    warehouse.races.update(scope.keys, scope)
     return scope
 
 
@@ -102,8 +106,13 @@ def upsert_races(
     """Insert the announced races, or rename them if they are stored, and return their scope."""
     screened = rules.screen(schedule, rules.SCHEDULE_RULES)
     offered = projections.offered_races(rules.accepted(screened))
-    stored = keyed.matching(warehouse.races.read(), offered, RACE_KEY)
-    merged = keyed.upsert(stored, offered, RACE_KEY, ["race_name"])
+    stored = warehouse.races.read().select(*RACE_KEY, F.struct("*").alias("stored"))
+    merged = offered.join(stored, list(RACE_KEY), "left").selectExpr(
+        *RACE_KEY,
+        "race_name",
+        *[f"if(stored IS NULL, {x}, stored.{x}) AS {x}" for x in ("circuit_name", "race_date")],
+        *[f"stored.{x}" for x in ("race_id", "country", "qualifying_date")],
+    )
     scope, _ = run_together(
         warehouse.spark,
         lambda: store_races(warehouse, merged, used_ids),
@@ -116,7 +125,7 @@ def upsert_drivers(warehouse: Warehouse, entrants: DataFrame) -> None:
     """Insert new drivers, and move stored ones to their latest team, even if that is none."""
     screened = rules.screen(entrants, rules.ENTRANT_RULES)
     offered = projections.stamped(projections.offered_drivers(rules.accepted(screened)))
-    merged = keyed.upsert(warehouse.drivers.read(), offered, ["driver_id"], ["team_id"])
+    merged = keyed.upsert_dimension(warehouse.drivers.read(), offered, ["driver_id"], ["team_id"])
     run_together(
         warehouse.spark,
         lambda: warehouse.drivers.update(merged),
@@ -128,9 +137,10 @@ def enrich_drivers(warehouse: Warehouse, details: DataFrame) -> Enrichment:
     """Overwrite stored drivers' name, nationality and birth date from a lookup; never insert."""
     stored = warehouse.drivers.read()
     screened = rules.screen(details, rules.DETAIL_RULES)
-    counts = keyed.flag_matches(screened, stored, ["driver_id"], "stored").selectExpr(
+    codes = stored.selectExpr("driver_id", "true AS stored")
+    counts = screened.join(codes, "driver_id", "left").selectExpr(
         "count_if(reason IS NULL AND stored)",
-        "count_if(reason IS NULL AND NOT stored)",
+        "count_if(reason IS NULL AND stored IS NULL)",
         "count(reason)",
     )
     outcome = Enrichment(*counts.first())
@@ -235,5 +245,4 @@ def rebuild_stints(
         lap_times = warehouse.lap_times.read(scope)
     stints = build_stints(unique_laps(lap_times, drive), drive)
     warehouse.stints.update(warehouse.stints.keep_identity(stints, scope), scope)
-    if warehouse.outdated_stints.exists():
-        warehouse.outdated_stints.update(warehouse.outdated_stints.no_rows(), scope)
+    warehouse.mark_stints_current(scope)

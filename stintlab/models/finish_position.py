@@ -98,7 +98,7 @@ class FinishPositionModel:
             weight = F.expr(f"{huber} * {leverage_weight('start', 'greatest(field_size, label)')}")
             return rows.withColumn("weight", weight)
 
-        examples = weighted(examples, "start").withColumn("gain", F.expr("weight * (start - label)"))
+        examples = weighted(examples, "start").selectExpr("*", "weight * (start - label) AS gain")
         races = (F.sum("weight") + settings.prior_races).alias("races")
         form = stage(examples.groupBy("driver_id").agg(races, F.sum("gain").alias("gained")))
         # An example's own result is taken out of its driver's form.

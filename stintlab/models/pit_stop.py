@@ -148,4 +148,5 @@ def backtest_pit_stops(
     examples = stage(stop_examples(lap_times, races, circuits))
     is_past = F.col("season_id") < first_season
     fit = partial(PitStopModel.fit, settings=settings)
-    return run_backtest(PitStopModel, fit, examples.where(is_past), examples.where(~is_past), folder)
+    past, later = examples.where(is_past), examples.where(~is_past)
+    return run_backtest(PitStopModel, fit, past, later, folder)

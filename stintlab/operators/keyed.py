@@ -109,6 +109,16 @@ def upsert(
     return updated.unionByName(new_rows, allowMissingColumns=True)
 
 
+def upsert_dimension(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]
+) -> DataFrame:
+    """Do an :func:`upsert` in a single shuffle, where stored keys are unique and never null."""
+    both = union_all([stored.selectExpr("*", "0 AS _age"), incoming.selectExpr("*", "1 AS _age")])
+    picks = {name: F.max_by if name in update else F.min_by for name in stored.columns}
+    values = [pick(name, "_age").alias(name) for name, pick in picks.items() if name not in key]
+    return both.groupBy(*key).agg(*values)
+
+
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each incoming row take the place of all stored rows with its key."""
     return missing_keys(stored, incoming, key).unionByName(incoming, allowMissingColumns=True)

@@ -42,7 +42,7 @@ def _input_bytes(rows: DataFrame) -> int:
 
 
 def _crowded_keys(keys: DataFrame, input_bytes: int) -> pa.Table:
-    """Estimate which keys are crowded, unless that was done for the same state of the same input."""
+    """Estimate which keys are crowded, once for each state of an input."""
     threshold = int(keys.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     question = keys.semanticHash(), keys.schema.json(), input_bytes, threshold
     found = dict(_estimates.copy()).get(question)

@@ -21,7 +21,8 @@ def _index_name(name: str) -> str:
 
 def publish_by_race(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table ``name`` and its list of files in ``folder``, and return it as read back."""
-    written = publish(rows.orderBy("race_id"), folder, name, maxRecordsPerFile=ROWS_PER_FILE)
+    order = [column for column in ("race_id", "list_order") if column in rows.columns]
+    written = publish(rows.orderBy(*order), folder, name, maxRecordsPerFile=ROWS_PER_FILE)
     spans = written.groupBy("_metadata.file_name").agg(
         F.min("race_id").alias("first_race"), F.max("race_id").alias("last_race")
     )
@@ -31,9 +32,10 @@ def publish_by_race(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def read_race(spark: SparkSession, folder: str, name: str, race_id: int | None) -> DataFrame:
     """Read one race's rows of a published table. An unknown race has none."""
-    index, path = spark.read.parquet(files.join(folder, _index_name(name))), files.join(folder, name)
+    path = files.join(folder, name)
+    index = spark.read.parquet(files.join(folder, _index_name(name)))
     race = F.lit(race_id).cast("long")
+    holding = index.where(race.between(index.first_race, index.last_race)).collect()
     # Without a file for the race, any other can tell the columns; an empty table has just one.
-    holding = index.where(race.between(index.first_race, index.last_race)).collect() or index.take(1)
-    paths = [files.join(path, entry.file_name) for entry in holding] or [path]
+    paths = [files.join(path, entry.file_name) for entry in holding or index.take(1)] or [path]
     return spark.read.parquet(*paths).where(F.col("race_id") == race)

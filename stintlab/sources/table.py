@@ -98,7 +98,7 @@ class Table:
         with _block_size_lock:
             noted = files.read_number(self.spark, self._block_size_note)
             if not noted and self.exists():
-                raise FileNotFoundError(f"{self._block_size_note} is missing; import the tables anew")
+                raise FileNotFoundError(f"{self._block_size_note} is missing; import the tables")
         return noted or int(self.spark.conf.get(BLOCK_SIZE_SETTING, str(self.spec.block_size)))
 
     def blocks_of(self, numbers: Sequence[int]) -> list[int]:
@@ -110,7 +110,7 @@ class Table:
         """Find the partitions that can hold some race ids or round numbers, in any season."""
         seasons = files.newest_first(self.spark, files.join(self.path, f"{self._levels[0]}=*"))
         blocks = self.blocks_of(numbers)
-        return [f"{season.split('/')[-1]}/{BLOCK}={block}" for season in seasons for block in blocks]
+        return [f"{season.split('/')[-1]}/{BLOCK}={n}" for season in seasons for n in blocks]
 
     def scope(self, keys: DataFrame, on: Sequence[str]) -> Scope:
         """Locate the rows that match ``keys``, which must also have the layout's columns."""
@@ -279,7 +279,7 @@ class Table:
             ]
         )
         # Rebalancing merges the files that would be small, and splits any that would be large.
-        gathered = typed.hint("rebalance", *self._levels)
+        gathered = typed.hint("rebalance", *self._levels) if self.spec.block_column else typed
         order = dict.fromkeys([*self._levels, *self.spec.key])
         arranged = gathered.sortWithinPartitions(*order)
         serial_id = self.spec.serial_id

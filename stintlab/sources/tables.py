@@ -169,8 +169,10 @@ class Tables:
         """A table that a warehouse has yet to write is empty; in any other folder it must exist."""
         table, races = (Table(self.spark, self.folder, each) for each in (spec, schemas.RACES))
         if table.exists() or (races.exists() and not self.holds(spec)):
-            listed = spec in schemas.FACTS and isinstance(self._race_ids, Sequence) and self._race_ids
-            return table.scan(table.partitions_of(self._race_ids) if listed else None)
+            listed = spec in schemas.FACTS and isinstance(self._race_ids, Sequence)
+            if listed and self._race_ids:
+                return table.scan(table.partitions_of(self._race_ids))
+            return table.scan()
         return self.spark.read.schema(spec.schema).parquet(self._export_path(spec))
 
     def stored(self, spec: TableSpec) -> DataFrame:

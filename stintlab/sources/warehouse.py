@@ -55,6 +55,11 @@ class Warehouse:
             changes = races.selectExpr("race_id", "season_id", "false AS everything").distinct()
         changes.write.mode("append").parquet(files.join(self.folder, schemas.LAP_CHANGES.name))
 
+    def mark_stints_current(self, scope: Scope | None = None) -> None:
+        """Note that the stored stints of the races in scope, or of all, match their laps."""
+        if self.outdated_stints.exists():
+            self.outdated_stints.update(self.outdated_stints.no_rows(), scope)
+
     def used_race_ids(self) -> DataFrame:
         """List the ``race_id`` of every race, and of every fact whose race is missing.
 
@@ -101,6 +106,7 @@ def create_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """
     warehouse = Warehouse(spark, folder)
     run_together(spark, *[warehouse.table(spec).recreate for spec in schemas.WAREHOUSE_TABLES])
+    warehouse.mark_stints_current()
     warehouse.announce_laps()
     return warehouse
 
@@ -127,6 +133,8 @@ def import_warehouse(
         warehouse.table(spec).overwrite(rows)
         if spec == schemas.LAP_TIMES:
             warehouse.announce_laps()
+        elif spec == schemas.STINTS:
+            warehouse.mark_stints_current()
 
     run_together(spark, *[partial(copy, spec) for spec in specs])
     return warehouse

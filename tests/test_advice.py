@@ -26,7 +26,8 @@ def car(event: int, code: str, laps, compound: str | None = "HARD") -> list[dict
 def advise(spark):
     schedule = rows("round_number location", *[(n, "Short") for n in range(1, 8)], year=2023)
     announced = [(4, 99), (4, 12), (4, 0), (5, 5), (6, 3), (7, 2**31 - 1)]
-    distances = frame(spark, RAW_DISTANCES, rows("round_number scheduled_laps", *announced, year=2023))
+    announced = rows("round_number scheduled_laps", *announced, year=2023)
+    distances = frame(spark, RAW_DISTANCES, announced)
     events = advice.event_facts(frame(spark, RAW_SCHEDULE, schedule), distances)
     races = frame(spark, RACES, rows("race_id circuit_name", (1, "Short"), (2, "Long")))
 

@@ -39,8 +39,8 @@ def test_only_a_slow_track_is_a_safety_car(spark):
 def test_a_known_delay_is_recovered_although_the_car_ahead_loses_its_timing(spark):
     def laps(race_id, code, position, extra):
         timed = [
-            (None if lost is None else round(80 + lost + fuel_penalty(lap), 3), position, "HARD", lap)
-            for lap, lost in enumerate(extra, start=1)
+            (None if x is None else round(80 + x + fuel_penalty(lap), 3), position, "HARD", lap)
+            for lap, x in enumerate(extra, start=1)
         ]
         return drive(race_id, code, *timed)
 
@@ -48,7 +48,8 @@ def test_a_known_delay_is_recovered_although_the_car_ahead_loses_its_timing(spar
     # make that so, and are too far off its pace to count. In race 2 no gap is known.
     leader, follower = [0, 10, 0, -10, 0, None, 0, 0, 0], [10.2, 0, 0.4, 0.4, 0]
     blind = [*laps(2, "AAA", 1, [None, None, None]), *laps(2, "BBB", 2, [0, 0.4, 0.8])]
-    table = frame(spark, LAP_TIMES, [*laps(1, "AAA", 1, leader), *laps(1, "BBB", 2, follower), *blind])
+    seen = [*laps(1, "AAA", 1, leader), *laps(1, "BBB", 2, follower)]
+    table = frame(spark, LAP_TIMES, seen + blind)
     races = frame(spark, RACES, rows("race_id circuit_name", (1, "Ring"), (2, "Ring")))
     ((_, traffic, clear, unmeasured, lost),) = rows_of(conditions.traffic_cost(table, races))
     assert (traffic, clear, unmeasured) == (2, 7, 2)

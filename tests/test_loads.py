@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from stintlab import cli, files, schemas
+from stintlab.analysis.dashboard import AGGRESSIVE_CARD
 from stintlab.analysis.wear import fit_lines
 from stintlab.ingest import audits, full_load, reload, steps, upkeep
 from stintlab.plans.catalog import named_queries
@@ -317,7 +318,7 @@ STINT_READERS = (
 
 
 @pytest.mark.parametrize("change", ["reload", "stopped load"])
-def test_stint_queries_follow_the_laps_whatever_is_stored(spark, source, fresh_copy, tmp_path, change):
+def test_stint_queries_follow_the_laps(spark, source, fresh_copy, tmp_path, change):
     folder = fresh_copy().folder
     if change == "reload":
         reload.reload_race(spark, source, folder, 2023, "port avelune")
@@ -383,7 +384,7 @@ def test_a_season_goes_from_the_feed_to_the_cards(spark, source):
         [
             (1, "Fastest Stint", "Harbour Cup", "Respelled - SOFT", "Avg Lap: 80.50s", 2, 1),
             (1, "Longest Stint", "Harbour Cup", "Respelled - SOFT", "2 laps", 2, 1),
-            (1, "Most Aggressive Strategy", "Harbour Cup", "Respelled", "Avg stint: 2.0 laps", 2, 1),
+            (1, AGGRESSIVE_CARD, "Harbour Cup", "Respelled", "Avg stint: 2.0 laps", 2, 1),
             (2, "Fastest Stint", "Dune Cup", "Bo B. - INTERMEDIATE", "Avg Lap: 84.00s", 1, 1),
             (2, "Longest Stint", "Dune Cup", "Bo B. - INTERMEDIATE", "1 laps", 1, 1),
             (2, "Most Aggressive Strategy", "Dune Cup", "Bo B.", "Avg stint: 1.0 laps", 1, 1),

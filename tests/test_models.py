@@ -135,7 +135,7 @@ def test_later_laps_do_not_influence_the_chance_of_a_stop(spark, sample, predict
         cut_short.drop("season_id"), tables.races, tables.circuits, 2023, str(tmp_path)
     )
     expected = predictions["pit_stop_model"].query("lap_number <= 20").drop(columns="stopped")
-    assert_same_rows(rows_of(run.predictions, *expected), expected.itertuples(index=False, name=None))
+    assert_same_rows(rows_of(run.predictions, *expected), expected.itertuples(False, None))
 
 
 def seasons(count: int) -> list[dict]:
@@ -162,10 +162,11 @@ def test_very_long_laps_and_old_tires_are_learned_as_they_are(spark, tmp_path):
 
 
 def test_huge_fields_are_learned_and_a_wild_result_is_resisted(spark, tmp_path):
-    entries = [(race, f"{car:03}", (car + 7 * race) % 200 + 1) for race in range(11) for car in range(200)]
+    entries = [(n, f"{car:03}", (car + 7 * n) % 200 + 1) for n in range(11) for car in range(200)]
     grid = rows("race_id driver_id grid_position", *entries, (0, "X", 5), (1, "X", 10**9))
     results = rows("race_id driver_id final_position", *entries, (0, "X", 10**9), (1, "X", 5))
-    folder = write_tables(tmp_path, races=seasons(11), qualifying_results=grid, race_results=results)
+    tables = {"races": seasons(11), "qualifying_results": grid, "race_results": results}
+    folder = write_tables(tmp_path, **tables)
     found = models.finish_position_model(spark, folder, model_folder=f"{folder}/model").toPandas()
     assert (found.predicted - found.final_position).abs().mean() < 1
     scores = pd.read_parquet(f"{folder}/model/scores").iloc[0]

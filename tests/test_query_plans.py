@@ -68,7 +68,7 @@ def test_other_seasons_are_dropped_before_the_laps_are_shuffled(plan_of):
     "name, scans",
     [("shortest_stints", 2), ("strategy_comparison", 2), ("degradation_linear", 3)],
 )
-def test_crowded_groups_are_estimated_once_and_cost_few_scans(strained, hostile, capsys, name, scans):
+def test_crowds_are_estimated_once_and_cost_few_scans(strained, hostile, capsys, name, scans):
     query = named_queries()[name]
     assert count_jobs(strained, lambda: query(strained, hostile)) <= 4
     assert count_jobs(strained, lambda: query(strained, hostile).explain("formatted")) == 0

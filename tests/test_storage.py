@@ -73,7 +73,8 @@ def test_ids_stay_unique_after_a_writer_died_before_noting_its_highest(spark, ta
 def test_the_block_size_is_kept_beside_the_tables(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BLOCK_SIZE_SETTING, "10")
-    Table(session, str(tmp_path), schemas.LAP_TIMES).append(laps_of(session, (2023, 25), (2023, -1)))
+    laps = laps_of(session, (2023, 25), (2023, -1))
+    Table(session, str(tmp_path), schemas.LAP_TIMES).append(laps)
     assert Table(spark, str(tmp_path), schemas.STINTS).blocks_of([25]) == [2]
     assert Tables(spark, str(tmp_path), race_ids=[25, -1]).lap_times.count() == 2
 

@@ -114,7 +114,8 @@ WEAR = {
     ],
 }
 MEAN, SLOPE = 306.04 / 3, 2.02
-SOFT_LAPS = [(n, time, MEAN + SLOPE * (n - 2)) for n, time in enumerate((100.0, 102.0, 104.04, 120.0), 1)]
+SOFT_TIMES = (100.0, 102.0, 104.04, 120.0)
+SOFT_LAPS = [(n, time, MEAN + SLOPE * (n - 2)) for n, time in enumerate(SOFT_TIMES, start=1)]
 SOFT_SD = math.sqrt(sum((time - 106.51) ** 2 for _, time, _ in SOFT_LAPS) / 3)
 WEAR_RESULTS = {
     "degradation_exponential": [
@@ -248,7 +249,8 @@ def test_every_fault_of_stored_stints_and_races_is_counted(spark, tmp_path):
     stints = rows(
         "race_id avg_lap_time", (1, 80 + 1e-8), (2, 80.0), (2, 80.1), (3, None), (9, 80.0), **sound
     )
-    write_file(tmp_path / "stints.parquet", schemas.STINTS, [*stints, stints[0] | {"driver_id": "X"}])
+    stints.append(stints[0] | {"driver_id": "X"})
+    write_file(tmp_path / "stints.parquet", schemas.STINTS, stints)
     write_file(tmp_path / "seasons.parquet", schemas.SEASONS, [{"season_id": 2023, "year": 2023}])
     folder = write_tables(
         tmp_path,
