@@ -68,10 +68,14 @@ def sample_texts(
 
     The draw goes by a hash of the id, so it does not depend on row order or partitioning.
     """
-    ids = docs.select("doc_id").dropna().distinct()
+    ids = docs.select("doc_id").dropna()
     if among is not None:
         ids = ids.join(among.select("doc_id"), "doc_id", "left_semi")
-    drawn = stage(ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows))
+    # Thinning to about twice the sample keeps the final top-k small with any number of partitions.
+    (available,) = ids.agg(F.approx_count_distinct("doc_id")).first()
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    thinned = ids.filter((draw / 2.0**64 + 0.5) * available <= 2 * max_rows + 100).distinct()
+    drawn = stage(thinned.orderBy(draw, "doc_id").limit(max_rows))
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
     return rows.groupBy("doc_id").agg(F.max("text").alias("text"))
 
