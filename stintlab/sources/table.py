@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import secrets
 import threading
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -306,8 +307,9 @@ class Table:
             files.write_number(self.spark, self._highest_id_note, None)
         written = Observation()
         self._save(arranged.observe(written, F.max(self.spec.serial_id).alias("id")), mode, extent)
-        highest = max(last_id, written.get.get("id") or 0)
-        files.write_number(self.spark, self._highest_id_note, highest)
+        if _arrives(written):
+            highest = max(last_id, written.get.get("id") or 0)
+            files.write_number(self.spark, self._highest_id_note, highest)
 
     def _save(self, arranged: DataFrame, mode: str, extent: str) -> None:
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", extent)
@@ -317,6 +319,14 @@ class Table:
         writer.partitionBy(*self._levels).parquet(self.path)
 
 
+def _arrives(observation: Observation, patience_seconds: float = 5) -> bool:
+    """Wait for an observation, but not for ever: a busy listener bus may drop it."""
+    result, deadline = observation._jo.future(), time.monotonic() + patience_seconds
+    while not result.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.005)
+    return result.isCompleted()
+
+
 def open_for_writing(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
     """Open a table as its only writer, first completing what a killed one left half done."""
     table = Table(spark, folder, spec)
