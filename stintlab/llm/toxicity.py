@@ -52,9 +52,9 @@ class ToxicityTraining:
     units: int = 12
     common_keys: int = 64
     telling_keys: int = 2048
-    min_evidence: float = 12.0
-    searches: int = 3
-    steps: int = 120
+    min_evidence: float = 20.0
+    searches: int = 4
+    steps: int = 90
     batch_windows: int = 64
     rate: float = 0.004
     embedding_rate: float = 0.001
@@ -190,6 +190,9 @@ def train(
             # Every window of a clean text is clean, so earlier choices stay right.
             chosen[place] = worst if label else np.union1d(chosen[place], worst)
         _learn(model, optimizers, [(*pair, at) for pair, at in zip(batches, chosen)], random)
+        # Ever smaller steps, so that the last ones create no faults that no search would find.
+        for optimizer in optimizers:
+            optimizer.rate /= 2
     return model
 
 
@@ -237,7 +240,10 @@ def _learn(
     chosen: list[tuple[int, _Batch, np.ndarray]],
     random: np.random.Generator,
 ) -> None:
-    """Take gradient steps on the chosen windows, with both classes equally often."""
+    """Take gradient steps on the chosen windows, with both classes equally often.
+
+    A few clean windows are blanked, to teach that a lack of known words is not toxic.
+    """
     settings, length = model.settings, model.settings.window_words
     labels = np.concatenate([np.full(len(at), label, np.float32) for label, _, at in chosen])
     present = np.concatenate([batch.windows[at] != PADDING for _, batch, at in chosen])
@@ -245,16 +251,19 @@ def _learn(
         name: Bags.joined([b.bags[name].take(b.windows[at].ravel()) for _, b, at in chosen])
         for name in _INPUTS
     }
+    blanked = settings.batch_windows // 16
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     for _ in range(settings.steps):
         drawn = np.concatenate([random.choice(c, settings.batch_windows // 2) for c in classes])
         places = np.arange(length)[:, None] + drawn * length
         taken = {name: bags[name].take(places.ravel()) for name in _INPUTS}
         inputs = model._embed(taken).reshape(-1, length, len(drawn)).swapaxes(0, 1)
+        inputs[..., :blanked] = 0
         run = gru.Pass(model.weights, inputs, present.take(places), learning=True)
         chances = sigmoid(run.logits)
         blame = labels[drawn] * chances / (chances + settings.doubt * (1 - chances))
         gradients, by_inputs = run.gradients((chances - blame) / len(drawn))
+        by_inputs[..., :blanked] = 0
         by_bags = by_inputs.swapaxes(0, 1).reshape(len(_INPUTS), settings.embedding_size, -1)
         for name, slopes in zip(_INPUTS, by_bags):
             gradients[name] = taken[name].spread(slopes, len(model.keys[name]))
