@@ -66,7 +66,7 @@ class MergeTable:
         self.merged = {pair: token for token, pair in enumerate(self.parts) if pair}
         self.ids = [vocabulary[name] for name in numbers]
         self.lengths = [len(spelling) for spelling in spellings]
-        self.fits_after = lru_cache(1 << 17)(self.compatible)
+        self.fits_after = lru_cache(1 << 16)(self.compatible)
 
         self.suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         reachable: list[bool] = []
@@ -133,7 +133,7 @@ class BpeCodec:
         self.added = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.memory = PieceMemory()
+        self.memory = PieceMemory(capacity=300_000)
         self._unicode_steps = json.dumps({**settings, "model": {"vocab": {}, "merges": []}})
         self._decoded = self._decoded_tokens(model["vocab"] | self.added)
 
