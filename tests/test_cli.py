@@ -22,7 +22,7 @@ def sample(data_dir) -> str:
 
 
 def visible(folder: Path) -> set[str]:
-    return {path.name for path in folder.iterdir() if not path.name.startswith(".")}
+    return {path.name for path in folder.iterdir() if not path.name.startswith((".", "_"))}
 
 
 def test_a_named_query_takes_parameters_and_can_be_saved(sample, tmp_path):

@@ -104,6 +104,7 @@ def source(tmp_path_factory) -> str:
             (4, "CCC", 1.0, 86_000_000, "SOFT"),
             year=2023,
             sector1_time=20_000_000,
+            tire_life=3.0,
         ),
     )
 
