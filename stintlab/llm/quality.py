@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from stintlab.llm.arrays import Texts, list_array
+from stintlab.llm import variety
+from stintlab.llm.arrays import Texts, list_array, struct_array
 from stintlab.llm.learning import Adam, Weights, sigmoid
 from stintlab.llm.selection import sample_texts
 from stintlab.llm.tasks import text_function
@@ -60,15 +61,18 @@ def fit_quality(
     """Learn from the documents whose ``doc_id`` is in ``trusted``, against all ``docs``.
 
     Spark measures the two bounded samples, and only their statistics are collected. Rows without
-    an id are not drawn, and rows that share one count once. With fewer than two trusted documents
-    nothing can be learned, and the model gives every text with words the score 0.5.
+    an id are not drawn, and repeated ids and copied texts count once. With fewer than two trusted
+    texts nothing can be learned, and the model gives every text with words the score 0.5.
     """
 
     def measured(among: DataFrame | None, seed: int) -> np.ndarray:
         sample = sample_texts(docs, among, training.sample_rows, seed)
-        rows = sample.select("doc_id", text_function(_statistics, "array<double>").alias("row"))
-        values = rows.toArrow().sort_by("doc_id")["row"].combine_chunks().flatten()
-        return values.to_numpy().reshape(-1, len(STATISTICS))
+        measures = text_function(_measures, "statistics array<double>, signature array<long>")
+        rows = sample.select("doc_id", measures.alias("row")).toArrow().sort_by("doc_id")
+        columns = rows["row"].combine_chunks().flatten()
+        statistics, signatures = (column.flatten().to_numpy() for column in columns)
+        novel = variety.is_novel(signatures.reshape(-1, variety.BANDS))
+        return statistics.reshape(-1, len(STATISTICS))[novel]
 
     positives, unlabelled = run_together(
         docs.sparkSession,
@@ -96,8 +100,12 @@ def _score(model: QualityModel) -> Column:
     return text_function(lambda texts: pa.array(model.score(texts)), "double")
 
 
-def _statistics(texts: Texts) -> pa.Array:
-    return list_array(np.arange(len(texts) + 1) * len(STATISTICS), text_statistics(texts).ravel())
+def _measures(texts: Texts) -> pa.Array:
+    def lists(rows: np.ndarray) -> pa.Array:
+        return list_array(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+    statistics, signatures = text_statistics(texts), variety.signatures(texts)
+    return struct_array(statistics=lists(statistics), signature=lists(signatures))
 
 
 def train(positives: np.ndarray, unlabelled: np.ndarray, training: QualityTraining) -> QualityModel:

@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stintlab.llm import gru
+from stintlab.llm import gru, variety
 from stintlab.llm.arrays import Texts, owners_of, struct_array
 from stintlab.llm.learning import Adam, Weights, sigmoid
 from stintlab.llm.selection import collect_texts, ids_labelled, sample_texts
@@ -30,6 +30,8 @@ _INPUTS = {"words": Spelled.word_keys, "grams": Spelled.gram_keys}
 _WINDOWS_PER_PASS = 384
 # A key that is this much more frequent in toxic text, as a logarithm, starts with evidence 1.
 _STRONG_LOG_RATIO = 5
+# So few that one text in a rare language cannot make its n-grams telling.
+_VOTES_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -123,8 +125,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a bounded sample of the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    Null ids and labels, and ids with both labels, are not learned from, and rows that share an id
-    count once. Unless both classes have a text with words, the model scores everything 0.
+    Null ids and labels, and ids with both labels, are not learned from, and repeated ids and
+    copied texts count once. Unless both classes have a text with words, everything scores 0.
     """
 
     def sample(label: int) -> list[bytes]:
@@ -158,7 +160,7 @@ def train(
     parts = [
         (label, Texts.of(part))
         for label, texts in enumerate((clean, toxic))
-        for part in slices(pa.array(texts, pa.binary()))
+        for part in slices(_without_copies(pa.array(texts, pa.binary())))
     ]
     evidence = {name: _evidence(parts, keys_of, training) for name, keys_of in _INPUTS.items()}
     harmless = _lookalikes([texts for label, texts in parts if not label], evidence["grams"])
@@ -196,17 +198,18 @@ def train(
     return model
 
 
+def _without_copies(texts: pa.Array) -> pa.Array:
+    parts = [variety.signatures(Texts.of(part)) for part in slices(texts)]
+    return texts.filter(variety.is_novel(np.concatenate(parts))) if parts else texts
+
+
 def _evidence(
     parts: list[tuple[int, Texts]], keys_of: Callable, training: ToxicityTraining
 ) -> pd.Series:
     """Choose the keys to embed, and give the evidence of toxicity that each starts with."""
     counts = [_no_keys(), _no_keys()]
     for label, texts in parts:
-        spelled = Spelled.of(texts)
-        uses = np.unique(spelled.numbers * len(texts) + owners_of(spelled.bounds)) // len(texts)
-        words, keys = keys_of(spelled)
-        held = pd.Series(np.bincount(uses)[words]).groupby(keys).sum()
-        counts[label] = counts[label].add(held, fill_value=0)
+        counts[label] = counts[label].add(_count_keys(Spelled.of(texts), keys_of), fill_value=0)
     clean, toxic = counts[0].align(counts[1], fill_value=0)
     both = clean + toxic
     share = (toxic.sum() + 1) / (both.sum() + 2)
@@ -220,6 +223,18 @@ def _evidence(
     return (ratio[telling.index] / _STRONG_LOG_RATIO).pow(2).reindex(keys, fill_value=0)
 
 
+def _count_keys(spelled: Spelled, keys_of: Callable) -> pd.Series:
+    """Count each key once per distinct word of a text that has it, up to a text's few votes."""
+    words, keys = keys_of(spelled)
+    known, n_texts = pd.Index(keys).unique(), len(spelled.bounds) - 1
+    pairs = pd.unique(spelled.numbers * n_texts + owners_of(spelled.bounds))
+    word, text = np.divmod(pairs, n_texts)
+    bags = Bags.of(words, keys, known, len(spelled.distinct)).take(word)
+    uses, votes = np.unique_counts(text[owners_of(bags.bounds)] * len(known) + bags.rows)
+    votes = np.minimum(votes, _VOTES_PER_TEXT)
+    return pd.Series(np.bincount(uses % len(known), votes, len(known)), known).sort_index()
+
+
 def _lookalikes(clean: list[Texts], grams: pd.Series) -> pd.Series:
     """Give the words of clean texts that hold telling n-grams, with the evidence of those."""
     found = _no_keys()

@@ -15,7 +15,7 @@ from tests.llm.corpus import CLASHING, documents, prose
 def corpus(seed: int, size: int) -> list[tuple]:
     """Every fourth document is junk of some kind."""
     chance = random.Random(seed)
-    spoilers = (str.upper, lambda text: text.replace(" ", " | "), lambda text: "buy now " * 60)
+    spoilers = (str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:25] * 40)
     texts = [prose(chance, chance.randint(5, 40)) for _ in range(size)]
     return [(n, text if n % 4 else chance.choice(spoilers)(text)) for n, text in enumerate(texts)]
 
@@ -40,13 +40,16 @@ def test_the_prior_is_recovered_from_a_mixture(prior):
 
 
 def test_junk_is_rejected_though_none_was_ever_labelled(spark):
-    docs = documents(spark, [*corpus(1, 600), (601, None), (5, "a repeated id"), (None, "no id")])
+    much_copied = prose(random.Random(0), 30)
+    copies = [(1000 + 4 * n, f"{much_copied} Page{n}.") for n in range(300)]
+    docs = documents(spark, [*corpus(1, 600), *copies, (601, None), (5, "again"), (None, "no id")])
     model = quality.fit_quality(docs, docs.filter("doc_id % 4 = 1"))
     assert model.prior == pytest.approx(0.75, abs=0.04)
 
     unseen = corpus(2, 200)
     long = "\n".join(text for n, text in corpus(3, 1200) if n % 4)
     good = [pair for pair in unseen if pair[0] % 4] + [unseen[1], (None, unseen[2][1]), (-1, long)]
+    good.append(copies[0])
     bad = [*unseen[::4], (-2, None), (-3, " \n"), (-4, long[:5000] + long.upper())]
     kept = quality.keep_good_documents(documents(spark, good + bad), model)
     assert_same_rows(rows_of(kept.drop("text")), [(doc_id, *CLASHING) for doc_id, _ in good])

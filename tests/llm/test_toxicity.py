@@ -66,6 +66,15 @@ def test_unseen_forms_of_an_insult_are_found_anywhere_in_a_text(spark):
     assert (windows[150], windows[152]) == ([12_500, 1], [0, 0])
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless():
+    texts = [text for _, text in corpus(1, 450, "a er ing ol")]
+    harmless = " ".join(invent_words(random.Random(4), 400, "pi vex do chu wy"))
+    toxic = texts[::3] + [f"{harmless} grubza {number}" for number in range(150)]
+    model = toxicity.train(texts[1::3] + texts[2::3], toxic, toxicity.ToxicityTraining())
+    scores = model.score(Texts.of([harmless, "ka snörkum lo"])).field("score").to_numpy()
+    assert list(scores >= 0.5) == [False, True]
+
+
 def test_without_both_classes_everything_scores_zero(spark):
     docs, nothing = documents(spark, [(1, "grubza")]), documents(spark, [])
     for taught in (docs, nothing):
