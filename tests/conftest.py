@@ -19,7 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # For many short jobs, the optimizing JIT compiler costs more than it saves.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        # For many short jobs, generated code and the optimizing JIT cost more than they save.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
@@ -33,13 +36,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def strained(spark: SparkSession) -> SparkSession:
     """A session that treats small tables as a cluster would huge ones, in an awkward time zone.
 
-    Nothing counts as small, groups of a few dozen rows are crowded, and shuffles stay split.
+    Nothing counts as small, groups of a few dozen rows are crowded, shuffles stay split, and plans
+    are compiled.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
     session.conf.set(CROWDED_ROWS_SETTING, "40")
     return session
 
