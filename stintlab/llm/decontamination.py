@@ -3,13 +3,15 @@
 Words are runs of digits, of letters A to Z in either case, and of anything beyond ASCII. A window
 is ``window_words`` consecutive words of an item, or all of a shorter item. A document's words are
 streamed through the automaton, and a word is hit if it lies in a match that holds a whole window.
-The corpus is only scanned, never shuffled.
+The corpus is scanned once for each shard of the benchmark. With one shard nothing is shuffled or
+stored; with several, only the documents that are hit are stored between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,9 @@ from stintlab.llm.arrays import (
     runs_of,
     struct_array,
 )
+from stintlab.llm.selection import with_ids, without_ids
 from stintlab.llm.suffix_automaton import BREAK, ROOT, SuffixAutomaton
-from stintlab.llm.tasks import array_function, text_bytes
+from stintlab.llm.tasks import array_function, map_partitions, text_bytes
 from stintlab.session import checkpoint, stage
 
 _OVERLAP_TYPE = (
@@ -37,6 +40,7 @@ _OVERLAP_TYPE = (
     "spans: array<struct<first_word: long, words: long, start_byte: long, end_byte: long>>>"
 )
 _GROUPS_PER_SHARD = 16
+_PIECES_PER_SHARD = 2
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,8 @@ class ContaminationRule:
     """A document is contaminated if at least ``percent`` of its words, and some, are hit.
 
     From other documents, spans of ``cut_words`` or more hit words are cut. No automaton is built
-    from more than ``shard_bytes`` of items; a larger benchmark takes one pass per shard.
+    from more than ``shard_bytes`` of items, unless a single window needs more. A larger benchmark
+    takes one pass per shard, and a larger item is cut into pieces that keep all its windows.
     """
 
     window_words: int = 13
@@ -143,7 +148,8 @@ def benchmark_overlap(
 
     Null and blank texts have no words, as documents and as items. An item without an id hits
     words but is not listed, and repeated items count once. Null and repeated document ids are
-    handed on as they are. An empty benchmark hits nothing, and no documents give no rows.
+    handed on as they are. An empty benchmark hits nothing, and no documents give no rows. Items of
+    any length are found, but in one that is cut, ``longest_match`` ends where a piece does.
     """
     rows = _with_overlap(docs.select("doc_id", "text"), benchmark, rule)
     contaminated = rule.contaminates(F.col("overlap")).alias("contaminated")
@@ -173,12 +179,30 @@ def decontaminate(
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """Give each document as ``row``, with its ``overlap`` added up over the benchmark's shards."""
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_OVERLAP_TYPE).alias("overlap"))
-    for number, items in enumerate(_shards(benchmark, rule.shard_bytes)):
-        texts = Texts.of(items["text"].combine_chunks())
-        index = BenchmarkIndex(items["item_id"].to_pylist(), texts, rule.window_words)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        rows = _add_shard(checkpoint(rows) if number else rows, shared)
-    return rows
+    first, *others = (_shared_index(docs, items, rule) for items in _shards(benchmark, rule))
+    return _add_shard(_add_shards_where_hit(rows, others) if others else rows, first)
+
+
+def _shared_index(docs: DataFrame, items: pa.Table, rule: ContaminationRule) -> Broadcast:
+    texts = Texts.of(items["text"].combine_chunks())
+    index = BenchmarkIndex(items["item_id"].to_pylist(), texts, rule.window_words)
+    return docs.sparkSession.sparkContext.broadcast(index)
+
+
+def _add_shards_where_hit(rows: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
+    """Find the rows that any of the shards hits, and take only those through all of them.
+
+    A task holds one automaton at a time. Rows go by a hash, since ids may be null or repeated; a
+    collision only takes a clean row along.
+    """
+    key = F.xxhash64("row.doc_id", "row.text").alias("doc_id")
+    hits = (_add_shard(rows, index).filter("overlap.n_hit > 0").select(key) for index in indexes)
+    hit = stage(reduce(DataFrame.union, map(stage, hits)).distinct())
+    keyed = rows.select("*", key)
+    found = with_ids(keyed, hit)
+    for index in indexes:
+        found = checkpoint(_add_shard(found, index))
+    return without_ids(keyed, hit).drop("doc_id").union(found)
 
 
 def _add_shard(rows: DataFrame, index: Broadcast) -> DataFrame:
@@ -187,24 +211,26 @@ def _add_shard(rows: DataFrame, index: Broadcast) -> DataFrame:
     return rows.select("row", overlap.alias("overlap"))
 
 
-def _shards(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
-    """Fetch the items in parts that were measured to be within ``limit`` bytes; at least one."""
+def _shards(benchmark: DataFrame, rule: ContaminationRule) -> Iterator[pa.Table]:
+    """Fetch the items in parts that were measured to fit a shard; at least one."""
+    limit = rule.shard_bytes
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
     items = items.filter(F.length("text") > 0)
     size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    total, largest = items.agg(F.sum(size), F.max(size)).first()
+    (total,) = items.agg(F.sum(size)).first()
     if (total or 0) <= limit:
         yield items.toArrow()
         return
-    if largest > limit:
-        raise ValueError(f"a benchmark item has {largest} bytes; raise shard_bytes above that")
 
-    items = stage(items.distinct())
+    cut = partial(_overlapping_pieces, rule)
+    pieces = map_partitions(items.filter(size > limit), cut, "item_id string, text binary")
+    items = stage(items.filter(size <= limit).union(pieces).distinct())
     groups = _GROUPS_PER_SHARD * (total // limit + 1)
     while True:
         group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))
-        sizes = sorted(items.groupBy(group).agg(F.sum(size)).collect())
-        if max(group_size for _, group_size in sizes) <= limit:
+        # A piece that is still too large, for its few huge words, just fills a shard.
+        sizes = sorted(items.groupBy(group).agg(F.sum(F.least(size, F.lit(limit)))).collect())
+        if all(group_size <= limit for _, group_size in sizes):
             break
         groups *= _GROUPS_PER_SHARD
     first, filled = 0, 0
@@ -216,6 +242,27 @@ def _shards(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
     yield items.filter(group >= first).toArrow()
 
 
+def _overlapping_pieces(
+    rule: ContaminationRule, batches: Iterator[pa.StructArray]
+) -> Iterator[pa.StructArray]:
+    """Deal out each item's windows by where they start, and give the text that each lot covers."""
+    stride = max(rule.shard_bytes // _PIECES_PER_SHARD, 1)
+    for items in batches:
+        texts = Texts.of(items.field("text"))
+        words = _words(texts)
+        for item_id, first, end in zip(items.field("item_id"), words.bounds, words.bounds[1:]):
+            if first == end:
+                continue
+            reach = min(rule.window_words, end - first) - 1
+            starts, ends = words.starts[first : end - reach], words.ends[first + reach : end]
+            opening = np.flatnonzero(np.diff((starts - starts[0]) // stride, prepend=-1))
+            closing = np.append(opening[1:], len(starts)) - 1
+            pieces = [texts.data[a:b] for a, b in zip(starts[opening], ends[closing])]
+            yield struct_array(
+                item_id=pa.repeat(item_id, len(pieces)), text=pa.array(pieces, pa.binary())
+            )
+
+
 def _words(texts: Texts) -> Words:
     return texts.lower_ascii().words(ALPHANUMERIC)
 

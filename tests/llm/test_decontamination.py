@@ -70,6 +70,23 @@ def test_overlap_equals_brute_force_however_the_benchmark_is_sharded(spark, shar
     )
 
 
+def test_items_larger_than_a_shard_keep_all_their_windows(spark):
+    words = [f"wörd{number}" for number in range(45)]
+    items = [(1, " ".join(words)), (2, "x" * 400 + " y"), (3, "?" * 400), (4, "wörd7 wörd8")]
+    texts = [" ".join(words[start : start + size]) for start in range(45) for size in (4, 5)]
+    pairs = [*enumerate([*texts, *(item for _, item in items), "y", None])]
+    pairs += [pairs[1], (None, texts[1])]
+    docs, benchmark = documents(spark, pairs), documents(spark, items, "item_id")
+    rule = ContaminationRule(window_words=5, shard_bytes=300)
+    expected = [brute_force(*pair, items, 5) for pair in pairs]
+    found = benchmark_overlap(docs, benchmark, rule)
+    assert_same_rows(
+        rows_of(found, "doc_id", "n_words", "n_hit", "items", "contaminated"), expected
+    )
+    clean = [(*pair, *CLASHING) for pair, row in zip(pairs, expected) if not row[-1]]
+    assert_same_rows(rows_of(decontaminate(docs, benchmark, rule)), clean)
+
+
 def test_contaminated_documents_go_and_long_ones_lose_the_passage(spark):
     filler, twelve = "wörd " * 400_000, " ".join(ITEM.split()[:12])
     untouched = [(1, None), (2, ""), (3, twelve), (3, twelve), (None, "clean")]
