@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.analysis.pit_search import WearLine, best_compromises, fastest_plan
-from stintlab.analysis.strategy import race_lengths
-from stintlab.analysis.wear import fit_lines
+from stintlab.analysis.wear import fit_lines_beside
 from stintlab.functions.compounds import DRY_COMPOUNDS
 from stintlab.functions.timing import DEFAULT_FUEL, FuelModel
 from stintlab.operators.laps import unique_laps
@@ -25,8 +24,9 @@ MIN_SAVING_SECONDS = 0.0001
 
 
 def collect_lines() -> Column:
-    """Aggregate: a group's wear lines, one per compound, as the column ``lines``."""
-    return F.sort_array(F.collect_list(F.struct(*WearLine._fields))).alias("lines")
+    """Aggregate: a group's wear lines, one per fitted compound, as the column ``lines``."""
+    line = F.when(F.col("c1").isNotNull(), F.struct(*WearLine._fields))
+    return F.sort_array(F.collect_list(line)).alias("lines")
 
 
 def lines_of(problem: dict[str, Any]) -> list[WearLine]:
@@ -35,12 +35,12 @@ def lines_of(problem: dict[str, Any]) -> list[WearLine]:
 
 
 def _races_to_plan(lap_times: DataFrame, fuel: FuelModel) -> DataFrame:
-    """Give each race that has a dry wear line its length and its up to three lines."""
-    dry_laps = lap_times.where(F.col("tire_compound").isin(*DRY_COMPOUNDS))
-    fits = fit_lines(dry_laps, fuel).where("c1 IS NOT NULL")
-    lengths = race_lengths(lap_times).selectExpr("race_id", "int(laps) AS laps")
-    lines = spread_by(fits, ["race_id"]).groupBy("race_id").agg(collect_lines())
-    return lines.join(lengths, "race_id")
+    """Give each race that has a dry wear line its length and its up to three lines, in one scan."""
+    lap_numbers = F.collect_set("lap_number").alias("lap_numbers")
+    fits = fit_lines_beside(lap_times, DRY_COMPOUNDS, fuel, lap_numbers)
+    laps = F.size(F.array_distinct(F.flatten(F.collect_list("lap_numbers")))).alias("laps")
+    races = spread_by(fits, ["race_id"]).groupBy("race_id").agg(collect_lines(), laps)
+    return races.where("size(lines) > 0")
 
 
 def _fastest_plans(races: DataFrame, pit_loss: float) -> DataFrame:

@@ -86,6 +86,14 @@ def _if_varied(value: str, *columns: str) -> Column:
     return F.expr(f"CASE WHEN {varied} THEN {value} END")
 
 
+def _line(y: str, x: str) -> list[Column]:
+    """Aggregates: ``c0`` and ``c1`` of the least-squares line, null unless ``x`` varies."""
+    return [
+        _if_varied(f"regr_intercept({y}, {x})", x).alias("c0"),
+        _if_varied(f"regr_slope({y}, {x})", x).alias("c1"),
+    ]
+
+
 def fit_lines(
     lap_times: DataFrame,
     fuel: FuelModel = DEFAULT_FUEL,
@@ -106,13 +114,38 @@ def fit_lines(
             F.count("*").alias("n"),
             F.max("tire_life").alias("max_tire_life"),
             F.min("seconds").alias("best_time"),
-            _if_varied(f"regr_intercept({y}, tire_life)", "tire_life").alias("c0"),
-            _if_varied(f"regr_slope({y}, tire_life)", "tire_life").alias("c1"),
+            *_line(y, "tire_life"),
             _if_varied(f"regr_r2({y}, tire_life)", "tire_life", "micros").alias("r2"),
         )
     )
 
 
+def fit_lines_beside(
+    lap_times: DataFrame, compounds: Sequence[str], fuel: FuelModel, *aggregates: Column
+) -> DataFrame:
+    """Fit the lines of :func:`fit_lines` for some compounds, and aggregate all laps in that pass.
+
+    Gives ``c0``, ``c1`` and ``max_tire_life``. The ``aggregates`` see slow laps too, and a race's
+    laps that say nothing about these compounds' wear, as one more group without a line.
+    """
+    telling = F.col("tire_compound").isin(*compounds) & F.expr("tire_life > 0 AND micros > 0")
+    laps = (
+        lap_times.withColumn("micros", fuel.corrected_micros())
+        .withColumn("micros", F.when(telling, F.col("micros")))
+        .withColumn("tire_compound", F.expr("if(micros IS NULL, '', tire_compound)"))
+    )
+    return (
+        mark_quick_laps(laps)
+        .withColumn("quick_life", F.expr("if(is_quick, tire_life, NULL)"))
+        .groupBy(*WEAR_GROUP)
+        .agg(
+            F.max("quick_life").alias("max_tire_life"),
+            *_line(f"micros / {MICROS_PER_SECOND}", "quick_life"),
+            *aggregates,
+        )
+    )
+
+
 def _cells(lap_times: DataFrame, fuel: FuelModel) -> DataFrame:
     """Reduce each group's quick laps to one cell per tire life ``x``.
 

@@ -53,6 +53,13 @@ def test_few_shuffles_no_pairs_no_single_task_and_no_python(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython|MapIn", plan)
 
 
+@pytest.mark.parametrize("name", ["optimal_pit_plan", "pit_plan_tradeoffs", "one_stop_windows"])
+def test_pit_plans_take_lines_and_race_lengths_from_one_scan(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("lap_times.parquet]") == 1
+    assert "Join" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("compound_performance")
     assert "PushedFilters: [IsNotNull(lap_time), IsNotNull(tire_compound)]" in plan
@@ -66,7 +73,12 @@ def test_other_seasons_are_dropped_before_the_laps_are_shuffled(plan_of):
 
 @pytest.mark.parametrize(
     "name, scans",
-    [("shortest_stints", 2), ("strategy_comparison", 2), ("degradation_linear", 3)],
+    [
+        ("shortest_stints", 2),
+        ("strategy_comparison", 2),
+        ("degradation_linear", 3),
+        ("optimal_pit_plan", 3),
+    ],
 )
 def test_crowds_are_estimated_once_and_cost_few_scans(strained, hostile, capsys, name, scans):
     query = named_queries()[name]
