@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import re
+import weakref
 from array import array
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -66,7 +67,8 @@ class MergeTable:
         self.merged = {pair: token for token, pair in enumerate(self.parts) if pair}
         self.ids = [vocabulary[name] for name in numbers]
         self.lengths = [len(spelling) for spelling in spellings]
-        self.fits_after = lru_cache(1 << 16)(self.compatible)
+        # Without a cycle through its cache, the table is freed as soon as a worker is done with it.
+        self.fits_after = lru_cache(1 << 16)(partial(MergeTable.compatible, weakref.proxy(self)))
 
         self.suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         reachable: list[bool] = []

@@ -191,7 +191,10 @@ def _registers(sketches: pa.StructArray) -> np.ndarray:
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
-    """Keep the pairs whose sketches leave it possible that they are linked."""
+    """Store the pairs whose sketches leave it possible that they are linked.
+
+    Unstored, they might be verified in the same task, which takes a second Python worker.
+    """
 
     def test(both: pa.StructArray) -> pa.Array:
         sides = both.flatten()
@@ -200,7 +203,7 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFra
         return pa.array(comparison.may_reach(rule.percent / 100))
 
     possible = array_function(test, "boolean", F.struct("of_first", "of_second"))
-    return _with_both(pairs, sketches).filter(possible).select("first", "second")
+    return stage(_with_both(pairs, sketches).filter(possible).select("first", "second"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:

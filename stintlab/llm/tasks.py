@@ -60,6 +60,12 @@ def slices(
         start = end
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system, since a worker outlives its task and may long idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def array_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, values: Column, **limits: int
 ) -> Column:
@@ -67,8 +73,8 @@ def array_function(
     prepare(SparkSession.active())
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, slices(batch, **limits))
+        yield from (compute(part) for batch in batches for part in slices(batch, **limits))
+        _return_memory()
 
     # The mark keeps the optimizer from running the function once for a filter and again after it.
     return F.arrow_udf(on_slices, result_type).asNondeterministic()(values)
@@ -98,6 +104,7 @@ def map_partitions(
 
     def on_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in slices(batch.to_struct_array()))
-        return map(pa.RecordBatch.from_struct_array, compute(parts))
+        yield from map(pa.RecordBatch.from_struct_array, compute(parts))
+        _return_memory()
 
     return rows.mapInArrow(on_slices, schema)
