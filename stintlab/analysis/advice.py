@@ -151,6 +151,7 @@ def advise(
     events: DataFrame,
     history: History,
     settings: AdviceSettings = AdviceSettings(),
+    fields: DataFrame | None = None,
 ) -> DataFrame:
     """Give every car its situation, a ``status``, and if that is ``advised`` its best plan.
 
@@ -158,8 +159,11 @@ def advise(
     ``stray_lap`` for a car whose only lap numbers are errors, ``unknown_tires``, ``no_wear_line``
     and ``too_far``. The ``plan`` begins with the rest of the current stint, ``next_pit_lap`` is
     null if no further stop pays, and ``remaining_time`` is fuel-corrected and includes the stops.
+    The laps' :func:`race_fields` are needed twice, so a caller may pass them cached as ``fields``.
     """
-    fields = _fields(laps, settings).join(events, list(EVENT), "left")
+    if fields is None:
+        fields = race_fields(laps, settings)
+    fields = fields.join(events, list(EVENT), "left")
     lines = _suitable_lines(fields.select(*EVENT, "circuit_name", "wet"), laps, history, settings)
     status = f"""CASE WHEN distance_source = 'announced' AND lead_lap = race_laps THEN 'finished'
                       WHEN car.last_lap > lead_lap THEN 'stray_lap'
@@ -194,7 +198,7 @@ def advise(
     return solve_each(spread_by(problems, EVENT), _EVENT_STATE, solve, _CAR_ADVICE)
 
 
-def _fields(laps: DataFrame, settings: AdviceSettings) -> DataFrame:
+def race_fields(laps: DataFrame, settings: AdviceSettings) -> DataFrame:
     """Give each event its ``cars``, with their tires as last reported and aged, and its state."""
     jump = F.col("lap_number") - F.lag("lap_number").over(lap_order(CAR)) > settings.stray_jump
     reported = F.col("tire_compound").isNotNull() & (F.col("tire_life") > 0)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField, StructType
 
 from stintlab import files
 from stintlab.operators.keyed import first_per_key, matching, missing_keys, union_all
-from stintlab.schemas import INT, TableSpec
+from stintlab.schemas import INT, WAREHOUSE_BLOCK, TableSpec
 from stintlab.session import split_skewed_joins
 
 BLOCK = "block"
@@ -35,6 +35,10 @@ BLOCK_SIZE_SETTING = "spark.stintlab.blockSize"
 # partitions that an update collects.
 MAX_BLOCKS = 16_384
 
+# So many blocks cost little to write and list, however few rows each of them holds.
+FEW_BLOCKS = 32
+_MAX_DOUBLINGS = 40
+
 # Beyond this many partitions, listing the whole table in parallel beats asking for each folder.
 MAX_FOLDER_LOOKUPS = 64
 
@@ -102,6 +106,31 @@ class Table:
                 raise FileNotFoundError(f"{self._block_size_note} is missing; import the tables")
         return noted or int(self.spark.conf.get(BLOCK_SIZE_SETTING, str(self.spec.block_size)))
 
+    def fit_blocks(self, first_rows: DataFrame) -> None:
+        """Widen the blocks of a new folder, so that a backlog is not cut into countless tiny files.
+
+        The size doubles until the rows lie in a few blocks, or each block has as many races as a
+        warehouse's, however sparse their numbers are. A size that is noted or configured stays.
+        """
+        configured = self.spark.conf.get(BLOCK_SIZE_SETTING, None)
+        if configured or files.read_number(self.spark, self._block_size_note):
+            return
+        number, least = self.spec.block_column, self.block_size()
+        sizes = f"transform(sequence(0, {_MAX_DOUBLINGS}), n -> shiftleft({least}L, n))"
+        numbers = first_rows.select(number).dropna().distinct()
+        options = (
+            numbers.selectExpr(number, f"explode({sizes}) AS size")
+            .groupBy("size")
+            .agg(
+                F.expr(f"approx_count_distinct({number} div size) AS blocks"),
+                F.expr(f"greatest({FEW_BLOCKS}, count(*) div {WAREHOUSE_BLOCK}) AS allowed"),
+            )
+        )
+        size = options.where("blocks <= allowed").agg(F.min("size")).first()[0]
+        with _block_size_lock:
+            if size and not files.read_number(self.spark, self._block_size_note):
+                files.write_number(self.spark, self._block_size_note, size)
+
     def blocks_of(self, numbers: Sequence[int]) -> list[int]:
         """The blocks in which the table files some race ids or round numbers."""
         size = self.block_size()

@@ -201,11 +201,15 @@ def start_strategy_advice(
     history = advice.learn_history(stored.lap_times, stored.races)
 
     def refresh(touched: Touched) -> None:
-        with cached(advice.laps_so_far(touched.rows)) as laps_so_far:
-            latest = advice.advise(laps_so_far, events, history, settings)
+        with (
+            cached(advice.laps_so_far(touched.rows).drop("seq", "position")) as laps_so_far,
+            cached(advice.race_fields(laps_so_far, settings)) as fields,
+        ):
+            latest = advice.advise(laps_so_far, events, history, settings, fields)
             current.update(touched.revised(latest), touched.scope)
         revisions.append_new(current.read(touched.scope), touched.scope)
 
+    arrivals = laps.drop(*schemas.SECTORS)
     return start_refreshing(
-        laps, folder, STRATEGY_ADVICE.name, schemas.RAW_LAPS, EVENT, refresh, interval=interval
+        arrivals, folder, STRATEGY_ADVICE.name, schemas.RAW_LAPS, EVENT, refresh, interval=interval
     )

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from stintlab import schemas
 from stintlab.schemas import LAP_TIMES, RAW_ENTRANTS, RAW_LAPS, RAW_RESULTS
 from stintlab.sources.feed import read_feed
-from stintlab.sources.table import Table
+from stintlab.sources.table import BLOCK_SIZE_SETTING, FEW_BLOCKS, Table
 from stintlab.sources.tables import Tables
 from stintlab.streaming import feed_jobs, refresh, warehouse_jobs
 from tests.building import drive, fuel_penalty, rows, write_file, write_tables
@@ -216,3 +216,36 @@ def test_one_lap_after_a_restart_touches_only_its_own_small_block(spark, tmp_pat
     assert {file.parent.name for file in before ^ after} == {"block=2"}
     written = {file.parents[2].name: pq.read_metadata(file).num_rows for file in after - before}
     assert written == {"live_stints_received": 1, "live_stints": schemas.LIVE_BLOCK}
+
+
+BACKLOG = range(0, 100_000, 1_000)
+
+
+def most_blocks(folder: str) -> int:
+    return max(len(list(table.rglob("block=*"))) for table in Path(folder).iterdir())
+
+
+def test_advice_for_a_backlog_is_filed_in_few_blocks(spark, tmp_path, live):
+    inbox, (lap,) = Inbox(spark, tmp_path, RAW_LAPS), feed_laps((1, 1, 80, "SOFT"))
+    inbox.deliver([{**lap, "seq": number, "round_number": number} for number in BACKLOG])
+    history = write_tables(tmp_path / "history")
+    schedule, stored = read_feed(spark, history).schedule, Tables(spark, history)
+    feed_jobs.start_strategy_advice(inbox.stream, live, schedule, stored).awaitTermination()
+
+    advised = Table(spark, live, feed_jobs.ADVICE_HISTORY).read()
+    assert_same_rows(rows_of(advised, "round_number"), zip(BACKLOG))
+    assert 1 < most_blocks(live) <= FEW_BLOCKS
+
+
+def test_only_the_first_rows_of_an_unconfigured_folder_widen_its_blocks(spark, live):
+    session = spark.newSession()
+    table = Table(session, live, warehouse_jobs.LOAD_BURSTS)
+    races = session.range(100_000).toDF("race_id")
+    session.conf.set(BLOCK_SIZE_SETTING, "10")
+    table.fit_blocks(races)
+    assert table.block_size() == 10
+
+    session.conf.unset(BLOCK_SIZE_SETTING)
+    for first_rows in (races.limit(0), races, races.limit(1)):
+        table.fit_blocks(first_rows)
+    assert schemas.WAREHOUSE_BLOCK <= table.block_size() <= 2_048
