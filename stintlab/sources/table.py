@@ -222,15 +222,17 @@ class Table:
     def update(self, rows: DataFrame, scope: Scope | None = None) -> None:
         """Let ``rows`` replace the rows in ``scope``, or all rows. They may derive from them."""
         if scope is None:
-            self._swap_in(rows, None)
+            self._swap_in(rows, self.scan(), None)
         elif scope.partitions:
-            others = missing_keys(self.scan(scope.partitions), scope.keys, scope.on)
-            self._swap_in(union_all([others, rows]), scope.partitions)
+            stored = self.scan(scope.partitions)
+            others = missing_keys(stored, scope.keys, scope.on)
+            self._swap_in(union_all([others, rows]), stored, scope.partitions)
 
     def compact(self, partitions: Sequence[str]) -> None:
         """Rewrite some partitions with the same rows in as few files as suit their size."""
         if self.exists():
-            self._swap_in(self.scan(partitions), partitions)
+            stored = self.scan(partitions)
+            self._swap_in(stored, stored, partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Drop the table and write it anew. The rows must not derive from the table itself."""
@@ -286,8 +288,8 @@ class Table:
         nothing = self.no_rows().drop(*self._levels)
         nothing.write.mode("overwrite").parquet(files.join(self.path, partition))
 
-    def _swap_in(self, rows: DataFrame, partitions: Sequence[str] | None) -> None:
-        old_files = set(self.scan(partitions).inputFiles())
+    def _swap_in(self, rows: DataFrame, old: DataFrame, partitions: Sequence[str] | None) -> None:
+        old_files = set(old.inputFiles())
         self._write(rows, self._last_id(), "overwrite", "dynamic")
 
         # Spark leaves a partition alone when the new rows have nothing for it.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -172,3 +173,10 @@ def test_an_import_copies_rows_unchanged_and_a_rerun_does_not_double_them(spark,
 def test_an_import_into_its_own_source_is_refused(spark, hostile):
     with pytest.raises(ValueError, match="read from"):
         import_warehouse(spark, hostile, f"file:{hostile}/")
+
+
+def test_an_update_lists_its_files_once_before_and_once_after(spark, table, monkeypatch):
+    monkeypatch.setattr(table, "scan", Mock(wraps=table.scan))
+    changed = laps_of(spark, (2023, 2))
+    table.update(changed, table.scope(changed, ["race_id"]))
+    assert table.scan.call_count == 2
