@@ -24,6 +24,11 @@ Attach = Callable[..., DataFrame]
 CROWDED_ROWS_SETTING = "spark.stintlab.crowdedGroupRows"
 DEFAULT_CROWDED_ROWS = 100_000
 
+# How much of an input's files one task sorts. Laps take about fifteen times as much in memory.
+TASK_BYTES_SETTING = "spark.stintlab.sortedBytesPerTask"
+DEFAULT_TASK_BYTES = 8 << 20
+MAX_PARTS = 32_768
+
 # This bounds every broadcast below. A group that misses the list is still processed in full, by
 # the window, and holds less than a ten-thousandth of the rows.
 MAX_CROWDED_GROUPS = 10_000
@@ -36,9 +41,23 @@ _ESTIMATES_KEPT = 64
 _estimates: deque[tuple[tuple, pa.Table]] = deque(maxlen=_ESTIMATES_KEPT)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def _input_sizes(rows: DataFrame) -> list[int]:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+    return [int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())]
+
+
+def in_small_parts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle a large input by ``keys`` into so many partitions that each is cheap to sort.
+
+    A window over the keys then needs no shuffle of its own. Nothing is done where the session's
+    number of partitions is enough, or the size of the input is not known.
+    """
+    settings = rows.sparkSession._jconf
+    unknown = settings.defaultSizeInBytes()
+    per_task = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    largest = max((size for size in _input_sizes(rows) if size < unknown), default=0)
+    parts = min(largest // per_task + 1, MAX_PARTS)
+    return rows.repartition(parts, *keys) if parts > settings.numShufflePartitions() else rows
 
 
 def _crowded_keys(keys: DataFrame, input_bytes: int) -> pa.Table:
@@ -60,7 +79,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 
     Unless the input is small enough to broadcast, the first call for it runs a Spark job.
     """
-    spark, input_bytes = rows.sparkSession, _input_bytes(rows)
+    spark, input_bytes = rows.sparkSession, sum(_input_sizes(rows))
     if input_bytes <= spark._jconf.autoBroadcastJoinThreshold():
         return rows, None
     all_keys = rows.select(*keys)
@@ -85,7 +104,8 @@ def first_copies(rows: DataFrame, keys: Sequence[str], step: str, order: str) ->
     if crowded is not None:
         ordinary = ordinary.unionByName(first_per_key(crowded, [*keys, step], order))
     previous = F.lag(step).over(Window.partitionBy(*keys).orderBy(step, order))
-    marked = ordinary.withColumn("_is_copy", previous.eqNullSafe(F.col(step)))
+    is_copy = previous.eqNullSafe(F.col(step))
+    marked = in_small_parts(ordinary, keys).withColumn("_is_copy", is_copy)
     return marked.where("NOT _is_copy").drop("_is_copy")
 
 
@@ -108,7 +128,7 @@ def per_group(
         return join_null_safe(part, F.broadcast(values), keys)
 
     ordinary, crowded = split_crowded(rows, keys)
-    result = compute(ordinary, by_window)
+    result = compute(in_small_parts(ordinary, keys), by_window)
     return result if crowded is None else result.unionByName(compute(crowded, by_broadcast))
 
 
@@ -121,7 +141,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: st
     """Add a bigint column that counts each group's rows from 1 in ``order``."""
     ordinary, crowded = split_crowded(rows, keys)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    result = ordinary.withColumn(name, number.cast("long"))
+    result = in_small_parts(ordinary, keys).withColumn(name, number.cast("long"))
     if crowded is None:
         return result
     return result.unionByName(number_rows(crowded, order, name, within=keys))
@@ -133,7 +153,7 @@ def with_previous(
     """Add the value that ``column`` has on the group's preceding row, null on its first."""
     ordinary, crowded = split_crowded(rows, keys)
     previous = F.lag(column).over(Window.partitionBy(*keys).orderBy(*order))
-    result = ordinary.withColumn(name, previous)
+    result = in_small_parts(ordinary, keys).withColumn(name, previous)
     if crowded is None:
         return result
     numbered = number_rows(crowded, [*keys, *order], "_row")

@@ -146,7 +146,8 @@ def start_timing_board(laps: DataFrame, folder: str, interval: str | None = None
     table = open_for_writing(laps.sparkSession, folder, TIMING_BOARD)
 
     def refresh(touched: Touched) -> None:
-        table.update(touched.revised(timing_board(unique_feed_laps(touched.rows))), touched.scope)
+        board = touched.summed_up(lambda rows: timing_board(unique_feed_laps(rows)))
+        table.update(touched.revised(board), touched.scope)
 
     return start_refreshing(
         _keyed_laps(laps), folder, TIMING_BOARD.name, ACCEPTED_LAPS, CAR, refresh, interval=interval

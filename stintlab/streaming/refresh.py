@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stintlab import files
-from stintlab.operators.keyed import distinct_keys
+from stintlab.operators.keyed import distinct_keys, matching
 from stintlab.schemas import BIGINT, TableSpec
 from stintlab.session import cached
 from stintlab.sources.landing import file_schema, without_defaults
@@ -29,12 +29,25 @@ COMPACT_EVERY = 50
 
 
 class Touched(NamedTuple):
-    """All rows received so far for the keys in ``scope``, which batch ``batch_id`` mentions."""
+    """The keys in ``scope``, which batch ``batch_id`` mentions, and the rows logged near them."""
 
-    rows: DataFrame
+    nearby: DataFrame
     scope: Scope
     batch_id: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows received so far for the keys."""
+        return matching(self.nearby, self.scope.keys, self.scope.on)
+
+    def summed_up(self, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Give ``summary(self.rows)``, for an aggregation that treats each key on its own.
+
+        Many keys are joined to the few results instead of to every row. Keys that are few enough
+        to broadcast are still applied first, as Spark pushes that join down.
+        """
+        return matching(summary(self.nearby), self.scope.keys, self.scope.on)
+
     def revised(self, results: DataFrame) -> DataFrame:
         """Mark results with the ``revision`` in which they were computed, the batch's id."""
         return results.withColumn("revision", F.lit(self.batch_id))
@@ -99,7 +112,7 @@ def start_refreshing(
             scope = log.scope(keys, unit)
             if scope.partitions:
                 remember(arrived, scope, batch_id)
-                refresh(Touched(log.read(scope).drop("batch_id"), scope, batch_id))
+                refresh(Touched(log.near(scope).drop("batch_id"), scope, batch_id))
         resuming = False
 
     return start_batches(stream, folder, name, handle, interval)
