@@ -37,6 +37,17 @@ from stintlab.streaming.refresh import Touched, start_refreshing
 
 _CAR = {"year": INT, "round_number": BIGINT, "driver_id": STRING}
 
+# What the stints and the timing board must remember of a lap.
+_CAR_LAPS = event_table(
+    "car_laps",
+    ACCEPTED_LAPS.key,
+    **_CAR,
+    lap_number=INT,
+    seq=BIGINT,
+    lap_time=SECONDS,
+    position=INT,
+    tire_compound=STRING,
+)
 LIVE_STINTS = event_table(
     "live_stints",
     (*CAR, "stint_number"),
@@ -110,7 +121,8 @@ def start_lap_ingest(
 
 
 def _keyed_laps(laps: DataFrame) -> DataFrame:
-    return project_laps(laps).where("driver_id IS NOT NULL AND lap_number IS NOT NULL")
+    keyed = project_laps(laps).where("driver_id IS NOT NULL AND lap_number IS NOT NULL")
+    return keyed.select(*_CAR_LAPS.schema.names)
 
 
 def start_stints(laps: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -118,10 +130,11 @@ def start_stints(laps: DataFrame, folder: str, interval: str | None = None) -> S
     table = open_for_writing(laps.sparkSession, folder, LIVE_STINTS)
 
     def refresh(touched: Touched) -> None:
-        table.update(build_stints(unique_feed_laps(touched.rows), CAR), touched.scope)
+        stints = touched.summed_up(lambda rows: build_stints(unique_feed_laps(rows), CAR))
+        table.update(stints, touched.scope)
 
     return start_refreshing(
-        _keyed_laps(laps), folder, LIVE_STINTS.name, ACCEPTED_LAPS, CAR, refresh, interval=interval
+        _keyed_laps(laps), folder, LIVE_STINTS.name, _CAR_LAPS, CAR, refresh, interval=interval
     )
 
 
@@ -150,7 +163,7 @@ def start_timing_board(laps: DataFrame, folder: str, interval: str | None = None
         table.update(touched.revised(board), touched.scope)
 
     return start_refreshing(
-        _keyed_laps(laps), folder, TIMING_BOARD.name, ACCEPTED_LAPS, CAR, refresh, interval=interval
+        _keyed_laps(laps), folder, TIMING_BOARD.name, _CAR_LAPS, CAR, refresh, interval=interval
     )
 
 

@@ -249,3 +249,11 @@ def test_only_the_first_rows_of_an_unconfigured_folder_widen_its_blocks(spark, l
     for first_rows in (races.limit(0), races, races.limit(1)):
         table.fit_blocks(first_rows)
     assert schemas.WAREHOUSE_BLOCK <= table.block_size() <= 2_048
+
+
+def test_the_stints_log_holds_no_sector_times(spark, tmp_path, live):
+    inbox = Inbox(spark, tmp_path, RAW_LAPS)
+    inbox.deliver(feed_laps((1, 1, 80, "SOFT")))
+    feed_jobs.start_stints(inbox.stream, live).awaitTermination()
+    (logged,) = Path(live, "live_stints_received").rglob("*.parquet")
+    assert set(schemas.SECTORS).isdisjoint(pq.read_schema(logged).names)
