@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab.functions.conversions import whole_number
 from stintlab.ingest.projections import project_laps, unique_feed_laps
-from stintlab.operators.keyed import flag_matches
-from stintlab.operators.skew import with_group_values
+from stintlab.operators.keyed import first_per_key, flag_matches, union_all
+from stintlab.operators.skew import in_small_parts, split_crowded, with_group_values
 from stintlab.schemas import (
     CODE_LENGTH,
     COMPOUND_LENGTH,
@@ -66,6 +66,11 @@ LAP_RULES = {**RELOAD_LAP_RULES, "long_compound": f"length(compound) > {COMPOUND
 
 DUPLICATE = "duplicate"
 
+# A stretch is 64 consecutive lap numbers of a car, so that one bigint can tell which are stored.
+STRETCH = (*EVENT, "driver_code", "stretch")
+_STRETCH_OF_LAP = "shiftright(try_cast(lap_number AS int), 6) AS stretch"
+_BIT_OF_LAP = "shiftleft(1L, try_cast(lap_number AS int) & 63)"
+
 
 def reasons(rules: Rules) -> list[Column]:
     """One column per rule: its reason where the row breaks it, and null elsewhere."""
@@ -151,6 +156,38 @@ def rejected_laps(screened: DataFrame) -> DataFrame:
     return rejected(reject_repeated_laps(screened))
 
 
+def stored_stretches(lap_times: DataFrame) -> DataFrame:
+    """Sum up stored laps per drive and ``stretch``, with a bit in ``stored_laps`` for each."""
+    stretches = lap_times.groupBy(*DRIVE, F.expr(_STRETCH_OF_LAP))
+    return stretches.agg(F.expr(f"bit_or({_BIT_OF_LAP}) AS stored_laps"))
+
+
+def new_or_rejected_laps(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the :func:`rejected_laps`, and one first valid delivery of each lap that is not stored.
+
+    ``stored`` holds the :func:`stored_stretches`, keyed by ``STRETCH``. A single shuffle of the
+    laps finds the duplicates, the copies and the stored ones.
+    """
+    valid_lap = F.when(F.isnull("reason"), whole_number("lap_number")).alias("_lap")
+    numbered, lap = screened.select("*", F.expr(_STRETCH_OF_LAP), valid_lap), [*STRETCH, "_lap"]
+    ordinary, crowded = split_crowded(numbered, STRETCH)
+    so_far = Window.partitionBy(*lap).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    repeat = F.when(F.col("seq") > F.min("seq").over(so_far), DUPLICATE)
+    marks = {"reason": F.coalesce("reason", repeat), "_place": F.row_number().over(so_far)}
+    marked = in_small_parts(ordinary.repartition(*STRETCH), STRETCH).withColumns(marks)
+    laps = marked.where("reason IS NOT NULL OR _place = 1")
+    unstored = f"reason IS NOT NULL OR (coalesce(stored_laps, 0) & {_BIT_OF_LAP}) = 0"
+
+    def without_stored(rows: DataFrame) -> DataFrame:
+        return rows.join(stored, list(STRETCH), "left").where(unstored).select(*screened.columns)
+
+    if crowded is None:
+        return without_stored(laps)
+    firsts = first_per_key(crowded.where("reason IS NULL"), lap, "seq")
+    turned_away = rejected_laps(crowded.select(*screened.columns))
+    return union_all([without_stored(laps), without_stored(firsts), turned_away])
+
+
 def screen_qualifying(rows: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     """Screen qualifying rows; of a race and driver's valid rows the lowest id is accepted."""
     screened = screen_facts(rows, races, drivers, race_key=["race_id"], code="driver_id")

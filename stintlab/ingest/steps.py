@@ -193,17 +193,18 @@ def append_laps(warehouse: Warehouse, laps: DataFrame, scope: Scope) -> LapLoad:
     # These may have got laps from a run that stopped before it could announce them.
     unfinished = outdated.read(scope)
     screened = rules.screen_laps(laps, rules.stored_events(scope.keys), warehouse.drivers.read())
+    races = rules.stored_events(scope.keys.where("is_first"))
+    stretches = join_races(rules.stored_stretches(table.near(scope)), races, *EVENT)
+    stored = stretches.withColumnRenamed("driver_id", "driver_code")
     screened, _ = run_together(
         warehouse.spark,
-        lambda: stage(rules.reject_repeated_laps(screened)),
+        lambda: stage(rules.new_or_rejected_laps(screened, stored)),
         lambda: outdated.append_new(scope.keys, scope),
     )
     rejected = rules.rejected(screened)
 
     def append() -> int:
-        incoming = with_race(rules.accepted_laps(screened), scope)
-        stored = table.near(scope).select(*schemas.LAP).distinct()
-        last_id = table.append(keyed.missing_keys(incoming, stored, schemas.LAP))
+        last_id = table.append(with_race(projections.project_laps(rules.accepted(screened)), scope))
         added = table.near(scope).where(F.col("lap_id") > last_id)
         warehouse.announce_laps(keyed.union_all([unfinished, added]))
         return last_id

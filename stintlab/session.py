@@ -17,6 +17,9 @@ from stintlab import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SKEWED_JOIN_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# The Parquet codec of tables and staged rows.
+COMPRESSION = "zstd"
+
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -110,7 +113,7 @@ def stage(rows: DataFrame) -> DataFrame:
     in joins exactly when it is under the broadcast threshold.
     """
     path = files.join(scratch_folder(rows.sparkSession, "stage"), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

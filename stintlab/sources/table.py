@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType
 from stintlab import files
 from stintlab.operators.keyed import first_per_key, matching, missing_keys, union_all
 from stintlab.schemas import INT, WAREHOUSE_BLOCK, TableSpec
-from stintlab.session import split_skewed_joins
+from stintlab.session import COMPRESSION, split_skewed_joins
 
 BLOCK = "block"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -347,7 +347,7 @@ class Table:
         # Jobs with the same attempt id share a temporary folder, and a job commits all finished
         # tasks that it finds there, including those of an earlier job that was killed.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.partitionBy(*self._levels).parquet(self.path)
+        writer.partitionBy(*self._levels).parquet(self.path, compression=COMPRESSION)
 
 
 def _arrives(observation: Observation, patience_seconds: float = 5) -> bool:

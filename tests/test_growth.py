@@ -7,11 +7,13 @@ import re
 import pytest
 
 from stintlab import schemas
+from stintlab.ingest import steps
 from stintlab.ingest.projections import project_laps, unique_feed_laps
 from stintlab.operators.skew import TASK_BYTES_SETTING
 from stintlab.sources.tables import Tables
+from stintlab.sources.warehouse import import_warehouse
 from stintlab.streaming.feed_jobs import timing_board
-from tests.building import rows, write_tables
+from tests.building import frame, rows, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -50,3 +52,20 @@ def test_the_timing_board_sorts_more_laps_in_more_tasks(spark, tables):
         return timing_board(unique_feed_laps(project_laps(laps)))
 
     assert_tasks_follow_the_input(spark, board)
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_load_stages_only_the_laps_that_are_new_or_rejected(request, session, tables, tmp_path):
+    spark = request.getfixturevalue(session)
+    specs = (schemas.RACES, schemas.DRIVERS, schemas.LAP_TIMES)
+    warehouse = import_warehouse(spark, tables, str(tmp_path), specs)
+    deliveries = [(1, 1), (2, 1.5), (3, 65), (3, 65), (4, -63), (6, 9), (7, 63), *[(5, 9)] * 50]
+    car = {"year": 2023, "round_number": 1, "driver_code": "AAA"}
+    laps = frame(spark, schemas.RAW_LAPS, rows("seq lap_number", *deliveries, **car))
+    load = steps.append_laps(warehouse, laps, steps.race_scope(warehouse, laps))
+
+    added = warehouse.lap_times.read().where(f"lap_id > {load.last_lap_id}")
+    assert_same_rows(rows_of(added, "lap_number"), zip([-63, 9, 63, 65]))
+    reasons = rows_of(load.rejected, "seq", "reason")
+    assert_same_rows(reasons, [(2, "duplicate"), (6, "duplicate")])
+    assert spark.read.parquet(*load.rejected.inputFiles()).count() == 6
