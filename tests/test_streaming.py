@@ -257,3 +257,17 @@ def test_the_stints_log_holds_no_sector_times(spark, tmp_path, live):
     feed_jobs.start_stints(inbox.stream, live).awaitTermination()
     (logged,) = Path(live, "live_stints_received").rglob("*.parquet")
     assert set(schemas.SECTORS).isdisjoint(pq.read_schema(logged).names)
+
+
+def test_results_of_a_backlog_are_filed_in_few_blocks_and_still_corrected(spark, tmp_path, live):
+    entrants, results = Inbox(spark, tmp_path, RAW_ENTRANTS), Inbox(spark, tmp_path, RAW_RESULTS)
+    result = partial(rows, "seq round_number position", year=2023, abbreviation="AAA")
+    entrants.deliver(rows("round_number", *zip(BACKLOG), year=2023, driver_code="AAA"))
+    results.deliver(result(*[(number, number, 1.0) for number in BACKLOG]))
+    results.deliver(result((1, 0, 2.0)))
+    feed_jobs.start_results(entrants.stream, results.stream, live).awaitTermination()
+
+    placed = Table(spark, live, feed_jobs.LIVE_RESULTS).read()
+    expected = [(number, 1 if number else 2) for number in BACKLOG]
+    assert_same_rows(rows_of(placed, "round_number", "final_position"), expected)
+    assert 1 < most_blocks(live) <= FEW_BLOCKS
