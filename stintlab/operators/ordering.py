@@ -14,7 +14,7 @@ from stintlab.session import checkpoint, stage
 Order = Sequence[str | Column]
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
+PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -27,12 +27,12 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
     placed = checkpoint(
         rows.orderBy(*within, *order).withColumn(name, F.monotonically_increasing_id())
     )
-    partition = f"int(shiftright({name}, {_PLACE_BITS}))"
+    partition = f"int(shiftright({name}, {PLACE_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     first_numbers = ", ".join(f"{offset}L" for offset in offsets)
     numbered = placed.withColumn(
-        name, F.expr(f"array({first_numbers})[{partition}] + {name} % {1 << _PLACE_BITS}")
+        name, F.expr(f"array({first_numbers})[{partition}] + {name} % {1 << PLACE_BITS}")
     )
     if not within:
         return numbered

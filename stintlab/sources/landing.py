@@ -2,7 +2,8 @@
 
 In the text formats, durations are seconds with up to six places. In Parquet, and in every frame
 these functions take or return, they are microseconds. CSV values may hold line breaks, so a CSV
-file is read by one task; land a large feed as many files.
+file is read by one task; land a large feed as many files. Text is written with gzip, and read with
+or without it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from stintlab.functions.conversions import exact_seconds
 from stintlab.functions.timing import MICROS_PER_SECOND
 from stintlab.operators.keyed import union_all
+from stintlab.operators.ordering import PLACE_BITS
 from stintlab.schemas import DURATIONS, EVENT, MALFORMED_RECORDS, STRING, TableSpec
 from stintlab.session import stage
 from stintlab.sources.table import empty_frame
@@ -47,10 +49,12 @@ CSV_READ_OPTIONS = {
 }
 
 _TIMESTAMP_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# One task reads a whole gzip file, so a new file is begun after so many records.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
 _WRITE_OPTIONS = {
     "parquet": {},
-    "csv": {**CSV_DIALECT, **_TIMESTAMP_FORMAT},
-    "json": {"ignoreNullFields": False, **_TIMESTAMP_FORMAT},
+    "csv": {**CSV_DIALECT, **_TIMESTAMP_FORMAT, **_GZIP},
+    "json": {"ignoreNullFields": False, **_TIMESTAMP_FORMAT, **_GZIP},
 }
 _TEXT_SECONDS = DecimalType(19, 6)
 _SOURCE_FILE = "_metadata.file_path"
@@ -115,10 +119,18 @@ def without_defaults(rows: DataFrame) -> DataFrame:
 
 def _parse_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read the files in groups that share their first line, for which only first splits count."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    # With a partition for each file, a header is its partition's first row, and no line is sorted.
+    by_file = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if not name.startswith("spark.") or name.startswith("spark.sql.files."):
+            by_file.conf.set(name, value)
+    by_file.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+    split_size = by_file.conf.get("spark.sql.files.maxPartitionBytes")
+    by_file.conf.set("spark.sql.files.openCostInBytes", split_size)
+    lines = by_file.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
     numbered = lines.select("*", _SOURCE_FILE, F.monotonically_increasing_id().alias("place"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    headers = numbered.where(f"place % {1 << PLACE_BITS} = 0")
+    layouts = headers.groupBy("value").agg(F.collect_list("file_path")).collect()
     groups = [
         (next(csv.reader([line])), [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(name)) for name in names])
         for line, names in layouts

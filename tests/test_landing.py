@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import itertools
 from datetime import datetime
 
@@ -142,3 +143,13 @@ def test_csv_files_of_several_layouts_and_years_can_share_a_folder(spark, tmp_pa
         [("AAA", "Heron", "5"), ("BBB", "Unknown", "0")],
     )
     assert rows_of(malformed, "raw_text") == [("C,x,y,z",)]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_landed_text_takes_a_fraction_of_its_size(spark, tmp_path, file_format):
+    laps = frame(spark, RAW_LAPS, [EVENT] * 1_000)
+    write_landed(as_landed(laps, file_format), str(tmp_path), file_format)
+    packed = b"".join(file.read_bytes() for file in tmp_path.glob("part-*"))
+    assert 3 * len(packed) < len(gzip.decompress(packed))
+    landed = read_landed(spark, str(tmp_path), RAW_LAPS, file_format)
+    assert_same_rows(rows_of(landed.rows), rows_of(laps))
