@@ -10,6 +10,7 @@ from stintlab import schemas
 from stintlab.ingest import steps
 from stintlab.ingest.projections import project_laps, unique_feed_laps
 from stintlab.operators.skew import TASK_BYTES_SETTING
+from stintlab.plans.catalog import named_queries
 from stintlab.sources.tables import Tables
 from stintlab.sources.warehouse import import_warehouse
 from stintlab.streaming.feed_jobs import timing_board
@@ -69,3 +70,8 @@ def test_a_load_stages_only_the_laps_that_are_new_or_rejected(request, session,
     reasons = rows_of(load.rejected, "seq", "reason")
     assert_same_rows(reasons, [(2, "duplicate"), (6, "duplicate")])
     assert spark.read.parquet(*load.rejected.inputFiles()).count() == 6
+
+
+def test_pit_windows_sort_more_laps_in_more_tasks(spark, tables):
+    query = named_queries()["pit_windows"]
+    assert_tasks_follow_the_input(spark, lambda session: query(session, tables))
