@@ -77,7 +77,8 @@ def start_wear_lines(
     laps = lap_times.select(*_WEAR_LAPS.schema.names).dropna()
 
     def refresh(touched: Touched) -> None:
-        table.update(touched.revised(fit_lines(touched.rows, fuel)), touched.scope)
+        lines = touched.summed_up(lambda rows: fit_lines(rows, fuel))
+        table.update(touched.revised(lines), touched.scope)
 
     return start_refreshing(
         laps, folder, LIVE_WEAR_LINES.name, _WEAR_LAPS, WEAR_GROUP, refresh, interval=interval

@@ -271,3 +271,25 @@ def test_results_of_a_backlog_are_filed_in_few_blocks_and_still_corrected(spark,
     expected = [(number, 1 if number else 2) for number in BACKLOG]
     assert_same_rows(rows_of(placed, "round_number", "final_position"), expected)
     assert 1 < most_blocks(live) <= FEW_BLOCKS
+
+
+STORED_LAP = {
+    "lap_number": 70,
+    "lap_time": 80,
+    "tire_compound": "SOFT",
+    "tire_life": 1,
+    "created_at": CLOCK_CHANGE,
+}
+
+
+def test_a_lap_after_a_backlog_revises_only_its_own_line(strained, tmp_path, live):
+    inbox = Inbox(strained, tmp_path, LAP_TIMES)
+    late = (BACKLOG[0], BACKLOG[2])
+    for races in (BACKLOG, late):
+        inbox.deliver(rows("race_id", *zip(races), **STORED_LAP))
+    warehouse_jobs.start_wear_lines(inbox.stream, live).awaitTermination()
+
+    lines = Table(strained, live, warehouse_jobs.LIVE_WEAR_LINES).read()
+    expected = [(race, 2, 1) if race in late else (race, 1, 0) for race in BACKLOG]
+    assert_same_rows(rows_of(lines, "race_id", "n", "revision"), expected)
+    assert 1 < most_blocks(live) <= FEW_BLOCKS
