@@ -11,6 +11,7 @@ The output depends on what has arrived, not on the order or the batches in which
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ def start_refreshing(
     received: TableSpec,
     unit: Sequence[str],
     refresh: Callable[[Touched], None],
-    digest: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    digest: Callable[[DataFrame], DataFrame] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a job that calls ``refresh`` after each batch, for the keys that the batch touched.
@@ -105,9 +106,12 @@ def start_refreshing(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal resuming
-        arrived = digest(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        digested = digest(batch) if digest else batch
+        arrived = digested.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # A digest is small, and both the keys and the log are taken from it.
+        kept = cached(arrived) if digest else nullcontext()
         # Once cached, the keys have a measured size, and are broadcast to the log if it is small.
-        with cached(distinct_keys(arrived, unit)) as keys:
+        with kept, cached(distinct_keys(arrived, unit)) as keys:
             log.fit_blocks(keys)
             scope = log.scope(keys, unit)
             if scope.partitions:

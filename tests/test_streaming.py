@@ -293,3 +293,15 @@ def test_a_lap_after_a_backlog_revises_only_its_own_line(strained, tmp_path, liv
     expected = [(race, 2, 1) if race in late else (race, 1, 0) for race in BACKLOG]
     assert_same_rows(rows_of(lines, "race_id", "n", "revision"), expected)
     assert 1 < most_blocks(live) <= FEW_BLOCKS
+
+
+def test_the_monitor_reads_a_backlog_once_and_files_it_in_few_blocks(spark, tmp_path, live):
+    inbox = Inbox(spark, tmp_path, LAP_TIMES)
+    inbox.deliver(rows("race_id", *zip(BACKLOG), **STORED_LAP))
+    monitor = warehouse_jobs.start_load_monitor(inbox.stream, live)
+    monitor.awaitTermination()
+
+    bursts = Table(spark, live, warehouse_jobs.LOAD_BURSTS).read()
+    assert_same_rows(rows_of(bursts, "race_id", "row_count"), [(race, 1) for race in BACKLOG])
+    assert sum(batch.numInputRows for batch in monitor.recentProgress) == len(BACKLOG)
+    assert 1 < most_blocks(live) <= FEW_BLOCKS
