@@ -172,9 +172,11 @@ def follow_warehouse(
         with cached(changes):
             if changes.where("everything").isEmpty():
                 rows = laps.read(laps.scope(changes, ["race_id"]))
+                tables[0].fit_blocks(changes)
                 scope = tables[0].scope(changes, ["race_id"])
             else:
                 rows, scope = laps.read(), None
+                tables[0].fit_blocks(rows)
             run_together(spark, *[partial(publish, t, rows, scope, batch_id) for t in tables])
 
     changes = file_stream(spark, files.join(warehouse_folder, LAP_CHANGES.name), LAP_CHANGES)

@@ -16,6 +16,7 @@ from stintlab.schemas import LAP_TIMES, RAW_ENTRANTS, RAW_LAPS, RAW_RESULTS
 from stintlab.sources.feed import read_feed
 from stintlab.sources.table import BLOCK_SIZE_SETTING, FEW_BLOCKS, Table
 from stintlab.sources.tables import Tables
+from stintlab.sources.warehouse import import_warehouse
 from stintlab.streaming import feed_jobs, refresh, warehouse_jobs
 from tests.building import drive, fuel_penalty, rows, write_file, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -305,3 +306,14 @@ def test_the_monitor_reads_a_backlog_once_and_files_it_in_few_blocks(spark, tmp_
     assert_same_rows(rows_of(bursts, "race_id", "row_count"), [(race, 1) for race in BACKLOG])
     assert sum(batch.numInputRows for batch in monitor.recentProgress) == len(BACKLOG)
     assert 1 < most_blocks(live) <= FEW_BLOCKS
+
+
+def test_a_follower_files_an_imported_warehouse_in_few_blocks(spark, tmp_path, live):
+    laps = rows("race_id", *zip(BACKLOG), **STORED_LAP)
+    source, folder = write_tables(tmp_path / "source", lap_times=laps), str(tmp_path / "warehouse")
+    import_warehouse(spark, source, folder, [LAP_TIMES])
+    warehouse_jobs.follow_warehouse(spark, folder, live).awaitTermination()
+
+    for spec in (warehouse_jobs.LIVE_WEAR_LINES, warehouse_jobs.LOAD_BURSTS):
+        assert_same_rows(rows_of(Table(spark, live, spec).read(), "race_id"), zip(BACKLOG))
+    assert 1 < most_blocks(live) <= FEW_BLOCKS
