@@ -75,3 +75,8 @@ def test_a_load_stages_only_the_laps_that_are_new_or_rejected(request, session,
 def test_pit_windows_sort_more_laps_in_more_tasks(spark, tables):
     query = named_queries()["pit_windows"]
     assert_tasks_follow_the_input(spark, lambda session: query(session, tables))
+
+
+def test_stints_are_numbered_for_more_laps_in_more_tasks(spark, tables):
+    query = named_queries()["segment_stints"]
+    assert_tasks_follow_the_input(spark, lambda session: query(session, tables))
