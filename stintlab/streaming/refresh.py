@@ -3,8 +3,8 @@
 Timing data is corrected days later, and a late lap can split a stint or displace an earlier lap,
 so no watermark is safe and operator state would grow for ever. Each job therefore keeps what it
 has received in a Parquet log beside its output. A batch recomputes only the cars or races it
-mentions, with the same functions as the batch jobs, and rewrites only their blocks. These hold a few
-events each, or more if the job begins with a backlog.
+mentions, with the same functions as the batch jobs, and rewrites only their blocks. These hold a
+few events each, or more if the job begins with a backlog.
 The output depends on what has arrived, not on the order or the batches in which it came.
 """
 
