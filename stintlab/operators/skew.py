@@ -49,15 +49,17 @@ def _input_sizes(rows: DataFrame) -> list[int]:
 def in_small_parts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle a large input by ``keys`` into so many partitions that each is cheap to sort.
 
-    A window over the keys then needs no shuffle of its own. Nothing is done where the session's
-    number of partitions is enough, or the size of the input is not known.
+    A window over the keys then needs no shuffle of its own. Nothing is done where an ordinary
+    shuffle is sure to leave enough partitions, or the size of the input is not known.
     """
-    settings = rows.sparkSession._jconf
-    unknown = settings.defaultSizeInBytes()
-    per_task = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    spark = rows.sparkSession
+    unknown = spark._jconf.defaultSizeInBytes()
+    per_task = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
     largest = max((size for size in _input_sizes(rows) if size < unknown), default=0)
     parts = min(largest // per_task + 1, MAX_PARTS)
-    return rows.repartition(parts, *keys) if parts > settings.numShufflePartitions() else rows
+    # Adaptive execution merges the session's partitions by compressed size, down to one per core.
+    assured = min(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *keys) if parts > assured else rows
 
 
 def _crowded_keys(keys: DataFrame, input_bytes: int) -> pa.Table:

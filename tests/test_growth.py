@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from stintlab import schemas
 from stintlab.ingest import steps
 from stintlab.ingest.projections import project_laps, unique_feed_laps
+from stintlab.operators.laps import unique_laps
 from stintlab.operators.skew import TASK_BYTES_SETTING
 from stintlab.plans.catalog import named_queries
 from stintlab.sources.tables import Tables
@@ -80,3 +83,15 @@ def test_pit_windows_sort_more_laps_in_more_tasks(spark, tables):
 def test_stints_are_numbered_for_more_laps_in_more_tasks(spark, tables):
     query = named_queries()["segment_stints"]
     assert_tasks_follow_the_input(spark, lambda session: query(session, tables))
+
+
+def test_pit_windows_keep_small_tasks_where_adaptive_execution_would_merge_them(spark, tables):
+    session, query = spark.newSession(), named_queries()["pit_windows"]
+    parts = 2 * spark.sparkContext.defaultParallelism
+    (file,) = Tables(spark, tables).lap_times.inputFiles()
+    session.conf.set("spark.sql.shuffle.partitions", 10 * parts)
+    session.conf.set(TASK_BYTES_SETTING, Path(urlparse(file).path).stat().st_size // parts)
+
+    assert unique_laps(Tables(session, tables).lap_times).rdd.getNumPartitions() >= parts
+    expected = [(race, "SOFT", "HARD", 3, 1, 4.0, 1) for race in range(30)]
+    assert_same_rows(rows_of(query(session, tables)), expected)
