@@ -44,11 +44,16 @@ def segment_stints(
     """Add ``started_by``, and ``stint_number`` and ``lap_in_stint``, which both count from 1."""
     window = lap_order(drive)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = mark_stint_starts(laps, drive, split_on_tire_reset)
-    stint = Window.partitionBy(*drive, "stint_number").orderBy("lap_number")
-    return marked.withColumn(
-        "stint_number", F.count("started_by").over(so_far).cast("int")
-    ).withColumn("lap_in_stint", F.row_number().over(stint))
+    placed = laps.withColumn("_place", F.row_number().over(window))
+    marked = mark_stint_starts(placed, drive, split_on_tire_reset)
+    # Counted within the drive, because a window per stint would sort all laps a second time.
+    place = F.col("_place")
+    start = F.max(F.when(F.col("started_by").isNotNull(), place)).over(so_far)
+    numbers = {
+        "stint_number": F.count("started_by").over(so_far).cast("int"),
+        "lap_in_stint": place - start + 1,
+    }
+    return marked.withColumns(numbers).drop("_place")
 
 
 def build_stints(

@@ -95,3 +95,15 @@ def test_pit_windows_keep_small_tasks_where_adaptive_execution_would_merge_them(
     assert unique_laps(Tables(session, tables).lap_times).rdd.getNumPartitions() >= parts
     expected = [(race, "SOFT", "HARD", 3, 1, 4.0, 1) for race in range(30)]
     assert_same_rows(rows_of(query(session, tables)), expected)
+
+
+def test_stints_and_their_laps_are_numbered_in_one_sort(spark, tmp_path):
+    laps = [(1, None), (2, None), (5, "SOFT"), (5, "HARD"), (9, "SOFT"), (10, "SOFT"), (12, None)]
+    stored = rows("lap_number tire_compound", *laps, race_id=1, driver_id="AAA")
+    numbered = named_queries()["segment_stints"](spark, write_tables(tmp_path, lap_times=stored))
+
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert_same_rows(
+        rows_of(numbered, "lap_number", "stint_number", "lap_in_stint"),
+        [(1, 1, 1), (2, 1, 2), (5, 2, 1), (9, 2, 2), (10, 2, 3), (12, 3, 1)],
+    )
