@@ -67,7 +67,8 @@ LAP_RULES = {**RELOAD_LAP_RULES, "long_compound": f"length(compound) > {COMPOUND
 DUPLICATE = "duplicate"
 
 # A stretch is 64 consecutive lap numbers of a car, so that one bigint can tell which are stored.
-STRETCH = (*EVENT, "driver_code", "stretch")
+# The round number leads, since a sort is fast only where its first column tells rows apart.
+STRETCH = ("round_number", "year", "driver_code", "stretch")
 _STRETCH_OF_LAP = "shiftright(try_cast(lap_number AS int), 6) AS stretch"
 _BIT_OF_LAP = "shiftleft(1L, try_cast(lap_number AS int) & 63)"
 

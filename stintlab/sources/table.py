@@ -17,6 +17,7 @@ import threading
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from stintlab import files
 from stintlab.operators.keyed import first_per_key, matching, missing_keys, union_all
 from stintlab.schemas import INT, WAREHOUSE_BLOCK, TableSpec
-from stintlab.session import COMPRESSION, split_skewed_joins
+from stintlab.session import COMPRESSION, run_together, split_skewed_joins
 
 BLOCK = "block"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -39,9 +40,12 @@ MAX_BLOCKS = 16_384
 FEW_BLOCKS = 32
 _MAX_DOUBLINGS = 40
 
-# Beyond this many partitions, listing the whole table in parallel beats asking for each folder.
+# Beyond this many partitions, listing their whole seasons in parallel beats asking for each folder.
 MAX_FOLDER_LOOKUPS = 64
 
+# Emptying a partition is a job of one task, so this many of them run side by side.
+_EMPTIED_AT_ONCE = 16
+
 # A load writes several tables at once, and they share the note of their block size.
 _block_size_lock = threading.RLock()
 
@@ -178,7 +182,9 @@ class Table:
             return self._read_folders([files.join(self.path, name) for name in partitions])
         levels = [f"'{n}=' || coalesce(string({n}), '{NULL_FOLDER}')" for n in self._levels]
         names = ", ".join(f"'{name}'" for name in partitions)
-        return self.scan().where(f"concat_ws('/', {', '.join(levels)}) IN ({names})")
+        parents = {files.join(self.path, *name.split("/")[:-1]) for name in partitions}
+        listed = self._read_folders(sorted(parents))
+        return listed.where(f"concat_ws('/', {', '.join(levels)}) IN ({names})")
 
     def highest_id(self) -> int:
         """The highest stored serial id, or 0, taken from the Parquet footers alone."""
@@ -242,7 +248,7 @@ class Table:
     def recreate(self) -> None:
         """Drop the table and leave an empty file from which any reader can learn its columns."""
         self.overwrite(self.no_rows())
-        self._write_empty(self._partition([0] * len(self._levels)))
+        self._write_empty([self._partition([0] * len(self._levels))])
 
     def finish_swap(self) -> None:
         """Put in place any partition that a writer was about to swap in when it was killed.
@@ -284,9 +290,10 @@ class Table:
             for name, value in zip(self._levels, values)
         )
 
-    def _write_empty(self, partition: str) -> None:
+    def _write_empty(self, partitions: Sequence[str]) -> None:
         nothing = self.no_rows().drop(*self._levels)
-        nothing.write.mode("overwrite").parquet(files.join(self.path, partition))
+        for partition in partitions:
+            nothing.write.mode("overwrite").parquet(files.join(self.path, partition))
 
     def _swap_in(self, rows: DataFrame, old: DataFrame, partitions: Sequence[str] | None) -> None:
         old_files = set(old.inputFiles())
@@ -296,8 +303,9 @@ class Table:
         outdated = old_files.intersection(self.scan(partitions).inputFiles()) if old_files else ()
         depth = len(self._levels)
         untouched = {"/".join(file.split("/")[-1 - depth : -1]) for file in outdated}
-        for partition in untouched if partitions is None else untouched.intersection(partitions):
-            self._write_empty(partition)
+        emptied = sorted(untouched if partitions is None else untouched.intersection(partitions))
+        shares = [emptied[first::_EMPTIED_AT_ONCE] for first in range(_EMPTIED_AT_ONCE)]
+        run_together(self.spark, *[partial(self._write_empty, share) for share in shares if share])
 
     def _arrange(self, rows: DataFrame, last_id: int) -> DataFrame:
         """Give rows the table's columns, their place in its files, and ids where they are new."""

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from stintlab import schemas
-from stintlab.ingest import steps
+from stintlab.ingest import rules, steps
 from stintlab.ingest.projections import project_laps, unique_feed_laps
 from stintlab.operators.laps import unique_laps
 from stintlab.operators.skew import TASK_BYTES_SETTING
@@ -107,3 +107,16 @@ def test_stints_and_their_laps_are_numbered_in_one_sort(spark, tmp_path):
         rows_of(numbered, "lap_number", "stint_number", "lap_in_stint"),
         [(1, 1, 1), (2, 1, 2), (5, 2, 1), (9, 2, 2), (10, 2, 3), (12, 3, 1)],
     )
+
+
+def test_a_seasons_laps_are_sorted_by_their_round_number_first(spark, tables):
+    stored = Tables(spark, tables)
+    races = rules.stored_events(stored.races)
+    screened = rules.screen_laps(stored.read(schemas.RAW_LAPS), races, stored.drivers)
+    stretches = rules.stored_stretches(stored.lap_times).join(races, "race_id")
+    new = rules.new_or_rejected_laps(
+        screened, stretches.selectExpr("*", "driver_id AS driver_code")
+    )
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Sort \[(\w+)#.* seq#", plan) == ["round_number"]
+    assert new.isEmpty()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import threading
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,7 +14,13 @@ from pyspark.sql import functions as F
 from stintlab import schemas
 from stintlab.ingest.upkeep import compact_facts
 from stintlab.session import publish
-from stintlab.sources.table import BLOCK_SIZE_SETTING, HalfSwappedTable, Table, open_for_writing
+from stintlab.sources.table import (
+    BLOCK_SIZE_SETTING,
+    NULL_FOLDER,
+    HalfSwappedTable,
+    Table,
+    open_for_writing,
+)
 from stintlab.sources.tables import Tables
 from stintlab.sources.warehouse import Warehouse, create_warehouse, import_warehouse
 from tests.building import frame, rows
@@ -88,6 +95,28 @@ def test_an_update_can_leave_a_partition_empty(spark, table):
     assert table.highest_id() == table.read().first()["lap_id"]
 
 
+def test_partitions_are_emptied_side_by_side(table, monkeypatch):
+    all_begun, write_empty = threading.Barrier(4, timeout=20), table._write_empty
+
+    def write_when_all_have_begun(partitions):
+        all_begun.wait()
+        write_empty(partitions)
+
+    monkeypatch.setattr(table, "_write_empty", write_when_all_have_begun)
+    table.update(table.no_rows())
+    assert table.read().isEmpty()
+
+
+def test_a_scan_of_many_partitions_lists_only_their_seasons(table, monkeypatch):
+    monkeypatch.setattr("stintlab.sources.table.MAX_FOLDER_LOOKUPS", 1)
+    seasons = (2023, 2024, NULL_FOLDER)
+    blocks = (0, NULL_FOLDER)
+    scanned = table.scan([f"season_id={season}/block={n}" for season in seasons for n in blocks])
+    assert not [file for file in scanned.inputFiles() if "season_id=2022" in file]
+    assert_same_rows(rows_of(scanned, "season_id", "race_id"), [(2023, 2), (2023, 3), (None, None)])
+    assert table.scan(["season_id=2024/block=0", "season_id=2024/block=1"]).isEmpty()
+
+
 def test_compaction_merges_one_seasons_files_and_keeps_every_row(spark, tmp_path, table):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.races.append(laps_of(spark, (2022, 1), (2023, 2)))
